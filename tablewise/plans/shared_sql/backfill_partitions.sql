@@ -1,7 +1,12 @@
 -- The distinct partitions in the ranges of each backfill.
 -- uses: asset_partitions
-SELECT DISTINCT t.backfill_id, p.asset_key, p.partition_key, p.ordinal
-FROM backfill_targets t
-JOIN asset_partitions a ON a.asset_key = t.asset_key AND a.partition_key = t.first_key
-JOIN asset_partitions z ON z.asset_key = t.asset_key AND z.partition_key = t.last_key
-JOIN asset_partitions p ON p.asset_key = t.asset_key AND p.ordinal BETWEEN a.ordinal AND z.ordinal
+WITH ranges AS (
+    SELECT backfill_id, asset_key,
+        min(ordinal) FILTER (partition_key = first_key) AS first_ordinal,
+        min(ordinal) FILTER (partition_key = last_key) AS last_ordinal
+    FROM backfill_targets JOIN asset_partitions USING (asset_key)
+    GROUP BY backfill_id, asset_key, first_key, last_key
+)
+SELECT DISTINCT backfill_id, asset_key, partition_key, ordinal
+FROM ranges JOIN asset_partitions USING (asset_key)
+WHERE ordinal BETWEEN first_ordinal AND last_ordinal

@@ -19,7 +19,7 @@ def specification(job: Callable) -> str | None:
         return None
     statement, shared = path.read_text(encoding="utf-8"), {}
     _gather(statement, shared)
-    tables = ",\n".join(f"{name} AS (\n{query})" for name, query in shared.items())
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{query})" for name, query in shared.items())
     return f"WITH {tables}\nSELECT * FROM (\n{statement})" if shared else statement
 
 
