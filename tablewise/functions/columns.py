@@ -50,11 +50,12 @@ def within(value: Column, low: Any = None, high: Any = None) -> Column:
     return all_of(compare(value, literal(bound)) for compare, bound in bounds if bound is not None)
 
 
-def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
-    """How many entries of a sorted array of up to ``max_length`` entries are at most ``value``, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(max_length, 1).bit_length()))])
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many entries of a sorted array are at most ``value``, by binary search."""
+    bits = F.sequence(F.ceil(F.log2(F.array_size(ascending) + 1)).cast("int"), F.lit(0))
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + stride) <= value, found + stride).otherwise(found)
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return F.aggregate(bits, F.lit(0), advance)

@@ -4,13 +4,13 @@ Every step keeps one row per node, so many paths through a diamond cost no more
 sweep, whose result is checkpointed: plans stay short, and a lost executor costs at most one sweep.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import fits_broadcast, join_groups, union_all
+from tablewise.operators.joins import SaltedFacts, fits_broadcast, union_all
 from tablewise.session import checkpoint
 
 _STEPS_PER_SWEEP = 4
@@ -38,18 +38,19 @@ def spread(
     ``chains`` may pick out the links that are known to form such paths.
     """
     links = checkpoint(links.where("source != target"))
-    usable = _broadcast_if_small(links)
+    follow = _follower(links)
     shortcuts = _one_link_per_source(links if chains is None else links.where(chains))
     keys = ["node", *labels]
     best = seeds.select(*keys, "cost", F.lit(True).alias("_open"))
     for sweep in count():
         steps = _STEPS_PER_SWEEP if max_steps is None else min(_STEPS_PER_SWEEP, max_steps - sweep * _STEPS_PER_SWEEP)
-        best = _sweep(best, usable, keys, steps)
+        best = _sweep(best, follow, keys, steps)
         if sweep * _STEPS_PER_SWEEP + steps == max_steps or best.where("_open").isEmpty():
             break
         if max_steps is None and sweep + 1 >= _SWEEPS_BEFORE_SHORTCUTS:
             shortcuts = checkpoint(_joined_end_to_end(shortcuts, shortcuts))
-            usable = links = links.unionByName(shortcuts)
+            links = union_all([links, shortcuts])
+            follow = _follower(links)
     return best.drop("_open")
 
 
@@ -58,11 +59,11 @@ def longest_path_levels(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     The nodes at the end of a path of k links become fewer as k grows, unless there is a cycle, which raises.
     """
-    links = _broadcast_if_small(checkpoint(links.where("source != target").withColumn("cost", F.lit(-1))))
+    follow = _follower(checkpoint(links.where("source != target").withColumn("cost", F.lit(-1))))
     best = nodes.select("node", F.lit(0).alias("cost"), F.lit(True).alias("_open"))
     deepest = None
     while deepest != 0:
-        best = _sweep(best, links, ["node"], _STEPS_PER_SWEEP)
+        best = _sweep(best, follow, ["node"], _STEPS_PER_SWEEP)
         before, deepest = deepest, best.where("_open").count()
         if deepest == before:
             example = best.where("_open").first()["node"]
@@ -84,18 +85,21 @@ def transitive_closure(links: DataFrame) -> DataFrame:
     return paths.withColumnRenamed("cost", "distance")
 
 
-def _broadcast_if_small(links: DataFrame) -> DataFrame:
-    return F.broadcast(links) if fits_broadcast(links) else links
+def _follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The join of nodes to their outgoing links: broadcast if those are few, else with busy nodes salted."""
+    outgoing = links.selectExpr("source AS node", "target AS _next", "cost AS _toll")
+    if fits_broadcast(outgoing):
+        return lambda nodes: nodes.join(F.broadcast(outgoing), "node")
+    return SaltedFacts(outgoing, ["node"]).join
 
 
-def _sweep(best: DataFrame, links: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+def _sweep(best: DataFrame, follow: Callable[[DataFrame], DataFrame], keys: Sequence[str], steps: int) -> DataFrame:
     """Follow the links some steps on from the open nodes. Only a node that the last step improved stays open."""
-    outgoing = links.selectExpr("source AS node", "target AS _next", "cost AS _toll")
     frontier = best.where("_open")
     offers = [best.select(*keys, "cost", F.col("cost").alias("_followed"))]
     for step in range(1, steps + 1):
-        moved = join_groups(frontier, outgoing, ["node"])
-        frontier = moved.groupBy(F.col("_next").alias("node"), *keys[1:]).agg(F.expr("min(cost + _toll) AS cost"))
+        arrivals = follow(frontier).groupBy(F.col("_next").alias("node"), *keys[1:])
+        frontier = arrivals.agg(F.expr("min(cost + _toll) AS cost"))
         offers.append(frontier.withColumn("_followed", F.col("cost")) if step < steps else frontier)
     merged = union_all(offers).groupBy(*keys)
     return checkpoint(merged.agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(_followed) AS _open")))

@@ -43,21 +43,32 @@ def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str
 
 
 def enrich_join(facts: DataFrame, labels: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join many facts to their labels.
-
-    Labels that are measured to be small are broadcast, so the facts do not move. Otherwise the facts of each hot
-    key are dealt out over several tasks, and only that key's labels are copied to each of them.
-    """
+    """Equi-join many facts to their labels: by broadcast if the labels are measured to be small, else salted."""
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"Unknown join type {how!r}; use one of {_ONE_SIDED_JOINS}.")
     if fits_broadcast(labels):
         return facts.join(F.broadcast(labels), list(on), how)
-    hot = F.broadcast(checkpoint(_hot_keys(facts, on)))
-    lanes = F.coalesce("_lanes", F.lit(1))
-    # The task number spreads even identical rows, and is the same when a lost task is run again.
-    dealt = join_groups(facts, hot, on, "left").withColumn("_lane", F.spark_partition_id() % lanes)
-    copied = join_groups(labels, hot, on, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("_lanes").join(never_broadcast(copied.drop("_lanes")), [*on, "_lane"], how).drop("_lane")
+    return SaltedFacts(facts, on).join(labels, how, labels_are_large=True)
+
+
+class SaltedFacts:
+    """Facts whose hot keys are dealt out over several tasks. A join copies only those keys' labels to each."""
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
+        self._on = list(on)
+        self._hot = F.broadcast(checkpoint(_hot_keys(facts, on)))
+        # The task number spreads even identical rows, and is the same when a lost task is run again.
+        self._facts = self._with_lane(facts, "spark_partition_id() % _lanes")
+
+    def join(self, labels: DataFrame, how: str = "inner", labels_are_large: bool = False) -> DataFrame:
+        """The facts with the labels of their keys."""
+        copies = self._with_lane(labels, "explode(sequence(0, _lanes - 1))")
+        copies = never_broadcast(copies) if labels_are_large else copies
+        return self._facts.join(copies, [*self._on, "_lane"], how).drop("_lane")
+
+    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        counted = join_groups(rows, self._hot, self._on, "left").fillna({"_lanes": 1})
+        return counted.withColumn("_lane", F.expr(lane)).drop("_lanes")
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import count_at_most, literal
+from tablewise.session import shuffle_partitions
 
 _BORDER_ACCURACY = 100
 
@@ -26,11 +27,16 @@ def lay_out_by_range(df: DataFrame, key: str, borders: Sequence[Any], name: str
     A range may span many tasks, and so may one hot value of the key, since a hash of the row breaks ties.
     """
     ascending = F.array(*[literal(border) for border in sorted(borders)])
-    ranged = df.withColumn(name, count_at_most(ascending, F.col(key), len(borders)) if borders else F.lit(0))
+    ranged = df.withColumn(name, count_at_most(ascending, F.col(key)) if borders else F.lit(0))
     tie_breaker = F.xxhash64(F.struct(*df.columns).cast("string"))
     return ranged.repartitionByRange(name, key, tie_breaker).sortWithinPartitions(name, key)
 
 
+def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Use all tasks for rows that are about to cause much work, however few bytes they take so far."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
 def lay_out_by_size(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Even out the tasks to the session's advisory size, keeping equal ``together`` values close by."""
     return df.hint("rebalance", *[F.col(name) for name in together])

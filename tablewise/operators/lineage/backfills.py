@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tablewise.operators.history.events import MATERIALIZATION, PLANNED, filter_events
 from tablewise.operators.history.tags import BACKFILL, tag_columns
 from tablewise.operators.joins import enrich_join, join_groups
-from tablewise.operators.lineage.partition_graph import NODE, read_links, spread_to_readers
+from tablewise.operators.lineage.partition_graph import CELL, partition_links, partition_node, spread_to_readers
 from tablewise.operators.partitions.coverage import ExpandedRanges, expand_key_ranges
+from tablewise.operators.partitions.mappings import describe_edges, partition_reads
 from tablewise.operators.partitions.spine import PARTITION, partitions
 from tablewise.session import checkpoint
 
@@ -41,19 +42,21 @@ def backfill_progress(
     A target that is not materialized has failed if the run that planned it failed or was canceled, or if it reads a
     failed target of the same backfill, since it can then never be built.
     """
-    targets = backfill_partitions(ranges, assets, as_of).partitions.join(activity, ["backfill_id", *PARTITION], "left")
-    flags = ["requested", "materialized", "abandoned"]
-    targets = checkpoint(targets.selectExpr("backfill_id", f"{NODE} AS node", *flags).fillna(False))
+    scope = ["backfill_id"]
+    targets = backfill_partitions(ranges, assets, as_of).partitions.join(activity, [*scope, *PARTITION], "left")
+    targets = checkpoint(targets.select(*scope, *CELL, "requested", "materialized", "abandoned").fillna(False))
+    targets = targets.withColumn("node", partition_node(scope=scope))
 
     unbuilt = targets.where("NOT materialized")
-    unbuilt_assets = assets.join(unbuilt.select("node.asset_key").distinct(), "asset_key", "left_semi")
-    reads = read_links(checkpoint(unbuilt_assets), deps, as_of)
-    reads = reads.join(unbuilt.selectExpr("backfill_id", "node AS target"), "target")
-    failed = spread_to_readers(unbuilt.where("abandoned"), unbuilt, reads, scope=["backfill_id"])
+    unbuilt_assets = assets.join(unbuilt.select("asset_key").distinct(), "asset_key", "left_semi")
+    reads = partition_reads(checkpoint(describe_edges(unbuilt_assets, deps)), unbuilt.select(CELL).distinct(), as_of)
+    readers = unbuilt.selectExpr(*scope, "asset_key AS child", "partition_key AS child_key")
+    links = partition_links(reads.join(readers, ["child", "child_key"]), scope)
+    failed = spread_to_readers(unbuilt.where("abandoned"), links)
 
-    judged = targets.join(failed.selectExpr("backfill_id", "node", "true AS failed"), ["backfill_id", "node"], "left")
+    judged = targets.join(failed.selectExpr("node", "true AS failed"), "node", "left")
     counts = checkpoint(
-        judged.groupBy("backfill_id", "node.asset_key").agg(
+        judged.groupBy("backfill_id", "asset_key").agg(
             F.count("*").alias("n_targeted"),
             F.count_if("requested").alias("n_requested"),
             F.count_if("materialized").alias("n_materialized"),

@@ -1,8 +1,8 @@
 """Lineage between single partitions: what a change affects, and what is out of date.
 
-A node is a struct of ``asset_key``, ``time_key`` and ``static_key``. A node in which a dimension of the asset is null
-is a slice: it stands for every key of that dimension. Partitions feed their slices, and slices feed their readers,
-so a mapping between all m and all n partitions of two assets takes m + n links instead of m * n.
+A node is a block of an asset's partitions, and a partition is a block of one. Partitions feed the wider blocks that
+hold them, and blocks feed their readers. If m partitions are read together by n others, of however many assets,
+that takes m + n links instead of m * n.
 """
 
 from collections.abc import Sequence
@@ -14,66 +14,60 @@ from pyspark.sql import functions as F
 from tablewise.operators.graph import spread
 from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, asset_events
 from tablewise.operators.joins import join_groups, never_broadcast
-from tablewise.operators.partitions.mappings import describe_edges, partition_reads
-from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, join_key, partitions
+from tablewise.operators.partitions.mappings import BLOCK, describe_edges, partition_reads
+from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, partitions
 from tablewise.session import checkpoint
 
-NODE = "struct(asset_key, time_key, static_key)"
+CELL = [*PARTITION, "window_no", "static_no"]
 
-_OWN_SLICES = """array_distinct(array(
-    node,
-    struct(node.asset_key, node.time_key, CAST(NULL AS STRING) AS static_key),
-    struct(node.asset_key, CAST(NULL AS STRING) AS time_key, node.static_key),
-    struct(node.asset_key, CAST(NULL AS STRING) AS time_key, CAST(NULL AS STRING) AS static_key)
-))"""
 
+def partition_node(asset: str = "asset_key", scope: Sequence[str] = ()) -> Column:
+    """The node of the partition at a row's ``window_no`` and ``static_no``. ``scope`` columns separate graphs."""
+    bounds = zip(["window_no", "window_no", "static_no", "static_no"], BLOCK)
+    return F.struct(*scope, F.col(asset).alias("asset_key"), *[F.col(number).alias(bound) for number, bound in bounds])
 
-def read_links(assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
-    """A link from each partition or slice (``source``) to every existing partition that reads it (``target``)."""
-    return partition_reads(describe_edges(assets, deps), as_of).selectExpr(
-        "struct(parent AS asset_key, parent_time_key AS time_key, parent_static_key AS static_key) AS source",
-        "struct(child AS asset_key, time_key, static_key) AS target",
-    )
-
-
-def spread_to_readers(seeds: DataFrame, nodes: DataFrame, reads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The ``nodes`` that are seeds or read one, to any depth, with their ``distance`` in reads.
 
-    ``scope`` names columns of all three tables that divide them into separate graphs.
-    """
-    feeds = nodes.selectExpr(*scope, "node AS source", f"explode({_OWN_SLICES}) AS target", "0 AS cost")
+def partition_links(reads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The links for ``partition_reads``: from block to reader at a ``cost`` of 1, from member to block at 0."""
+    block = F.struct(*scope, F.col("parent").alias("asset_key"), *BLOCK)
+    readings = checkpoint(reads.select(block.alias("source"), partition_node("child", scope).alias("target")))
+    readings = readings.withColumn("self_dependent", F.expr("source.asset_key = target.asset_key"))
+    memberships = (
+        readings.where("source.first_window < source.last_window OR source.first_static < source.last_static")
+        .groupBy(F.col("source").alias("target"))
+        .agg(F.bool_or("self_dependent").alias("self_dependent"))
+        .selectExpr("*", "target.*", "explode(sequence(target.first_window, target.last_window)) AS window_no")
+        .selectExpr("*", "explode(sequence(first_static, last_static)) AS static_no")
+        .select(partition_node(scope=scope).alias("source"), "target", "self_dependent", F.lit(0).alias("cost"))
+    )
+    return readings.withColumn("cost", F.lit(1)).unionByName(memberships)
 
-    def scoped(name: str) -> Column:
-        return F.struct(*scope, F.col(name).alias("node")).alias(name)
 
-    links = reads.withColumn("cost", F.lit(1)).unionByName(feeds).select(scoped("source"), scoped("target"), "cost")
-    self_dependent = F.expr("cost = 1 AND source.node.asset_key = target.node.asset_key")
-    reached = spread(seeds.select(scoped("node"), F.lit(0).alias("cost")), links, chains=self_dependent)
-    return reached.selectExpr("node.*", "cost AS distance").join(never_broadcast(nodes), [*scope, "node"])
+def spread_to_readers(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` that is a seed or reads one, to any depth, with its ``distance`` in reads."""
+    reached = spread(seeds.selectExpr("node", "0 AS cost"), links, chains=F.col("self_dependent"))
+    return reached.withColumnRenamed("cost", "distance")
 
 
 def latest_records(writes: DataFrame, assets: DataFrame) -> DataFrame:
     """The highest ``record_id`` per asset and key. Any event of an unpartitioned asset counts for its null key."""
     per_key = writes.groupBy(*PARTITION).agg(F.max("id").alias("record_id"))
-    shaped = per_key.join(assets.selectExpr("asset_key", f"{PARTITIONED} AS _partitioned"), "asset_key")
+    shaped = join_groups(per_key, assets.selectExpr("asset_key", f"{PARTITIONED} AS _partitioned"), ["asset_key"])
     own_key = F.expr("IF(_partitioned, partition_key, NULL) AS partition_key")
     return shaped.groupBy("asset_key", own_key).agg(F.max("record_id").alias("record_id"))
 
 
 def _recorded_partitions(writes: DataFrame, assets: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
     recorded = join_groups(partitions(assets, as_of, keep), latest_records(writes, assets), PARTITION, "left")
-    return checkpoint(recorded.selectExpr(f"{NODE} AS node", "record_id", *keep))
-
-
-def _as_partitions(nodes: DataFrame, *keep: str) -> DataFrame:
-    return nodes.select("node.asset_key", join_key("node.time_key", "node.static_key").alias("partition_key"), *keep)
+    return checkpoint(recorded.select(*CELL, "record_id", *keep)).withColumn("node", partition_node())
 
 
 def partition_impact(changes: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
     """The partitions that some events changed, at ``distance`` 0, and all those downstream of them."""
     nodes = _recorded_partitions(changes, assets, as_of)
-    affected = spread_to_readers(nodes.where("record_id IS NOT NULL"), nodes, read_links(assets, deps, as_of))
-    return _as_partitions(affected, "distance")
+    links = partition_links(partition_reads(describe_edges(assets, deps), nodes, as_of))
+    affected = spread_to_readers(nodes.where("record_id IS NOT NULL"), links)
+    return never_broadcast(nodes).join(affected, "node").select(*PARTITION, "distance")
 
 
 def unreconciled_partitions(log: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
@@ -84,24 +78,28 @@ def unreconciled_partitions(log: DataFrame, assets: DataFrame, deps: DataFrame,
     """
     events = asset_events(log, assets, MATERIALIZATION, OBSERVATION)
     is_write = F.col("event_type") == MATERIALIZATION
-    observed = events.where(~is_write).groupBy("asset_key").agg(F.max("id").alias("observation_id"))
+    observed = events.where(~is_write).groupBy("asset_key").agg(F.max("id").alias("observed"))
+    observed = observed.join(assets.where("is_source AND is_observable"), "asset_key", "left_semi")
     watched = assets.join(observed, "asset_key", "left")
-    nodes = _recorded_partitions(events.where(is_write), watched, as_of, ["is_source", "is_observable", "observation_id"])
-
-    built_deps = deps.join(assets.where("NOT is_source").selectExpr("asset_key AS child"), "child", "left_semi")
-    reads = checkpoint(read_links(assets, built_deps, as_of))
-    newest_in_slice = nodes.selectExpr("*", f"explode({_OWN_SLICES}) AS source").groupBy("source").agg(
-        F.expr("max(IF(is_source, NULL, record_id)) AS _written"),
-        F.expr("max(IF(is_source AND is_observable, observation_id, NULL)) AS _observed"),
-    )
-    newest_read = reads.join(newest_in_slice, "source").groupBy(F.col("target").alias("node")).agg(
-        F.max("_written").alias("_written"), F.max("_observed").alias("_observed")
-    )
-    reason = """CASE WHEN record_id IS NULL THEN 'missing' WHEN _written > record_id THEN 'parent_newer'
-        WHEN _observed > record_id THEN 'source_newer' END AS reason"""
-    judged = checkpoint(nodes.where("NOT is_source").join(newest_read, "node", "left").selectExpr("node", reason))
-
-    seeds = judged.where("reason IS NOT NULL")
-    undecided_reads = reads.join(seeds.selectExpr("node AS target"), "target", "left_anti")
-    reached = spread_to_readers(seeds, judged, undecided_reads)
-    return _as_partitions(reached.fillna({"reason": "parent_unreconciled"}), "reason")
+    nodes = _recorded_partitions(events.where(is_write), watched, as_of, keep=["is_source", "observed"])
+    links = partition_links(partition_reads(describe_edges(assets, deps), nodes, as_of))
+
+    def newest_along(some_links: DataFrame, news: DataFrame) -> DataFrame:
+        arriving = some_links.join(news.withColumnRenamed("node", "source"), "source")
+        newest = [F.max(name).alias(name) for name in ("written", "observed")]
+        return arriving.groupBy(F.col("target").alias("node")).agg(*newest)
+
+    of_partitions = nodes.selectExpr("node", "IF(is_source, NULL, record_id) AS written", "observed")
+    of_partitions = of_partitions.dropna(how="all", subset=["written", "observed"])
+    of_blocks = of_partitions.union(newest_along(links.where("cost = 0"), of_partitions))
+    newest_read = newest_along(links.where("cost = 1"), of_blocks)
+    reason = """CASE WHEN record_id IS NULL THEN 'missing' WHEN written > record_id THEN 'parent_newer'
+        WHEN observed > record_id THEN 'source_newer' END AS reason"""
+    buildable = nodes.where("NOT is_source").drop("observed")
+    judged = checkpoint(buildable.join(newest_read, "node", "left").selectExpr("node", *PARTITION, reason))
+
+    undecided = judged.where("reason IS NULL").selectExpr("node AS target")
+    open_links = links.where("cost = 1").join(undecided, "target", "left_semi").unionByName(links.where("cost = 0"))
+    reached = spread_to_readers(judged.where("reason IS NOT NULL"), open_links)
+    unreconciled = judged.join(reached, "node", "left_semi").fillna({"reason": "parent_unreconciled"})
+    return unreconciled.select(*PARTITION, "reason")

@@ -5,7 +5,8 @@ every day, on weekday ``day_offset`` (0 is Sunday), or on day ``day_offset`` of
 window starts at the first tick of ``start_date`` or later. The windows that have ended exist, and ``end_offset``
 more or fewer.
 
-Ticks are handled as one array per row. Its length is bounded by the hours of the time span, whatever the data size.
+A calendar's ticks are one array, whose length is bounded by the hours of its time span whatever the data size. Many
+assets share a calendar, so callers work them out for the distinct calendars only.
 """
 
 from datetime import datetime
@@ -14,81 +15,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import literal
-from tablewise.functions.times import MICROS_PER_HOUR, micros_between, tick_instant, to_local, to_utc, window_key
-
-# Steps that may pass without a tick: hours in a clock gap, and months that lack the day.
-_SLACK_STEPS = 3
-
-
-def calendar_struct() -> Column:
-    """The calendar columns of an asset as one struct, with their defaults filled in."""
-    return F.expr(
-        """struct(
-            grain, start_date,
-            coalesce(minute_offset, 0) AS minute,
-            coalesce(hour_offset, 0) AS hour,
-            coalesce(day_offset, IF(grain = 'monthly', 1, 0)) AS day,
-            coalesce(end_offset, 0) AS end_offset,
-            coalesce(tz_name, 'UTC') AS zone
-        )"""
+from tablewise.functions.times import tick_instant, to_utc, window_key
+
+# The calendar columns of an asset as one struct with their defaults. All assets without a grain get the same one.
+CALENDAR = """IF(
+    grain IS NULL,
+    struct(grain, NULL AS start_date, 0 AS minute, 0 AS hour, 0 AS day, 0 AS end_offset, 'UTC' AS zone),
+    struct(
+        grain,
+        start_date,
+        coalesce(minute_offset, 0) AS minute,
+        coalesce(hour_offset, 0) AS hour,
+        coalesce(day_offset, IF(grain = 'monthly', 1, 0)) AS day,
+        coalesce(end_offset, 0) AS end_offset,
+        coalesce(tz_name, 'UTC') AS zone
     )
-
-
-def key_of(calendar: Column, start: Column) -> Column:
-    """The key of the calendar's window that starts at a UTC time."""
-    return window_key(start, calendar["zone"], calendar["grain"] == "hourly")
-
-
-def ticks_around(calendar: Column, start: Column, end: Column, margin: Column | int = 0) -> Column:
-    """Sorted ticks from at or before ``start`` to after ``end``, with at least ``margin`` more on either side."""
-    grain, zone = calendar["grain"], calendar["zone"]
-    hourly, daily, weekly = grain == "hourly", grain == "daily", grain == "weekly"
-    hours_per_step = F.when(hourly, 1).when(daily, 24).when(weekly, 7 * 24).when(grain == "monthly", 28 * 24)
-    n_steps = F.ceil(micros_between(start, end) / MICROS_PER_HOUR / hours_per_step).cast("int")
-    slack = 2 * F.lit(margin) + _SLACK_STEPS
-
-    def local_tick(anchor: Column, step: Column) -> Column:
-        day = anchor.cast("date")
-        in_month = F.add_months(F.trunc(day, "month"), step) + (calendar["day"] - 1)
-        tick_day = (
-            F.when(hourly, day)
-            .when(daily, day + step)
-            .when(weekly, day + (7 * step + calendar["day"] + 1 - F.dayofweek(day)))
-            .when(F.dayofmonth(in_month) == calendar["day"], in_month)
-        )
-        hour = F.when(hourly, F.hour(anchor) + step).otherwise(calendar["hour"])
-        return tick_day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour, mins=calendar["minute"])
-
-    # Mapping over an array of one converts the anchor once instead of once per step.
-    steps = F.sequence(-slack, n_steps + slack)
-    anchors = F.array(to_local(start, zone))
-    local_ticks = F.transform(anchors, lambda anchor: F.transform(steps, lambda step: local_tick(anchor, step)))[0]
-    return F.array_distinct(F.array_compact(F.transform(local_ticks, lambda local: tick_instant(local, zone, hourly))))
-
-
-def keys_overlapping(calendar: Column, start: Column, end: Column) -> Column:
-    """The keys of the calendar's windows that overlap a span; null if the span is empty. Touching is no overlap."""
-
-    def overlapping(ticks: Column) -> Column:
-        return F.filter(ticks, lambda tick, index: (tick < end) & (F.get(ticks, index + 1) > start))
-
-    starts = F.transform(F.array(ticks_around(calendar, start, end)), overlapping)[0]
-    return F.when(start < end, F.transform(starts, lambda tick: key_of(calendar, tick)))
+)"""
+
+# The steps from the start date to beyond the present. A step may pass without a tick, in a clock gap or in a month
+# that lacks the day, so each spare tick is given two steps.
+_STEPS = """sequence(
+    -2 * _spare - 3,
+    2 * _spare + 3 + CAST((greatest(datediff(CAST(_now AS DATE), _own.start_date), 0) + 2) * CASE _own.grain
+        WHEN 'hourly' THEN 24 WHEN 'daily' THEN 1 WHEN 'weekly' THEN 1 / 7 WHEN 'monthly' THEN 1 / 28 END AS INT)
+)"""
+
+_LOCAL_TICKS = f"""filter(
+    transform({_STEPS}, step -> CAST(
+        CASE _own.grain
+            WHEN 'hourly' THEN _own.start_date
+            WHEN 'daily' THEN _own.start_date + step
+            WHEN 'weekly' THEN _own.start_date + (7 * step + _own.day + 1 - dayofweek(_own.start_date))
+            ELSE add_months(trunc(_own.start_date, 'month'), step) + (_own.day - 1)
+        END AS TIMESTAMP_NTZ
+    ) + make_dt_interval(0, IF(_own.grain = 'hourly', step, _own.hour), _own.minute)),
+    tick -> _own.grain != 'monthly' OR day(tick) = _own.day
+)"""
+
+_N_WINDOWS = "greatest(greatest(array_size(filter(ticks, tick -> tick <= _now)) - first_tick - 1, 0) + _own.end_offset, 0)"
 
 
 def with_ticks(df: DataFrame, calendar: str, as_of: datetime, margin: Column | int = 0) -> DataFrame:
-    """Add the ``_ticks`` of a calendar struct, the index ``_first`` of its first window, and its ``n_windows``.
+    """Add the UTC ``ticks`` of a calendar struct, the index of its ``first_tick``, and its ``n_windows`` at ``as_of``.
 
-    The ticks reach at least ``margin`` beyond the windows that exist at ``as_of``.
+    The ticks reach at least ``margin`` beyond the existing windows on both sides. A calendar without a grain has no
+    ticks and one window, whose bounds and key are null.
     """
-    own, now = F.col(calendar), literal(as_of)
+    own = F.col("_own")
+    spare = F.greatest(F.col(calendar)["end_offset"], F.lit(0)) + margin
+    ticks = F.transform(F.expr(_LOCAL_TICKS), lambda local: tick_instant(local, own["zone"], own["grain"] == "hourly"))
     opening = to_utc(own["start_date"].cast("timestamp_ntz"), own["zone"])
-    ticks = ticks_around(own, opening, F.greatest(opening, now), F.greatest(own["end_offset"], F.lit(0)) + margin)
-    n_ended = F.greatest(F.array_size(F.filter("_ticks", lambda tick: tick <= now)) - F.col("_first") - 1, F.lit(0))
-    n_windows = F.when(F.col("_ticks").isNotNull(), F.greatest(n_ended + own["end_offset"], F.lit(0))).otherwise(0)
     return (
-        df.withColumns({"_ticks": ticks, "_opening": opening})
-        .withColumn("_first", F.expr("array_size(filter(_ticks, tick -> tick < _opening))"))
-        .withColumn("n_windows", n_windows)
-        .drop("_opening")
+        df.withColumns({"_own": F.col(calendar), "_now": literal(as_of), "_spare": spare})
+        .withColumns({"ticks": F.array_distinct(F.array_compact(ticks)), "_opening": opening})
+        .withColumn("first_tick", F.expr("array_size(filter(ticks, tick -> tick < _opening))"))
+        .withColumn("n_windows", F.expr(f"IF(_own.grain IS NULL, 1, IF(ticks IS NULL, 0, {_N_WINDOWS}))"))
+        .drop("_own", "_now", "_spare", "_opening")
     )
+
+
+def window_starts(shift: Column | int = 0) -> Column:
+    """After ``with_ticks``: the array of the existing windows' starts, each moved on by some ticks."""
+    return F.slice("ticks", F.col("first_tick") + 1 + shift, "n_windows")
+
+
+def window_keys(calendar: str) -> Column:
+    """After ``with_ticks``: the array of the existing windows' keys."""
+    own = F.col(calendar)
+    keys = F.transform(window_starts(), lambda start: window_key(start, own["zone"], own["grain"] == "hourly"))
+    return F.when(own["grain"].isNull(), F.array(F.lit(None))).otherwise(keys)

@@ -20,7 +20,6 @@ from tablewise.session import checkpoint
 _A_SUNDAY = datetime(1970, 1, 4)
 _MICROSECOND = timedelta(microseconds=1)
 _LONGEST_MONTHS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
-_MAX_TICKS_AROUND_A_DAY = 24 * 60 + 2
 
 
 @dataclass(frozen=True)
@@ -169,7 +168,7 @@ def assign_partitions(df: DataFrame, ts: str, calendar: Calendar, end_closed: bo
         dated = df.withColumn("_day", moment.cast("date"))
         ticks = checkpoint(_ticks_around(dated.select("_day").dropna().distinct(), calendar))
         placed = enrich_join(dated, ticks, ["_day"], "left")
-        placed = placed.withColumn("_number", count_at_most(F.col("_ticks"), moment, _MAX_TICKS_AROUND_A_DAY))
+        placed = placed.withColumn("_number", count_at_most(F.col("_ticks"), moment))
         start, end = F.get("_ticks", F.col("_number") - 1), F.get("_ticks", "_number")
     windows = {"partition_key": calendar.key_of(start), "window_start": start, "window_end": end}
     return placed.withColumns(windows).drop("_number", "_day", "_ticks")

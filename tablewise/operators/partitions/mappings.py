@@ -5,8 +5,9 @@ Without a kind, partitions pair by dimension. In time, the parent's window must
 moved by ``start_shift`` and ``end_shift``. Static keys pair by ``key_pairs``, or else by being equal. A dimension
 that only one side has restricts nothing.
 
-Each edge carries both calendars, so overlaps are generated rather than searched: there is no range join, and a
-parent with very many children is no hot key.
+Every read is a block: a range of the parent's windows by a range of its static keys. The ranges of windows are found
+by binary search, once per distinct pair of calendars, so there is no range join and no work per pair of partitions
+unless the pairs themselves are asked for.
 """
 
 from datetime import datetime
@@ -14,17 +15,41 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import never_broadcast
-from tablewise.operators.partitions.asset_calendars import calendar_struct, key_of, keys_overlapping, with_ticks
-from tablewise.operators.partitions.spine import explode_windows, join_key, partitions, split_key, spread_out
+from tablewise.functions.columns import count_at_most
+from tablewise.operators.joins import enrich_join, never_broadcast
+from tablewise.operators.layout import spread_out
+from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, with_ticks
+from tablewise.operators.partitions.spine import calendar_windows, join_key
+from tablewise.session import checkpoint
 
 EDGE = ["child", "parent"]
+# The inclusive bounds of a block, as positions among the parent's windows and static keys.
+BLOCK = ["first_window", "last_window", "first_static", "last_static"]
 
-_BY_RULE = "kind IN ('all', 'last', 'by_dimension')"
-_BY_NAME = "kind IN ('specific', 'identity')"
-_PAIRS_TIME = "kind = 'by_dimension' AND calendar.grain IS NOT NULL"
+_READ = [*EDGE, "kind", "child_key", "window_no", "static_no", *BLOCK]
+_PAIR = [*EDGE, "child_key", "parent_key", "kind"]
 _SHAPE = """CASE WHEN grain IS NULL THEN IF(static_keys IS NULL, 'unpartitioned', 'static')
     ELSE IF(static_keys IS NULL, 'time', 'two_dimensional') END"""
+_STATIC_PAIRS = """coalesce(
+    array_distinct(filter(key_pairs, pair -> pair.parent_key IS NOT NULL AND pair.child_key IS NOT NULL)),
+    transform(array_intersect(static_keys, parent_static_keys), key -> struct(key AS parent_key, key AS child_key))
+)"""
+# For each static key of the child, or once if it has none, the range of the parent's static keys that it reads.
+_STATIC_RANGES = f"""IF(
+    kind = 'by_dimension' AND static_keys IS NOT NULL AND parent_static_keys IS NOT NULL,
+    transform({_STATIC_PAIRS}, pair -> struct(
+        pair.child_key AS static_key,
+        int(array_position(static_keys, pair.child_key)) - 1 AS static_no,
+        int(array_position(parent_static_keys, pair.parent_key)) - 1 AS last_static,
+        true AS only_last
+    )),
+    transform(coalesce(static_keys, array(NULL)), (key, position) -> struct(
+        key AS static_key,
+        position AS static_no,
+        coalesce(array_size(parent_static_keys), 1) - 1 AS last_static,
+        kind = 'last' AS only_last
+    ))
+)"""
 
 
 def describe_edges(assets: DataFrame, deps: DataFrame) -> DataFrame:
@@ -34,7 +59,7 @@ def describe_edges(assets: DataFrame, deps: DataFrame) -> DataFrame:
     ``time``, ``static`` or ``two_dimensional``. An edge without a mapping has the kind ``by_dimension``, or ``all``
     if exactly one end is unpartitioned.
     """
-    ends = assets.select("asset_key", F.expr(_SHAPE), calendar_struct(), F.array_distinct("static_keys"))
+    ends = assets.selectExpr("asset_key", _SHAPE, CALENDAR, "array_distinct(static_keys)")
     edges = deps.join(ends.toDF("child", "child_shape", "calendar", "static_keys"), "child").join(
         ends.toDF("parent", "parent_shape", "parent_calendar", "parent_static_keys"), "parent"
     )
@@ -43,12 +68,6 @@ def describe_edges(assets: DataFrame, deps: DataFrame) -> DataFrame:
     return kinded.fillna({"start_shift": 0, "end_shift": 0})
 
 
-def static_key_pairs(edges: DataFrame) -> DataFrame:
-    """The distinct pairs of static keys of each edge. A pair ``is_valid`` if each end has its key."""
-    pairs = _with_static_pairs(edges).select(*EDGE, F.inline("_pairs"))
-    return pairs.select(*EDGE, "child_key", "parent_key", "is_valid")
-
-
 def split_by_zone(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges whose ends share a time zone, and a report of the others with both zones."""
     shared = F.expr("calendar.zone = parent_calendar.zone")
@@ -56,137 +75,110 @@ def split_by_zone(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges.where(shared), edges.where(~shared).selectExpr(*EDGE, *zones)
 
 
-def window_overlaps(edges: DataFrame, as_of: datetime) -> DataFrame:
-    """For edges between time-only assets, each ``child_key`` with every ``parent_key`` that it overlaps, or null.
+def static_key_pairs(edges: DataFrame) -> DataFrame:
+    """The distinct pairs of static keys of each edge. A pair ``is_valid`` if each end has its key."""
+    checked = f"""transform({_STATIC_PAIRS}, pair -> struct(
+        pair.child_key AS child_key,
+        pair.parent_key AS parent_key,
+        array_contains(static_keys, pair.child_key) AND array_contains(parent_static_keys, pair.parent_key) AS is_valid
+    ))"""
+    return edges.select(*EDGE, F.inline(F.expr(checked)))
 
-    ``covered`` tells whether the parent's existing windows cover all that the child's partition asks for.
+
+def partition_reads(edges: DataFrame, spine: DataFrame, as_of: datetime) -> DataFrame:
+    """Each existing child partition (``window_no``, ``static_no``) with every ``BLOCK`` of the parent that it reads.
+
+    ``spine`` holds the partitions of the assets at both ends.
     """
-    return _child_windows(edges, as_of).select(
-        *EDGE,
-        F.col("time_key").alias("child_key"),
-        F.explode_outer(_parent_windows(F.col("span_start"), F.col("span_end"))).alias("parent_key"),
-        F.expr("coalesce(parent_start <= span_start AND span_end <= parent_end, false) AS covered"),
-    )
+    by_rule = _reads_by_rule(edges, as_of).where("first_window <= last_window")
+    return by_rule.select(_READ).union(_reads_by_name(edges, spine).select(_READ))
 
 
-def partition_pairs(edges: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
+def partition_pairs(edges: DataFrame, spine: DataFrame, as_of: datetime) -> DataFrame:
     """One row per edge, existing ``child_key`` and existing ``parent_key`` that it reads, with the edge's ``kind``."""
-    named_parents = assets.join(edges.where(_BY_NAME).selectExpr("parent AS asset_key"), "asset_key", "left_semi")
-    existing = partitions(named_parents, as_of).selectExpr("asset_key AS parent", "partition_key AS parent_key")
-    by_name = _as_pairs(_reads_by_name(edges, as_of)).join(never_broadcast(existing), existing.columns, "left_semi")
-    return ruled_partition_pairs(edges, as_of).unionByName(by_name)
+    return ruled_partition_pairs(edges, as_of).union(_reads_by_name(edges, spine).select(_PAIR))
 
 
 def ruled_partition_pairs(edges: DataFrame, as_of: datetime) -> DataFrame:
     """``partition_pairs`` for the kinds that name no keys: ``all``, ``last`` and ``by_dimension``."""
-    return _as_pairs(_reads_by_rule(edges, as_of, spell_out=True))
+    return (
+        _with_parent_keys(edges, as_of)
+        .withColumn("_time_key", F.explode("_time_keys"))
+        .withColumn("_static_key", F.explode_outer("_static_keys"))
+        .withColumn("parent_key", join_key("_time_key", "_static_key"))
+        .select(_PAIR)
+    )
 
 
-def partition_reads(edges: DataFrame, as_of: datetime) -> DataFrame:
-    """What each child partition reads, in a form whose size does not grow with the square of the partitions.
+def window_overlaps(edges: DataFrame, as_of: datetime) -> DataFrame:
+    """For edges between time-only assets, each ``child_key`` with every ``parent_key`` that it overlaps, or null.
 
-    The child's partition is its ``time_key`` and ``static_key``. A null ``parent_time_key`` or ``parent_static_key``
-    stands for every key of that dimension. Keys that an edge names itself need not exist.
+    ``covered`` tells whether the parent's existing windows cover all that the child's partition asks for.
     """
-    return _reads_by_rule(edges, as_of, spell_out=False).unionByName(_reads_by_name(edges, as_of))
-
-
-def _as_pairs(reads: DataFrame) -> DataFrame:
-    child_key, parent_key = join_key("time_key", "static_key"), join_key("parent_time_key", "parent_static_key")
-    return reads.select(*EDGE, child_key.alias("child_key"), parent_key.alias("parent_key"), "kind")
-
-
-def _with_static_pairs(edges: DataFrame) -> DataFrame:
-    """Add ``_pairs``, the array of an edge's distinct ``child_key``, ``parent_key`` and ``is_valid``."""
-    listed = """coalesce(
-        array_distinct(filter(key_pairs, pair -> pair.parent_key IS NOT NULL AND pair.child_key IS NOT NULL)),
-        transform(array_intersect(static_keys, parent_static_keys), key -> struct(key AS parent_key, key AS child_key))
-    )"""
-    # Set differences are hashed, so checking against the few unknown keys beats searching the lists for every pair.
-    unknown = """struct(
-        array_except(_listed.child_key, static_keys) AS children,
-        array_except(_listed.parent_key, parent_static_keys) AS parents
-    )"""
-    checked = f"""transform(array({unknown}), unknown -> transform(_listed, pair -> struct(
-        pair.child_key AS child_key,
-        pair.parent_key AS parent_key,
-        NOT (array_contains(unknown.children, pair.child_key) OR array_contains(unknown.parents, pair.parent_key))
-            AS is_valid
-    )))[0]"""
-    return edges.withColumn("_listed", F.expr(listed)).withColumn("_pairs", F.expr(checked)).drop("_listed")
+    reads = _with_parent_keys(edges, as_of)
+    return reads.select(*EDGE, "child_key", F.explode_outer("_time_keys").alias("parent_key"), "covered")
 
 
-def _child_windows(edges: DataFrame, as_of: datetime) -> DataFrame:
-    """The child's windows of each edge, beside the bounds and the last key of the parent's existing windows."""
+def _with_parent_keys(edges: DataFrame, as_of: datetime) -> DataFrame:
+    """The ruled reads with the ``_time_keys`` and ``_static_keys`` of their blocks, dealt out over all tasks."""
+    static_keys = F.expr("slice(parent_static_keys, first_static + 1, last_static - first_static + 1) AS _static_keys")
+    reads = _reads_by_rule(edges, as_of).select(*_READ, "covered", static_keys, F.expr("parent_calendar AS calendar"))
+    calendars = calendar_windows(edges.selectExpr("parent_calendar AS calendar"), as_of).select("calendar", "time_keys")
+    keyed = enrich_join(spread_out(reads, [*EDGE, "child_key"]), calendars, ["calendar"])
+    time_keys = "slice(time_keys, first_window + 1, greatest(last_window - first_window + 1, 0))"
+    return keyed.withColumn("_time_keys", F.expr(time_keys))
 
-    def parent_tick(index: str) -> Column:
-        return F.expr(f"IF(n_windows > 0, _ticks[_first + {index}], NULL)")
 
-    extents = with_ticks(spread_out(edges, EDGE), "parent_calendar", as_of).select(
-        *edges.columns,
-        parent_tick("0").alias("parent_start"),
-        parent_tick("n_windows").alias("parent_end"),
-        key_of(F.col("parent_calendar"), parent_tick("n_windows - 1")).alias("parent_last_key"),
+def _reads_by_rule(edges: DataFrame, as_of: datetime) -> DataFrame:
+    """Reads of the kinds that follow from the calendars. The range of windows is empty if nothing overlaps."""
+    timed = edges.where("kind IN ('all', 'last', 'by_dimension')").withColumn(
+        "_timing", F.struct("kind", "calendar", "parent_calendar", "start_shift", "end_shift")
     )
-    return explode_windows(extents, as_of, F.col("start_shift"), F.col("end_shift"))
-
-
-def _parent_windows(start: Column, end: Column) -> Column:
-    """The keys of the parent's existing windows that overlap a span, in which a null bound is open."""
-    clipped = F.greatest(start, F.col("parent_start")), F.least(end, F.col("parent_end"))
-    return F.when(F.col("parent_start").isNotNull(), keys_overlapping(F.col("parent_calendar"), *clipped))
-
-
-def _reads_by_rule(edges: DataFrame, as_of: datetime, spell_out: bool) -> DataFrame:
-    """Reads of the kinds that follow from the calendars. ``spell_out`` lists the keys of an unrestricted dimension."""
-    static_links = """CASE
-        WHEN array_size(parent_static_keys) = 0 THEN NULL
-        WHEN kind = 'by_dimension' AND static_keys IS NOT NULL AND parent_static_keys IS NOT NULL
-            THEN filter(_pairs, pair -> pair.is_valid)
-        ELSE transform(coalesce(static_keys, array(NULL)), key -> struct(
-            key AS child_key,
-            IF(kind = 'last', try_element_at(parent_static_keys, -1), NULL) AS parent_key,
-            true AS is_valid
-        ))
-    END"""
-    linked = _with_static_pairs(edges.where(_BY_RULE)).withColumn("_pairs", F.expr(static_links))
-    windows = _child_windows(linked, as_of)
-    if spell_out:
-        windows = spread_out(windows, [*EDGE, "window_no"])
-
-    pairs_time, unrestricted = F.expr(_PAIRS_TIME), F.expr("array(CAST(NULL AS STRING))")
-    span = F.when(pairs_time, F.col("span_start")), F.when(pairs_time, F.col("span_end"))
-    time_keys = (
-        F.when(F.expr("parent_calendar.grain IS NULL"), unrestricted)
-        .when(F.expr("kind = 'last'"), F.array_compact(F.array("parent_last_key")))
-        .when(pairs_time | spell_out, _parent_windows(*span))
-        .otherwise(unrestricted)
-    )
-    static_keys = F.array("_link.parent_key")
-    if spell_out:
-        static_keys = F.coalesce(F.expr("IF(_link.parent_key IS NULL, parent_static_keys, NULL)"), static_keys)
+    window_ranges = checkpoint(_window_ranges(spread_out(timed.select("_timing").distinct(), ["_timing"]), as_of))
+    static_ranges = F.expr(f"filter({_STATIC_RANGES}, range -> range.static_no >= 0 AND range.last_static >= 0)")
+    ranged = enrich_join(spread_out(timed, EDGE).withColumn("_statics", static_ranges), window_ranges, ["_timing"])
     return (
-        windows.withColumn("parent_time_key", F.explode(time_keys))
-        .withColumn("_link", F.explode("_pairs"))
-        .withColumn("parent_static_key", F.explode(static_keys))
-        .selectExpr(*EDGE, "kind", "time_key", "_link.child_key AS static_key", "parent_time_key", "parent_static_key")
+        ranged.select("*", F.inline("_windows"))
+        .select("*", F.inline("_statics"))
+        .withColumn("first_static", F.expr("IF(only_last, last_static, 0)"))
+        .withColumn("child_key", join_key("time_key", "static_key"))
     )
 
 
-def _reads_by_name(edges: DataFrame, as_of: datetime) -> DataFrame:
-    """Reads of the kinds that name whole keys of the parent, which are split into the parent's dimensions."""
-    names = F.when(F.expr("kind = 'specific'"), F.array_distinct("parent_keys"))
-    names = names.otherwise(F.array(join_key("time_key", "static_key")))
-    name, shape = F.col("_name"), F.col("parent_shape")
-    parts = {
-        f"parent_{dimension}_key": F.when(shape == dimension, name).when(shape == "two_dimensional", part)
-        for dimension, part in zip(("time", "static"), split_key(name))
-    }
+def _window_ranges(timings: DataFrame, as_of: datetime) -> DataFrame:
+    """For each ``_timing``, the array ``_windows``: each window of the child with the range of the parent's."""
+    parents = with_ticks(timings.select("_timing", "_timing.*"), "parent_calendar", as_of).selectExpr(
+        "_timing", "_timing.*", "slice(ticks, first_tick + 1, n_windows + 1) AS bounds", "n_windows - 1 AS final"
+    )
+    bounds, final = F.col("bounds"), F.col("final")
+    by_overlap = F.expr("kind = 'by_dimension' AND ticks IS NOT NULL AND bounds IS NOT NULL")
+
+    def window(key: Column, number: Column) -> Column:
+        start = F.get("ticks", F.expr("first_tick + start_shift") + number)
+        end = F.get("ticks", F.expr("first_tick + 1 + end_shift") + number)
+        first_overlap = count_at_most(bounds, start) - 1
+        last_overlap = F.when(start < end, count_at_most(bounds, end - F.expr("INTERVAL 1 MICROSECOND"))).otherwise(0) - 1
+        first = F.when(by_overlap, first_overlap).when(F.col("kind") == "last", final)
+        return F.struct(
+            key.alias("time_key"),
+            number.alias("window_no"),
+            F.greatest(first, F.lit(0)).alias("first_window"),
+            F.least(F.when(by_overlap, last_overlap), final).alias("last_window"),
+            (by_overlap & (F.get(bounds, 0) <= start) & (end <= F.get(bounds, final + 1))).alias("covered"),
+        )
+
+    children = with_ticks(parents, "calendar", as_of, margin=F.expr("greatest(abs(start_shift), abs(end_shift))"))
+    return children.select("_timing", F.transform(window_keys("calendar"), window).alias("_windows"))
+
+
+def _reads_by_name(edges: DataFrame, spine: DataFrame) -> DataFrame:
+    """Reads of the kinds that name single keys of the parent, which are looked up in the spine."""
+    children = spine.selectExpr("asset_key AS child", "partition_key AS child_key", "window_no", "static_no")
+    parents = spine.select("asset_key", "partition_key", "window_no", "window_no", "static_no", "static_no")
+    names = F.expr("IF(kind = 'specific', array_distinct(parent_keys), array(child_key))")
     return (
-        explode_windows(spread_out(edges.where(_BY_NAME), EDGE), as_of)
-        .withColumn("static_key", F.explode(F.expr("coalesce(static_keys, array(NULL))")))
-        .withColumn("_name", F.explode(names))
-        .withColumns(parts)
-        .dropna(how="all", subset=list(parts))
-        .select(*EDGE, "kind", "time_key", "static_key", *parts)
+        edges.where("kind IN ('specific', 'identity')")
+        .join(never_broadcast(children), "child")
+        .withColumn("parent_key", F.explode(names))
+        .join(never_broadcast(parents.toDF("parent", "parent_key", *BLOCK)), ["parent", "parent_key"])
     )

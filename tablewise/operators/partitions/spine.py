@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import ColumnOrName
-from tablewise.operators.joins import never_broadcast
-from tablewise.operators.partitions.asset_calendars import calendar_struct, key_of, with_ticks
-from tablewise.session import shuffle_partitions
+from tablewise.operators.joins import enrich_join, never_broadcast
+from tablewise.operators.layout import spread_out
+from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, window_starts, with_ticks
+from tablewise.session import checkpoint
 
 # Conditions on the table of assets.
 TIME_ONLY = "grain IS NOT NULL AND static_keys IS NULL"
@@ -37,63 +38,47 @@ def split_key(key: ColumnOrName) -> tuple[Column, Column]:
     return tuple(F.when(is_pair, F.substring_index(key, KEY_SEPARATOR, side)) for side in (1, -1))
 
 
-def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Use all tasks for rows that are about to be exploded, however few bytes they take so far."""
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+def calendar_windows(calendars: DataFrame, as_of: datetime) -> DataFrame:
+    """Each distinct ``calendar`` with the ``time_keys``, ``starts`` and ``ends`` of its existing windows."""
+    ticked = with_ticks(spread_out(calendars.select("calendar").distinct(), ["calendar"]), "calendar", as_of)
+    bounds = [F.coalesce(window_starts(shift), F.array()).alias(name) for shift, name in enumerate(["starts", "ends"])]
+    return checkpoint(ticked.select("calendar", window_keys("calendar").alias("time_keys"), *bounds))
 
 
-def explode_windows(
-    df: DataFrame, as_of: datetime, start_shift: Column | int = 0, end_shift: Column | int = 0
-) -> DataFrame:
-    """One row per existing window of each row's ``calendar`` struct. A row without a grain passes once, with nulls.
-
-    Adds ``window_no``, ``n_windows``, ``time_key``, ``window_start`` and ``window_end``, and also ``span_start`` and
-    ``span_end``: the window's bounds moved by some ticks of its calendar, which goes on beyond the existing windows.
-    """
-    start_shift, end_shift = F.lit(start_shift), F.lit(end_shift)
-    bounds = {"window_start": 0, "window_end": 1, "span_start": start_shift, "span_end": end_shift + 1}
-    series = [F.slice("_ticks", F.col("_first") + 1 + shift, "n_windows").alias(name) for name, shift in bounds.items()]
-    return (
-        with_ticks(df, "calendar", as_of, margin=F.greatest(F.abs(start_shift), F.abs(end_shift)))
-        .select(*df.columns, "n_windows", F.posexplode_outer(F.arrays_zip(*series)).alias("window_no", "_window"))
-        .where("calendar.grain IS NULL OR window_no IS NOT NULL")
-        .select(*df.columns, "window_no", "n_windows", "_window.*")
-        .withColumn("time_key", key_of(F.col("calendar"), F.col("window_start")))
-    )
-
-
-def _calendars(assets: DataFrame, *keep: ColumnOrName) -> DataFrame:
-    return spread_out(assets.select("asset_key", *keep, calendar_struct().alias("calendar")), ["asset_key"])
+def _with_windows(assets: DataFrame, as_of: datetime, *keep: str) -> DataFrame:
+    scheduled = assets.selectExpr("asset_key", *keep, f"{CALENDAR} AS calendar")
+    return enrich_join(spread_out(scheduled, ["asset_key"]), calendar_windows(scheduled, as_of), ["calendar"])
 
 
 def time_windows(assets: DataFrame, as_of: datetime) -> DataFrame:
     """The windows of every asset with a grain: ``ordinal``, key, UTC bounds, and the keys before and after."""
-    windows = explode_windows(_calendars(assets.where("grain IS NOT NULL")), as_of, start_shift=-1)
-    calendar, number = F.col("calendar"), F.col("window_no")
-    return windows.select(
-        "asset_key",
-        number.alias("ordinal"),
-        F.col("time_key").alias("partition_key"),
-        "window_start",
-        "window_end",
-        F.when(number > 0, key_of(calendar, F.col("span_start"))).alias("previous_key"),
-        F.when(number < F.col("n_windows") - 1, key_of(calendar, F.col("window_end"))).alias("next_key"),
+    series = F.arrays_zip(
+        F.col("time_keys").alias("partition_key"),
+        F.col("starts").alias("window_start"),
+        F.col("ends").alias("window_end"),
+        F.expr("slice(array_prepend(time_keys, NULL), 1, size(time_keys))").alias("previous_key"),
+        F.expr("slice(time_keys, 2, size(time_keys))").alias("next_key"),
     )
+    timed = _with_windows(assets.where("grain IS NOT NULL"), as_of)
+    return timed.select("asset_key", F.posexplode(series)).selectExpr("asset_key", "pos AS ordinal", "col.*")
 
 
 def partitions(assets: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
-    """Every partition that exists at ``as_of``, with its ``ordinal`` in the asset, its dimensions and its window."""
-    calendars = _calendars(assets, *keep, F.array_distinct("static_keys").alias("_static_keys"))
+    """Every partition that exists at ``as_of``, with its ``ordinal`` in the asset, its dimensions and its window.
+
+    ``window_no`` and ``static_no`` count from 0, and are 0 in a dimension that the asset lacks.
+    """
     cells = (
-        explode_windows(calendars, as_of)
-        .select("*", F.posexplode_outer("_static_keys").alias("_static_no", "static_key"))
-        .where("_static_keys IS NULL OR _static_no IS NOT NULL")
+        _with_windows(assets, as_of, *keep, "array_distinct(static_keys) AS static_keys")
+        .selectExpr("*", "posexplode(arrays_zip(time_keys, starts, ends)) AS (window_no, _window)")
+        .selectExpr("*", "posexplode(coalesce(static_keys, array(NULL))) AS (static_no, static_key)")
+        .selectExpr("*", "_window.time_keys AS time_key", "_window.starts AS window_start", "_window.ends AS window_end")
     )
     return cells.select(
         "asset_key",
         join_key("time_key", "static_key").alias("partition_key"),
-        F.expr("coalesce(window_no, 0) * coalesce(array_size(_static_keys), 1) + coalesce(_static_no, 0) AS ordinal"),
-        *["time_key", "static_key", "window_no", "window_start", "window_end"],
+        F.expr("window_no * coalesce(array_size(static_keys), 1) + static_no AS ordinal"),
+        *["time_key", "static_key", "window_no", "static_no", "window_start", "window_end"],
         *keep,
     )
 

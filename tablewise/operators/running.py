@@ -74,15 +74,13 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     to three times; checkpoint it if it is costly to compute.
     """
     position = F.struct(*[as_column(key).alias(f"key_{index}") for index, key in enumerate(order)])
-    max_cuts = _PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
-    cuts = checkpoint(_cut_points(df.select(*by, position.alias("_position")), by, max_cuts))
+    cuts = checkpoint(_cut_points(df.select(*by, position.alias("_position")), by))
     if by and cuts.isEmpty():
         whole_groups = Window.partitionBy(*by).orderBy(*order)
         return df.withColumns({name: figure.over(whole_groups) for name, figure in figures.items()})
 
-    piece = F.when(F.col("_cuts").isNotNull(), count_at_most(F.col("_cuts"), F.col("_position"), max_cuts))
     placed = join_groups(df.withColumn("_position", position), F.broadcast(cuts) if by else cuts, by, "left")
-    placed = placed.withColumn("_piece", piece).drop("_position", "_cuts")
+    placed = placed.withColumn("_piece", count_at_most(F.col("_cuts"), F.col("_position"))).drop("_position", "_cuts")
     in_piece = Window.partitionBy(*by, "_piece").orderBy(*order)
     return (
         placed.withColumns({f"_own_{name}": figure.over(in_piece) for name, figure in figures.items()})
@@ -104,14 +102,14 @@ def number_rows(
     return with_running(df, by, order, **{name: running_count()}).withColumn(name, F.col(name) + (start - 1))
 
 
-def _cut_points(positions: DataFrame, by: Sequence[str], max_cuts: int) -> DataFrame:
-    """The sorted cuts of each group that is large enough to be cut: at most ``max_cuts`` positions in all."""
+def _cut_points(positions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sorted cuts of each group that is large enough to be cut: in all, a few positions per task at most."""
     piece_rows = int(positions.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
     draw = F.xxhash64(*positions.columns)
     return (
         positions.where(draw % piece_rows == 0)
         .orderBy(draw)
-        .limit(max_cuts)
+        .limit(_PIECES_PER_TASK * shuffle_partitions(positions.sparkSession))
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where(F.size("_cuts") >= _PIECES_PER_TASK)

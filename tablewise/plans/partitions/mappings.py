@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.datasets import load, load_all
 from tablewise.operators.partitions import mappings
+from tablewise.operators.partitions.spine import partitions
 from tablewise.plans import AS_OF
 from tablewise.session import scratch_path
 from tablewise.sources.files import store
@@ -33,7 +34,7 @@ def map_offset_windows(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 def map_fixed_partitions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The pairs of the edges that read the same, all, the last or specific upstream partitions."""
     edges = _edges(spark, data_dir, "kind IN ('identity', 'all', 'last', 'specific')")
-    return mappings.partition_pairs(edges, load(spark, data_dir, "asset_nodes"), as_of)
+    return mappings.partition_pairs(edges, partitions(load(spark, data_dir, "asset_nodes"), as_of), as_of)
 
 
 def map_static_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
