@@ -15,9 +15,10 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     Spark's parser stops after the first value and keeps what it has read of a broken one. The text is therefore
     wrapped in an envelope whose last field is reached only if the object is whole and nothing follows it.
     """
-    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
-    envelope = F.from_json(wrapped, f"content STRUCT<{fields}>, closed BOOLEAN", STRICT_JSON)
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["closed"]), 0)["content"]
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"count":1}'))
+    envelope = F.from_json(wrapped, f"`values` ARRAY<STRUCT<{fields}>>, `count` INT", STRICT_JSON)
+    whole = F.filter(F.array(envelope), lambda parsed: F.array_size(parsed["values"]) == parsed["count"])
+    return F.get(F.get(whole, 0)["values"], 0)
 
 
 def json_string(value: Column) -> Column:

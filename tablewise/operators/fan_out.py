@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewise.operators.layout import spread_out
+
 
 def map_groups(
     df: DataFrame,
@@ -26,7 +28,7 @@ def map_groups(
     if condense is not None:
         parts = df.withColumn("_part", F.spark_partition_id()).groupBy(*keys, "_part")
         df = parts.applyInPandas(_without_part(condense), df.schema)
-    return df.groupBy(*keys).applyInPandas(function, schema)
+    return spread_out(df, keys).groupBy(*keys).applyInPandas(function, schema)
 
 
 def _without_part(condense: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[pd.DataFrame], pd.DataFrame]:

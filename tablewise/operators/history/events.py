@@ -11,6 +11,8 @@ from tablewise.functions.columns import all_of, literal
 from tablewise.functions.json_text import json_integer, json_object, json_string
 from tablewise.operators.history.tags import tag_lists
 from tablewise.operators.joins import enrich_join
+from tablewise.operators.transform import filter_parsed
+from tablewise.session import checkpoint
 
 MATERIALIZATION = "ASSET_MATERIALIZATION"
 PLANNED = "ASSET_MATERIALIZATION_PLANNED"
@@ -64,8 +66,7 @@ def error_class() -> Column:
 
 def with_body(events: DataFrame, fields: str) -> DataFrame:
     """The events whose body is a complete JSON object, with ``body`` turned into a struct of the given fields."""
-    # Unlike a filter, a generator is not copied into the scan, so each body is parsed once.
-    return events.withColumn("body", F.explode(F.array_compact(F.array(json_object("body", fields)))))
+    return filter_parsed(events.withColumn("body", json_object("body", fields)), F.col("body").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,11 @@ def decode_events(events: DataFrame, event_tags: DataFrame) -> DecodedEvents:
     """Replace each event's body by the ``row_count`` and ``branch`` in it, and attach its sorted ``tags``."""
     metadata = F.col("body.metadata")
     fields = {"row_count": json_integer(metadata["row_count"]), "branch": json_string(metadata["branch"])}
-    decoded = with_body(events, _METADATA_FIELDS).withColumns(fields).drop("body")
-    tagged = decoded.join(tag_lists(event_tags, "event_id").withColumnRenamed("event_id", "id"), "id", "left")
+    parsed = events.withColumn("body", json_object("body", _METADATA_FIELDS))
+    decoded = checkpoint(parsed.withColumns({**fields, "_readable": F.col("body").isNotNull()}).drop("body"))
+    tags = tag_lists(event_tags, "event_id").withColumnRenamed("event_id", "id")
+    tagged = decoded.where("_readable").drop("_readable").join(tags, "id", "left")
     return DecodedEvents(
         events=tagged.withColumn("tags", F.coalesce("tags", F.array())),
-        unreadable=events.where(json_object("body", _METADATA_FIELDS).isNull()),
+        unreadable=decoded.where("NOT _readable").drop("_readable", *fields),
     )

@@ -107,7 +107,7 @@ def starts_with(column: str, prefixes: Collection[str]) -> ValueCheck:
 
 
 def converts(column: str, to: str | Callable[[Column], Column], ignore_missing: bool = False) -> ValueCheck:
-    """Raw text fails if it does not cast to a type, or if a parser gives null for it."""
+    """Raw text fails if it does not cast to a type, or a parser gives null for it. Missing text fails unless ignored."""
     parse = (lambda text: text.try_cast(to)) if isinstance(to, str) else to
     return ValueCheck("converts", column, lambda text: parse(text).isNotNull(), ignore_missing)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tablewise.functions.columns import is_true, within
 from tablewise.functions.missing import finite
-from tablewise.operators.joins import join_groups
+from tablewise.operators.joins import union_all
 from tablewise.operators.statistics import quantiles
 
 
@@ -126,9 +126,8 @@ def evaluate_suite(df: DataFrame, suite: Sequence[Expectation], by: Sequence[str
     passes: dict[Hashable, dict[str, Statistic]] = defaultdict(dict, {Aggregate: {"n_rows": Aggregate(F.count("*"))}})
     for name, expectation in named.items():
         passes[expectation.statistic.pass_key()][name] = expectation.statistic
-    groups, *others = [next(iter(together.values())).observe(df, by, together) for together in passes.values()]
-    for other in others:
-        groups = join_groups(groups, other, by, "left")
+    observed = union_all(next(iter(together.values())).observe(df, by, together) for together in passes.values())
+    groups = observed.groupBy(*by).agg(*[F.max(name).alias(name) for name in ["n_rows", *named]])
     outcomes = [_judged(expectation, F.col(name).cast("double")) for name, expectation in named.items()]
     return groups.select(*by, "n_rows", F.inline(F.array(*outcomes)))
 
@@ -140,7 +139,7 @@ def _judged(expectation: Expectation, observed: Column) -> Column:
         F.lit(expectation.name).alias("check_name"),
         F.lit(expectation.detail).alias("detail"),
         observed.alias("observed"),
-        is_true(expectation.accepts(observed)).alias("passed"),
+        is_true(observed.isNotNull() & expectation.accepts(observed)).alias("passed"),
     )
 
 

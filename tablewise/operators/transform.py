@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import ColumnOrName, equals_all
+from tablewise.functions.columns import ColumnOrName, all_of, equals_all
 from tablewise.functions.missing import finite, present
 from tablewise.functions.times import format_with_offset, from_zoned, parse_with_offset
 from tablewise.operators.joins import enrich_join
@@ -27,6 +27,19 @@ def select_where(
     return (rows.orderBy(*order_by) if order_by else rows).select(*(columns or df.columns))
 
 
+def filter_parsed(df: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on columns that were costly to parse.
+
+    Spark would copy their expressions into a filter and evaluate them twice. A generator of one row or none stays put.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def drop_missing(df: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """Drop the rows in which any of the given columns, or of all, is null or NaN."""
+    return filter_parsed(df, all_of(present(df, name).isNotNull() for name in names or df.columns))
+
+
 def keep_between(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
     """The rows in which each named column lies strictly inside its range. Null and NaN never do."""
     for name, (low, high) in ranges.items():

@@ -11,7 +11,7 @@ from tablewise.operators.joins import join_groups, union_all
 from tablewise.operators.regression import line_fit, scatter_fit
 from tablewise.operators.statistics import BoxPlots, box_plots, describe, spearman
 from tablewise.operators.transform import derive_columns, fill_and_cast, stack_measures
-from tablewise.session import checkpoint, run_together, scratch_path
+from tablewise.session import checkpoint, run_together
 from tablewise.sources.files import read_files, store
 
 LEVELS = {"fundamental_qtd": "fundamental", "infantil_qtd": "infantil"}
@@ -83,17 +83,17 @@ def run_census_report(spark: SparkSession, source: str, output: str) -> DataFram
     def write_box_plots() -> None:
         plots = enrolment_plots(schools)
         shown_in = f"IF(tipo = '{BOTH_LEVELS}', array('combined'), array(tipo, 'by_level'))"
-        store(plots.boxes.withColumn("plot", F.explode(F.expr(shown_in))), f"{output}/box_plots", partition_by=["plot"])
-        store(plots.outliers, f"{output}/outliers")
+        store(plots.boxes.withColumn("plot", F.explode(F.expr(shown_in))), output, "box_plots", partition_by=["plot"])
+        store(plots.outliers, output, "outliers")
 
     figures, *_ = run_together(
         spark,
-        lambda: store(census_figures(schools), f"{output}/summary"),
+        lambda: store(census_figures(schools), output, "summary"),
         write_box_plots,
-        lambda: store(stacked_enrolment(schools), f"{output}/stacked_enrolment"),
-        lambda: store(schools.where("modalidade_fund"), f"{output}/primary_schools"),
-        lambda: store(schools.where("modalidade_inf"), f"{output}/preschools"),
-        lambda: store(scatter_fit(preschool_staff(schools), "teachers", "assistants"), f"{output}/staff_scatter"),
+        lambda: store(stacked_enrolment(schools), output, "stacked_enrolment"),
+        lambda: store(schools.where("modalidade_fund"), output, "primary_schools"),
+        lambda: store(schools.where("modalidade_inf"), output, "preschools"),
+        lambda: store(scatter_fit(preschool_staff(schools), "teachers", "assistants"), output, "staff_scatter"),
     )
     return figures
 
@@ -101,7 +101,7 @@ def run_census_report(spark: SparkSession, source: str, output: str) -> DataFram
 def enrolment_boxplots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The figures of the enrolment box plots by zone and level. Their outlying values are written to ``output``."""
     plots = enrolment_plots(load(spark, data_dir, "schools"))
-    store(plots.outliers, output or scratch_path(spark, "enrolment_outliers"))
+    store(plots.outliers, output, "enrolment_outliers")
     return plots.boxes
 
 

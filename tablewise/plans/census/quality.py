@@ -20,7 +20,6 @@ from tablewise.operators.quality.expectations import (
     evaluate_suite,
     suite_verdicts,
 )
-from tablewise.session import scratch_path
 from tablewise.sources.files import store
 
 ZONES = ("NORTE", "SUL", "LESTE", "OESTE", "CENTRO", "RURAL")
@@ -118,5 +117,5 @@ def expectation_gated_count(spark: SparkSession, data_dir: str, output: str | No
         ],
         Expectation("name_length", Aggregate(F.count_if(F.col("nome") == "")), between(high=0)),
     ]
-    outcomes = store(evaluate_suite(schools, suite, DELIVERY), output or scratch_path(spark, "expectation_outcomes"))
+    outcomes = store(evaluate_suite(schools, suite, DELIVERY), output, "expectation_outcomes")
     return suite_verdicts(outcomes, DELIVERY).withColumn("released_rows", F.when(F.col("success"), F.col("n_rows")))

@@ -23,7 +23,6 @@ from tablewise.operators.partitions.calendars import Calendar, TickRule, assign_
 from tablewise.operators.profile import profile_table
 from tablewise.operators.ranking import keyset_page, top_n_with_ties
 from tablewise.operators.sampling import sample_rows
-from tablewise.session import scratch_path
 from tablewise.sources.files import store
 
 OFFICE_HOURS = TickRule(minutes=(0, 30), hours=(9, 17), weekdays=(1, 2, 3, 4, 5))
@@ -76,7 +75,7 @@ def decode_asset_events(
     log, assets, tags = load_all(spark, data_dir, "event_logs", "asset_nodes", "asset_event_tags")
     events = filter_events(log, types=[MATERIALIZATION, OBSERVATION], after=after, before=before)
     decoded = decode_events(apply_wipes(events, assets), tags)
-    store(decoded.unreadable.select("id"), output or scratch_path(spark, "unreadable_events"))
+    store(decoded.unreadable.select("id"), output, "unreadable_events")
     return decoded.events.select("id", "event_type", "ts", "asset_key", "partition_key", "row_count", "branch", "tags")
 
 

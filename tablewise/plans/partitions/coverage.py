@@ -11,7 +11,7 @@ from tablewise.operators.partitions import coverage, spine
 from tablewise.operators.partitions.dynamic import apply_requests, partition_requests
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED
 from tablewise.plans import AS_OF
-from tablewise.session import checkpoint, scratch_path
+from tablewise.session import checkpoint
 from tablewise.sources.files import store
 from tablewise.sources.tables import read_table, replace_table, scratch_schema, table_exists
 
@@ -36,7 +36,7 @@ def expand_backfill_ranges(
 ) -> DataFrame:
     """The partitions that each backfill targets. Ranges that cover nothing are reported in ``output``."""
     expanded = backfill_partitions(*load_all(spark, data_dir, "backfill_targets", "asset_nodes"), as_of)
-    store(expanded.rejected, output or scratch_path(spark, "rejected_ranges"))
+    store(expanded.rejected, output, "rejected_ranges")
     return expanded.partitions.select("backfill_id", *PARTITION, "ordinal")
 
 
@@ -53,7 +53,7 @@ def missing_partitions(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     log, assets = load_all(spark, data_dir, "event_logs", "asset_nodes")
     expected = spine.partitions(assets.where(PARTITIONED), as_of).select(*PARTITION, "ordinal")
     missing = checkpoint(coverage.missing_partitions(expected, asset_events(log, assets, MATERIALIZATION)))
-    store(coverage.completeness(assets.where(PARTITIONED), missing), output or scratch_path(spark, "completeness"))
+    store(coverage.completeness(assets.where(PARTITIONED), missing), output, "completeness")
     return missing
 
 

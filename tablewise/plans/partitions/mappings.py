@@ -8,7 +8,6 @@ from tablewise.datasets import load, load_all
 from tablewise.operators.partitions import mappings
 from tablewise.operators.partitions.spine import partitions
 from tablewise.plans import AS_OF
-from tablewise.session import scratch_path
 from tablewise.sources.files import store
 
 _TIME_TO_TIME = "kind = 'by_dimension' AND child_shape = 'time' AND parent_shape = 'time'"
@@ -22,7 +21,7 @@ def _edges(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
 def map_time_windows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
     """The upstream windows that each downstream window overlaps. Edges across time zones are reported in ``output``."""
     edges, rejected = mappings.split_by_zone(_edges(spark, data_dir, f"{_TIME_TO_TIME} AND NOT {_SHIFTED}"))
-    store(rejected, output or scratch_path(spark, "rejected_edges"))
+    store(rejected, output, "rejected_edges")
     return mappings.window_overlaps(edges, as_of)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tablewise.functions.missing import empty_to_null
 from tablewise.functions.text import parse_decimal, parse_minute
+from tablewise.operators.transform import drop_missing
 
 # The days that the bundled readings cover.
 FIRST_DAY = date(2024, 3, 1)
@@ -23,4 +24,4 @@ def typed_readings(temperatures: DataFrame) -> DataFrame:
 
 def good_readings(temperatures: DataFrame) -> DataFrame:
     """The typed readings that have a station, a time and a temperature."""
-    return typed_readings(temperatures).dropna()
+    return drop_missing(typed_readings(temperatures))

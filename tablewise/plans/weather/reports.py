@@ -1,7 +1,6 @@
 """Reports per weather station."""
 
-from datetime import timedelta
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tablewise.plans.weather.readings import good_readings
 from tablewise.session import run_together, scratch_path
 from tablewise.sources.files import read_files, store
 
-SILENCE = timedelta(hours=24)
+SILENCE = np.timedelta64(24, "h")
 
 
 def _without_empty_text(raw: DataFrame) -> DataFrame:
@@ -39,17 +38,17 @@ def run_peak_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     full_address = F.expr("'Country: ' || country || ', State: ' || state_code || ', Zip: ' || zip AS full_address")
     peaks, addresses = run_together(
         spark,
-        lambda: store(rows_at_group_max(readings, ["station"], "temperature_f"), f"{target}/peak_readings", "csv"),
-        lambda: store(stations.select("*", full_address), f"{target}/station_addresses", "csv"),
+        lambda: store(rows_at_group_max(readings, ["station"], "temperature_f"), target, "peak_readings", "csv"),
+        lambda: store(stations.select("*", full_address), target, "station_addresses", "csv"),
     )
     pairs = enrich_join(peaks, addresses.select("station", "full_address"), ["station"])
-    lines = store(pairs, f"{target}/address_temperatures", "csv").selectExpr(
+    lines = store(pairs, target, "address_temperatures", "csv").selectExpr(
         "station AS airport_code",
         "valid_at",
         "temperature_f",
         "full_address || ', temp (Fahrenheit): ' || tmpf AS temperature_info",
     )
-    return store(lines, f"{target}/report", "csv")
+    return store(lines, target, "report", "csv")
 
 
 def hottest_dates(spark: SparkSession, data_dir: str, output: str | None = None, n: int = 10) -> DataFrame:
@@ -57,9 +56,9 @@ def hottest_dates(spark: SparkSession, data_dir: str, output: str | None = None,
     output = output or scratch_path(spark, "hottest_dates")
     readings = good_readings(load(spark, data_dir, "temperatures"))
     days = readings.groupBy("station", F.col("reading_ts").cast("date").alias("reading_date"))
-    highs = store(days.agg(F.max("temperature_f").alias("high_f")), f"{output}/daily_highs")
+    highs = store(days.agg(F.max("temperature_f").alias("high_f")), output, "daily_highs")
     hottest = top_n_per_group(highs, ["station"], [F.desc("high_f"), "reading_date"], n)
-    return store(hottest.select("station", "place", "reading_date", "high_f"), f"{output}/hottest_dates")
+    return store(hottest.select("station", "place", "reading_date", "high_f"), output, "hottest_dates")
 
 
 def temperature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +78,11 @@ def temperature_type_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_silences(readings: pd.DataFrame) -> pd.DataFrame:
     """The neighbouring reading times of one station that lie more than ``SILENCE`` apart."""
-    times = pd.DatetimeIndex(readings["reading_ts"]).sort_values()
-    silent = times[1:] - times[:-1] > SILENCE
+    times = np.sort(readings["reading_ts"].to_numpy())
+    silent = np.diff(times) > SILENCE
     starts, ends = times[:-1][silent], times[1:][silent]
-    minutes = (ends - starts) // timedelta(minutes=1)
-    return pd.DataFrame({"station": readings["station"].iat[0], "gap_start": starts, "gap_end": ends, "gap_minutes": minutes})
+    station, minutes = readings["station"].iat[0], (ends - starts) // np.timedelta64(1, "m")
+    return pd.DataFrame({"station": station, "gap_start": starts, "gap_end": ends, "gap_minutes": minutes})
 
 
 def station_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:

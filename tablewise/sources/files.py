@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewise.functions.missing import empty_to_null
+from tablewise.session import scratch_path
 
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -51,18 +52,23 @@ def read_files(
 
 
 def write_files(
-    df: DataFrame, path: str, kind: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options: Any
+    df: DataFrame, path: str, kind: str, mode: str = "error", partition_by: Sequence[str] = (), **options: Any
 ) -> None:
-    """Write files that ``read_files`` reads back unchanged. Delimited files carry a header."""
+    """Write files that ``read_files`` reads back unchanged. ``mode`` may be ``overwrite`` or ``append``."""
     file_format, _, defaults = _choose(_FILE_KINDS, kind)
     df.write.save(path, file_format, mode, list(partition_by) or None, **{**defaults, **options})
 
 
-def store(df: DataFrame, path: str, kind: str = "parquet", **options: Any) -> DataFrame:
-    """Replace the files at ``path`` by ``df``, and return them as read back, so that later steps build on them."""
-    write_files(df, path, kind, **options)
-    options.pop("partition_by", None)
-    return read_files(df.sparkSession, path, kind, df.schema, **options)
+def store(
+    df: DataFrame, folder: str | None, name: str, kind: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write one named output of a job in place of its earlier version, and return it as read back.
+
+    Whatever else the job's ``folder`` holds stays. Without a folder, a new one is made in the shared folder.
+    """
+    path = f"{folder or scratch_path(df.sparkSession, 'output')}/{name}"
+    write_files(df, path, kind, "overwrite", partition_by)
+    return read_files(df.sparkSession, path, kind, df.schema)
 
 
 def read_source(

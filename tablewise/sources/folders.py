@@ -19,7 +19,7 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 def write_partition_folders(df: DataFrame, base: str, dimensions: Collection[str]) -> None:
     """Write each partition's rows to its own folder. Folders of other partitions stay as they are."""
     nesting = sorted(dimensions)
-    write_files(lay_out_by_size(df, nesting), base, "parquet", partition_by=nesting, partitionOverwriteMode="dynamic")
+    write_files(lay_out_by_size(df, nesting), base, "parquet", "overwrite", nesting, partitionOverwriteMode="dynamic")
 
 
 def read_partition_folders(

@@ -4,14 +4,16 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from tablewise.sources.tables import append_table
 from tablewise.sources.xlsx import ActiveSheet
 
 _ROWS_PER_BATCH = 10_000
+_TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
 def read_workbooks(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:
@@ -21,7 +23,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: StructType | str) ->
     """
     columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     names = columns.names
-    times = {field.name for field in columns if isinstance(field.dataType, (DateType, TimestampNTZType, TimestampType))}
+    times = {field.name for field in columns if isinstance(field.dataType, _TIME_TYPES)}
 
     def sheet_batches(file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
         sheet = ActiveSheet(content)
@@ -40,8 +42,14 @@ def read_workbooks(spark: SparkSession, path: str, columns: StructType | str) ->
                 yield from sheet_batches(file_name.as_py(), content.as_py())
 
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx").select("path", "content")
-    texts = files.mapInArrow(parse, StructType([StructField(name, StringType()) for name in names]))
-    return texts.select(*[texts[index].cast(field.dataType) for index, field in enumerate(columns)])
+    texts = files.mapInArrow(parse, StructType([T.StructField(name, T.StringType()) for name in names]))
+    return texts.select(*[_typed(texts[index], field) for index, field in enumerate(columns)])
+
+
+def _typed(cell: Column, field: T.StructField) -> Column:
+    """A spreadsheet has one kind of number, so a whole one may be written ``2.0`` or ``1E+15``."""
+    number = cell.cast("decimal(38, 0)") if isinstance(field.dataType, T.IntegralType) else cell
+    return number.cast(field.dataType).alias(field.name)
 
 
 def import_workbooks(spark: SparkSession, schema: str, table: str, path: str, columns: StructType | str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.operators.history.events import MATERIALIZATION, asset_events
-from tablewise.operators.joins import enrich_join, never_broadcast
+from tablewise.operators.joins import enrich_join, union_all
 from tablewise.operators.lineage.freshness import due_time, minutes_overdue, root_assets, with_policy
 from tablewise.session import checkpoint
 from tablewise.sources.tables import read_table, table_exists
@@ -20,26 +20,27 @@ def track_freshness(
     """Keep ``minutes_overdue`` and ``previous_minutes_overdue`` of each root asset with a policy at each UTC midnight.
 
     Every evaluation remembers the ``record`` that it rests on, so a late event corrects all the evaluations that it
-    should have counted for. Starting again with a later ``last_day`` adds the new evaluations.
+    should have counted for. Records past ``last_day`` wait in rows marked ``is_pending``, so that starting again with a
+    later ``last_day`` adds the new evaluations without rereading the log.
     """
     spark = log.sparkSession
     watched = with_policy(root_assets(assets, deps))
     watched = checkpoint(watched.select("asset_key", "max_lag_minutes", "due_hour", "tz_name", "wipe_timestamp"))
-    days = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY"))
+    midnights = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY")).cast("array<timestamp_ntz>")
+    final = F.lit(last_day).cast("timestamp_ntz")
 
     def evaluate(records: DataFrame) -> DataFrame:
-        latest = records.groupBy("asset_key", "evaluated_at").agg(F.max("record").alias("record"))
-        grid = watched.join(latest, "asset_key", "left_semi")
-        grid = grid.withColumn("evaluated_at", F.explode(days.cast("array<timestamp_ntz>")))
+        grid = records.select("asset_key").distinct().withColumn("evaluated_at", F.explode(midnights))
+        daily = union_all([records, grid]).groupBy("asset_key", "evaluated_at").agg(F.max("record").alias("record"))
         # An asset has one row per day here, however many events it has.
         so_far = Window.partitionBy("asset_key").orderBy("evaluated_at")
         return (
-            never_broadcast(grid)
-            .join(latest, ["asset_key", "evaluated_at"], "left")
+            daily.join(watched, "asset_key")
             .withColumn("record", F.max("record").over(so_far))
             .withColumns({"data_time": F.col("record.ts"), "due_at": due_time(F.col("evaluated_at"))})
             .select("asset_key", "evaluated_at", "record", minutes_overdue().alias("minutes_overdue"))
             .withColumn("previous_minutes_overdue", F.lag("minutes_overdue").over(so_far))
+            .withColumn("is_pending", F.col("evaluated_at") > final)
         )
 
     def take(batch: DataFrame, batch_no: int) -> None:
@@ -49,13 +50,15 @@ def track_freshness(
         news = writes.groupBy("asset_key", first_seen).agg(F.max(F.struct("id", "ts")).alias("record"))
         destination.merge(news, ["asset_key"], evaluate)
 
-    final = F.lit(last_day).cast("timestamp_ntz")
-    behind = watched
-    if table_exists(spark, destination.table):
-        up_to_date = read_table(spark, destination.table).where(F.col("evaluated_at") == final)
-        behind = watched.join(up_to_date, "asset_key", "left_anti")
     no_record = F.lit(None).cast("struct<id: bigint, ts: timestamp_ntz>")
-    if behind is watched or not behind.isEmpty():
-        blank = behind.select("asset_key", final.alias("evaluated_at"), no_record.alias("record"))
-        destination.merge(blank, ["asset_key"], evaluate)
+    blanks = watched.select("asset_key", final.alias("evaluated_at"), no_record.alias("record"))
+    if resuming := table_exists(spark, destination.table):
+        blanks = blanks.join(evaluations(read_table(spark, destination.table)), ["asset_key", "evaluated_at"], "left_anti")
+    if not (resuming and blanks.isEmpty()):
+        destination.merge(blanks, ["asset_key"], evaluate)
     return destination.for_each_batch(log, take)
+
+
+def evaluations(stored: DataFrame) -> DataFrame:
+    """The evaluations that have taken place, from the table of ``track_freshness``."""
+    return stored.where("NOT is_pending").select("asset_key", "evaluated_at", "minutes_overdue", "previous_minutes_overdue")

@@ -1,4 +1,4 @@
-"""Comparing results with each other and with the SQL that specifies them."""
+"""Building small tables, and comparing results with each other and with the SQL that specifies them."""
 
 import math
 from collections.abc import Callable, Iterable
@@ -7,8 +7,11 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tablewise.datasets import SCHEMAS
 from tablewise.plans.specifications import specification
 
 _SPARK_TYPES = {
@@ -23,6 +26,22 @@ _SPARK_TYPES = {
 }
 
 
+def arrow_table(columns: str, rows: Iterable[dict | tuple]) -> pa.Table:
+    """Rows under a list of typed columns, or under the name of a declared table. Values that are left out are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(columns, columns)))
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """An ``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(columns, rows), SCHEMAS.get(columns, columns))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a data folder."""
     connection = duckdb.connect()
