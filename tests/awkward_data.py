@@ -42,7 +42,7 @@ class _Tables:
     def __init__(self, seed: int) -> None:
         self.random = Random(seed)
         self.pick = lambda *choices: self.random.choice(choices)
-        self.assets = [self.asset(number) for number in range(48)]
+        self.assets = [self.asset(number) for number in range(56)]
         self.keys = {asset["asset_key"]: self.likely_keys(asset) for asset in self.assets}
         self.deps = list(self.edges())
         self.events = [self.event(3 * number - 20) for number in range(2500)]
@@ -59,7 +59,9 @@ class _Tables:
 
     def asset(self, number: int) -> dict:
         # The first assets are unpartitioned and come first in the lineage, so that they can be stale.
-        grain = None if number < 16 else self.pick(None, "hourly", "daily", "daily", "weekly", "monthly")
+        shape = "plain" if number < 16 else "static" if number < 22 else "time" if number < 36 else "any"
+        grains = ["hourly", "daily", "daily", "weekly", "monthly"]
+        grain = {"time": self.pick(*grains), "any": self.pick(None, *grains)}.get(shape)
         days_back = {"hourly": [1, 2, 9, 16], "daily": [3, 10, 40], "weekly": [20, 60], "monthly": [100, 230]}
         start = (NOW - timedelta(self.pick(-2, *days_back.get(grain, [1]) * 3))).date()
         return {
@@ -76,8 +78,8 @@ class _Tables:
             "hour_offset": self.pick(None, 0, 1, 2, 23),
             "day_offset": self.pick(None, 10, 29, 30, 31) if grain == "monthly" else self.pick(None, 0, 3, 6),
             "end_offset": self.pick(None, 0, 0, -2, 1, 3),
-            "tz_name": self.pick(*ZONES),
-            "static_keys": None if number < 16 else self.pick(None, None, self.static_keys()),
+            "tz_name": self.pick(self.pick(*ZONES), *[ZONES[number // 9]] * 2),
+            "static_keys": {"static": self.static_keys(), "any": self.pick(None, self.static_keys())}.get(shape),
             "max_lag_minutes": self.pick(None, math.nan, 0.0, 90.5, 3000.0),
             "due_hour": self.pick(None, 0, 2, 23),
             "wipe_timestamp": self.pick(None, None, None, self.moment()),
