@@ -1,12 +1,12 @@
 """Small building blocks for other expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -44,10 +44,20 @@ def equals_all(values: Mapping[str, Any]) -> Column:
     return all_of(F.col(name) == literal(value) for name, value in values.items())
 
 
-def within(value: Column, low: Any = None, high: Any = None) -> Column:
-    """Whether the value lies between inclusive bounds, either of which may be left open."""
-    bounds = [(operator.ge, low), (operator.le, high)]
-    return all_of(compare(value, literal(bound)) for compare, bound in bounds if bound is not None)
+def among(allowed: Mapping[str, Collection | None]) -> Column:
+    """Whether each named column has one of its values. ``None`` allows all, and an empty collection none."""
+    return all_of(F.col(name).isin(list(values)) for name, values in allowed.items() if values is not None)
+
+
+def within(value: Column, low: Any = None, high: Any = None, strict: bool = False) -> Column:
+    """Whether the value lies between bounds, either of which may be left open. They count unless ``strict``."""
+    comparisons = (operator.gt, operator.lt) if strict else (operator.ge, operator.le)
+    return all_of(meets(value, literal(bound)) for meets, bound in zip(comparisons, (low, high)) if bound is not None)
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash with which to break ties between rows. It leaves out columns with maps, which Spark cannot hash."""
+    return F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind])
 
 
 def count_at_most(ascending: Column, value: Column) -> Column:

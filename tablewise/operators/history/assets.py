@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.times import epoch_micros
 from tablewise.operators.history.events import MATERIALIZATION
+from tablewise.operators.history.runs import FINISHED_STATUSES
 from tablewise.operators.joins import enrich_join, union_all
 from tablewise.operators.ordered_joins import join_earlier
 from tablewise.operators.partitions.spine import PARTITION
@@ -37,6 +38,28 @@ def asset_runs(events: DataFrame) -> DataFrame:
     ).select("asset_key", "run_id", "place", "last_event_at", "last_materialization_id")
 
 
+def latest_asset_runs(events: DataFrame, assets: DataFrame, runs: DataFrame, steps: DataFrame) -> DataFrame:
+    """The run of each asset's latest event, and the asset's ``progress`` in it while that run is not finished.
+
+    The asset is IN_PROGRESS while the step of its op is, and UNSTARTED until the run and that step have begun.
+    ``steps`` comes from ``step_stats``.
+    """
+    latest = events.groupBy("asset_key").agg(F.max_by("run_id", "id").alias("run_id"))
+    statuses = runs.selectExpr("run_id", "status AS run_status")
+    step_statuses = steps.selectExpr("run_id", "step_key AS op_name", "status AS step_status")
+    progress = (
+        F.when(F.col("run_status").isNull() | F.col("run_status").isin(*FINISHED_STATUSES), None)
+        .when(F.expr("run_status NOT IN ('STARTED', 'CANCELING') OR step_status IS NULL"), "UNSTARTED")
+        .when(F.col("step_status") == "IN_PROGRESS", "IN_PROGRESS")
+    )
+    return (
+        latest.join(assets.select("asset_key", "op_name"), "asset_key")
+        .join(statuses, "run_id", "left")
+        .join(step_statuses, ["run_id", "op_name"], "left")
+        .select("asset_key", "run_id", "run_status", progress.alias("progress"))
+    )
+
+
 def sensor_cursors(ticks: DataFrame) -> DataFrame:
     """The ``cursor_id`` of the latest tick of each ``instigator`` on each asset that it watches."""
     watching = ticks.where("asset_key IS NOT NULL").groupBy("instigator", "asset_key")

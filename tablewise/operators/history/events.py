@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import all_of, literal
+from tablewise.functions.columns import among, within
 from tablewise.functions.json_text import json_integer, json_object, json_string
 from tablewise.operators.history.tags import tag_lists
 from tablewise.operators.joins import enrich_join
@@ -36,11 +36,8 @@ def filter_events(
 ) -> DataFrame:
     """The events that meet every given filter. Bounds are strict, and all filters reach the scan."""
     sets = {"event_type": types, "run_id": run_ids, "asset_key": asset_keys, "partition_key": partition_keys, "id": ids}
-    conditions = [F.col(name).isin(list(values)) for name, values in sets.items() if values is not None]
-    for name, low, high in [("id", after_id, before_id), ("ts", after, before)]:
-        conditions += [] if low is None else [F.col(name) > literal(low)]
-        conditions += [] if high is None else [F.col(name) < literal(high)]
-    return log.where(all_of(conditions))
+    past_cursor = within(F.col("id"), after_id, before_id, strict=True)
+    return log.where(among(sets) & past_cursor & within(F.col("ts"), after, before, strict=True))
 
 
 def apply_wipes(events: DataFrame, assets: DataFrame) -> DataFrame:

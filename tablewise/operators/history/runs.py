@@ -6,10 +6,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.columns import among, literal, within
 from tablewise.functions.missing import nan_to_null
 from tablewise.operators.history.events import MATERIALIZATION
 from tablewise.operators.history.tags import ROOT_RUN, tag_columns
-from tablewise.operators.joins import join_groups
+from tablewise.operators.joins import broadcast_if_small, join_groups
+from tablewise.operators.partitions.coverage import flatten_ranges
 from tablewise.operators.partitions.spine import PARTITIONED, partitions
 from tablewise.operators.ranking import latest_per_key
 from tablewise.session import checkpoint
@@ -27,6 +29,25 @@ STATUS_OF_EVENT = {
 FINISHED_STATUSES = ("SUCCESS", "FAILURE", "CANCELED")
 
 
+def filter_runs(
+    runs: DataFrame,
+    *,
+    run_ids: Collection[str] | None = None,
+    jobs: Collection[str] | None = None,
+    statuses: Collection[str] | None = None,
+    created_after: datetime | None = None,
+    created_before: datetime | None = None,
+    updated_after: datetime | None = None,
+    updated_before: datetime | None = None,
+) -> DataFrame:
+    """The runs that meet every given filter; bounds are strict. ``tags.match_tags`` filters by tags."""
+    return runs.where(
+        among({"run_id": run_ids, "job_name": jobs, "status": statuses})
+        & within(F.col("create_timestamp"), created_after, created_before, strict=True)
+        & within(F.col("update_timestamp"), updated_after, updated_before, strict=True)
+    )
+
+
 def count_events(event_type: str) -> Column:
     """The aggregate that counts a group's events of one type."""
     return F.count_if(F.col("event_type") == event_type)
@@ -74,7 +95,23 @@ def partition_runs(runs: DataFrame, assets: DataFrame, as_of: datetime) -> DataF
     latest = latest_per_key(timed, slot, ["id"]).drop("id")
     summary = checkpoint(expected.join(latest, slot, "left").fillna({"status": "NOT_STARTED"}))
     totals = summary.groupBy("job_name", "status").agg(F.count("*").alias("n_same_status"))
-    return join_groups(summary, totals, ["job_name", "status"])
+    return join_groups(summary, broadcast_if_small(totals), ["job_name", "status"])
+
+
+def job_timeline(runs: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
+    """When each job had runs going, as ranges that do not overlap, each with the most pressing ``status`` in it.
+
+    A run lasts from its logged start to its logged end. One that is not finished is RUNNING until ``as_of``.
+    """
+    finished = F.col("status").isin(*FINISHED_STATUSES)
+    lifetimes = run_stats(log.where(F.col("event_type").isin(*STATUS_OF_EVENT)))
+    ranges = runs.join(lifetimes, "run_id").select(
+        "job_name",
+        F.when(finished, F.col("status")).otherwise("RUNNING").alias("status"),
+        F.col("started_at").alias("range_start"),
+        F.when(finished, F.col("ended_at")).otherwise(literal(as_of)).alias("range_end"),
+    )
+    return flatten_ranges(ranges, ["job_name"], priority=["FAILURE", "CANCELED", "RUNNING", "SUCCESS"])
 
 
 def retry_groups(runs: DataFrame, run_tags: DataFrame, statuses: Collection[str]) -> DataFrame:

@@ -3,15 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tablewise.session import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tablewise.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-_BYTES_PER_FIELD = 16
+_BYTES_PER_FIELD = 12
 _KEY_SAMPLE_FRACTION = 0.01
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -19,8 +20,21 @@ _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df`` is small enough to be sent to every executor."""
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(df.columns)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
+    return (df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return _BYTES_PER_FIELD + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return _BYTES_PER_FIELD + F.zeroifnull(F.octet_length(value.cast("string")))
+    return _BYTES_PER_FIELD
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if it ``fits_broadcast``, and otherwise leave the choice of join to Spark."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def never_broadcast(df: DataFrame) -> DataFrame:

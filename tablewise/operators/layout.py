@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import count_at_most, literal
+from tablewise.functions.columns import literal, row_hash
 from tablewise.session import shuffle_partitions
 
 _BORDER_ACCURACY = 100
@@ -26,15 +26,25 @@ def lay_out_by_range(df: DataFrame, key: str, borders: Sequence[Any], name: str
 
     A range may span many tasks, and so may one hot value of the key, since a hash of the row breaks ties.
     """
-    ascending = F.array(*[literal(border) for border in sorted(borders)])
-    ranged = df.withColumn(name, count_at_most(ascending, F.col(key)) if borders else F.lit(0))
-    tie_breaker = F.xxhash64(F.struct(*df.columns).cast("string"))
-    return ranged.repartitionByRange(name, key, tie_breaker).sortWithinPartitions(name, key)
+    ascending = sorted(borders)
+
+    def range_among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        in_upper_half = F.col(key) >= literal(ascending[middle])
+        return F.when(in_upper_half, range_among(middle + 1, last)).otherwise(range_among(first, middle))
+
+    ranged = df.withColumn(name, range_among(0, len(ascending)))
+    return ranged.repartitionByRange(name, key, row_hash(df)).sortWithinPartitions(name, key)
 
 
 def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Use all tasks for rows that are about to cause much work, however few bytes they take so far."""
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    """Use all tasks for rows that are about to cause much work, however few bytes they take so far.
+
+    Partitioning by a hash of the keys stops Spark from reusing an earlier shuffle, whose small tasks it has merged.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), F.xxhash64(*keys))
 
 
 def lay_out_by_size(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.graph import spread
 from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, asset_events
-from tablewise.operators.joins import join_groups, never_broadcast
+from tablewise.operators.joins import enrich_join, join_groups, never_broadcast
+from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.mappings import BLOCK, describe_edges, partition_reads
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, partitions
 from tablewise.session import checkpoint
@@ -36,6 +37,7 @@ def partition_links(reads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         readings.where("source.first_window < source.last_window OR source.first_static < source.last_static")
         .groupBy(F.col("source").alias("target"))
         .agg(F.bool_or("self_dependent").alias("self_dependent"))
+        .transform(spread_out, ["target"])
         .selectExpr("*", "target.*", "explode(sequence(target.first_window, target.last_window)) AS window_no")
         .selectExpr("*", "explode(sequence(first_static, last_static)) AS static_no")
         .select(partition_node(scope=scope).alias("source"), "target", "self_dependent", F.lit(0).alias("cost"))
@@ -85,13 +87,13 @@ def unreconciled_partitions(log: DataFrame, assets: DataFrame, deps: DataFrame,
     links = partition_links(partition_reads(describe_edges(assets, deps), nodes, as_of))
 
     def newest_along(some_links: DataFrame, news: DataFrame) -> DataFrame:
-        arriving = some_links.join(news.withColumnRenamed("node", "source"), "source")
+        arriving = enrich_join(some_links, news.withColumnRenamed("node", "source"), ["source"])
         newest = [F.max(name).alias(name) for name in ("written", "observed")]
         return arriving.groupBy(F.col("target").alias("node")).agg(*newest)
 
     of_partitions = nodes.selectExpr("node", "IF(is_source, NULL, record_id) AS written", "observed")
     of_partitions = of_partitions.dropna(how="all", subset=["written", "observed"])
-    of_blocks = of_partitions.union(newest_along(links.where("cost = 0"), of_partitions))
+    of_blocks = of_partitions.union(checkpoint(newest_along(links.where("cost = 0"), of_partitions)))
     newest_read = newest_along(links.where("cost = 1"), of_blocks)
     reason = """CASE WHEN record_id IS NULL THEN 'missing' WHEN written > record_id THEN 'parent_newer'
         WHEN observed > record_id THEN 'source_newer' END AS reason"""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.columns import row_hash
 from tablewise.operators.joins import never_broadcast, union_all
 from tablewise.operators.running import Running, running_count, running_max, with_running
 from tablewise.session import checkpoint
@@ -52,10 +53,10 @@ def _merge(
 
     def packed(side: DataFrame, seq: str, name: str) -> DataFrame:
         rest = [column for column in side.columns if column != seq and column not in on]
-        return side.select(*on, F.col(seq).alias("_seq"), F.struct(seq, *rest).alias(name))
+        return side.select(*on, F.col(seq).alias("_seq"), row_hash(side).alias("_tie"), F.struct(seq, *rest).alias(name))
 
     sides = [packed(left, left_seq, "_left"), packed(right.dropna(subset=[*on, right_seq]), right_seq, "_right")]
     last_of_equals = F.col("_right" if strict else "_left").isNotNull()
     # The hash lets many left rows with one sequence value be cut apart.
-    order = ["_seq", last_of_equals, F.xxhash64(F.col("_left").cast("string"))]
+    order = ["_seq", last_of_equals, "_tie"]
     return with_running(checkpoint(union_all(sides)), on, order, **figures)

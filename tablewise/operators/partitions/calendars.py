@@ -193,16 +193,16 @@ def _ticks_around(days: DataFrame, calendar: Calendar) -> DataFrame:
     return days.withColumn("_near", candidates).select("_day", ticks.alias("_ticks"))
 
 
-def reading_partitions(
+def reading_windows(
     ts: Column, calendar: Calendar, start: datetime, end: datetime, start_shift: int = 0, end_shift: int = 0
 ) -> Column:
-    """The keys of the downstream partitions that read a time, as an array to explode and group by.
+    """The starts of the downstream windows that read a time, as an array to explode and group by; null if none does.
 
-    The partitions are the calendar's windows that lie wholly from ``start`` to ``end``. Partition i reads the
-    windows i + ``start_shift`` through i + ``end_shift``, so shifts of -6 and 0 make a trailing week of days.
+    Only the calendar's windows that lie wholly from ``start`` to ``end`` count. Window i reads the windows
+    i + ``start_shift`` through i + ``end_shift``, so shifts of -6 and 0 make a trailing week of days.
     """
     even = calendar.require_even_ticks()
     first = F.greatest(even.number_of(ts) - end_shift, F.lit(-((even.origin - start) // even.length)))
     last = F.least(even.number_of(ts) - start_shift, F.lit((end - even.origin) // even.length - 1))
-    numbers = F.when(ts.isNotNull() & (first <= last), F.sequence(first, last)).otherwise(F.array())
-    return F.transform(numbers, lambda number: calendar.key_of(even.start_of(number)))
+    starts = F.sequence(even.start_of(first), even.start_of(last), F.lit(even.length))
+    return F.when(ts.isNotNull() & (first <= last), starts)

@@ -24,7 +24,7 @@ def rows_at_group_max(df: DataFrame, by: Sequence[str], measure: str) -> DataFra
     """Every row whose measure equals its group's maximum; ties and repeated rows all stay."""
     peak = F.struct(*by, measure).alias("_peak")
     peaks = df.groupBy(*by).agg(F.max(measure).alias(measure)).where(F.col(measure).isNotNull()).select(peak)
-    return enrich_join(df.select("*", peak), peaks, ["_peak"], "left_semi").drop("_peak")
+    return enrich_join(df.select("*", peak), checkpoint(peaks), ["_peak"], "left_semi").drop("_peak")
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:

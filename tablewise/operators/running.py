@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import ColumnOrName, as_column, count_at_most
+from tablewise.functions.columns import ColumnOrName, as_column
 from tablewise.operators.joins import join_groups
 from tablewise.session import checkpoint, shuffle_partitions
 
@@ -79,8 +79,8 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
         whole_groups = Window.partitionBy(*by).orderBy(*order)
         return df.withColumns({name: figure.over(whole_groups) for name, figure in figures.items()})
 
-    placed = join_groups(df.withColumn("_position", position), F.broadcast(cuts) if by else cuts, by, "left")
-    placed = placed.withColumn("_piece", count_at_most(F.col("_cuts"), F.col("_position"))).drop("_position", "_cuts")
+    beside_cuts = join_groups(df.withColumn("_position", position), F.broadcast(cuts) if by else cuts, by, "left")
+    placed = _with_piece(beside_cuts).drop("_position", "_cuts")
     in_piece = Window.partitionBy(*by, "_piece").orderBy(*order)
     return (
         placed.withColumns({f"_own_{name}": figure.over(in_piece) for name, figure in figures.items()})
@@ -102,6 +102,10 @@ def number_rows(
     return with_running(df, by, order, **{name: running_count()}).withColumn(name, F.col(name) + (start - 1))
 
 
+def _max_cuts(df: DataFrame) -> int:
+    return _PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
+
+
 def _cut_points(positions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The sorted cuts of each group that is large enough to be cut: in all, a few positions per task at most."""
     piece_rows = int(positions.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
@@ -109,7 +113,7 @@ def _cut_points(positions: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         positions.where(draw % piece_rows == 0)
         .orderBy(draw)
-        .limit(_PIECES_PER_TASK * shuffle_partitions(positions.sparkSession))
+        .limit(_max_cuts(positions))
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where(F.size("_cuts") >= _PIECES_PER_TASK)
@@ -117,6 +121,19 @@ def _cut_points(positions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_piece(rows: DataFrame) -> DataFrame:
+    """Count the cuts up to each row's position by binary search.
+
+    Each stride is a projection of its own. These compile into the join before them, so that the cuts are read in
+    place; a function with a lambda would not, and every row would get its own copy of them.
+    """
+    rows = rows.withColumn("_piece", F.lit(0))
+    for bit in reversed(range(_max_cuts(rows).bit_length())):
+        advanced = F.expr(f"_piece + IF(try_element_at(_cuts, _piece + {1 << bit}) <= _position, {1 << bit}, 0)")
+        rows = rows.withColumn("_piece", advanced)
+    return rows
+
+
 def _carried_in(placed: DataFrame, figures: dict[str, Running]) -> DataFrame:
     """One row per piece of a cut group, so hardly more rows than cuts, with what the other pieces contribute."""
     totals = (

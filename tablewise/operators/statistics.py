@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.missing import finite
-from tablewise.operators.joins import join_groups
+from tablewise.operators.joins import broadcast_if_small, join_groups
 from tablewise.operators.running import WHOLE_GROUP, Running, running_sum, with_running
 from tablewise.session import checkpoint
 
@@ -21,13 +21,14 @@ def value_counts(df: DataFrame, measure: str, by: Sequence[str] = (), weight: Co
     """Each group's distinct finite ``value`` of a measure with its ``frequency``; a row counts ``weight`` times."""
     frequency = F.count("*") if weight is None else F.sum(weight)
     usable = df.where(finite(measure).isNotNull())
-    return usable.groupBy(*by, F.col(measure).cast("double").alias("value")).agg(frequency.alias("frequency"))
+    values = usable.groupBy(*by, F.col(measure).cast("double").alias("value"))
+    return checkpoint(values.agg(frequency.alias("frequency")))
 
 
 def cumulate(counts: DataFrame, by: Sequence[str], **more: Running) -> DataFrame:
     """Add to ``value_counts`` how many of the group's values are ``at_most`` each one, and the ``group_size``."""
     figures = {"at_most": running_sum("frequency"), "group_size": running_sum("frequency", WHOLE_GROUP)}
-    return with_running(checkpoint(counts), by, ["value"], **figures, **more)
+    return with_running(counts, by, ["value"], **figures, **more)
 
 
 def _quantiles(shares: Mapping[str, float]) -> list[Column]:
@@ -95,9 +96,9 @@ def box_plots(df: DataFrame, measure: str, by: Sequence[str] = (), reach: float
 
     A whisker ends at the furthest value inside its fence, but never inside the box. Values beyond are outliers.
     """
-    counts = cumulate(value_counts(df, measure, by), by)
-    quartiles = counts.groupBy(*by).agg(*_quantiles(QUARTILES))
-    values = join_groups(counts.select(*by, "value", "frequency"), quartiles, by)
+    counts = value_counts(df, measure, by)
+    quartiles = checkpoint(cumulate(counts, by).groupBy(*by).agg(*_quantiles(QUARTILES)))
+    values = join_groups(counts, broadcast_if_small(quartiles) if by else quartiles, by)
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     too_low, too_high = value < q1 - reach * (q3 - q1), value > q3 + reach * (q3 - q1)
     boxes = values.groupBy(*by).agg(

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import ColumnOrName, all_of, equals_all
+from tablewise.functions.columns import ColumnOrName, all_of, equals_all, within
 from tablewise.functions.missing import finite, present
 from tablewise.functions.times import format_with_offset, from_zoned, parse_with_offset
 from tablewise.operators.joins import enrich_join
@@ -42,9 +42,7 @@ def drop_missing(df: DataFrame, names: Sequence[str] = ()) -> DataFrame:
 
 def keep_between(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
     """The rows in which each named column lies strictly inside its range. Null and NaN never do."""
-    for name, (low, high) in ranges.items():
-        df = df.where((F.col(name) > low) & (F.col(name) < high))
-    return df
+    return df.where(all_of(within(F.col(name), low, high, strict=True) for name, (low, high) in ranges.items()))
 
 
 def without_nan(df: DataFrame) -> DataFrame:

@@ -105,6 +105,12 @@ def enrolment_boxplots(spark: SparkSession, data_dir: str, output: str | None =
     return plots.boxes
 
 
+def enrolment_summary_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact count, mean, spread and quartiles of enrolment for each year, zone and level."""
+    stacked = stack_measures(load(spark, data_dir, "schools"), ["ano", "bairro_zona"], LEVELS, "tipo", "qtd")
+    return describe(stacked, "qtd", ["ano", "bairro_zona", "tipo"])
+
+
 def preschool_staff_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points and the fitted line of the plot of assistants against teachers in preschools."""
     return scatter_fit(preschool_staff(load(spark, data_dir, "schools")), "teachers", "assistants")

@@ -3,6 +3,7 @@
 import unicodedata
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from tablewise.operators.quality.expectations import (
     Aggregate,
     ColumnRule,
     Expectation,
+    PythonColumnRule,
     Quantile,
     between,
     evaluate_suite,
@@ -99,6 +101,24 @@ def school_aggregate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*DELIVERY, "check_name", "observed", "passed")
 
 
+def _gini(schools_by_teachers: pd.Series) -> float:
+    """How unevenly teachers are shared between schools: 0 if evenly, nearly 1 if one school has them all."""
+    schools = schools_by_teachers.to_numpy(float)
+    teachers = schools * schools_by_teachers.index.to_numpy(float)
+    return 1 - schools @ (2 * teachers.cumsum() - teachers) / (schools.sum() * teachers.sum())
+
+
+def staffing_spread_checks(spark: SparkSession, data_dir: str, max_gini: float = 0.3) -> DataFrame:
+    """Whether the teachers of each delivery are spread evenly enough over its schools, by a rule written in Python.
+
+    Only whole numbers of 1 to 500 teachers are plausible, so the rule never sees more than 500 values per delivery.
+    """
+    teachers = F.when(F.col("professores_qtd").between(1, 500), F.floor("professores_qtd"))
+    schools = load(spark, data_dir, "schools").withColumn("teachers", teachers)
+    rule = Expectation("gini", PythonColumnRule("teachers", _gini), between(high=max_gini), decimals=9)
+    return evaluate_suite(schools, [rule], DELIVERY).select(*DELIVERY, "observed", "passed")
+
+
 def expectation_gated_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Release each delivery's row count only if it meets all expectations. Their outcomes are kept in ``output``."""
     schools = load(spark, data_dir, "schools", as_stored=True)

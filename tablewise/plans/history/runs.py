@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewise.datasets import load, load_all
 from tablewise.operators.history import runs, steps
+from tablewise.operators.history.assets import latest_asset_runs
+from tablewise.operators.history.events import MATERIALIZATION, PLANNED, asset_events
 from tablewise.operators.history.tags import match_tags, tag_usage
 from tablewise.operators.joins import union_all
 from tablewise.operators.ranking import top_n_per_group
@@ -42,6 +44,20 @@ def partition_run_summary(spark: SparkSession, data_dir: str, as_of: datetime =
     return runs.partition_runs(*load_all(spark, data_dir, "runs", "asset_nodes"), as_of)
 
 
+def job_run_timeline(
+    spark: SparkSession, data_dir: str, jobs: Collection[str] | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The timeline of each job, or of some, with its overlapping runs flattened into ranges of one status."""
+    stored, log = load_all(spark, data_dir, "runs", "event_logs")
+    return runs.job_timeline(runs.filter_runs(stored, jobs=jobs), log, as_of)
+
+
+def asset_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run that last planned or wrote each asset, and whether the asset is waiting or being built in it."""
+    log, assets, stored = load_all(spark, data_dir, "event_logs", "asset_nodes", "runs")
+    return latest_asset_runs(asset_events(log, assets, PLANNED, MATERIALIZATION), assets, stored, steps.step_stats(log))
+
+
 def run_retry_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed runs, grouped under the run that they and their retries descend from."""
     groups = runs.retry_groups(*load_all(spark, data_dir, "runs", "run_tags"), statuses=["FAILURE"])

@@ -48,15 +48,27 @@ def materialized_key_ranges(spark: SparkSession, data_dir: str, as_of: datetime
     return coverage.compact_key_ranges(filled).select("asset_key", "first_key", "last_key", "n_partitions")
 
 
-def missing_partitions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
+def _missing(log: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
+    expected = spine.partitions(assets.where(PARTITIONED), as_of).select(*PARTITION, "ordinal")
+    return coverage.missing_partitions(expected, asset_events(log, assets, MATERIALIZATION))
+
+
+def missing_partitions(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """The expected partitions that were never materialized. Whether each asset is complete is told in ``output``."""
     log, assets = load_all(spark, data_dir, "event_logs", "asset_nodes")
-    expected = spine.partitions(assets.where(PARTITIONED), as_of).select(*PARTITION, "ordinal")
-    missing = checkpoint(coverage.missing_partitions(expected, asset_events(log, assets, MATERIALIZATION)))
+    missing = checkpoint(_missing(log, assets, as_of))
     store(coverage.completeness(assets.where(PARTITIONED), missing), output, "completeness")
     return missing
 
 
+def asset_completeness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many partitions each partitioned asset lacks, and whether it has them all."""
+    log, assets = load_all(spark, data_dir, "event_logs", "asset_nodes")
+    return coverage.completeness(assets.where(PARTITIONED), _missing(log, assets, as_of))
+
+
 def update_partition_registry(ticks: DataFrame, table: str) -> DataFrame:
     """Apply the requests of later ticks to the partition lists in a table, which is created if missing."""
     spark = ticks.sparkSession

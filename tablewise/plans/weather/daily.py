@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.datasets import load
-from tablewise.operators.partitions.calendars import Calendar, reading_partitions
+from tablewise.operators.partitions.calendars import Calendar, reading_windows
 from tablewise.operators.quality.contracts import ColumnContract, TableContract
 from tablewise.plans.weather.readings import FIRST_DAY, LAST_DAY, good_readings
 from tablewise.sources.daily_tables import DailyTable, days_between
@@ -89,10 +89,11 @@ def store_readings(readings: DataFrame, upstream: str) -> None:
     append_table(_with_day(readings), upstream, partition_by=["day"])
 
 
-def _trailing_partitions(first: date, last: date) -> Column:
+def _reading_days(first: date, last: date) -> Column:
+    """Explodes a ``day`` into each ``reader``, from ``first`` to ``last``, whose trailing week holds it."""
     start, end = datetime.combine(first, time()), datetime.combine(last + timedelta(1), time())
-    keys = reading_partitions(F.col("day").cast("timestamp_ntz"), Calendar.daily(), start, end, 1 - TRAILING_DAYS)
-    return F.explode(keys).alias("partition_key")
+    readers = reading_windows(F.col("day").cast("timestamp_ntz"), Calendar.daily(), start, end, 1 - TRAILING_DAYS)
+    return F.explode(readers.cast("array<date>")).alias("reader")
 
 
 def build_trailing_weeks(upstream: str, table: DailyTable, days: Collection[date], first: date, build_no: int) -> None:
@@ -101,10 +102,12 @@ def build_trailing_weeks(upstream: str, table: DailyTable, days: Collection[date
     readings = read_slice(read_table(table.spark, upstream), [Keys("day", [day for day in read if day >= first])])
     daily = readings.groupBy("station", "day").agg(F.count("*").alias("n"), F.max("temperature_f").alias("high"))
     weeks = (
-        daily.select("*", _trailing_partitions(min(days), max(days)))
-        .where(F.col("partition_key").isin([day.isoformat() for day in days]))
-        .groupBy(*_STATION_DAY)
-        .agg(F.sum("n").alias("n_readings"), F.max("high").alias("max_f"), F.lit(build_no).alias("build_no"))
+        daily.select("*", _reading_days(min(days), max(days)))
+        .where(Keys("reader", days).condition())
+        .groupBy("reader", "station")
+        .agg(F.sum("n").alias("n_readings"), F.max("high").alias("max_f"))
+        .selectExpr("CAST(reader AS STRING) AS partition_key", "station", "n_readings", "max_f")
+        .withColumn("build_no", F.lit(build_no))
     )
     table.publish(weeks, days)
 
@@ -113,8 +116,8 @@ def absorb_late_readings(late: DataFrame, upstream: str, table: DailyTable, firs
     """Store late readings, and rebuild exactly those trailing weeks from ``first`` to ``last`` that read their days."""
     store_readings(late, upstream)
     late_days = _with_day(late).select("day").where(F.col("day") >= first).distinct()
-    affected = late_days.select(_trailing_partitions(first, last)).distinct()
-    if days := [date.fromisoformat(row.partition_key) for row in affected.collect()]:
+    affected = late_days.select(_reading_days(first, last)).distinct()
+    if days := [row.reader for row in affected.collect()]:
         build_trailing_weeks(upstream, table, days, first, build_no)
 
 

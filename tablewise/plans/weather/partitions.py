@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewise.datasets import load
 from tablewise.functions.text import parse_minute
 from tablewise.operators.joins import union_all
-from tablewise.operators.partitions.calendars import Calendar, assign_partitions, reading_partitions
+from tablewise.operators.partitions.calendars import Calendar, assign_partitions, reading_windows
 from tablewise.plans.weather.readings import FIRST_DAY, LAST_DAY, good_readings
 from tablewise.session import checkpoint, run_together
 
@@ -43,7 +43,8 @@ def temperature_grain_rollup(
     start, end = datetime.combine(first_day, time()), datetime.combine(last_day + timedelta(1), time())
     readings = good_readings(load(spark, data_dir, "temperatures"))
     day = F.col("reading_ts").cast("date")
-    daily = readings.where(day.between(first_day, last_day)).groupBy("station", day.cast("timestamp_ntz").alias("day")).agg(
+    days = readings.where(day.between(first_day, last_day)).groupBy("station", day.cast("timestamp_ntz").alias("day"))
+    daily = days.agg(
         # One bit per hour of the day counts the distinct hours without a shuffle of its own.
         F.expr("bit_count(bit_or(shiftleft(1, hour(reading_ts)))) AS n_hours"),
         F.count("*").alias("n_readings"),
@@ -51,19 +52,16 @@ def temperature_grain_rollup(
         F.max("temperature_f").alias("max_f"),
     )
     readers = {
-        "daily": reading_partitions(F.col("day"), Calendar.daily(), start, end),
-        "weekly": reading_partitions(F.col("day"), Calendar.weekly(), start, end),
-        "trailing_7": reading_partitions(F.col("day"), Calendar.daily(), start, end, start_shift=-6),
+        "daily": reading_windows(F.col("day"), Calendar.daily(), start, end),
+        "weekly": reading_windows(F.col("day"), Calendar.weekly(), start, end),
+        "trailing_7": reading_windows(F.col("day"), Calendar.daily(), start, end, start_shift=-6),
     }
+    figures = {"n_hours": F.sum, "n_readings": F.sum, "min_f": F.min, "max_f": F.max}
     return (
         daily.withColumns(readers)
-        .unpivot(daily.columns, list(readers), "grain", "keys")
-        .withColumn("partition_key", F.explode("keys"))
-        .groupBy("grain", "partition_key", "station")
-        .agg(
-            F.sum("n_hours").alias("n_hours"),
-            F.sum("n_readings").alias("n_readings"),
-            F.min("min_f").alias("min_f"),
-            F.max("max_f").alias("max_f"),
-        )
+        .unpivot(daily.columns, list(readers), "grain", "starts")
+        .withColumn("window_start", F.explode("starts"))
+        .groupBy("grain", "window_start", "station")
+        .agg(*[combine(name).alias(name) for name, combine in figures.items()])
+        .select("grain", Calendar.daily().key_of(F.col("window_start")).alias("partition_key"), "station", *figures)
     )
