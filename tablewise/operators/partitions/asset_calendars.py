@@ -36,7 +36,7 @@ CALENDAR = """IF(
 # that lacks the day, so each spare tick is given two steps.
 _STEPS = """sequence(
     -2 * _spare - 3,
-    2 * _spare + 3 + CAST((greatest(datediff(CAST(_now AS DATE), _own.start_date), 0) + 2) * CASE _own.grain
+    2 * _spare + 3 + CAST((datediff(greatest(date(_now), _own.start_date), _own.start_date) + 2) * CASE _own.grain
         WHEN 'hourly' THEN 24 WHEN 'daily' THEN 1 WHEN 'weekly' THEN 1 / 7 WHEN 'monthly' THEN 1 / 28 END AS INT)
 )"""
 
@@ -52,14 +52,18 @@ _LOCAL_TICKS = f"""filter(
     tick -> _own.grain != 'monthly' OR day(tick) = _own.day
 )"""
 
-_N_WINDOWS = "greatest(greatest(array_size(filter(ticks, tick -> tick <= _now)) - first_tick - 1, 0) + _own.end_offset, 0)"
+_N_WINDOWS = """CASE
+    WHEN _own.grain IS NULL THEN 1
+    WHEN ticks IS NULL THEN 0
+    ELSE greatest(greatest(array_size(filter(ticks, tick -> tick <= _now)) - first_tick - 1, 0) + _own.end_offset, 0)
+END"""
 
 
 def with_ticks(df: DataFrame, calendar: str, as_of: datetime, margin: Column | int = 0) -> DataFrame:
     """Add the UTC ``ticks`` of a calendar struct, the index of its ``first_tick``, and its ``n_windows`` at ``as_of``.
 
     The ticks reach at least ``margin`` beyond the existing windows on both sides. A calendar without a grain has no
-    ticks and one window, whose bounds and key are null.
+    ticks and one window, whose bounds and key are null. One without a start date has neither.
     """
     own = F.col("_own")
     spare = F.greatest(F.col(calendar)["end_offset"], F.lit(0)) + margin
@@ -69,7 +73,7 @@ def with_ticks(df: DataFrame, calendar: str, as_of: datetime, margin: Column | i
         df.withColumns({"_own": F.col(calendar), "_now": literal(as_of), "_spare": spare})
         .withColumns({"ticks": F.array_distinct(F.array_compact(ticks)), "_opening": opening})
         .withColumn("first_tick", F.expr("array_size(filter(ticks, tick -> tick < _opening))"))
-        .withColumn("n_windows", F.expr(f"IF(_own.grain IS NULL, 1, IF(ticks IS NULL, 0, {_N_WINDOWS}))"))
+        .withColumn("n_windows", F.expr(_N_WINDOWS))
         .drop("_own", "_now", "_spare", "_opening")
     )
 

@@ -43,7 +43,7 @@ def small_data_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder, seed=1)
+    write_awkward_tables(folder, seed=9)
     return str(folder)
 
 

@@ -130,6 +130,17 @@ def test_windows_map_across_grains_and_shifts(spark):
     assert ("daily", "2021-05-01", "daily") not in reads
 
 
+def test_a_window_is_covered_only_by_existing_windows(spark):
+    starts = {"whole": "2021-05-02", "late": "2021-05-08", "future": "2021-06-01", "unstarted": None}
+    assets = [asset("weeks", "weekly", "2021-05-02")]
+    assets += [asset(name, "daily", start, end_offset=1) for name, start in starts.items()]
+    deps = table(spark, "asset_deps", [("weeks", name) for name in starts])
+    edges = mappings.describe_edges(table(spark, "asset_nodes", assets), deps)
+    overlaps = mappings.window_overlaps(edges, datetime(2021, 5, 9)).groupBy("parent", "covered")
+    expected = [("whole", True, 7), ("late", False, 1), ("future", False, 0), ("unstarted", False, 0)]
+    assert_rows(overlaps.agg({"parent_key": "count"}), expected)
+
+
 def test_reading_all_partitions_takes_a_sum_of_links_and_not_a_product(spark):
     as_of = datetime(2021, 5, 11)
     assets = table(spark, "asset_nodes", [asset(name, "hourly", "2021-05-01") for name in "abc"])
