@@ -43,7 +43,8 @@ def filter_events(
 def apply_wipes(events: DataFrame, assets: DataFrame) -> DataFrame:
     """Hide each asset's events up to and including its ``wipe_timestamp``. Undeclared assets have no wipe."""
     wipes = assets.where("wipe_timestamp IS NOT NULL").selectExpr("asset_key", "wipe_timestamp AS _wiped")
-    return enrich_join(events, wipes, ["asset_key"], "left").where("_wiped IS NULL OR ts > _wiped").select(events.columns)
+    beside_wipes = enrich_join(events, wipes, ["asset_key"], "left")
+    return beside_wipes.where("_wiped IS NULL OR ts > _wiped").select(events.columns)
 
 
 def asset_events(log: DataFrame, assets: DataFrame, *types: str) -> DataFrame:

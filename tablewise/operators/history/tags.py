@@ -47,8 +47,8 @@ def match_tags(df: DataFrame, tags: DataFrame, owner: str, wanted: Mapping[str,
 
 def tag_lists(tags: DataFrame, owner: str) -> DataFrame:
     """Each owner's ``tags`` as a list of ``key=value``, sorted by key."""
-    listed = "transform(sort_array(collect_list(struct(tag_key, tag_value))), tag -> tag.tag_key || '=' || tag.tag_value)"
-    return current_tags(tags, owner).groupBy(owner).agg(F.expr(listed).alias("tags"))
+    by_key = F.sort_array(F.collect_list(F.struct("tag_key", F.concat_ws("=", "tag_key", "tag_value").alias("text"))))
+    return current_tags(tags, owner).groupBy(owner).agg(by_key["text"].alias("tags"))
 
 
 def tag_usage(

@@ -97,7 +97,9 @@ def _calendar_times(records: DataFrame, writes: DataFrame, assets: DataFrame, as
         opening=running_min("window_start", WHOLE_GROUP),
         closing=running_max("window_end", WHOLE_GROUP),
     )
-    return swept.where("window_start IS NULL").selectExpr("id", "nullif(coalesce(first_gap, closing), opening) AS data_time")
+    return swept.where("window_start IS NULL").selectExpr(
+        "id", "nullif(coalesce(first_gap, closing), opening) AS data_time"
+    )
 
 
 def _observation_times(observations: DataFrame, event_tags: DataFrame, as_of: datetime) -> DataFrame:

@@ -40,7 +40,9 @@ def own_data_times(writes: DataFrame, assets: DataFrame, deps: DataFrame, as_of:
     """The ``data_time`` of the assets with a policy that need no tracing: time-only assets and roots."""
     last_writes = writes.groupBy("asset_key").agg(F.max_by("ts", "id").alias("data_time"))
     roots = with_policy(root_assets(assets, deps)).select("asset_key").join(last_writes, "asset_key", "left")
-    return roots.unionByName(complete_through(writes, with_policy(assets).where("NOT is_source"), as_of, data_time=None))
+    return roots.unionByName(
+        complete_through(writes, with_policy(assets).where("NOT is_source"), as_of, data_time=None)
+    )
 
 
 def freshness_report(data_times: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:

@@ -50,14 +50,14 @@ def assess_staleness(log: DataFrame, event_tags: DataFrame, assets: DataFrame, d
 
     inherited = edges.join(stale.selectExpr("asset_key AS dependency"), "dependency", "left_semi")
     own = direct.join(inherited, _DEPENDENCY, "left_anti")
-    reasons = own.unionByName(inherited.withColumn("reason", F.lit("stale_parent"))).join(stale, "asset_key", "left_semi")
+    reasons = own.unionByName(inherited.withColumn("reason", F.lit("stale_parent")))
     category = """CASE WHEN reason = 'code_changed' THEN 'CODE' WHEN reason IN ('added', 'removed') THEN 'DEPENDENCIES'
         ELSE 'DATA' END AS category"""
     status = "CASE WHEN _stale THEN 'STALE' WHEN is_source OR event_id IS NOT NULL THEN 'FRESH' ELSE 'MISSING' END"
     marked = records.join(stale.withColumn("_stale", F.lit(True)), "asset_key", "left")
     return Staleness(
         statuses=marked.select("asset_key", F.expr(status).alias("status")),
-        causes=reasons.selectExpr(*_DEPENDENCY, category, "reason"),
+        causes=reasons.join(stale, "asset_key", "left_semi").selectExpr(*_DEPENDENCY, category, "reason"),
     )
 
 
@@ -76,7 +76,9 @@ def root_causes(causes: DataFrame) -> DataFrame:
         f"IF({at_parent}, NULL, dependency) AS dependency",
         f"IF({at_parent}, 1, 0) AS cost",
     )
-    links = causes.where("reason = 'stale_parent'").selectExpr("dependency AS source", "asset_key AS target", "1 AS cost")
+    links = causes.where("reason = 'stale_parent'").selectExpr(
+        "dependency AS source", "asset_key AS target", "1 AS cost"
+    )
     cause = ["root_asset", "category", "reason", "dependency"]
     return spread(seeds, links, labels=cause).selectExpr("node AS asset_key", *cause, "cost AS depth")
 
@@ -87,7 +89,9 @@ def _latest_records(log: DataFrame, assets: DataFrame) -> DataFrame:
         F.max("id").alias("event_id"), F.max_by("ts", "id").alias("ts")
     )
     record_type = F.when(F.col("is_source"), OBSERVATION).otherwise(MATERIALIZATION).alias("event_type")
-    nodes = assets.select("asset_key", "is_source", "code_version", F.expr(PARTITIONED).alias("partitioned"), record_type)
+    nodes = assets.select(
+        "asset_key", "is_source", "code_version", F.expr(PARTITIONED).alias("partitioned"), record_type
+    )
     return checkpoint(nodes.join(latest, ["asset_key", "event_type"], "left").drop("event_type"))
 
 

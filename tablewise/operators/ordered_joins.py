@@ -53,7 +53,9 @@ def _merge(
 
     def packed(side: DataFrame, seq: str, name: str) -> DataFrame:
         rest = [column for column in side.columns if column != seq and column not in on]
-        return side.select(*on, F.col(seq).alias("_seq"), row_hash(side).alias("_tie"), F.struct(seq, *rest).alias(name))
+        return side.select(
+            *on, F.col(seq).alias("_seq"), row_hash(side).alias("_tie"), F.struct(seq, *rest).alias(name)
+        )
 
     sides = [packed(left, left_seq, "_left"), packed(right.dropna(subset=[*on, right_seq]), right_seq, "_right")]
     last_of_equals = F.col("_right" if strict else "_left").isNotNull()

@@ -157,7 +157,8 @@ def _window_ranges(timings: DataFrame, as_of: datetime) -> DataFrame:
         start = F.get("ticks", F.expr("first_tick + start_shift") + number)
         end = F.get("ticks", F.expr("first_tick + 1 + end_shift") + number)
         first_overlap = count_at_most(bounds, start) - 1
-        last_overlap = F.when(start < end, count_at_most(bounds, end - F.expr("INTERVAL 1 MICROSECOND"))).otherwise(0) - 1
+        last_moment = end - F.expr("INTERVAL 1 MICROSECOND")
+        last_overlap = F.when(start < end, count_at_most(bounds, last_moment) - 1).otherwise(-1)
         first = F.when(by_overlap, first_overlap).when(F.col("kind") == "last", final)
         return F.struct(
             key.alias("time_key"),

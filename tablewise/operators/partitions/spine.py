@@ -72,7 +72,8 @@ def partitions(assets: DataFrame, as_of: datetime, keep: Sequence[str] = ()) ->
         _with_windows(assets, as_of, *keep, "array_distinct(static_keys) AS static_keys")
         .selectExpr("*", "posexplode(arrays_zip(time_keys, starts, ends)) AS (window_no, _window)")
         .selectExpr("*", "posexplode(coalesce(static_keys, array(NULL))) AS (static_no, static_key)")
-        .selectExpr("*", "_window.time_keys AS time_key", "_window.starts AS window_start", "_window.ends AS window_end")
+        .withColumn("time_key", F.col("_window.time_keys"))
+        .withColumns({"window_start": F.col("_window.starts"), "window_end": F.col("_window.ends")})
     )
     return cells.select(
         "asset_key",

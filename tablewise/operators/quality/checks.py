@@ -107,7 +107,7 @@ def starts_with(column: str, prefixes: Collection[str]) -> ValueCheck:
 
 
 def converts(column: str, to: str | Callable[[Column], Column], ignore_missing: bool = False) -> ValueCheck:
-    """Raw text fails if it does not cast to a type, or a parser gives null for it. Missing text fails unless ignored."""
+    """Raw text fails if a cast to a type, or a parser, gives null for it. Missing text fails unless ignored."""
     parse = (lambda text: text.try_cast(to)) if isinstance(to, str) else to
     return ValueCheck("converts", column, lambda text: parse(text).isNotNull(), ignore_missing)
 
@@ -121,7 +121,9 @@ def satisfies(column: str, predicate: Callable[[Any], bool], ignore_missing: boo
     return ValueCheck("custom", column, lambda value: F.arrow_udf(judge, "boolean")(value), ignore_missing)
 
 
-def outcome(name: str, column: str, n_failed: Column | int | None = None, passed: Column | bool | None = None) -> Column:
+def outcome(
+    name: str, column: str, n_failed: Column | int | None = None, passed: Column | bool | None = None
+) -> Column:
     """One line of a report. Unless ``passed`` is given, a check passes if nothing failed."""
     count = F.lit(n_failed).cast("bigint")
     verdict = count == 0 if passed is None else F.lit(passed)

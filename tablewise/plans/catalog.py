@@ -15,6 +15,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            is_own = function.__module__ == module.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 jobs[name] = function
     return jobs

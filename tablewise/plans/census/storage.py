@@ -97,7 +97,9 @@ def file_format_round_trip(
 
     places = {kind: {"path": f"{output}/{kind}"} for kind in FILE_KINDS} | {"table": {"name": table}}
     columns = ["escola_id", "ano", "nome", "fundamental_qtd", "modalidade_fund", "atualizado_em"]
-    copies = {kind: read_source(spark, {kind: {**place, "schema": schools.schema}}, columns) for kind, place in places.items()}
+    copies = {
+        kind: read_source(spark, {kind: {**place, "schema": schools.schema}}, columns) for kind, place in places.items()
+    }
     return union_all(copy.select(F.lit(kind).alias("source_kind"), "*") for kind, copy in copies.items())
 
 

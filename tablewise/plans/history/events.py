@@ -45,7 +45,9 @@ def event_log_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
     )
 
 
-def event_log_pages(spark: SparkSession, data_dir: str, size: int = 200, n_pages: int = 3, offset: int = 100) -> DataFrame:
+def event_log_pages(
+    spark: SparkSession, data_dir: str, size: int = 200, n_pages: int = 3, offset: int = 100
+) -> DataFrame:
     """The first pages of materializations from the newest, by cursor, and one page from the oldest, by offset."""
     writes = filter_events(load(spark, data_dir, "event_logs"), types=[MATERIALIZATION]).select("id", "asset_key", "ts")
     pages, cursor = {"offset": keyset_page(writes, "id", size, offset=offset)}, None
@@ -60,7 +62,8 @@ def event_log_pages(spark: SparkSession, data_dir: str, size: int = 200, n_pages
 
 def custom_calendar_buckets(spark: SparkSession, data_dir: str, calendar: Calendar = BUSINESS_CALENDAR) -> DataFrame:
     """The events and distinct runs in each window of an irregular calendar."""
-    windows = assign_partitions(load(spark, data_dir, "event_logs"), "ts", calendar).groupBy("window_start", "window_end")
+    placed = assign_partitions(load(spark, data_dir, "event_logs"), "ts", calendar)
+    windows = placed.groupBy("window_start", "window_end")
     return windows.agg(F.count("*").alias("n_events"), F.count_distinct("run_id").alias("n_runs"))
 
 
@@ -71,7 +74,7 @@ def decode_asset_events(
     before: datetime = datetime(2024, 4, 8),
     output: str | None = None,
 ) -> DataFrame:
-    """The writes and observations of a period with their metadata and tags. Unreadable ones are listed in ``output``."""
+    """The writes and observations of a period with their metadata and tags. Unreadable ones go to ``output``."""
     log, assets, tags = load_all(spark, data_dir, "event_logs", "asset_nodes", "asset_event_tags")
     events = filter_events(log, types=[MATERIALIZATION, OBSERVATION], after=after, before=before)
     decoded = decode_events(apply_wipes(events, assets), tags)

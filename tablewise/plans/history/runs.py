@@ -69,7 +69,9 @@ def latest_runs_matching_tags(
 ) -> DataFrame:
     """Of the runs with the wanted tags, the newest ``n`` for each job and for each team."""
     matching = match_tags(*load_all(spark, data_dir, "runs", "run_tags"), "run_id", wanted)
-    buckets = matching.selectExpr("stack(2, 'job', job_name, 'team', tags.team) AS (bucket_by, bucket)", "id", "run_id", "status")
+    buckets = matching.selectExpr(
+        "stack(2, 'job', job_name, 'team', tags.team) AS (bucket_by, bucket)", "id", "run_id", "status"
+    )
     newest = top_n_per_group(buckets, ["bucket_by", "bucket"], [F.desc("id")], n)
     return newest.select("bucket_by", "bucket", "place", "run_id", "status")
 

@@ -26,7 +26,8 @@ def complete_through(
 def asset_data_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The time of the oldest root data behind each asset's latest materialization."""
     log, tags, assets, deps = load_all(spark, data_dir, *PROVENANCE_TABLES)
-    return data_time.data_times(log, tags, assets, deps, as_of).join(assets.where("is_source"), "asset_key", "left_anti")
+    times = data_time.data_times(log, tags, assets, deps, as_of)
+    return times.join(assets.where("is_source"), "asset_key", "left_anti")
 
 
 def freshness_overdue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

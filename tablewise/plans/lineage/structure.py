@@ -39,7 +39,8 @@ def asset_selection(
 ) -> DataFrame:
     """What depends on some key prefixes, what feeds a group, their set combinations, and the feeders' co-products."""
     assets, links = _graph(spark, data_dir)
-    prefixed, grouped = selection.select_assets(assets, prefixes=prefixes), selection.select_assets(assets, groups=[group])
+    prefixed = selection.select_assets(assets, prefixes=prefixes)
+    grouped = selection.select_assets(assets, groups=[group])
     downstream, upstream = run_together(
         spark,
         lambda: selection.downstream_of(prefixed, links),
@@ -51,7 +52,9 @@ def asset_selection(
         **{name: combine_key_sets(downstream, upstream, name) for name in ("union", "intersection", "difference")},
         "with_neighbors": selection.with_neighbors(upstream, assets),
     }
-    return union_all(members.select(F.lit(name).alias("selection"), "asset_key") for name, members in selections.items())
+    return union_all(
+        members.select(F.lit(name).alias("selection"), "asset_key") for name, members in selections.items()
+    )
 
 
 def selection_roots_and_sinks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ def _edges(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
     return mappings.describe_edges(*load_all(spark, data_dir, "asset_nodes", "asset_deps")).where(condition)
 
 
-def map_time_windows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
+def map_time_windows(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """The upstream windows that each downstream window overlaps. Edges across time zones are reported in ``output``."""
     edges, rejected = mappings.split_by_zone(_edges(spark, data_dir, f"{_TIME_TO_TIME} AND NOT {_SHIFTED}"))
     store(rejected, output, "rejected_edges")
@@ -27,7 +29,8 @@ def map_time_windows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def map_offset_windows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The lagged or sliding ranges of upstream windows that each downstream window reads, its own asset's included."""
-    return mappings.ruled_partition_pairs(_edges(spark, data_dir, f"{_TIME_TO_TIME} AND {_SHIFTED}"), as_of).drop("kind")
+    edges = _edges(spark, data_dir, f"{_TIME_TO_TIME} AND {_SHIFTED}")
+    return mappings.ruled_partition_pairs(edges, as_of).drop("kind")
 
 
 def map_fixed_partitions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

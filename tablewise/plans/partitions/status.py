@@ -12,12 +12,16 @@ from tablewise.plans import AS_OF
 
 def _statuses(spark: SparkSession, data_dir: str, shape: str, as_of: datetime) -> DataFrame:
     log, runs, assets = load_all(spark, data_dir, "event_logs", "runs", "asset_nodes")
-    return status.partition_statuses(partitions(assets.where(shape), as_of), status.partition_activity(log, assets), runs)
+    return status.partition_statuses(
+        partitions(assets.where(shape), as_of), status.partition_activity(log, assets), runs
+    )
 
 
 def unfinished_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions whose latest planned write was not followed through by the same run."""
-    return status.unfinished_attempts(status.partition_activity(*load_all(spark, data_dir, "event_logs", "asset_nodes")))
+    return status.unfinished_attempts(
+        status.partition_activity(*load_all(spark, data_dir, "event_logs", "asset_nodes"))
+    )
 
 
 def partition_status_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -36,7 +36,9 @@ def build_traffic_models(raw_events: DataFrame, raw_users: DataFrame, schema: st
         daily_aggregated_users=users.groupBy("day").agg(F.count("*").alias("n_users")),
     )
     [labeled] = _build(schema, bot_labeled_events=enrich_join(events, labels, ["user_id"]))
-    daily_labeled = labeled.groupBy("day").agg(F.count("*").alias("n_labeled"), F.count_if("is_bot").alias("n_bot_events"))
+    daily_labeled = labeled.groupBy("day").agg(
+        F.count("*").alias("n_labeled"), F.count_if("is_bot").alias("n_bot_events")
+    )
     counts = [F.sum(name).alias(name) for name in ("n_events", "n_users", "n_labeled", "n_bot_events")]
     days = union_all([daily_events, daily_users, daily_labeled]).groupBy(F.col("day").alias("event_day")).agg(*counts)
     return days.where("n_events > 0").fillna(0)

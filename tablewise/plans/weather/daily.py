@@ -42,7 +42,9 @@ def _readings_of(temperatures: DataFrame, first: date, last: date) -> DataFrame:
 def materialize_summary(temperatures: DataFrame, table: DailyTable, first: date, last: date | None = None) -> None:
     """Summarize each station's readings on one day, or on each day of a range, into a table of ``SUMMARY_CONTRACT``."""
     last = last or first
-    days = _readings_of(temperatures, first, last).groupBy(F.col("day").cast("string").alias("partition_key"), "station")
+    days = _readings_of(temperatures, first, last).groupBy(
+        F.col("day").cast("string").alias("partition_key"), "station"
+    )
     summary = days.agg(
         F.count("*").alias("n_readings"),
         F.min("temperature_f").alias("min_f"),
@@ -52,7 +54,9 @@ def materialize_summary(temperatures: DataFrame, table: DailyTable, first: date,
     table.publish(summary, days_between(first, last))
 
 
-def backfill_records(temperatures: DataFrame, table: DailyTable, first: date, last: date, days_per_step: int = 31) -> None:
+def backfill_records(
+    temperatures: DataFrame, table: DailyTable, first: date, last: date, days_per_step: int = 31
+) -> None:
     """Bring a table of ``RECORDS_CONTRACT`` up to ``last``: each station's readings and record high since ``first``.
 
     Each day builds on the one before. A step takes the last finished day from the table and derives many days at once,
@@ -81,7 +85,9 @@ def _carried_forward(changes: DataFrame, start: date, end: date) -> DataFrame:
         F.sequence("day", F.coalesce(F.lead("day").over(in_order) - 1, F.lit(end))).alias("days"),
     )
     daily = totals.withColumn("day", F.explode("days")).where(F.col("day") >= start)
-    return daily.select(F.col("day").cast("string").alias("partition_key"), "station", "total_readings", "record_high_f")
+    return daily.select(
+        F.col("day").cast("string").alias("partition_key"), "station", "total_readings", "record_high_f"
+    )
 
 
 def store_readings(readings: DataFrame, upstream: str) -> None:
@@ -112,7 +118,9 @@ def build_trailing_weeks(upstream: str, table: DailyTable, days: Collection[date
     table.publish(weeks, days)
 
 
-def absorb_late_readings(late: DataFrame, upstream: str, table: DailyTable, first: date, last: date, build_no: int) -> None:
+def absorb_late_readings(
+    late: DataFrame, upstream: str, table: DailyTable, first: date, last: date, build_no: int
+) -> None:
     """Store late readings, and rebuild exactly those trailing weeks from ``first`` to ``last`` that read their days."""
     store_readings(late, upstream)
     late_days = _with_day(late).select("day").where(F.col("day") >= first).distinct()
@@ -135,7 +143,10 @@ def daily_partition_materialize(
 
 
 def self_dependent_backfill(
-    spark: SparkSession, data_dir: str, schema: str | None = None, stops: Collection[date] = (date(2024, 3, 20), LAST_DAY)
+    spark: SparkSession,
+    data_dir: str,
+    schema: str | None = None,
+    stops: Collection[date] = (date(2024, 3, 20), LAST_DAY),
 ) -> DataFrame:
     """Backfill each station's running records, stopping after each of the given days and resuming from the table."""
     table = DailyTable(spark, f"{schema or scratch_schema(spark, 'weather')}.running_records", RECORDS_CONTRACT)

@@ -70,7 +70,9 @@ def temperature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_type_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw values that do not convert to their column's type, with their rows and stations."""
-    raw = load(spark, data_dir, "temperatures").withColumns({name: empty_to_null(name) for name in ("valid_at", "tmpf")})
+    raw = load(spark, data_dir, "temperatures").withColumns(
+        {name: empty_to_null(name) for name in ("valid_at", "tmpf")}
+    )
     suite = [converts("valid_at", parse_minute), converts("tmpf", parse_decimal, ignore_missing=True)]
     values = failure_cases(raw, suite, keep=["station"]).groupBy("column_name", F.col("text_value").alias("raw_value"))
     return values.agg(F.count("*").alias("n_rows"), F.count_distinct("station").alias("n_stations"))

@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_checkpointed: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every operator also works on a session built elsewhere."""
@@ -55,8 +57,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it can be reread and outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _checkpointed:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _checkpointed.add(df)
+    return df
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -64,22 +69,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps at the same time, so that their jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

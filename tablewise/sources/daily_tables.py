@@ -35,7 +35,9 @@ class DailyTable:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows of some days, or of all."""
         dimensions = [] if days is None else [_of_days(days)]
-        return read_slice(read_table(self.spark, self.name), dimensions, [column.name for column in self.contract.columns])
+        return read_slice(
+            read_table(self.spark, self.name), dimensions, [column.name for column in self.contract.columns]
+        )
 
     def publish(self, rows: DataFrame, days: Collection[date]) -> None:
         """Validate the rows, make them the whole content of the days, and then record those days as written.
@@ -60,7 +62,9 @@ class DailyTable:
 
     def _records(self, rows: DataFrame, keys: Collection[str]) -> DataFrame:
         """A day's version hashes the code version with a sum over its rows, which their order cannot change."""
-        hashes = rows.select("partition_key", F.xxhash64(F.struct("*").cast("string")).cast("decimal(20)").alias("hash"))
+        hashes = rows.select(
+            "partition_key", F.xxhash64(F.struct("*").cast("string")).cast("decimal(20)").alias("hash")
+        )
         every_day = self.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(keys))).alias("partition_key"))
         content = F.coalesce(F.sum("hash"), F.lit(0)).cast("string")
         return hashes.unionByName(every_day, allowMissingColumns=True).groupBy("partition_key").agg(

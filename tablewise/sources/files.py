@@ -123,6 +123,7 @@ def read_fixed_width(spark: SparkSession, path: str, fields: Sequence[FixedField
 
     def column(field: FixedField) -> Column:
         text = empty_to_null(F.trim(F.substring("text", field.start + 1, field.end - field.start)))
-        return (text.try_cast(field.convert) if isinstance(field.convert, str) else field.convert(text)).alias(field.name)
+        value = text.try_cast(field.convert) if isinstance(field.convert, str) else field.convert(text)
+        return value.alias(field.name)
 
     return read_text(spark, path).select(*map(column, fields))

@@ -75,7 +75,9 @@ def _latest_rows(table: str, key: Sequence[str], order: Sequence[str]) -> str:
         )"""
 
 
-def merge_snapshots(snapshots: DataFrame, table: str, key: Sequence[str], taken_at: str, tracked: Sequence[str]) -> None:
+def merge_snapshots(
+    snapshots: DataFrame, table: str, key: Sequence[str], taken_at: str, tracked: Sequence[str]
+) -> None:
     """Merge one or more snapshots, each with one row per key, into a type-2 history in the order of ``taken_at``.
 
     A version holds from ``valid_from`` to ``valid_to``, which is null while it is open. A key's version closes, and

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewise.functions.columns import equals_all, is_true, literal
-from tablewise.operators.joins import join_groups
+from tablewise.operators.joins import broadcast_if_small, join_groups
 from tablewise.operators.layout import lay_out_by_size
-from tablewise.session import checkpoint, overridden, shared_folder, unique_name
+from tablewise.session import checkpoint, shared_folder, unique_name
 
 
 def quoted(name: str) -> str:
@@ -123,7 +123,9 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make the rows the whole table, creating it and its schema if missing, and return it as read back."""
     _create_schema_of(rows.sparkSession, table)
-    _for_writing(rows, partition_by).write.saveAsTable(quoted(table), "parquet", "overwrite", list(partition_by) or None)
+    _for_writing(rows, partition_by).write.saveAsTable(
+        quoted(table), "parquet", "overwrite", list(partition_by) or None
+    )
     return rows.sparkSession.table(quoted(table))
 
 
@@ -154,7 +156,7 @@ def upsert_rows(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
 
     If the keys include the table's partition columns, only the partitions of the updates are even read.
     """
-    changed = updates.select(*keys).distinct()
+    changed = broadcast_if_small(updates.select(*keys).distinct())
     stays_put = set(_partition_columns(updates.sparkSession, table)) <= set(keys)
     _replace(
         updates,
@@ -200,8 +202,8 @@ def _rewrite(spark: SparkSession, table: str, touched: _Step, change: _Step, may
     contents = change(stored.where(partition.isin(*affected)))
     emptied = affected - partitions_of(contents) if may_empty else set()
     # A dynamic overwrite swaps in the written partitions only once the whole job has succeeded.
-    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        _for_writing(contents, partition_by).write.insertInto(quoted(table), overwrite=True)
+    overwrite = f"INSERT OVERWRITE {quoted(table)} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
+    spark.sql(overwrite, rows=_for_writing(contents, partition_by))
     for values in map(json.loads, emptied):
         spec = ", ".join(f"{quoted(name)} = {sql_literal(value)}" for name, value in zip(partition_by, values))
         spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({spec})")

@@ -53,7 +53,8 @@ def _typed(cell: Column, field: T.StructField) -> Column:
 
 
 def import_workbooks(spark: SparkSession, schema: str, table: str, path: str, columns: StructType | str) -> None:
-    """Append the rows of ``read_workbooks``, without apostrophes in their text, to a table that is created if missing."""
+    """Append the rows of ``read_workbooks``, their text without apostrophes, to a table, created if missing."""
     rows = read_workbooks(spark, path, columns)
-    cleaned = {name: F.replace(rows[index], F.lit("'")) for index, (name, kind) in enumerate(rows.dtypes) if kind == "string"}
+    texts = {name: rows[index] for index, (name, kind) in enumerate(rows.dtypes) if kind == "string"}
+    cleaned = {name: F.replace(text, F.lit("'")) for name, text in texts.items()}
     append_table(rows.withColumns(cleaned), f"{schema}.{table}")

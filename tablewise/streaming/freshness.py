@@ -53,7 +53,9 @@ def track_freshness(
     no_record = F.lit(None).cast("struct<id: bigint, ts: timestamp_ntz>")
     blanks = watched.select("asset_key", final.alias("evaluated_at"), no_record.alias("record"))
     if resuming := table_exists(spark, destination.table):
-        blanks = blanks.join(evaluations(read_table(spark, destination.table)), ["asset_key", "evaluated_at"], "left_anti")
+        blanks = blanks.join(
+            evaluations(read_table(spark, destination.table)), ["asset_key", "evaluated_at"], "left_anti"
+        )
     if not (resuming and blanks.isEmpty()):
         destination.merge(blanks, ["asset_key"], evaluate)
     return destination.for_each_batch(log, take)
@@ -61,4 +63,6 @@ def track_freshness(
 
 def evaluations(stored: DataFrame) -> DataFrame:
     """The evaluations that have taken place, from the table of ``track_freshness``."""
-    return stored.where("NOT is_pending").select("asset_key", "evaluated_at", "minutes_overdue", "previous_minutes_overdue")
+    return stored.where("NOT is_pending").select(
+        "asset_key", "evaluated_at", "minutes_overdue", "previous_minutes_overdue"
+    )

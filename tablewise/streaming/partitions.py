@@ -47,7 +47,9 @@ def emit_closed_partitions(
     window = F.window("_event_time", _interval(even.length), startTime=_interval(offset))
     timed = stream.withColumn("_event_time", to_zoned(ts)).withWatermark("_event_time", _interval(delay))
     closed = timed.groupBy(window).agg(*[total.alias(name) for name, total in totals.items()])
-    return destination.append(closed.select(calendar.key_of(from_zoned("window.start")).alias("partition_key"), *totals))
+    return destination.append(
+        closed.select(calendar.key_of(from_zoned("window.start")).alias("partition_key"), *totals)
+    )
 
 
 def _interval(length: timedelta) -> str:

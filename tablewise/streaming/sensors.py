@@ -37,7 +37,9 @@ def feed_run_status(log: DataFrame, runs: DataFrame, status: str, destination: D
         F.col("id").alias("event_id"), "run_id", F.col("ts").alias("reached_at"), error_class().alias("error_class")
     )
     alerts = events.join(runs.select("run_id", "job_name", "partition_key"), "run_id")
-    return destination.append(alerts.select("event_id", "run_id", "job_name", "partition_key", "reached_at", "error_class"))
+    return destination.append(
+        alerts.select("event_id", "run_id", "job_name", "partition_key", "reached_at", "error_class")
+    )
 
 
 def accept_run_requests(ticks: DataFrame, destination: Destination) -> StreamingQuery:
@@ -50,8 +52,12 @@ def accept_run_requests(ticks: DataFrame, destination: Destination) -> Streaming
 
     def take(batch: DataFrame, batch_no: int) -> None:
         entries = batch.select(F.col("id").alias("tick_id"), "instigator", F.posexplode("run_requests"))
-        requests = entries.where("col IS NOT NULL").select("tick_id", "pos", "instigator", "col.run_key", "col.job_name")
-        firsts = requests.where("run_key != ''").groupBy(*_RUN_KEY).agg(F.expr("min(struct(tick_id, pos, job_name)) AS first"))
+        requests = entries.where("col IS NOT NULL").select(
+            "tick_id", "pos", "instigator", "col.run_key", "col.job_name"
+        )
+        firsts = requests.where("run_key != ''").groupBy(*_RUN_KEY).agg(
+            F.expr("min(struct(tick_id, pos, job_name)) AS first")
+        )
         firsts = checkpoint(firsts.select(*_RUN_KEY, "first.*"))
         earlier = read_table(batch.sparkSession, destination.table).where(F.col("batch_no") < batch_no)
         # Looking the batch's keys up in the table, rather than the reverse, spares the table a shuffle.

@@ -13,7 +13,21 @@ NOW = datetime(2024, 4, 15)
 # Zones whose clocks change at midnight, by half an hour or by two hours, and one that is off by 45 minutes.
 ZONES = [None, "UTC", "America/Havana", "America/Santiago", "Australia/Lord_Howe", "Antarctica/Troll", "Asia/Kathmandu"]
 STATIC_KEYS = ["north", "North", "south", "sé", ""]
-TEXTS = [None, "", " ", "Escola; \"A\"", "a\tb", "x\r\ny", "x\ry", "x\ny", "c:\\", "\\N", "d'Ávila & <co>", "e\u0301", "#😀"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "Escola; \"A\"",
+    "a\tb",
+    "x\r\ny",
+    "x\ry",
+    "x\ny",
+    "c:\\",
+    "\\N",
+    "d'Ávila & <co>",
+    "e\u0301",
+    "#😀",
+]
 COUNTS = [None, math.nan, math.inf, -math.inf, -2.7, -1.0, -0.0, 0.0, 0.5, 4.0, 4.0, 20.0, 21.0, 60.0, 150.0, 2000.0]
 BODIES = [
     "",
@@ -49,7 +63,9 @@ class _Tables:
 
     def moment(self) -> datetime:
         midnight = NOW - timedelta(self.random.randrange(1, 46))
-        return midnight + self.pick(timedelta(0), timedelta(hours=2.5), timedelta(seconds=86_400 * self.random.random()))
+        return midnight + self.pick(
+            timedelta(0), timedelta(hours=2.5), timedelta(seconds=86_400 * self.random.random())
+        )
 
     def run_id(self) -> str:
         return self.pick("run-0", *[f"run-{self.random.randrange(90)}"] * 2)
@@ -171,7 +187,9 @@ class _Tables:
 
     def tick(self) -> dict:
         def run_request() -> tuple:
-            return self.pick(None, "", "k", "K", "j"), self.pick(None, "job-a"), self.some(lambda: ("t", self.pick(*TEXTS)))
+            return self.pick(None, "", "k", "K", "j"), self.pick(None, "job-a"), self.some(
+                lambda: ("t", self.pick(*TEXTS))
+            )
 
         def partition_request() -> tuple:
             return self.pick(None, "p", "q"), self.pick("ADD", "ADD", "DELETE", "add", None), self.pick(*TEXTS)
@@ -194,7 +212,9 @@ class _Tables:
             "escola_id": self.pick(None, *range(60)),
             "ano": self.pick(None, 2020, 2021, 2022, 2023, 2025),
             "nome": self.pick(*TEXTS, "\x01_x0041_"),
-            "municipio": self.pick(None, "", "São José", "../up", "a+b %20", "n" * 300, f"town {self.random.randrange(40)}"),
+            "municipio": self.pick(
+                None, "", "São José", "../up", "a+b %20", "n" * 300, f"town {self.random.randrange(40)}"
+            ),
             "bairro_zona": self.pick(None, "", "NORTE", "Norte", "SUL", "SUL ", "RURAL", "a/b=c"),
             "modalidade_fund": self.pick(None, True, False),
             "modalidade_inf": self.pick(None, True, True, False),
@@ -206,7 +226,9 @@ class _Tables:
         good_time = f"{self.moment() + timedelta(self.pick(-3, 0, 3)):%Y-%m-%d %H:%M}"
         return {
             "station": self.pick(None, "", "HUB", "HUB", "hub", " É\n", "a long station name"),
-            "valid_at": self.pick(None, "", "2024-02-30 10:00", "2024-03-05 24:00", f"{good_time}\n", *[good_time] * 12),
+            "valid_at": self.pick(
+                None, "", "2024-02-30 10:00", "2024-03-05 24:00", f"{good_time}\n", *[good_time] * 12
+            ),
             "tmpf": self.pick(None, "", "NaN", " 64.0", "1e2", "71.0\n", "71.0", "71.00", "-0", "9", "-99.9", "33.25"),
         }
 
@@ -231,7 +253,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "schools": [{}, {}, *[made.school() for _ in range(500)]],
         "temperatures": [{}, *[made.reading() for _ in range(900)]],
         "stations": [(name, made.pick(*TEXTS), "TX", "007") for name in (None, "", "HUB", "HUB", " É\n")],
-        "populations": [("c", made.pick(*TEXTS), None, made.pick(None, 5), None, made.pick(*changes)) for _ in range(40)],
+        "populations": [
+            ("c", made.pick(*TEXTS), None, made.pick(None, 5), None, made.pick(*changes)) for _ in range(40)
+        ],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 from tablewise.operators.joins import BROADCAST_LIMIT_SETTING
 from tablewise.operators.running import MIN_PIECE_ROWS_SETTING
-from tablewise.session import build_session, overridden
+from tablewise.session import build_session
 from tablewise.sources.tables import scratch_schema
 from tests.awkward_data import write_awkward_tables
+from tests.support import overridden
 
 # Under these settings a few rows already take the paths that are meant for large and skewed data.
 AS_IF_LARGE = {MIN_PIECE_ROWS_SETTING: "2", BROADCAST_LIMIT_SETTING: "-1"}

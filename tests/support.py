@@ -1,7 +1,8 @@
 """Building small tables, and comparing results with each other and with the SQL that specifies them."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -29,7 +30,9 @@ _SPARK_TYPES = {
 def arrow_table(columns: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows under a list of typed columns, or under the name of a declared table. Values that are left out are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(columns, columns)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def table(spark: SparkSession, columns: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -37,6 +40,22 @@ def table(spark: SparkSession, columns: str, rows: Iterable[dict | tuple]) -> Da
     return spark.createDataFrame(arrow_table(columns, rows), SCHEMAS.get(columns, columns))
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def physical_plan(df: DataFrame) -> str:
     """What ``explain`` prints."""
     return df._jdf.queryExecution().executedPlan().toString()

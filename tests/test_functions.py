@@ -71,14 +71,18 @@ def test_ticks_across_daylight_saving(spark):
     def in_chicago(hourly):
         return lambda local: times.tick_instant(local, F.lit("America/Chicago"), F.lit(hourly))
 
-    skipped, ordinary, repeated = datetime(2019, 3, 10, 2, 30), datetime(2019, 11, 2, 1, 30), datetime(2019, 11, 3, 1, 30)
-    common = {ordinary: datetime(2019, 11, 2, 6, 30)}
+    skipped, repeated = datetime(2019, 3, 10, 2, 30), datetime(2019, 11, 3, 1, 30)
+    common = {datetime(2019, 11, 2, 1, 30): datetime(2019, 11, 2, 6, 30)}
     daily = {skipped: datetime(2019, 3, 10, 8), repeated: datetime(2019, 11, 3, 7, 30)}
     assert_maps(spark, "TIMESTAMP_NTZ", in_chicago(False), common | daily)
-    assert_maps(spark, "TIMESTAMP_NTZ", in_chicago(True), common | {skipped: None, repeated: datetime(2019, 11, 3, 6, 30)})
+    assert_maps(
+        spark, "TIMESTAMP_NTZ", in_chicago(True), common | {skipped: None, repeated: datetime(2019, 11, 3, 6, 30)}
+    )
 
 
 def test_binary_search_for_every_length_and_position(spark):
     cases = [(list(range(0, 2 * length, 2)), value) for length in range(18) for value in range(-1, 2 * length + 1)]
-    found = table(spark, "items ARRAY<INT>, value INT", cases).select("*", count_at_most(F.col("items"), F.col("value")))
+    found = table(spark, "items ARRAY<INT>, value INT", cases).select(
+        "*", count_at_most(F.col("items"), F.col("value"))
+    )
     assert_rows(found, [(items, value, sum(item <= value for item in items)) for items, value in cases])

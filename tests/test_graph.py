@@ -72,7 +72,9 @@ def bakery(spark):
     edges += [("malt", "bread"), ("dough", "dough"), ("undeclared", "bread")]
     names = ["field", "grain", "flour", "malt", "dough", "bread", "bran"]
     ops = {"flour": "mill", "bran": "mill"}
-    assets = table(spark, "asset_nodes", [{"asset_key": n, "is_source": n == "field", "op_name": ops.get(n)} for n in names])
+    assets = table(
+        spark, "asset_nodes", [{"asset_key": n, "is_source": n == "field", "op_name": ops.get(n)} for n in names]
+    )
     deps = table(spark, "asset_deps", [{"parent": parent, "child": child} for parent, child in edges])
     return assets, selection.asset_links(assets, deps)
 

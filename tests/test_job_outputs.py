@@ -23,7 +23,13 @@ JOBS = all_jobs()
 
 
 @pytest.mark.parametrize(
-    "name", ["continent_stats", "school_history_snapshot", "school_table_maintenance", "school_views_refresh", "sql_script_run"]
+    "name", [
+        "continent_stats",
+        "school_history_snapshot",
+        "school_table_maintenance",
+        "school_views_refresh",
+        "sql_script_run",
+    ]
 )
 def test_a_rerun_in_the_same_schema_gives_the_same_result(spark, small_data_dir, schema, name):
     JOBS[name](spark, small_data_dir, schema=schema)
@@ -65,7 +71,9 @@ def test_traffic_models_count_days_without_a_date_and_events_without_a_user(spar
 
 def test_catalogue_puts_nan_after_numbers_and_null_last(spark, tmp_path):
     parts = [(1, "PROMO", None), (2, "PROMO", float("nan")), (4, "promo", 5.0), (3, "ECONOMY", 5.0)]
-    table(spark, "p_partkey BIGINT, p_type STRING, p_retailprice DOUBLE", parts).write.parquet(f"{tmp_path}/part.parquet")
+    table(
+        spark, "p_partkey BIGINT, p_type STRING, p_retailprice DOUBLE", parts
+    ).write.parquet(f"{tmp_path}/part.parquet")
     job = JOBS["sorted_catalog_models"]
     assert_as_specified(job, job(spark, str(tmp_path)), str(tmp_path))
 
@@ -112,7 +120,9 @@ def test_late_readings_rebuild_only_the_weeks_that_read_them(spark, schema):
     daily.store_readings(good_readings(table(spark, "temperatures", [("A", "2024-03-01 10:00", "50")])), upstream)
     daily.build_trailing_weeks(upstream, weeks, days, days[0], build_no=1)
     untouched = _files_of(weeks, days[1])
-    late = good_readings(table(spark, "temperatures", [("A", "2024-03-03 10:00", "60"), ("A", "2024-02-29 10:00", "99")]))
+    late = good_readings(
+        table(spark, "temperatures", [("A", "2024-03-03 10:00", "60"), ("A", "2024-02-29 10:00", "99")])
+    )
     daily.absorb_late_readings(late, upstream, weeks, days[0], days[-1], build_no=2)
     expected = [(1, 50.0, 1), (1, 50.0, 1), (2, 60.0, 2), (2, 60.0, 2)]
     assert_rows(weeks.read(), [(str(day), "A", *figures) for day, figures in zip(days, expected)])

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tablewise.operators import ranking, running
 from tablewise.operators.joins import combine_key_sets, enrich_join, join_groups
 from tablewise.operators.ordered_joins import asof_join, join_earlier
-from tablewise.session import overridden
-from tests.support import assert_rows, physical_plan, table
+from tests.support import assert_rows, overridden, physical_plan, table
 
 ROW = "key STRING, seq INT, value INT"
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -94,7 +93,9 @@ def test_enrich_join_equals_a_plain_join(spark, at_any_size, how):
 @pytest.mark.parametrize("strict", [False, True])
 def test_asof_join(spark, at_any_size, strict):
     left, right = [*skewed_rows(4), ("hot", None, 0), *[("hot", 150, 0)] * 30], skewed_rows(5)
-    matched = asof_join(table(spark, ROW, left), table(spark, "key STRING, at INT, got INT", right), ["key"], "seq", "at", strict)
+    matched = asof_join(
+        table(spark, ROW, left), table(spark, "key STRING, at INT, got INT", right), ["key"], "seq", "at", strict
+    )
 
     def match(key, seq):
         earlier = [row[1:] for row in right if None not in (key, seq) and row[0] == key and row[1] <= seq - strict]
@@ -105,7 +106,9 @@ def test_asof_join(spark, at_any_size, strict):
 
 def test_join_earlier(spark, at_any_size):
     left, right = skewed_rows(6), skewed_rows(7, 40) * 2
-    pairs = join_earlier(table(spark, ROW, left), table(spark, "key STRING, at INT, got INT", right), ["key"], "seq", "at")
+    pairs = join_earlier(
+        table(spark, ROW, left), table(spark, "key STRING, at INT, got INT", right), ["key"], "seq", "at"
+    )
     assert_rows(pairs, [(*a, *b[1:]) for a in left for b in right if a[0] is not None and a[0] == b[0] and b[1] < a[1]])
 
 

@@ -41,7 +41,12 @@ def ticks_by_watching_the_clock(calendar, start, end):
         (Calendar.daily(2, 15, "Australia/Lord_Howe"), True),
         (Calendar.daily(0, 0, "America/Havana"), False),
         (Calendar.monthly(31, 23, 45, "Pacific/Kiritimati"), False),
-        (Calendar((TickRule((0, 30), (2, 9), weekdays=(0,)), TickRule((30,), (9,), (1, 29), (2, 3))), "Europe/Berlin"), False),
+        (
+            Calendar(
+                (TickRule((0, 30), (2, 9), weekdays=(0,)), TickRule((30,), (9,), (1, 29), (2, 3))), "Europe/Berlin"
+            ),
+            False,
+        ),
     ],
 )
 def test_rows_fall_between_the_right_ticks(spark, calendar, end_closed):
@@ -98,9 +103,13 @@ def test_expanding_undoes_compacting(spark, at_any_size):
 
 
 def test_ranges_that_cover_nothing_are_reported(spark):
-    sizes = spine.partitions(table(spark, "asset_nodes", [asset("a", static_keys=["S", "M", "L"])]), datetime(2021, 5, 7))
+    sizes = spine.partitions(
+        table(spark, "asset_nodes", [asset("a", static_keys=["S", "M", "L"])]), datetime(2021, 5, 7)
+    )
     ranges = [("a", "S", "M"), ("a", "M", "M"), ("a", "L", "S"), ("a", None, "S"), ("a", "S", "XL")]
-    expanded = coverage.expand_key_ranges(table(spark, "asset_key STRING, first_key STRING, last_key STRING", ranges), sizes)
+    expanded = coverage.expand_key_ranges(
+        table(spark, "asset_key STRING, first_key STRING, last_key STRING", ranges), sizes
+    )
     assert_rows(expanded.partitions.select("partition_key"), [("S",), ("M",)])
     problems = ["reversed", "unknown_first_key", "unknown_last_key"]
     assert_rows(expanded.rejected, [(*bounds, problem) for bounds, problem in zip(ranges[2:], problems)])
@@ -110,7 +119,9 @@ def test_overlapping_ranges_are_flattened_by_priority(spark):
     def spans(*rows):
         return [("a", status, datetime(2022, 1, start), datetime(2022, 1, end)) for status, start, end in rows]
 
-    given = spans(("ok", 2, 6), ("ok", 4, 9), ("bad", 5, 7), ("busy", 6, 7), ("ok", 9, 10), ("bad", 12, 13), ("busy", 3, 3))
+    given = spans(
+        ("ok", 2, 6), ("ok", 4, 9), ("bad", 5, 7), ("busy", 6, 7), ("ok", 9, 10), ("bad", 12, 13), ("busy", 3, 3)
+    )
     ranges = table(spark, "key STRING, status STRING, range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ", given)
     flat = coverage.flatten_ranges(ranges, ["key"], priority=["busy", "bad", "ok"])
     assert_rows(flat, spans(("ok", 2, 5), ("bad", 5, 6), ("busy", 6, 7), ("ok", 7, 10), ("bad", 12, 13)))

@@ -35,7 +35,10 @@ def test_each_check_has_its_own_rule_for_missing_values(numbers):
 def test_failure_cases_list_each_offence_of_each_row(spark):
     rows = table(spark, "id INT, text STRING", [(1, "12"), (2, "x"), (2, "x"), (3, None)])
     cases = checks.failure_cases(rows, [checks.converts("text", "int"), checks.compares("id", "lt", 3)], keep=["id"])
-    assert_rows(cases, [*[("converts", "text", 2, None, "x")] * 2, ("converts", "text", 3, None, None), ("lt", "id", 3, 3.0, None)])
+    assert_rows(
+        cases,
+        [*[("converts", "text", 2, None, "x")] * 2, ("converts", "text", 3, None, None), ("lt", "id", 3, 3.0, None)],
+    )
 
 
 @pytest.mark.parametrize("n_rows, passed", [(3, False), (4, True), (6, True), (7, False)])
@@ -74,5 +77,7 @@ def test_all_kinds_of_statistics_on_a_whole_table(numbers):
 
 def test_an_undefined_statistic_fails(spark):
     rows = table(spark, "key STRING, x DOUBLE", [(None, math.nan)])
-    outcomes = expectations.evaluate_suite(rows, [Expectation("median", expectations.Quantile("x", 0.5), between())], ["key"])
+    outcomes = expectations.evaluate_suite(
+        rows, [Expectation("median", expectations.Quantile("x", 0.5), between())], ["key"]
+    )
     assert_rows(outcomes, [(None, 1, "median", "", None, False)])

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablewise.session import checkpoint, overridden, run_together, scratch_path, shared_folder
+from tablewise.session import checkpoint, run_together, scratch_path, shared_folder
 
 
 def session_on(master, settings):
@@ -26,9 +26,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_a_checkpoint_is_computed_once(spark):
     drawn = checkpoint(spark.range(5).selectExpr("java_method('java.util.UUID', 'randomUUID') AS token"))
     assert sorted(drawn.select("token").collect()) == sorted(drawn.select("token").collect())
+    assert checkpoint(drawn) is drawn
 
 
-def test_overridden_settings_are_restored_after_a_failure(spark):
-    with pytest.raises(ZeroDivisionError), overridden(spark, {"spark.tablewise.example": "1"}):
+def test_steps_that_run_together_return_in_order_or_raise(spark):
+    assert run_together(spark, spark.range(3).count, lambda: "second") == [3, "second"]
+    with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
-    assert spark.conf.get("spark.tablewise.example", None) is None

@@ -18,7 +18,9 @@ def test_text_survives_every_format_and_appending(spark, tmp_path, kind):
     rows = [(first, second) for first in [*TEXTS, '"', '""', "\r", "\n"] for second in TEXTS]
     for mode in ("overwrite", "overwrite", "append"):
         files.write_files(table(spark, "a STRING, b STRING", rows), str(tmp_path / "out"), kind, mode)
-    assert_rows(files.read_source(spark, {kind: {"path": str(tmp_path / "out"), "schema": "a STRING, b STRING"}}), rows * 2)
+    assert_rows(
+        files.read_source(spark, {kind: {"path": str(tmp_path / "out"), "schema": "a STRING, b STRING"}}), rows * 2
+    )
 
 
 @pytest.mark.parametrize("spec", [{}, {"hdf": {}}, {"csv": {}, "json": {}}])
@@ -41,7 +43,9 @@ def test_lines_and_whole_files(spark, tmp_path):
 def test_fixed_width_counts_characters_and_keeps_short_lines(spark, tmp_path):
     (tmp_path / "a.txt").write_text("é😀  12\n\n a\nabc 1x\n", encoding="utf-8")
     fields = [files.FixedField("name", 0, 3), files.FixedField("n", 3, 6, "int")]
-    assert_rows(files.read_fixed_width(spark, str(tmp_path), fields), [("é😀", 12), (None, None), ("a", None), ("abc", None)])
+    assert_rows(
+        files.read_fixed_width(spark, str(tmp_path), fields), [("é😀", 12), (None, None), ("a", None), ("abc", None)]
+    )
 
 
 def test_only_the_requested_partition_folders_are_read(spark, tmp_path):

@@ -62,7 +62,9 @@ def test_category_effects_are_the_smallest_least_squares_solution(spark, points)
 
 
 def test_collinear_and_constant_features_do_not_change_predictions(spark, points):
-    rows = table(spark, POINT, list(points.itertuples(index=False))).selectExpr("*", "3 * x + 1 AS twin", "0.1D AS flat")
+    rows = table(
+        spark, POINT, list(points.itertuples(index=False))
+    ).selectExpr("*", "3 * x + 1 AS twin", "0.1D AS flat")
     model = regression.fit_linear(rows, ["x", "twin", "flat"], "y")
     fitted = np.polyval(np.polyfit(points.x, points.y, 1), points.x)
     assert_rows(model.predict(rows).select("predicted"), [(value,) for value in fitted.tolist()])

@@ -52,7 +52,15 @@ def deliver_and_crash(deliver, monkeypatch):
 
 
 def event(event_id, event_type=MATERIALIZATION, run="r", key=None, ts=datetime(2024, 3, 5), **more):
-    return {"id": event_id, "event_type": event_type, "run_id": run, "asset_key": "a", "partition_key": key, "ts": ts, **more}
+    return {
+        "id": event_id,
+        "event_type": event_type,
+        "run_id": run,
+        "asset_key": "a",
+        "partition_key": key,
+        "ts": ts,
+        **more,
+    }
 
 
 def test_each_file_is_ingested_once(deliver):
@@ -111,7 +119,9 @@ def test_a_write_by_the_planning_run_clears_a_failure(spark, deliver):
 
 def test_an_hour_is_emitted_once_when_it_has_closed(deliver):
     def job(log, destination):
-        return partitions.emit_closed_partitions(log, "ts", Calendar.hourly(), timedelta(hours=2), destination, n=F.count("*"))
+        return partitions.emit_closed_partitions(
+            log, "ts", Calendar.hourly(), timedelta(hours=2), destination, n=F.count("*")
+        )
 
     def at(*hours):
         return [event(0, ts=datetime(2024, 3, 10) + timedelta(hours=hour)) for hour in hours]

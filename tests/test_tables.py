@@ -157,6 +157,8 @@ def test_a_branch_shows_only_where_the_latest_write_went_to_it(spark, schema):
     branch.write(table(spark, columns, [("a", 2), ("b", 2)]))
     branch.write(table(spark, columns, [("a", 3), ("a", 3)]))
     on_dev = '{"metadata": {"branch": "dev"}}'
-    writes = table(spark, "id INT, partition_key STRING, body STRING", [(1, "a", on_dev), (2, "b", on_dev), (3, "b", "{}")])
+    writes = table(
+        spark, "id INT, partition_key STRING, body STRING", [(1, "a", on_dev), (2, "b", on_dev), (3, "b", "{}")]
+    )
     assert_rows(branch.read(writes), [("a", 3, "dev"), ("a", 3, "dev"), ("b", 1, "parent"), ("c", 1, "parent")])
     assert_rows(tables.read_table(spark, branch.parent_table).select("value"), [(1,)] * 3)

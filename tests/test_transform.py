@@ -14,7 +14,13 @@ from tests.support import assert_rows, table
 
 @pytest.mark.parametrize(
     "name, expected",
-    [("RunId", "run_id"), ("HTTPResponseCode", "http_response_code"), ("ID", "id"), ("top10Items", "top10_items"), ("", "")],
+    [
+        ("RunId", "run_id"),
+        ("HTTPResponseCode", "http_response_code"),
+        ("ID", "id"),
+        ("top10Items", "top10_items"),
+        ("", ""),
+    ],
 )
 def test_snake_case(name, expected):
     assert transform.snake_case(name) == expected
@@ -41,7 +47,9 @@ def test_unknown_labels_fail_unless_ignored(spark):
 
 def test_nested_arrays_maps_and_clashing_names(spark):
     columns = "id INT, grid ARRAY<ARRAY<INT>>, owner STRUCT<id: STRING>, notes MAP<STRING, INT>"
-    flat = normalize_nested(table(spark, columns, [(1, [[7], None, [8, None]], ("x",), [("k", 2)]), {"id": 2}]), "t", ["id"])
+    flat = normalize_nested(
+        table(spark, columns, [(1, [[7], None, [8, None]], ("x",), [("k", 2)]), {"id": 2}]), "t", ["id"]
+    )
     assert {name: rows.columns for name, rows in flat.items()} == {
         "t": ["id"],
         "t_grid": ["id", "pos"],
@@ -70,5 +78,7 @@ def test_a_function_may_take_its_rows_batch_by_batch(spark):
         for batch in batches:
             yield pd.DataFrame({"size": [len(batch)]})
 
-    sizes = map_groups(spark.range(25_000).selectExpr("id < 0 AS key", "id"), ["key"], batch_sizes, "size INT").collect()
+    sizes = map_groups(
+        spark.range(25_000).selectExpr("id < 0 AS key", "id"), ["key"], batch_sizes, "size INT"
+    ).collect()
     assert len(sizes) > 1 and sum(row.size for row in sizes) == 25_000
