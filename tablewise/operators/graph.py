@@ -4,17 +4,19 @@ Every step keeps one row per node, so many paths through a diamond cost no more
 sweep, whose result is checkpointed: plans stay short, and a lost executor costs at most one sweep.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.operators.joins import SaltedFacts, fits_broadcast, union_all
-from tablewise.session import checkpoint
+from tablewise.session import checkpoint, scratch_path
 
 _STEPS_PER_SWEEP = 4
 _SWEEPS_BEFORE_SHORTCUTS = 5
+# Around a cycle, shortcuts could double for ever.
+_MAX_DOUBLINGS = 24
 
 
 class CycleError(ValueError):
@@ -39,7 +41,7 @@ def spread(
     """
     links = checkpoint(links.where("source != target"))
     follow = _follower(links)
-    shortcuts = _one_link_per_source(links if chains is None else links.where(chains))
+    shortcuts = _shortcuts(links if chains is None else links.where(chains))
     keys = ["node", *labels]
     best = seeds.select(*keys, "cost", F.lit(True).alias("_open"))
     for sweep in count():
@@ -47,9 +49,9 @@ def spread(
         best = _sweep(best, follow, keys, steps)
         if sweep * _STEPS_PER_SWEEP + steps == max_steps or best.where("_open").isEmpty():
             break
-        if max_steps is None and sweep + 1 >= _SWEEPS_BEFORE_SHORTCUTS:
-            shortcuts = checkpoint(_joined_end_to_end(shortcuts, shortcuts))
-            links = union_all([links, shortcuts])
+        runs_long = max_steps is None and sweep + 1 >= _SWEEPS_BEFORE_SHORTCUTS
+        if runs_long and (longer := next(shortcuts, None)) is not None:
+            links = union_all([links, longer])
             follow = _follower(links)
     return best.drop("_open")
 
@@ -105,9 +107,18 @@ def _sweep(best: DataFrame, follow: Callable[[DataFrame], DataFrame], keys: Sequ
     return checkpoint(merged.agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(_followed) AS _open")))
 
 
-def _one_link_per_source(links: DataFrame) -> DataFrame:
-    """Doubling one link per node keeps each generation of shortcuts no larger than the table of nodes."""
-    return links.groupBy("source").agg(F.max(F.struct("target", "cost")).alias("link")).select("source", "link.*")
+def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+    """Generations of links that stand for paths of 2, 4, 8 and more links. Each has at most one link per node."""
+    onward = links.join(links.selectExpr("source AS target").distinct(), "target", "left_semi")
+    jumps = onward.groupBy("source").agg(F.max(F.struct("target", "cost")).alias("link")).select("source", "link.*")
+    for _ in range(_MAX_DOUBLINGS):
+        # A checkpoint would inherit Spark's size estimate, which every self-join squares; files have a real size.
+        path = scratch_path(links.sparkSession, "shortcuts")
+        _joined_end_to_end(jumps, jumps).write.parquet(path)
+        jumps = links.sparkSession.read.schema(jumps.schema).parquet(path)
+        if jumps.isEmpty():
+            return
+        yield jumps
 
 
 def _joined_end_to_end(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ counts AS (
         count(*) FILTER ((fundamental_qtd BETWEEN 0 AND 2000) IS NOT TRUE) AS in_range,
         count(*) FILTER (occurrence > 1 AND escola_id IS NOT NULL) AS unique_ignore_missing,
         count(*) FILTER (NOT known_zone) AS in_set_ignore_missing,
-        count(*) FILTER (fundamental_qtd NOT BETWEEN 0 AND 2000 AND NOT isnan(fundamental_qtd)) AS in_range_ignore_missing,
+        count(*) FILTER (fundamental_qtd NOT BETWEEN 0 AND 2000 AND NOT isnan(fundamental_qtd))
+            AS in_range_ignore_missing,
         count(*) FILTER (infantil_qtd < 0) AS "min",
         count(*) FILTER (infantil_qtd > 1000 AND NOT isnan(infantil_qtd)) AS "max",
         count(*) FILTER ((atualizado_em BETWEEN '2021-01-01' AND '2024-01-01') IS NOT TRUE) AS in_range_time

@@ -1,7 +1,8 @@
 -- The census contract, held against the stored columns.
 WITH declared(column_name, family, required) AS (
     VALUES ('escola_id', '.*INT.*', true), ('ano', 'VARCHAR', true), ('nome', 'VARCHAR', true),
-        ('bairro_zona', 'VARCHAR', true), ('professores_qtd', 'FLOAT|DOUBLE', true), ('modalidade_inf', 'BOOLEAN', true),
+        ('bairro_zona', 'VARCHAR', true), ('professores_qtd', 'FLOAT|DOUBLE', true),
+            ('modalidade_inf', 'BOOLEAN', true),
         ('atualizado_em', 'TIMESTAMP.*', true), ('turmas_qtd', '.*INT.*', true), ('telefone', 'VARCHAR', false)
 ),
 compared AS (SELECT * FROM declared FULL JOIN (DESCRIBE schools) USING (column_name)),

@@ -9,9 +9,11 @@ WITH clock AS (
     )
 ),
 due AS (
-    SELECT *, unnest(CAST(['09:00', '09:30', '17:00', '17:30'] AS TIME[])) AS at_time FROM clock WHERE isodow(shown) <= 5
+    SELECT *, unnest(CAST(['09:00', '09:30', '17:00', '17:30'] AS TIME[])) AS at_time FROM clock
+    WHERE isodow(shown) <= 5
     UNION ALL
-    SELECT *, unnest(CAST(['02:30', '09:30'] AS TIME[])) FROM clock WHERE day(shown) IN (1, 10, 15) AND month(shown) IN (3, 4)
+    SELECT *, unnest(CAST(['02:30', '09:30'] AS TIME[])) FROM clock
+    WHERE day(shown) IN (1, 10, 15) AND month(shown) IN (3, 4)
 ),
 ticks AS (
     SELECT DISTINCT coalesce(max(moment) FILTER (CAST(shown AS TIME) = at_time), min(moment)) AS window_start

@@ -7,6 +7,7 @@ FROM (
     FROM runs r
     JOIN current_run_tags team USING (run_id)
     JOIN current_run_tags env USING (run_id)
-    WHERE team.tag_key = 'team' AND team.tag_value IN ('data', 'platform') AND env.tag_key = 'env' AND env.tag_value = 'prod'
+    WHERE team.tag_key = 'team' AND team.tag_value IN ('data', 'platform') AND env.tag_key = 'env'
+        AND env.tag_value = 'prod'
 )
 QUALIFY place <= 3

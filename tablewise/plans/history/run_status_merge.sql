@@ -1,6 +1,7 @@
 -- The runs whose latest lifecycle event gives another status than the stored one.
 SELECT run_id, r.status AS old_status,
-    CASE event_type WHEN 'RUN_ENQUEUED' THEN 'QUEUED' WHEN 'RUN_START' THEN 'STARTED' ELSE event_type[5:] END AS new_status,
+    CASE event_type WHEN 'RUN_ENQUEUED' THEN 'QUEUED' WHEN 'RUN_START' THEN 'STARTED'
+        ELSE event_type[5:] END AS new_status,
     e.id AS event_id, e.ts AS event_ts
 FROM runs r JOIN event_logs e USING (run_id)
 WHERE event_type IN (

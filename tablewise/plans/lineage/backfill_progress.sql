@@ -9,7 +9,8 @@ targets AS (
     SELECT backfill_id, asset_key, partition_key,
         count(*) FILTER (event_type = 'ASSET_MATERIALIZATION_PLANNED') > 0 AS requested,
         count(*) FILTER (event_type = 'ASSET_MATERIALIZATION') > 0 AS written,
-        count(*) FILTER (event_type = 'ASSET_MATERIALIZATION_PLANNED' AND status IN ('FAILURE', 'CANCELED')) > 0 AS broke
+        count(*) FILTER (event_type = 'ASSET_MATERIALIZATION_PLANNED' AND status IN ('FAILURE', 'CANCELED')) > 0
+            AS broke
     FROM backfill_partitions LEFT JOIN activity USING (backfill_id, asset_key, partition_key)
     GROUP BY 1, 2, 3
 ),

@@ -10,6 +10,7 @@ lasting AS (
     QUALIFY bool_and(request_type = 'ADD') OVER (PARTITION BY partitions_def, partition_key ORDER BY id DESC, pos DESC)
 )
 SELECT partitions_def, partition_key,
-    CAST(row_number() OVER (PARTITION BY partitions_def ORDER BY min([id, pos])) - 1 AS INT) AS ordinal, min(id) AS added_by
+    CAST(row_number() OVER (PARTITION BY partitions_def ORDER BY min([id, pos])) - 1 AS INT) AS ordinal,
+        min(id) AS added_by
 FROM lasting
 GROUP BY partitions_def, partition_key

@@ -2,7 +2,8 @@
 -- uses: shaped_assets, asset_windows
 SELECT
     n.asset_key, n.shape, w.window_no, w.time_key, s.static_key, w.window_start, w.window_end,
-    CASE n.shape WHEN 'two_dimensional' THEN w.time_key || '|' || s.static_key ELSE coalesce(w.time_key, s.static_key) END
+    CASE n.shape WHEN 'two_dimensional' THEN w.time_key || '|' || s.static_key
+        ELSE coalesce(w.time_key, s.static_key) END
         AS partition_key,
     CAST(row_number() OVER (
         PARTITION BY n.asset_key ORDER BY w.window_no, list_position(n.static_keys, s.static_key)

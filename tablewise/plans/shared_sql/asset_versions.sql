@@ -8,7 +8,8 @@ WITH latest AS (
     GROUP BY ALL
 )
 SELECT l.*, c.tag_value AS built_with,
-    CASE WHEN NOT l.is_source AND l.event_id IS NULL THEN 'NULL' ELSE coalesce(v.tag_value, 'INITIAL') END AS data_version
+    CASE WHEN NOT l.is_source AND l.event_id IS NULL THEN 'NULL'
+        ELSE coalesce(v.tag_value, 'INITIAL') END AS data_version
 FROM latest l
 LEFT JOIN event_tags v ON v.event_id = l.event_id AND v.tag_key = 'sys/data_version'
 LEFT JOIN event_tags c ON c.event_id = l.event_id AND c.tag_key = 'sys/code_version'

@@ -9,7 +9,8 @@ WITH clocks AS (
     )
 ),
 ticks AS (
-    SELECT tz, due_hour, coalesce(max(moment) FILTER (hour(shown) = due_hour AND minute(shown) = 0), min(moment)) AS tick
+    SELECT tz, due_hour, coalesce(max(moment) FILTER (hour(shown) = due_hour AND minute(shown) = 0), min(moment))
+        AS tick
     FROM clocks
     WHERE hour(shown) >= due_hour
     GROUP BY tz, due_hour, CAST(shown AS DATE)

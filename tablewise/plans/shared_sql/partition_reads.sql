@@ -11,11 +11,13 @@ SELECT child, parent, child_key, p.partition_key AS parent_key
 FROM readers JOIN asset_partitions p ON p.asset_key = parent
 WHERE CASE
     WHEN mapping_kind = 'all' THEN true
-    WHEN mapping_kind = 'last' THEN p.ordinal = (SELECT max(ordinal) FROM asset_partitions WHERE asset_key = p.asset_key)
+    WHEN mapping_kind = 'last' THEN p.ordinal = (SELECT max(ordinal) FROM asset_partitions
+        WHERE asset_key = p.asset_key)
     WHEN mapping_kind = 'specific' THEN list_contains(parent_keys, p.partition_key)
     WHEN mapping_kind = 'identity' THEN child_key = p.partition_key
     WHEN mapping_kind IS NULL THEN
-        (span_start IS NULL OR p.time_key IS NULL OR greatest(span_start, p.window_start) < least(span_end, p.window_end))
+        (span_start IS NULL OR p.time_key IS NULL
+            OR greatest(span_start, p.window_start) < least(span_end, p.window_end))
         AND CASE
             WHEN child_static_key IS NULL OR p.static_key IS NULL THEN true
             WHEN key_pairs IS NULL THEN child_static_key = p.static_key

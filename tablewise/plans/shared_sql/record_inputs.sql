@@ -3,7 +3,8 @@
 WITH wanted AS (
     SELECT w.id AS event_id, e.parent, w.asset_key, CASE
         WHEN t.tag_value IS NULL THEN w.id - 1
-        WHEN regexp_full_match(t.tag_value, '[0-9]+') THEN coalesce(try_cast(t.tag_value AS BIGINT), 9223372036854775807)
+        WHEN regexp_full_match(t.tag_value, '[0-9]+')
+            THEN coalesce(try_cast(t.tag_value AS BIGINT), 9223372036854775807)
     END AS up_to
     FROM live_writes w
     JOIN edges e ON e.child = w.asset_key AND e.child <> e.parent AND e.parent_has_records

@@ -31,7 +31,8 @@ own AS (
     SELECT asset_key, dependency, 'removed' FROM inputs ANTI JOIN edges ON child = asset_key AND parent = dependency
 ),
 stale AS (
-    SELECT asset_key FROM (SELECT asset_key FROM own UNION ALL SELECT asset_key FROM per_parent WHERE reason IS NOT NULL)
+    SELECT asset_key FROM (SELECT asset_key FROM own UNION ALL SELECT asset_key FROM per_parent
+        WHERE reason IS NOT NULL)
     UNION
     SELECT p.asset_key FROM per_parent p JOIN stale s ON s.asset_key = p.parent
 ),
@@ -41,7 +42,8 @@ reasons AS (
     SELECT asset_key, parent, CASE WHEN parent IN (FROM stale) THEN 'stale_parent' ELSE reason END FROM per_parent
 )
 SELECT asset_key, dependency,
-    CASE WHEN reason = 'code_changed' THEN 'CODE' WHEN reason IN ('added', 'removed') THEN 'DEPENDENCIES' ELSE 'DATA' END
+    CASE WHEN reason = 'code_changed' THEN 'CODE' WHEN reason IN ('added', 'removed') THEN 'DEPENDENCIES'
+        ELSE 'DATA' END
         AS category,
     reason
 FROM reasons

@@ -8,7 +8,8 @@ zoned(calendar_name, tz, at_time, on_day) AS (
         ('monthly', 'Europe/Berlin', TIME '06:00:00', 15)
 ),
 moments AS (
-    SELECT DISTINCT unnest(generate_series(first_day - INTERVAL 35 DAY, first_day + INTERVAL 70 DAY, INTERVAL 30 MINUTE))
+    SELECT DISTINCT unnest(generate_series(first_day - INTERVAL 35 DAY, first_day + INTERVAL 70 DAY,
+        INTERVAL 30 MINUTE))
         AS moment
     FROM (SELECT DISTINCT date_trunc('month', ts) AS first_day FROM times)
 ),

@@ -5,6 +5,7 @@ FROM (
     FROM temperatures
     WHERE (strftime(try_strptime(valid_at, '%Y-%m-%d %H:%M'), '%Y-%m-%d %H:%M') = valid_at) IS NOT TRUE
     UNION ALL
-    SELECT 'tmpf', tmpf, station FROM temperatures WHERE tmpf <> '' AND NOT regexp_full_match(tmpf, '-?[0-9]+(\.[0-9]+)?')
+    SELECT 'tmpf', tmpf, station FROM temperatures
+    WHERE tmpf <> '' AND NOT regexp_full_match(tmpf, '-?[0-9]+(\.[0-9]+)?')
 )
 GROUP BY ALL

@@ -17,6 +17,8 @@ from tablewise.operators.joins import broadcast_if_small, join_groups
 from tablewise.operators.layout import lay_out_by_size
 from tablewise.session import checkpoint, shared_folder, unique_name
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def quoted(name: str) -> str:
     """A dotted name as a SQL identifier."""
@@ -107,11 +109,14 @@ def _aligned(rows: DataFrame, columns: StructType) -> DataFrame:
     return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, columns)])
 
 
+def _fitted(rows: DataFrame, table: str) -> DataFrame:
+    spark = rows.sparkSession
+    return _for_writing(_aligned(rows, spark.table(quoted(table)).schema), _partition_columns(spark, table))
+
+
 def insert_rows(rows: DataFrame, table: str) -> None:
     """Append by column name, casting to the table's types. Omitted columns become null; unknown ones are an error."""
-    spark = rows.sparkSession
-    aligned = _aligned(rows, spark.table(quoted(table)).schema)
-    _for_writing(aligned, _partition_columns(spark, table)).write.insertInto(quoted(table))
+    _fitted(rows, table).write.insertInto(quoted(table))
 
 
 def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
@@ -156,6 +161,7 @@ def upsert_rows(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
 
     If the keys include the table's partition columns, only the partitions of the updates are even read.
     """
+    updates = checkpoint(updates)
     changed = broadcast_if_small(updates.select(*keys).distinct())
     stays_put = set(_partition_columns(updates.sparkSession, table)) <= set(keys)
     _replace(
@@ -166,7 +172,20 @@ def upsert_rows(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
     )
 
 
-_Step = Callable[[DataFrame], DataFrame]
+def merge_rows(news: DataFrame, table: str, combine: _Step) -> None:
+    """Rewrite each partition that has news as ``combine`` of its stored rows and the news, in the news' columns."""
+
+    def change(rows: DataFrame) -> DataFrame:
+        return _aligned(combine(news.union(rows.select(*news.columns))), rows.schema)
+
+    _rewrite(news.sparkSession, table, touched=lambda rows: news, change=change, may_empty=False)
+
+
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Make the rows the whole content of their partitions, which are swapped in once the whole job has succeeded."""
+    spark = rows.sparkSession
+    overwrite = f"INSERT OVERWRITE {quoted(table)} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
+    spark.sql(overwrite, rows=_fitted(rows, table))
 
 
 def _replace(new_rows: DataFrame, table: str, replaced: _Step | None, kept: _Step) -> None:
@@ -201,9 +220,7 @@ def _rewrite(spark: SparkSession, table: str, touched: _Step, change: _Step, may
         return
     contents = change(stored.where(partition.isin(*affected)))
     emptied = affected - partitions_of(contents) if may_empty else set()
-    # A dynamic overwrite swaps in the written partitions only once the whole job has succeeded.
-    overwrite = f"INSERT OVERWRITE {quoted(table)} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
-    spark.sql(overwrite, rows=_for_writing(contents, partition_by))
+    overwrite_partitions(contents, table)
     for values in map(json.loads, emptied):
         spec = ", ".join(f"{quoted(name)} = {sql_literal(value)}" for name, value in zip(partition_by, values))
         spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({spec})")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.operators.history.events import MATERIALIZATION, asset_events
-from tablewise.operators.joins import enrich_join, union_all
+from tablewise.operators.joins import union_all
 from tablewise.operators.lineage.freshness import due_time, minutes_overdue, root_assets, with_policy
 from tablewise.session import checkpoint
 from tablewise.sources.tables import read_table, table_exists
@@ -44,11 +44,11 @@ def track_freshness(
         )
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        writes = enrich_join(asset_events(batch, watched, MATERIALIZATION), watched.select("asset_key"), ["asset_key"])
+        writes = asset_events(batch, watched, MATERIALIZATION)
         next_midnight = F.date_add((F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
         first_seen = F.greatest(next_midnight, F.lit(first_day)).cast("timestamp_ntz").alias("evaluated_at")
         news = writes.groupBy("asset_key", first_seen).agg(F.max(F.struct("id", "ts")).alias("record"))
-        destination.merge(news, ["asset_key"], evaluate)
+        destination.merge(news.join(watched, "asset_key", "left_semi"), ["asset_key"], evaluate)
 
     no_record = F.lit(None).cast("struct<id: bigint, ts: timestamp_ntz>")
     blanks = watched.select("asset_key", final.alias("evaluated_at"), no_record.alias("record"))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewise.operators.joins import join_groups
 from tablewise.session import checkpoint
 from tablewise.sources.files import reading_options
-from tablewise.sources.tables import append_table, create_table, quoted, read_table, table_exists, upsert_rows
+from tablewise.sources.tables import append_table, create_table, merge_rows, quoted, table_exists
 
 
 def read_new_files(
@@ -51,20 +50,19 @@ class Destination:
         return self._writer(stream).foreachBatch(handle).start()
 
     def merge(self, news: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Update the stored rows of the keys that have news; only the buckets of those keys are rewritten.
+        """Upsert news by key; only the buckets of those keys are read and rewritten.
 
-        ``combine`` gets the news together with the stored rows of its keys, and returns those keys' new rows. If it
-        is indifferent to repeats, so is the table to a batch that comes again.
+        ``combine`` reduces stored rows and news together to each key's new rows. If it is indifferent to repeats, so
+        is the table to a batch that comes again.
         """
-        spark = news.sparkSession
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
-        if not table_exists(spark, self.table):
-            append_table(combine(news).withColumn("bucket", bucket), self.table, partition_by=["bucket"])
-            return
-        news = checkpoint(news)
-        stored = join_groups(read_table(spark, self.table), news.select(*keys).distinct(), keys, "left_semi")
-        rows = combine(news.unionByName(stored.select(*news.columns)))
-        upsert_rows(checkpoint(rows.withColumn("bucket", bucket)), self.table, [*keys, "bucket"])
+
+        def bucketed(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int"))
+
+        if table_exists(news.sparkSession, self.table):
+            merge_rows(checkpoint(bucketed(news)), self.table, lambda rows: bucketed(combine(rows.drop("bucket"))))
+        else:
+            append_table(bucketed(combine(news)), self.table, partition_by=["bucket"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

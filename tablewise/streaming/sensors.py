@@ -11,7 +11,7 @@ from tablewise.operators.joins import enrich_join
 from tablewise.operators.partitions.spine import PARTITION
 from tablewise.operators.ranking import latest_per_key
 from tablewise.session import checkpoint
-from tablewise.sources.tables import create_table, read_table, replace_where
+from tablewise.sources.tables import create_table, overwrite_partitions, read_table
 from tablewise.streaming.io import Destination
 
 _ACCEPTED_REQUESTS = "tick_id BIGINT, pos INT, instigator STRING, run_key STRING, job_name STRING, batch_no BIGINT"
@@ -42,6 +42,11 @@ def feed_run_status(log: DataFrame, runs: DataFrame, status: str, destination: D
     )
 
 
+def _run_requests(ticks: DataFrame) -> DataFrame:
+    entries = ticks.select(F.col("id").alias("tick_id"), "instigator", F.posexplode("run_requests"))
+    return entries.where("col IS NOT NULL").select("tick_id", "pos", "instigator", "col.run_key", "col.job_name")
+
+
 def accept_run_requests(ticks: DataFrame, destination: Destination) -> StreamingQuery:
     """Append the first request of each sensor and run key, and every request without a key. Keys never expire.
 
@@ -51,19 +56,14 @@ def accept_run_requests(ticks: DataFrame, destination: Destination) -> Streaming
     create_table(ticks.sparkSession, destination.table, _ACCEPTED_REQUESTS, partition_by=["batch_no"])
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        entries = batch.select(F.col("id").alias("tick_id"), "instigator", F.posexplode("run_requests"))
-        requests = entries.where("col IS NOT NULL").select(
-            "tick_id", "pos", "instigator", "col.run_key", "col.job_name"
-        )
-        firsts = requests.where("run_key != ''").groupBy(*_RUN_KEY).agg(
-            F.expr("min(struct(tick_id, pos, job_name)) AS first")
-        )
-        firsts = checkpoint(firsts.select(*_RUN_KEY, "first.*"))
+        requests = _run_requests(batch)
+        keyed = requests.where("run_key != ''").groupBy(*_RUN_KEY)
+        firsts = checkpoint(keyed.agg(F.expr("min(struct(tick_id, pos, job_name)) AS first")))
         earlier = read_table(batch.sparkSession, destination.table).where(F.col("batch_no") < batch_no)
         # Looking the batch's keys up in the table, rather than the reverse, spares the table a shuffle.
         blocked = enrich_join(earlier.select(*_RUN_KEY), firsts.select(*_RUN_KEY), _RUN_KEY, "left_semi")
-        accepted = firsts.join(blocked, _RUN_KEY, "left_anti").unionByName(requests.where("coalesce(run_key, '') = ''"))
-        numbered = checkpoint(accepted.withColumn("batch_no", F.lit(batch_no)))
-        replace_where(numbered, destination.table, F.col("batch_no") == batch_no)
+        unseen = firsts.join(blocked, _RUN_KEY, "left_anti").select(*_RUN_KEY, "first.*")
+        accepted = unseen.unionByName(requests.where("coalesce(run_key, '') = ''"))
+        overwrite_partitions(accepted.withColumn("batch_no", F.lit(batch_no)), destination.table)
 
     return destination.for_each_batch(ticks, take)

@@ -5,6 +5,7 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewise.operators import graph
 from tablewise.operators.lineage import selection
@@ -52,6 +53,12 @@ def test_a_long_chain_takes_few_sweeps(spark, monkeypatch):
     assert len(sweeps) < 16
 
 
+def test_a_deep_search_ends_even_where_no_shortcut_helps(spark):
+    chain = table(spark, LINK, [(node, node + 1, 1) for node in range(40)])
+    reached = graph.spread(table(spark, "node INT, cost INT", [(0, 0)]), chain, chains=F.col("source") < 3)
+    assert_rows(reached, [(node, node) for node in range(41)])
+
+
 def test_levels_follow_the_longest_path(spark):
     links, levels = random_links(3, cyclic=False), {}
     for node in NODES:
