@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewise.session import shuffle_partitions
+from tablewise.session import busy_tasks
 
 
 def map_groups(
@@ -29,7 +29,7 @@ def map_groups(
         parts = df.withColumn("_part", F.spark_partition_id()).groupBy(*keys, "_part")
         df = parts.applyInPandas(_without_part(condense), df.schema)
     # Python costs far more per row than the rows' size suggests, so small tasks must not be merged.
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys).groupBy(*keys).applyInPandas(function, schema)
+    return df.repartition(busy_tasks(df.sparkSession), *keys).groupBy(*keys).applyInPandas(function, schema)
 
 
 def _without_part(condense: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[pd.DataFrame], pd.DataFrame]:

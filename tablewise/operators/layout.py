@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import literal, row_hash
-from tablewise.session import shuffle_partitions
+from tablewise.session import busy_tasks
 
 _BORDER_ACCURACY = 100
 
@@ -44,7 +44,7 @@ def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Partitioning by a hash of the keys stops Spark from reusing an earlier shuffle, whose small tasks it has merged.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), F.xxhash64(*keys))
+    return df.repartition(busy_tasks(df.sparkSession), F.xxhash64(*keys))
 
 
 def lay_out_by_size(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:

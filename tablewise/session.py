@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakSet
 
@@ -16,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are written and read with this serializer, which takes about a third less CPU than Java's.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -69,6 +72,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def busy_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, for work that streams its rows and so needs no small tasks."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return shuffle_partitions(spark)
+    return min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps at the same time, so that their jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
