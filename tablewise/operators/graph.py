@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import SaltedFacts, fits_broadcast, union_all
+from tablewise.operators.joins import SaltedFacts, enrich_join, fits_broadcast, union_all
 from tablewise.session import checkpoint, scratch_path
 
 _STEPS_PER_SWEEP = 4
@@ -123,5 +123,5 @@ def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
 
 def _joined_end_to_end(first: DataFrame, second: DataFrame) -> DataFrame:
     start = first.selectExpr("source", "target AS _via", "cost AS _before")
-    joined = start.join(second.withColumnRenamed("source", "_via"), "_via")
+    joined = enrich_join(second.withColumnRenamed("source", "_via"), start, ["_via"])
     return joined.where("source != target").selectExpr("source", "target", "_before + cost AS cost")

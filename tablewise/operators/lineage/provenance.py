@@ -13,6 +13,7 @@ from tablewise.operators.history.tags import (
     current_tags,
     key_after,
 )
+from tablewise.operators.joins import enrich_join
 from tablewise.operators.ordered_joins import asof_join
 
 UNKNOWN_VERSION = "UNKNOWN"
@@ -56,10 +57,9 @@ def input_records(events: DataFrame, event_tags: DataFrame, edges: DataFrame) ->
     pointer = F.col("tag_value")
     pointed_at = F.coalesce(pointer.try_cast("bigint"), F.lit(AFTER_EVERY_ID))
     up_to = F.when(pointer.isNull(), F.col("event_id") - 1).when(fully_matches(pointer, "[0-9]+"), pointed_at)
+    writes = events.where(F.col("event_type") == MATERIALIZATION).selectExpr("id AS event_id", "asset_key")
     wanted = (
-        events.where(F.col("event_type") == MATERIALIZATION)
-        .selectExpr("id AS event_id", "asset_key")
-        .join(parents, "asset_key")
+        enrich_join(writes, parents, ["asset_key"])
         .join(pointers, ["event_id", "parent"], "left")
         .select("parent", "event_type", "event_id", "asset_key", up_to.alias("_up_to"))
     )

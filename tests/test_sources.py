@@ -6,7 +6,8 @@ from zipfile import ZipFile
 import pytest
 
 from tablewise.session import unique_name
-from tablewise.sources import api, database, files, folders
+from tablewise.sources import api, files, folders
+from tablewise.sources.database import Database
 from tablewise.sources.tables import read_table
 from tablewise.sources.workbooks import import_workbooks, read_workbooks
 from tests.awkward_data import TEXTS
@@ -118,13 +119,32 @@ def test_a_missing_or_unreadable_document_fails(spark, tmp_path, text):
         api.fetch_records(spark, (tmp_path / "document").as_uri(), "n INT").collect()
 
 
+@pytest.fixture
+def database(spark):
+    return Database(spark, "jdbc:derby:memory:tests", {"create": "true"})
+
+
+def test_rows_that_a_lost_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
+    write, repeats, name = Database._write, [2], unique_name("numbers")
+
+    def write_twice_at_first(self, rows, *destination):
+        for _ in range(repeats.pop() if repeats and not rows.isEmpty() else 1):
+            write(self, rows, *destination)
+
+    monkeypatch.setattr(Database, "_write", write_twice_at_first)
+    database.append(spark.range(3), name)
+    assert not repeats
+    assert_rows(database.read(name, "id", ranges=2), [(0,), (1,), (2,)])
+    assert spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLENAME LIKE 'STAGING%'").isEmpty()
+
+
 @pytest.mark.parametrize("ids", [[], [5], [None, -7, 0, 0, 10**12]])
-def test_database_ranges_lose_and_double_nothing(spark, ids):
-    url, name = "jdbc:derby:memory:tests;create=true", unique_name("visits")
+def test_database_ranges_lose_and_double_nothing(spark, database, ids):
+    name = unique_name("visits")
     rows = table(spark, "id BIGINT, seen TIMESTAMP_NTZ", [(key, datetime(2024, 3, 10, 2, 30)) for key in ids])
     for _ in range(2):
-        database.append_to_database(rows, url, name)
-    assert spark.read.jdbc(url, name).columns == ["ID", "SEEN"]
-    stored = database.read_from_database(spark, url, name, "id", ranges=4)
+        database.append(rows, name)
+    assert spark.read.jdbc(database.url, name).columns == ["ID", "SEEN"]
+    stored = database.read(name, "id", ranges=4)
     assert stored.columns == ["id", "seen"]
     assert_rows(stored, [(key, "2024-03-10 02:30:00.000000 +0000") for key in ids] * 2)
