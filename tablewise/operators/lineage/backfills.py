@@ -10,7 +10,7 @@ from tablewise.operators.history.tags import BACKFILL, tag_columns
 from tablewise.operators.joins import enrich_join, join_groups
 from tablewise.operators.lineage.partition_graph import CELL, partition_links, partition_node, spread_to_readers
 from tablewise.operators.partitions.coverage import ExpandedRanges, expand_key_ranges
-from tablewise.operators.partitions.mappings import describe_edges, partition_reads
+from tablewise.operators.partitions.mappings import describe_edges, named_reads, ruled_reads
 from tablewise.operators.partitions.spine import PARTITION, partitions
 from tablewise.session import checkpoint
 
@@ -49,7 +49,8 @@ def backfill_progress(
 
     unbuilt = targets.where("NOT materialized")
     unbuilt_assets = assets.join(unbuilt.select("asset_key").distinct(), "asset_key", "left_semi")
-    reads = partition_reads(checkpoint(describe_edges(unbuilt_assets, deps)), unbuilt.select(CELL).distinct(), as_of)
+    edges = checkpoint(describe_edges(unbuilt_assets, deps))
+    reads = ruled_reads(edges, as_of).union(named_reads(edges, unbuilt.select(CELL).distinct()))
     readers = unbuilt.selectExpr(*scope, "asset_key AS child", "partition_key AS child_key")
     links = partition_links(reads.join(readers, ["child", "child_key"]), scope)
     failed = spread_to_readers(unbuilt.where("abandoned"), links)

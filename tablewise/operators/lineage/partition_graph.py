@@ -15,9 +15,9 @@ from tablewise.operators.graph import spread
 from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, asset_events
 from tablewise.operators.joins import enrich_join, join_groups, never_broadcast
 from tablewise.operators.layout import spread_out
-from tablewise.operators.partitions.mappings import BLOCK, describe_edges, partition_reads
+from tablewise.operators.partitions.mappings import BLOCK, describe_edges, named_reads, ruled_reads
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, partitions
-from tablewise.session import checkpoint
+from tablewise.session import checkpoint, run_together
 
 CELL = [*PARTITION, "window_no", "static_no"]
 
@@ -29,7 +29,7 @@ def partition_node(asset: str = "asset_key", scope: Sequence[str] = ()) -> Colum
 
 
 def partition_links(reads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The links for ``partition_reads``: from block to reader at a ``cost`` of 1, from member to block at 0."""
+    """The links for a table of reads: from block to reader at a ``cost`` of 1, from member to block at 0."""
     block = F.struct(*scope, F.col("parent").alias("asset_key"), *BLOCK)
     readings = checkpoint(reads.select(block.alias("source"), partition_node("child", scope).alias("target")))
     readings = readings.withColumn("self_dependent", F.expr("source.asset_key = target.asset_key"))
@@ -59,15 +59,23 @@ def latest_records(writes: DataFrame, assets: DataFrame) -> DataFrame:
     return shaped.groupBy("asset_key", own_key).agg(F.max("record_id").alias("record_id"))
 
 
-def _recorded_partitions(writes: DataFrame, assets: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
-    recorded = join_groups(partitions(assets, as_of, keep), latest_records(writes, assets), PARTITION, "left")
-    return checkpoint(recorded.select(*CELL, "record_id", *keep)).withColumn("node", partition_node())
+def _graph(
+    writes: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Every partition with its ``node`` and the ``record_id`` of its latest write, and the links between them."""
+
+    def recorded_partitions() -> DataFrame:
+        recorded = join_groups(partitions(assets, as_of, keep), latest_records(writes, assets), PARTITION, "left")
+        return checkpoint(recorded.select(*CELL, "record_id", *keep)).withColumn("node", partition_node())
+
+    edges = describe_edges(assets, deps)
+    nodes, reads = run_together(assets.sparkSession, recorded_partitions, lambda: ruled_reads(edges, as_of))
+    return nodes, partition_links(reads.union(named_reads(edges, nodes)))
 
 
 def partition_impact(changes: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
     """The partitions that some events changed, at ``distance`` 0, and all those downstream of them."""
-    nodes = _recorded_partitions(changes, assets, as_of)
-    links = partition_links(partition_reads(describe_edges(assets, deps), nodes, as_of))
+    nodes, links = _graph(changes, assets, deps, as_of)
     affected = spread_to_readers(nodes.where("record_id IS NOT NULL"), links)
     return never_broadcast(nodes).join(affected, "node").select(*PARTITION, "distance")
 
@@ -80,28 +88,38 @@ def unreconciled_partitions(log: DataFrame, assets: DataFrame, deps: DataFrame,
     """
     events = asset_events(log, assets, MATERIALIZATION, OBSERVATION)
     is_write = F.col("event_type") == MATERIALIZATION
-    observed = events.where(~is_write).groupBy("asset_key").agg(F.max("id").alias("observed"))
-    observed = observed.join(assets.where("is_source AND is_observable"), "asset_key", "left_semi")
+    observed = events.where(~is_write).groupBy("asset_key").agg(F.max("id").alias("observation_id"))
     watched = assets.join(observed, "asset_key", "left")
-    nodes = _recorded_partitions(events.where(is_write), watched, as_of, keep=["is_source", "observed"])
-    links = partition_links(partition_reads(describe_edges(assets, deps), nodes, as_of))
+    about_sources = ["is_source", "is_observable", "observation_id"]
+    nodes, links = _graph(events.where(is_write), watched, deps, as_of, keep=about_sources)
+    judged = checkpoint(_own_reasons(nodes, links))
+    decided, undecided = judged.where("reason IS NOT NULL"), judged.where("reason IS NULL")
+
+    # Only undecided partitions are left to reach, so the search starts one link past the decided ones.
+    open_reads = links.where("cost = 1").join(undecided.selectExpr("node AS target"), "target", "left_semi")
+    open_links = open_reads.unionByName(links.where("cost = 0"))
+    marked = checkpoint(enrich_join(open_links, decided.selectExpr("node AS source", "reason"), ["source"], "left"))
+    seeds = marked.where("reason IS NOT NULL").selectExpr("target AS node").distinct()
+    reached = spread_to_readers(seeds, marked.where("reason IS NULL").drop("reason"))
+    inherited = undecided.join(reached, "node", "left_semi").withColumn("reason", F.lit("parent_unreconciled"))
+    return decided.unionByName(inherited).drop("node")
+
+
+def _own_reasons(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each partition of a non-source with the ``reason``, if any, that follows from what it reads directly."""
 
     def newest_along(some_links: DataFrame, news: DataFrame) -> DataFrame:
         arriving = enrich_join(some_links, news.withColumnRenamed("node", "source"), ["source"])
         newest = [F.max(name).alias(name) for name in ("written", "observed")]
         return arriving.groupBy(F.col("target").alias("node")).agg(*newest)
 
-    of_partitions = nodes.selectExpr("node", "IF(is_source, NULL, record_id) AS written", "observed")
-    of_partitions = of_partitions.dropna(how="all", subset=["written", "observed"])
+    of_partitions = nodes.selectExpr(
+        "node",
+        "IF(is_source, NULL, record_id) AS written",
+        "IF(is_source AND is_observable, observation_id, NULL) AS observed",
+    ).dropna(how="all", subset=["written", "observed"])
     of_blocks = of_partitions.union(checkpoint(newest_along(links.where("cost = 0"), of_partitions)))
     newest_read = newest_along(links.where("cost = 1"), of_blocks)
     reason = """CASE WHEN record_id IS NULL THEN 'missing' WHEN written > record_id THEN 'parent_newer'
         WHEN observed > record_id THEN 'source_newer' END AS reason"""
-    buildable = nodes.where("NOT is_source").drop("observed")
-    judged = checkpoint(buildable.join(newest_read, "node", "left").selectExpr("node", *PARTITION, reason))
-
-    undecided = judged.where("reason IS NULL").selectExpr("node AS target")
-    open_links = links.where("cost = 1").join(undecided, "target", "left_semi").unionByName(links.where("cost = 0"))
-    reached = spread_to_readers(judged.where("reason IS NOT NULL"), open_links)
-    unreconciled = judged.join(reached, "node", "left_semi").fillna({"reason": "parent_unreconciled"})
-    return unreconciled.select(*PARTITION, "reason")
+    return nodes.where("NOT is_source").join(newest_read, "node", "left").selectExpr("node", *PARTITION, reason)

@@ -21,7 +21,7 @@ from tablewise.operators.history.tags import (
 from tablewise.operators.joins import union_all
 from tablewise.operators.lineage.selection import declared_edges
 from tablewise.operators.partitions.spine import PARTITIONED
-from tablewise.session import checkpoint
+from tablewise.session import checkpoint, run_together
 
 # The versions of an asset whose record names none, and of one that was never built.
 INITIAL_VERSION = "INITIAL"
@@ -40,10 +40,13 @@ class Staleness:
 
 def assess_staleness(log: DataFrame, event_tags: DataFrame, assets: DataFrame, deps: DataFrame) -> Staleness:
     """Compare each record with its asset's present code and parents, then hand staleness down the lineage."""
-    records = _latest_records(log, assets)
+    records, edges = run_together(
+        log.sparkSession,
+        lambda: _latest_records(log, assets),
+        lambda: checkpoint(declared_edges(assets, deps).selectExpr("child AS asset_key", "parent AS dependency")),
+    )
     tags = checkpoint(event_tags.join(records.select("event_id").dropna(), "event_id", "left_semi"))
     records = checkpoint(_with_versions(records, tags))
-    edges = checkpoint(declared_edges(assets, deps).selectExpr("child AS asset_key", "parent AS dependency"))
     built = records.where("NOT is_source AND event_id IS NOT NULL")
     direct = checkpoint(_direct_causes(built, records, tags, edges))
     stale = checkpoint(_stale_assets(direct, built, records, edges))

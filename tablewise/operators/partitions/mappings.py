@@ -20,7 +20,7 @@ from tablewise.operators.joins import enrich_join, never_broadcast
 from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, with_ticks
 from tablewise.operators.partitions.spine import calendar_windows, join_key
-from tablewise.session import checkpoint
+from tablewise.session import checkpoint, run_together
 
 EDGE = ["child", "parent"]
 # The inclusive bounds of a block, as positions among the parent's windows and static keys.
@@ -85,13 +85,17 @@ def static_key_pairs(edges: DataFrame) -> DataFrame:
     return edges.select(*EDGE, F.inline(F.expr(checked)))
 
 
-def partition_reads(edges: DataFrame, spine: DataFrame, as_of: datetime) -> DataFrame:
+def ruled_reads(edges: DataFrame, as_of: datetime) -> DataFrame:
     """Each existing child partition (``window_no``, ``static_no``) with every ``BLOCK`` of the parent that it reads.
 
-    ``spine`` holds the partitions of the assets at both ends.
+    This covers the kinds that name no keys: ``all``, ``last`` and ``by_dimension``.
     """
-    by_rule = _reads_by_rule(edges, as_of).where("first_window <= last_window")
-    return by_rule.select(_READ).union(_reads_by_name(edges, spine).select(_READ))
+    return _reads_by_rule(edges, as_of).where("first_window <= last_window").select(_READ)
+
+
+def named_reads(edges: DataFrame, spine: DataFrame) -> DataFrame:
+    """Like ``ruled_reads`` for ``specific`` and ``identity``. ``spine`` holds the partitions of both ends."""
+    return _reads_by_name(edges, spine).select(_READ)
 
 
 def partition_pairs(edges: DataFrame, spine: DataFrame, as_of: datetime) -> DataFrame:
@@ -100,7 +104,7 @@ def partition_pairs(edges: DataFrame, spine: DataFrame, as_of: datetime) -> Data
 
 
 def ruled_partition_pairs(edges: DataFrame, as_of: datetime) -> DataFrame:
-    """``partition_pairs`` for the kinds that name no keys: ``all``, ``last`` and ``by_dimension``."""
+    """``partition_pairs`` for the kinds of ``ruled_reads`` alone."""
     return (
         _with_parent_keys(edges, as_of)
         .withColumn("_time_key", F.explode("_time_keys"))
@@ -121,10 +125,14 @@ def window_overlaps(edges: DataFrame, as_of: datetime) -> DataFrame:
 
 def _with_parent_keys(edges: DataFrame, as_of: datetime) -> DataFrame:
     """The ruled reads with the ``_time_keys`` and ``_static_keys`` of their blocks, dealt out over all tasks."""
-    static_keys = F.expr("slice(parent_static_keys, first_static + 1, last_static - first_static + 1) AS _static_keys")
-    reads = _reads_by_rule(edges, as_of).select(*_READ, "covered", static_keys, F.expr("parent_calendar AS calendar"))
-    calendars = calendar_windows(edges.selectExpr("parent_calendar AS calendar"), as_of).select("calendar", "time_keys")
-    keyed = enrich_join(spread_out(reads, [*EDGE, "child_key"]), calendars, ["calendar"])
+    reads, calendars = run_together(
+        edges.sparkSession,
+        lambda: _reads_by_rule(edges, as_of),
+        lambda: calendar_windows(edges.selectExpr("parent_calendar AS calendar"), as_of),
+    )
+    static_keys = "slice(parent_static_keys, first_static + 1, last_static - first_static + 1) AS _static_keys"
+    reads = reads.selectExpr(*_READ, "covered", static_keys, "parent_calendar AS calendar")
+    keyed = enrich_join(spread_out(reads, [*EDGE, "child_key"]), calendars.drop("starts", "ends"), ["calendar"])
     time_keys = "slice(time_keys, first_window + 1, greatest(last_window - first_window + 1, 0))"
     return keyed.withColumn("_time_keys", F.expr(time_keys))
 

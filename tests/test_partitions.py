@@ -153,10 +153,9 @@ def test_a_window_is_covered_only_by_existing_windows(spark):
 
 
 def test_reading_all_partitions_takes_a_sum_of_links_and_not_a_product(spark):
-    as_of = datetime(2021, 5, 11)
     assets = table(spark, "asset_nodes", [asset(name, "hourly", "2021-05-01") for name in "abc"])
     edges = mappings.describe_edges(assets, table(spark, "asset_deps", [("b", "a", "all"), ("c", "a", "all")]))
-    assert partition_links(mappings.partition_reads(edges, spine.partitions(assets, as_of), as_of)).count() == 3 * 240
+    assert partition_links(mappings.ruled_reads(edges, datetime(2021, 5, 11))).count() == 3 * 240
 
 
 def test_impact_runs_down_a_long_self_dependent_asset(spark):
