@@ -7,62 +7,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.operators.history.events import MATERIALIZATION, asset_events
-from tablewise.operators.joins import union_all
+from tablewise.operators.layout import spread_out
 from tablewise.operators.lineage.freshness import due_time, minutes_overdue, root_assets, with_policy
 from tablewise.session import checkpoint
 from tablewise.sources.tables import read_table, table_exists
 from tablewise.streaming.io import Destination
 
+_EVALUATION = ["asset_key", "evaluated_at"]
+
 
 def track_freshness(
     log: DataFrame, assets: DataFrame, deps: DataFrame, first_day: date, last_day: date, destination: Destination
 ) -> StreamingQuery:
-    """Keep ``minutes_overdue`` and ``previous_minutes_overdue`` of each root asset with a policy at each UTC midnight.
+    """Keep the ``evaluations`` of each root asset with a policy, one for each UTC midnight of a range of days.
 
     Every evaluation remembers the ``record`` that it rests on, so a late event corrects all the evaluations that it
-    should have counted for. Records past ``last_day`` wait in rows marked ``is_pending``, so that starting again with a
+    should have counted for. Records past ``last_day`` wait in rows without a due time, so that starting again with a
     later ``last_day`` adds the new evaluations without rereading the log.
     """
-    spark = log.sparkSession
-    watched = with_policy(root_assets(assets, deps))
-    watched = checkpoint(watched.select("asset_key", "max_lag_minutes", "due_hour", "tz_name", "wipe_timestamp"))
-    midnights = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY")).cast("array<timestamp_ntz>")
-    final = F.lit(last_day).cast("timestamp_ntz")
-
-    def evaluate(records: DataFrame) -> DataFrame:
-        grid = records.select("asset_key").distinct().withColumn("evaluated_at", F.explode(midnights))
-        daily = union_all([records, grid]).groupBy("asset_key", "evaluated_at").agg(F.max("record").alias("record"))
-        # An asset has one row per day here, however many events it has.
-        so_far = Window.partitionBy("asset_key").orderBy("evaluated_at")
-        return (
-            daily.join(watched, "asset_key")
-            .withColumn("record", F.max("record").over(so_far))
-            .withColumns({"data_time": F.col("record.ts"), "due_at": due_time(F.col("evaluated_at"))})
-            .select("asset_key", "evaluated_at", "record", minutes_overdue().alias("minutes_overdue"))
-            .withColumn("previous_minutes_overdue", F.lag("minutes_overdue").over(so_far))
-            .withColumn("is_pending", F.col("evaluated_at") > final)
-        )
+    spark, watched = log.sparkSession, checkpoint(with_policy(root_assets(assets, deps)))
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        writes = asset_events(batch, watched, MATERIALIZATION)
         next_midnight = F.date_add((F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
-        first_seen = F.greatest(next_midnight, F.lit(first_day)).cast("timestamp_ntz").alias("evaluated_at")
-        news = writes.groupBy("asset_key", first_seen).agg(F.max(F.struct("id", "ts")).alias("record"))
-        destination.merge(news.join(watched, "asset_key", "left_semi"), ["asset_key"], evaluate)
+        first_counted = F.greatest(next_midnight, F.lit(first_day)).cast("timestamp_ntz").alias("evaluated_at")
+        news = (
+            asset_events(batch, watched, MATERIALIZATION)
+            .groupBy("asset_key", first_counted)
+            .agg(F.max(F.struct("id", "ts")).alias("record"))
+            .join(watched, "asset_key", "left_semi")
+            .selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS due_at", "CAST(NULL AS DOUBLE) AS max_lag_minutes")
+        )
+        destination.merge(news, ["asset_key"], _evaluate)
 
-    no_record = F.lit(None).cast("struct<id: bigint, ts: timestamp_ntz>")
-    blanks = watched.select("asset_key", final.alias("evaluated_at"), no_record.alias("record"))
+    planned = _planned_evaluations(watched, first_day, last_day)
     if resuming := table_exists(spark, destination.table):
-        blanks = blanks.join(
-            evaluations(read_table(spark, destination.table)), ["asset_key", "evaluated_at"], "left_anti"
-        )
-    if not (resuming and blanks.isEmpty()):
-        destination.merge(blanks, ["asset_key"], evaluate)
+        planned = planned.join(evaluations(read_table(spark, destination.table)), _EVALUATION, "left_anti")
+    if not (resuming and planned.isEmpty()):
+        destination.merge(planned, ["asset_key"], _evaluate)
     return destination.for_each_batch(log, take)
 
 
 def evaluations(stored: DataFrame) -> DataFrame:
-    """The evaluations that have taken place, from the table of ``track_freshness``."""
-    return stored.where("NOT is_pending").select(
-        "asset_key", "evaluated_at", "minutes_overdue", "previous_minutes_overdue"
+    """The ``minutes_overdue`` and ``previous_minutes_overdue`` in the table of ``track_freshness``."""
+    return stored.where("due_at IS NOT NULL").select(*_EVALUATION, "minutes_overdue", "previous_minutes_overdue")
+
+
+def _planned_evaluations(watched: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each evaluation with the policy that it is held to, and no record yet."""
+    midnights = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY")).cast("array<timestamp_ntz>")
+    days = spread_out(watched, ["asset_key"]).withColumn("evaluated_at", F.explode(midnights))
+    no_record = F.lit(None).cast("struct<id: bigint, ts: timestamp_ntz>").alias("record")
+    return days.select(*_EVALUATION, no_record, due_time(F.col("evaluated_at")).alias("due_at"), "max_lag_minutes")
+
+
+def _evaluate(rows: DataFrame) -> DataFrame:
+    # An asset has one row per day in this window, however many events it has.
+    so_far = Window.partitionBy("asset_key").orderBy("evaluated_at")
+    return (
+        rows.groupBy(*_EVALUATION)
+        .agg(*[F.max(name).alias(name) for name in ("record", "due_at", "max_lag_minutes")])
+        .withColumn("record", F.max("record").over(so_far))
+        .withColumn("data_time", F.col("record.ts"))
+        .withColumn("minutes_overdue", minutes_overdue())
+        .withColumn("previous_minutes_overdue", F.lag("minutes_overdue").over(so_far))
     )
