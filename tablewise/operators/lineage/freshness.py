@@ -10,6 +10,7 @@ from tablewise.functions.missing import nan_to_null
 from tablewise.functions.times import last_daily_tick, minutes_between
 from tablewise.operators.lineage.data_time import complete_through
 from tablewise.operators.lineage.selection import declared_edges
+from tablewise.operators.partitions.calendars import Calendar, assign_partitions
 from tablewise.operators.partitions.spine import PARTITIONED
 
 
@@ -45,7 +46,16 @@ def own_data_times(writes: DataFrame, assets: DataFrame, deps: DataFrame, as_of:
     )
 
 
-def freshness_report(data_times: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
-    """Hold each ``data_time`` against its asset's policy: ``due_at`` and ``minutes_overdue``."""
-    judged = with_policy(assets).join(data_times, "asset_key").withColumn("due_at", due_time(literal(as_of)))
+def freshness_report(
+    data_times: DataFrame, assets: DataFrame, as_of: datetime, calendar: Calendar | None = None
+) -> DataFrame:
+    """Hold each ``data_time`` against its asset's policy: ``due_at`` and ``minutes_overdue``.
+
+    With a ``calendar``, data is due at that calendar's ticks instead of at each asset's ``due_hour``.
+    """
+    judged = with_policy(assets).join(data_times, "asset_key").withColumn("evaluated_at", literal(as_of))
+    if calendar is None:
+        judged = judged.withColumn("due_at", due_time(F.col("evaluated_at")))
+    else:
+        judged = assign_partitions(judged, "evaluated_at", calendar).withColumnRenamed("window_start", "due_at")
     return judged.select("asset_key", "data_time", "due_at", minutes_overdue().alias("minutes_overdue"))
