@@ -46,6 +46,11 @@ def from_zoned(ts: ColumnOrName) -> Column:
     return from_epoch_micros(F.unix_micros(ts))
 
 
+def week_of(ts: ColumnOrName) -> Column:
+    """The Monday of a time's week."""
+    return F.trunc(as_column(ts).cast("date"), "week")
+
+
 def to_local(utc: Column, zone: Column) -> Column:
     """What the clocks of ``zone`` show at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), zone, utc)

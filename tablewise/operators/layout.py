@@ -50,3 +50,17 @@ def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lay_out_by_size(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Even out the tasks to the session's advisory size, keeping equal ``together`` values close by."""
     return df.hint("rebalance", *[F.col(name) for name in together])
+
+
+def lay_out_for_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows, so that tasks write few files; a large partition still gets many tasks.
+
+    A folder name cannot tell empty text from null, so empty text in a partition column fails the write.
+    """
+    if not partition_by:
+        return df
+    texts = [name for name, kind in df.dtypes if name in partition_by and kind == "string"]
+    for name in texts:
+        refusal = F.raise_error(f"The partition column {name} holds empty text, which would be read back as null.")
+        df = df.withColumn(name, F.when(F.col(name) == "", refusal).otherwise(F.col(name)))
+    return lay_out_by_size(df, partition_by)

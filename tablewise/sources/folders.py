@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewise.operators.layout import lay_out_by_size
+from tablewise.operators.layout import lay_out_for_folders
 from tablewise.operators.partitions.spine import KEY_SEPARATOR
 from tablewise.sources.files import write_files
 
@@ -19,7 +19,8 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 def write_partition_folders(df: DataFrame, base: str, dimensions: Collection[str]) -> None:
     """Write each partition's rows to its own folder. Folders of other partitions stay as they are."""
     nesting = sorted(dimensions)
-    write_files(lay_out_by_size(df, nesting), base, "parquet", "overwrite", nesting, partitionOverwriteMode="dynamic")
+    rows = lay_out_for_folders(df, nesting)
+    write_files(rows, base, "parquet", "overwrite", nesting, partitionOverwriteMode="dynamic")
 
 
 def read_partition_folders(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tablewise.functions.columns import equals_all, is_true, literal
 from tablewise.operators.joins import broadcast_if_small, join_groups
-from tablewise.operators.layout import lay_out_by_size
+from tablewise.operators.layout import lay_out_for_folders
 from tablewise.session import checkpoint, shared_folder, unique_name
 
 _Step = Callable[[DataFrame], DataFrame]
@@ -96,11 +96,6 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return table_details(spark, table).get("partition_columns", [])
 
 
-def _for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows, so that tasks write few files; a large partition still gets many tasks."""
-    return lay_out_by_size(rows, partition_by) if partition_by else rows
-
-
 def _aligned(rows: DataFrame, columns: StructType) -> DataFrame:
     given = {name.lower() for name in rows.columns}
     if unknown := given - {name.lower() for name in columns.names}:
@@ -111,7 +106,7 @@ def _aligned(rows: DataFrame, columns: StructType) -> DataFrame:
 
 def _fitted(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
-    return _for_writing(_aligned(rows, spark.table(quoted(table)).schema), _partition_columns(spark, table))
+    return lay_out_for_folders(_aligned(rows, spark.table(quoted(table)).schema), _partition_columns(spark, table))
 
 
 def insert_rows(rows: DataFrame, table: str) -> None:
@@ -128,7 +123,7 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make the rows the whole table, creating it and its schema if missing, and return it as read back."""
     _create_schema_of(rows.sparkSession, table)
-    _for_writing(rows, partition_by).write.saveAsTable(
+    lay_out_for_folders(rows, partition_by).write.saveAsTable(
         quoted(table), "parquet", "overwrite", list(partition_by) or None
     )
     return rows.sparkSession.table(quoted(table))

@@ -74,6 +74,11 @@ def test_untouched_partitions_keep_their_files(spark, schema):
     assert ["color=blue" in path for path in before & set(tables.read_table(spark, name).inputFiles())] == [True]
 
 
+def test_empty_text_is_not_silently_stored_as_a_null_partition(spark, schema):
+    with pytest.raises(Exception, match="color holds empty text"):
+        tables.append_table(table(spark, ITEM, [(1, 1, "")]), f"{schema}.items", partition_by=["color"])
+
+
 def test_two_dimensional_slices(spark, schema):
     name, columns = f"{schema}.slices", "day STRING, color STRING, write INT"
 
