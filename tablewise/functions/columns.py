@@ -69,3 +69,19 @@ def count_at_most(ascending: Column, value: Column) -> Column:
         return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
 
     return F.aggregate(bits, F.lit(0), advance)
+
+
+def positions_in(items: ColumnOrName, values: ColumnOrName) -> Column:
+    """For each of an array of values, its position from 0 in an array of distinct items, or null if it is not there.
+
+    The items are sorted once, whereas ``array_position`` would go through them for every value.
+    """
+
+    def entry(item: Column, position: Column) -> Column:
+        return F.struct(item.alias("item"), position.alias("position"))
+
+    def look_up_all(index: Column) -> Column:
+        nearest = F.transform(values, lambda value: F.get(index, count_at_most(index, entry(value, F.lit(-1)))))
+        return F.zip_with(values, nearest, lambda value, found: F.when(found["item"] == value, found["position"]))
+
+    return F.transform(F.array(F.sort_array(F.transform(items, entry))), look_up_all)[0]

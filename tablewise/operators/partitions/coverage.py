@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.times import epoch_micros
 from tablewise.operators.joins import never_broadcast
+from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.spine import PARTITION
-from tablewise.operators.running import BEFORE_ROW, number_rows, running_min, running_sum, with_running
+from tablewise.operators.running import BEFORE_ROW, number_rows, running_max, running_min, running_sum, with_running
 from tablewise.session import checkpoint
 
 
@@ -31,8 +32,12 @@ def expand_key_ranges(ranges: DataFrame, spine: DataFrame, by: Sequence[str] = (
     for end in ("first", "last"):
         places = spine.selectExpr("asset_key", f"partition_key AS {end}_key", f"ordinal AS _{end}")
         located = located.join(places, ["asset_key", f"{end}_key"], "left")
-    ordinals = F.explode(F.sequence("_first", "_last")).alias("ordinal")
-    covered = located.where("_first <= _last").select(*by, "asset_key", ordinals).distinct()
+    located, group = checkpoint(located), [*by, "asset_key"]
+    # Each range contributes only what lies beyond those that start before it, so nothing is expanded twice.
+    reached = running_max("_last", BEFORE_ROW)
+    fresh = with_running(located.where("_first <= _last"), group, ["_first", "_last"], _reached=reached)
+    fresh = fresh.withColumn("_first", F.expr("greatest(_first, _reached + 1)")).where("_first <= _last")
+    covered = spread_out(fresh, [*group, "_first"]).selectExpr(*group, "explode(sequence(_first, _last)) AS ordinal")
     problem = """CASE WHEN _first IS NULL THEN 'unknown_first_key' WHEN _last IS NULL THEN 'unknown_last_key'
         WHEN _first > _last THEN 'reversed' END AS problem"""
     return ExpandedRanges(

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import count_at_most
+from tablewise.functions.columns import count_at_most, positions_in
 from tablewise.operators.joins import enrich_join, never_broadcast
 from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, with_ticks
@@ -35,20 +35,20 @@ _STATIC_PAIRS = """coalesce(
     transform(array_intersect(static_keys, parent_static_keys), key -> struct(key AS parent_key, key AS child_key))
 )"""
 # For each static key of the child, or once if it has none, the range of the parent's static keys that it reads.
-_STATIC_RANGES = f"""IF(
-    kind = 'by_dimension' AND static_keys IS NOT NULL AND parent_static_keys IS NOT NULL,
-    transform({_STATIC_PAIRS}, pair -> struct(
-        pair.child_key AS static_key,
-        int(array_position(static_keys, pair.child_key)) - 1 AS static_no,
-        int(array_position(parent_static_keys, pair.parent_key)) - 1 AS last_static,
-        true AS only_last
-    )),
-    transform(coalesce(static_keys, array(NULL)), (key, position) -> struct(
-        key AS static_key,
-        position AS static_no,
-        coalesce(array_size(parent_static_keys), 1) - 1 AS last_static,
-        kind = 'last' AS only_last
-    ))
+_STATIC_RANGES = """filter(
+    IF(
+        kind = 'by_dimension' AND static_keys IS NOT NULL AND parent_static_keys IS NOT NULL,
+        transform(_pairs, pair -> struct(
+            pair.child_key AS static_key, pair.child_no AS static_no, pair.parent_no AS last_static, true AS only_last
+        )),
+        transform(coalesce(static_keys, array(NULL)), (key, position) -> struct(
+            key AS static_key,
+            position AS static_no,
+            coalesce(array_size(parent_static_keys), 1) - 1 AS last_static,
+            kind = 'last' AS only_last
+        ))
+    ),
+    range -> range.static_no >= 0 AND range.last_static >= 0
 )"""
 
 
@@ -77,12 +77,9 @@ def split_by_zone(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def static_key_pairs(edges: DataFrame) -> DataFrame:
     """The distinct pairs of static keys of each edge. A pair ``is_valid`` if each end has its key."""
-    checked = f"""transform({_STATIC_PAIRS}, pair -> struct(
-        pair.child_key AS child_key,
-        pair.parent_key AS parent_key,
-        array_contains(static_keys, pair.child_key) AND array_contains(parent_static_keys, pair.parent_key) AS is_valid
-    ))"""
-    return edges.select(*EDGE, F.inline(F.expr(checked)))
+    pairs = _with_static_pairs(edges).select(*EDGE, F.inline("_pairs"))
+    is_valid = "child_no IS NOT NULL AND parent_no IS NOT NULL AS is_valid"
+    return pairs.selectExpr(*EDGE, "child_key", "parent_key", is_valid)
 
 
 def ruled_reads(edges: DataFrame, as_of: datetime) -> DataFrame:
@@ -123,6 +120,17 @@ def window_overlaps(edges: DataFrame, as_of: datetime) -> DataFrame:
     return reads.select(*EDGE, "child_key", F.explode_outer("_time_keys").alias("parent_key"), "covered")
 
 
+def _with_static_pairs(edges: DataFrame) -> DataFrame:
+    """Add ``_pairs``: each distinct ``child_key`` and ``parent_key``, with their positions in their assets' lists."""
+    pairs = F.arrays_zip(
+        F.col("_listed.child_key").alias("child_key"),
+        F.col("_listed.parent_key").alias("parent_key"),
+        positions_in("static_keys", "_listed.child_key").alias("child_no"),
+        positions_in("parent_static_keys", "_listed.parent_key").alias("parent_no"),
+    )
+    return edges.withColumn("_listed", F.expr(_STATIC_PAIRS)).withColumn("_pairs", pairs).drop("_listed")
+
+
 def _with_parent_keys(edges: DataFrame, as_of: datetime) -> DataFrame:
     """The ruled reads with the ``_time_keys`` and ``_static_keys`` of their blocks, dealt out over all tasks."""
     reads, calendars = run_together(
@@ -143,8 +151,8 @@ def _reads_by_rule(edges: DataFrame, as_of: datetime) -> DataFrame:
         "_timing", F.struct("kind", "calendar", "parent_calendar", "start_shift", "end_shift")
     )
     window_ranges = checkpoint(_window_ranges(spread_out(timed.select("_timing").distinct(), ["_timing"]), as_of))
-    static_ranges = F.expr(f"filter({_STATIC_RANGES}, range -> range.static_no >= 0 AND range.last_static >= 0)")
-    ranged = enrich_join(spread_out(timed, EDGE).withColumn("_statics", static_ranges), window_ranges, ["_timing"])
+    paired = _with_static_pairs(spread_out(timed, EDGE)).withColumn("_statics", F.expr(_STATIC_RANGES))
+    ranged = enrich_join(paired, window_ranges, ["_timing"])
     return (
         ranged.select("*", F.inline("_windows"))
         .select("*", F.inline("_statics"))

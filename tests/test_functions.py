@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tablewise.functions import times
-from tablewise.functions.columns import count_at_most
+from tablewise.functions.columns import count_at_most, positions_in
 from tablewise.functions.json_text import json_integer, json_object, json_string
 from tablewise.functions.text import parse_decimal, parse_minute, parse_percent, under_any_path
 from tests.support import assert_rows, table
@@ -86,3 +86,8 @@ def test_binary_search_for_every_length_and_position(spark):
         "*", count_at_most(F.col("items"), F.col("value"))
     )
     assert_rows(found, [(items, value, sum(item <= value for item in items)) for items, value in cases])
+
+
+def test_positions_in_an_unsorted_array(spark):
+    rows = table(spark, "items ARRAY<STRING>, wanted ARRAY<STRING>", [(list("cab"), list("bzcA")), ([], ["a"])])
+    assert_rows(rows.select(positions_in("items", "wanted")), [([2, None, 0, None],), ([None],)])

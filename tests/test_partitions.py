@@ -152,6 +152,14 @@ def test_a_window_is_covered_only_by_existing_windows(spark):
     assert_rows(overlaps.agg({"parent_key": "count"}), expected)
 
 
+def test_long_lists_of_static_keys_are_paired(spark):
+    keys = [f"customer {number}" for number in range(30_000)]
+    assets = table(spark, "asset_nodes", [asset("a", static_keys=keys), asset("b", static_keys=keys[:9:-1])])
+    edges = mappings.describe_edges(assets, table(spark, "asset_deps", [("b", "a")]))
+    pairs = mappings.ruled_partition_pairs(edges, datetime(2021, 5, 1))
+    assert_rows(pairs.select("child_key", "parent_key"), zip(keys[10:], keys[10:]))
+
+
 def test_reading_all_partitions_takes_a_sum_of_links_and_not_a_product(spark):
     assets = table(spark, "asset_nodes", [asset(name, "hourly", "2021-05-01") for name in "abc"])
     edges = mappings.describe_edges(assets, table(spark, "asset_deps", [("b", "a", "all"), ("c", "a", "all")]))
