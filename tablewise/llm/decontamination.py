@@ -12,8 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.documents import counting, let, one_row_per_id, text_or_empty, texts, words_of
-from tablewise.operators.joins import fits_broadcast, never_broadcast
+from tablewise.llm.documents import by_size, counting, let, one_row_per_id, text_or_empty, texts, without_ids, words_of
 from tablewise.session import checkpoint
 
 WINDOW_WORDS = 13
@@ -96,8 +95,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, with all their columns, that ``find_contamination`` does not call contaminated."""
     docs = one_row_per_id(docs)
-    doomed = _hit_documents(texts(docs), benchmark, window).where(_is_contaminated(percent)).select("doc_id")
-    return docs.join(_by_size(checkpoint(doomed)), "doc_id", "left_anti").select(docs["*"])
+    return without_ids(docs, _hit_documents(texts(docs), benchmark, window).where(_is_contaminated(percent)))
 
 
 def _is_contaminated(percent: int) -> Column:
@@ -108,10 +106,6 @@ def _words() -> Column:
     return words_of(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase), _WORD)
 
 
-def _by_size(side: DataFrame) -> DataFrame:
-    return F.broadcast(side) if fits_broadcast(side) else never_broadcast(side)
-
-
 def _hit_documents(corpus: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     wanted = checkpoint(_item_windows(benchmark, window))
     # There are at most ``window`` different lengths.
@@ -121,9 +115,9 @@ def _hit_documents(corpus: DataFrame, benchmark: DataFrame, window: int) -> Data
     around = let(_words(), lambda words: _windows_around(words, F.col("hits"), schemes))
     phrases = wanted.select("item_id", F.concat_ws(" ", "words").alias("phrase"))
     return (
-        corpus.join(_by_size(hits), "doc_id")
+        corpus.join(by_size(hits), "doc_id")
         .select("doc_id", F.inline(around))
-        .join(_by_size(phrases), "phrase")
+        .join(by_size(phrases), "phrase")
         .groupBy("doc_id", "n_words")
         .agg(
             _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
@@ -163,7 +157,7 @@ def _fingerprint_hits(corpus: DataFrame, wanted: DataFrame, schemes: Mapping[Win
     offered = let(_words(), lambda words: F.concat(*[scheme.fingerprints(words) for scheme in schemes]))
     return (
         corpus.select("doc_id", F.inline(offered))
-        .join(_by_size(sought), "fingerprint", "left_semi")
+        .join(by_size(sought), "fingerprint", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("guarantee", "position")).alias("hits"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import ColumnOrName, row_hash
-from tablewise.session import scratch_path, unique_name
+from tablewise.operators.joins import fits_broadcast, never_broadcast
+from tablewise.session import checkpoint, scratch_path, unique_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
@@ -40,6 +41,17 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def by_size(side: DataFrame) -> DataFrame:
+    """A side of a join that is broadcast if it is measured to be small, and otherwise never."""
+    return F.broadcast(side) if fits_broadcast(side) else never_broadcast(side)
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``doc_id`` is not among the unwanted ones."""
+    doc_ids = by_size(checkpoint(unwanted.select(F.col("doc_id").alias("unwanted_id"))))
+    return docs.join(doc_ids, docs["doc_id"] == doc_ids["unwanted_id"], "left_anti")
+
+
 def total_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

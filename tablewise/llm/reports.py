@@ -12,15 +12,61 @@ from tablewise.datasets import load, load_all
 from tablewise.llm.arrays import binary_array, flat_lists
 from tablewise.llm.bpe import decoded, encode_documents
 from tablewise.llm.decontamination import find_contamination
-from tablewise.llm.documents import texts
+from tablewise.llm.documents import in_fold, texts, words_of
+from tablewise.llm.jaccard_join import similarity_classes
+from tablewise.llm.language_model import score_with_language_model
+from tablewise.llm.quality_classifier import MIN_SCORE, fit_line_field, score_documents
 from tablewise.llm.quality_rules import BASE_POLICY, apply_policy, verdict, write_ledger
 from tablewise.llm.sharding import assign_shards, even_tree, placement
+from tablewise.llm.substring_dedup import remove_repeated_passages
+from tablewise.llm.suffix_dedup import remove_repeated_bytes
 from tablewise.llm.token_files import read_token_files, write_token_files
 from tablewise.session import scratch_path
 
 END_ID = 2
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
+# The folds on which the two models can be judged, because they learn nothing from them.
+CLASSIFIER_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the strings of 100 bytes that occurred earlier, and report what each document loses and keeps."""
+    return remove_repeated_bytes(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages of 13 words that an earlier document has, and report what each document loses and keeps."""
+    return remove_repeated_passages(load(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words_of("text"), " "), 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's class of near duplicates, and to how many documents it is similar."""
+    return similarity_classes(load(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the quality classifier on the labels outside its test fold, and score every document."""
+    docs, labels = load_all(spark, data_dir, "documents", "labels")
+    held_out = in_fold(CLASSIFIER_TEST_FOLD)
+    return score_documents(docs, fit_line_field(docs, labels.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the language model on the documents outside its test fold, and score every document."""
+    scores = score_with_language_model(load(spark, data_dir, "documents"), ~in_fold(LANGUAGE_MODEL_TEST_FOLD))
+    return scores.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
 
 
 def token_file_round_trip(
