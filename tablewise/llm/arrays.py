@@ -17,6 +17,9 @@ SLICE_BYTES = 1 << 20
 GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_SHORT_SPAN = 128
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def bounds_of(sizes: Iterable[int]) -> np.ndarray:
     """The bounds of consecutive items of these sizes."""
@@ -102,11 +105,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. Short spans are hashed all together, eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights, sizes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,)), ends - starts
+    hashes = mix(sizes.astype(np.uint64) * np.uint64(GOLDEN) + (eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")))
+    pending = np.flatnonzero(sizes <= _SHORT_SPAN)
+    for done in range(8, _SHORT_SPAN, 8):
+        pending = pending[sizes[pending] > done]
+        further = eights[starts[pending] + done] & _FIRST_BYTES.take(sizes[pending] - done, mode="clip")
+        hashes[pending] = mix(hashes[pending] + further)
+    long = np.flatnonzero(sizes > _SHORT_SPAN)
+    contents = (padded[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(long))
+    return hashes
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each binary string. Each distinct one is hashed once."""
-    encoded = strings.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+    """A 64-bit hash of each string."""
+    data, bounds = flat_bytes(strings)
+    return span_hashes(data, bounds[:-1], bounds[1:])
 
 
 def window_hashes(symbols: np.ndarray, length: int, base: int = GOLDEN) -> np.ndarray:
@@ -144,4 +162,4 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return string_hashes(self.strings())
+        return span_hashes(self.data, self.starts, self.ends)
