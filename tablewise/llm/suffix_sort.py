@@ -76,6 +76,8 @@ def merge_sort(groups: np.ndarray, precedes: Callable[[np.ndarray, np.ndarray],
         for bit in reversed(range(width.bit_length())):
             trial = np.minimum(passed + (1 << bit), width)
             passed = np.where(precedes(right_items, order[seam - trial]), trial, passed)
+        # No item may pass more than the one before it, so that even contradictory comparisons give a permutation.
+        passed = np.minimum.accumulate(passed - seam) + seam
         is_free = np.zeros(len(order), bool)
         is_free[slots[merging]] = True
         is_free[slots[on_right] - passed] = False
