@@ -81,6 +81,7 @@ class ChunkEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(is_space[:-1])
         is_cut[spaces] = self._openers[data[spaces + 1]]
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
