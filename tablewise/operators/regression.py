@@ -18,6 +18,7 @@ from tablewise.session import checkpoint
 _COLLINEAR_BELOW = 1e-12
 _POINTS_PER_TASK = 500_000
 _MIN_TRAINING_TASKS = 8
+_COPIES_PER_BUNDLE = 16_384
 
 
 def _complete_rows(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -128,20 +129,22 @@ def fit_forest(
 ) -> ForestModel | None:
     """A random forest of regression trees; ``None`` if no row is complete.
 
-    Equal rows become one weighted point. Spark draws its bootstrap samples per task, so the points are laid out by
-    their values alone: the same rows and seed give the same forest, however the input is split.
+    Spark draws its bootstrap samples per task, so the rows are laid out by their values alone: the same rows and seed
+    give the same forest, however the input is split. Every copy of a row is drawn on its own, and many copies are
+    dealt over the tasks in numbered bundles.
     """
     names = [*features, target]
-    points = checkpoint(_complete_rows(df, names).groupBy(*names).agg(F.count("*").cast("double").alias("_weight")))
-    n_points, lowest, highest = points.agg(F.count("*"), F.min(target), F.max(target)).first()
-    if n_points == 0:
+    points = checkpoint(_complete_rows(df, names).groupBy(*names).agg(F.count("*").alias("_copies")))
+    n_rows, lowest, highest = points.agg(F.sum("_copies"), F.min(target), F.max(target)).first()
+    if not n_rows:
         return None
-    tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_points / _POINTS_PER_TASK))
-    laid_out = checkpoint(points.repartition(tasks, *names).sortWithinPartitions(*names))
+    tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_rows / _POINTS_PER_TASK))
+    bundles = points.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {_COPIES_PER_BUNDLE}))"))
+    in_order = checkpoint(bundles.repartition(tasks, *names, "_first").sortWithinPartitions(*names, "_first"))
+    laid_out = in_order.selectExpr("*", f"explode(sequence(1, least(_copies - _first, {_COPIES_PER_BUNDLE}))) AS _copy")
     learner = RandomForestRegressor(
         featuresCol="_features",
         labelCol=target,
-        weightCol="_weight",
         predictionCol="predicted",
         numTrees=trees,
         maxDepth=max_depth,

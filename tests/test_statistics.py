@@ -143,3 +143,16 @@ def test_samples_depend_on_the_seed_and_not_on_the_split(spark):
 
     assert draw(1, seed=1) == draw(7, seed=1) != draw(7, seed=2)
     assert sum(row.copies for row in draw(3, seed=1)) == pytest.approx(5000, rel=0.05)
+
+
+@pytest.mark.parametrize("n_distinct", [200, 2])
+def test_forest_learns_from_every_copy_of_a_row_however_the_input_is_split(spark, n_distinct):
+    distinct = [(float(n % 20), float(n // 20)) for n in range(n_distinct)]
+    plane = [(a, b, 2 * a + b) for a, b in distinct * (200 // n_distinct) + [(90.0, 90.0)] * 100]
+    rows = table(spark, "a DOUBLE, b DOUBLE, y DOUBLE", plane)
+    first, second = [
+        regression.fit_forest(rows.repartition(tasks), ["a", "b"], "y", seed=7, trees=20).predict(rows)
+        for tasks in (1, 5)
+    ]
+    assert regression.with_r2(first, "y").first().r2 > 0.99
+    assert_rows(first, second.collect())
