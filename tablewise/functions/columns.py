@@ -1,6 +1,7 @@
 """Small building blocks for other expressions."""
 
 import operator
+import re
 from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 from functools import reduce
@@ -17,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def literal(value: Any) -> Column:
     """Like ``lit``, but a datetime without a zone stays without one instead of taking the machine's."""
     if isinstance(value, datetime) and value.tzinfo is None:
@@ -56,8 +62,8 @@ def within(value: Column, low: Any = None, high: Any = None, strict: bool = Fals
 
 
 def row_hash(df: DataFrame) -> Column:
-    """A hash with which to break ties between rows. It leaves out columns with maps, which Spark cannot hash."""
-    return F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind])
+    """A hash with which to break ties between rows. It leaves out maps and variants, which Spark cannot hash."""
+    return F.xxhash64(*[named(name) for name, kind in df.dtypes if not re.search(r"map<|variant(?![^<>,]*:)", kind)])
 
 
 def count_at_most(ascending: Column, value: Column) -> Column:

@@ -13,11 +13,13 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
 
     ``fields`` lists struct fields whose leaves are ``VARIANT``; read those with ``json_string`` or ``json_integer``.
     Spark's parser stops after the first value and keeps what it has read of a broken one. The text is therefore
-    wrapped in an envelope whose last field is reached only if the object is whole and nothing follows it.
+    wrapped in an envelope whose last field is reached only if the object is whole and nothing follows it. That field
+    holds the text's own hash, so a text cannot close the envelope itself.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"count":1}'))
-    envelope = F.from_json(wrapped, f"`values` ARRAY<STRUCT<{fields}>>, `count` INT", STRICT_JSON)
-    whole = F.filter(F.array(envelope), lambda parsed: F.array_size(parsed["values"]) == parsed["count"])
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.from_json(wrapped, f"`values` ARRAY<STRUCT<{fields}>>, seal BIGINT", STRICT_JSON)
+    whole = F.filter(F.array(envelope), lambda parsed: (F.array_size(parsed["values"]) == 1) & (parsed["seal"] == seal))
     return F.get(F.get(whole, 0)["values"], 0)
 
 

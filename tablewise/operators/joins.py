@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tablewise.functions.columns import row_hash
 from tablewise.session import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tablewise.broadcastLimitBytes"
@@ -71,18 +72,18 @@ class SaltedFacts:
     def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
         self._on = list(on)
         self._hot = F.broadcast(checkpoint(_hot_keys(facts, on)))
-        # The task number spreads even identical rows, and is the same when a lost task is run again.
-        self._facts = self._with_lane(facts, "spark_partition_id() % _lanes")
+        # The hash spreads the rows of one task, and the task number identical rows. A retry changes neither.
+        self._facts = self._with_lane(facts, F.pmod(F.hash(row_hash(facts), F.spark_partition_id()), "_lanes"))
 
     def join(self, labels: DataFrame, how: str = "inner", labels_are_large: bool = False) -> DataFrame:
         """The facts with the labels of their keys."""
-        copies = self._with_lane(labels, "explode(sequence(0, _lanes - 1))")
+        copies = self._with_lane(labels, F.expr("explode(sequence(0, _lanes - 1))"))
         copies = never_broadcast(copies) if labels_are_large else copies
         return self._facts.join(copies, [*self._on, "_lane"], how).drop("_lane")
 
-    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
         counted = join_groups(rows, self._hot, self._on, "left").fillna({"_lanes": 1})
-        return counted.withColumn("_lane", F.expr(lane)).drop("_lanes")
+        return counted.withColumn("_lane", lane).drop("_lanes")
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -42,7 +42,9 @@ def test_path_prefixes_match_whole_segments(spark):
 def test_only_one_complete_object_is_readable(spark):
     whole = ["{}", ' {"a":1} ', '{"n":1,"n":2}', '{"n":[{}]}']
     broken = ["", "null", "[]", "[{}]", '"text"', '{"n":1', '{"n":1} x', "{},{}", "{'n':1}", '{"n":NaN}', '{"n":1}}']
-    expected = dict.fromkeys(whole, True) | dict.fromkeys([*broken, '{"n":1},"more":2'], False)
+    # Made-up attempts to close the envelope in which a text is parsed.
+    forged = ['{"n":1},"more":2', '{"n":1}],"count":1} junk', '{"n":1}],"seal":1} junk']
+    expected = dict.fromkeys(whole, True) | dict.fromkeys([*broken, *forged], False)
     assert_maps(spark, "STRING", lambda text: json_object(text, "n: VARIANT").isNotNull(), expected)
 
 

@@ -142,3 +142,9 @@ def test_pages_follow_their_cursors_to_an_empty_page(spark):
         cursor = page.cursor
         seen.append(([tuple(row) for row in page.rows.collect()], cursor, page.has_more))
     assert seen == [([(1, 30), (2, 20)], 20, True), ([(1, 10), (2, 0)], 0, True), ([], 0, False)]
+
+
+def test_a_hot_key_that_lies_in_one_partition_is_still_split(spark, as_if_large):
+    facts = spark.range(0, 30_000, 1, 3).selectExpr("IF(id < 10000, -1, id) AS key", "id")
+    with overridden(spark, UNMERGED_TASKS):
+        assert busiest_task_share(enrich_join(facts, spark.range(-1, 30_000).toDF("key"), ["key"])) < 0.35
