@@ -2,6 +2,8 @@
 
 from functools import partial
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +74,13 @@ def census_figures(schools: DataFrame) -> DataFrame:
     return union_all(run_together(schools.sparkSession, *parts))
 
 
-def run_census_report(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_census_report(spark: SparkSession, source: str, output: str, **reader_options: Any) -> DataFrame:
     """Analyse a census of semicolon-separated files into an output folder, and return its ``census_figures``.
 
     The folder gets the stacked enrolment, the figures of the box plots and the scatter plot, the schools that offer
-    each level, and the summary. A rerun replaces them.
+    each level, and the summary. A rerun replaces them. ``multiLine=False`` lets many tasks read one large file.
     """
-    schools = checkpoint(read_files(spark, source, "csv", SCHEMAS["schools"], sep=";"))
+    schools = checkpoint(read_files(spark, source, "csv", SCHEMAS["schools"], **{"sep": ";", **reader_options}))
 
     def write_box_plots() -> None:
         plots = enrolment_plots(schools)

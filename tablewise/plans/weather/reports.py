@@ -1,9 +1,13 @@
 """Reports per weather station."""
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewise.datasets import SCHEMAS, load
 from tablewise.functions.missing import empty_to_null
@@ -18,20 +22,21 @@ from tablewise.session import run_together, scratch_path
 from tablewise.sources.files import read_files, store
 
 SILENCE = np.timedelta64(24, "h")
+SILENCES = "station STRING, gap_start TIMESTAMP_NTZ, gap_end TIMESTAMP_NTZ, gap_minutes BIGINT"
 
 
 def _without_empty_text(raw: DataFrame) -> DataFrame:
     return raw.select(*[empty_to_null(name).alias(name) for name in raw.columns])
 
 
-def run_peak_report(spark: SparkSession, source: str, target: str) -> DataFrame:
+def run_peak_report(spark: SparkSession, source: str, target: str, **reader_options: Any) -> DataFrame:
     """Report every reading at which a listed station was at its warmest, with the station's address.
 
     Reads the CSV folders ``temperatures`` and ``stations`` in ``source``. Each step's table replaces a CSV folder in
-    ``target``, and the next step builds on that.
+    ``target``, and the next step builds on that. ``multiLine=False`` lets many tasks read one large file.
     """
     temperatures, stations = [
-        _without_empty_text(read_files(spark, f"{source}/{name}", "csv", SCHEMAS[name]))
+        _without_empty_text(read_files(spark, f"{source}/{name}", "csv", SCHEMAS[name], **reader_options))
         for name in ("temperatures", "stations")
     ]
     readings = temperatures.withColumn("temperature_f", parse_decimal("tmpf")).dropna(subset=["station"])
@@ -78,22 +83,29 @@ def temperature_type_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.agg(F.count("*").alias("n_rows"), F.count_distinct("station").alias("n_stations"))
 
 
-def find_silences(readings: pd.DataFrame) -> pd.DataFrame:
-    """The neighbouring reading times of one station that lie more than ``SILENCE`` apart."""
-    times = np.sort(readings["reading_ts"].to_numpy())
+def find_silences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The neighbouring reading times of one station that lie more than ``SILENCE`` apart.
+
+    It holds only the distinct times, at most one per minute, however many readings the station has.
+    """
+    times = np.array([], "datetime64[us]")
+    for readings in batches:
+        station, times = readings["station"].iat[0], np.union1d(times, readings["reading_ts"].to_numpy(times.dtype))
     silent = np.diff(times) > SILENCE
     starts, ends = times[:-1][silent], times[1:][silent]
-    station, minutes = readings["station"].iat[0], (ends - starts) // np.timedelta64(1, "m")
-    return pd.DataFrame({"station": station, "gap_start": starts, "gap_end": ends, "gap_minutes": minutes})
+    minutes = (ends - starts) // np.timedelta64(1, "m")
+    yield pd.DataFrame({"station": station, "gap_start": starts, "gap_end": ends, "gap_minutes": minutes})
 
 
-def station_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's silences of more than a day, found by a Python function per station.
+def station_fan_out(
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable = find_silences,
+    schema: StructType | str = SILENCES,
+    condense: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+) -> DataFrame:
+    """What a Python function makes of each station's good readings; by default, its silences of more than a day.
 
-    Only a day's first and last reading can border such a silence, so even the busiest station hands over just those.
+    The function gets every reading, as ``station``, ``reading_ts`` and ``temperature_f``; see ``map_groups``.
     """
-    days = good_readings(load(spark, data_dir, "temperatures")).groupBy("station", F.col("reading_ts").cast("date"))
-    borders = days.agg(F.array(F.min("reading_ts"), F.max("reading_ts")).alias("times"))
-    readings = borders.select("station", F.explode("times").alias("reading_ts"))
-    silences = "station STRING, gap_start TIMESTAMP_NTZ, gap_end TIMESTAMP_NTZ, gap_minutes BIGINT"
-    return map_groups(readings, ["station"], find_silences, silences)
+    return map_groups(good_readings(load(spark, data_dir, "temperatures")), ["station"], function, schema, condense)

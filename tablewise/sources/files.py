@@ -7,8 +7,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tablewise.functions.columns import named
 from tablewise.functions.missing import empty_to_null
 from tablewise.session import scratch_path
 
@@ -19,7 +20,14 @@ _MICROSECONDS = {
 _DELIMITED = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A bare empty field is always null. A marker that text never holds keeps the quoted empty field from being null too.
 # Values may hold line breaks, so a file is read by one task; pass multiLine=False to split large files without any.
-_READ_DELIMITED = {**_DELIMITED, "nullValue": "\uffffnull\uffff", "multiLine": True}
+# A header that differs from the expected one fails the read, and so does a value that does not fit its column.
+_READ_DELIMITED = {
+    **_DELIMITED,
+    "nullValue": "\uffffnull\uffff",
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
 
 # For each kind of file: Spark's format, and the default options for reading and for writing.
 _FILE_KINDS = {
@@ -47,8 +55,41 @@ def reading_options(kind: str, **options: Any) -> dict[str, Any]:
 def read_files(
     spark: SparkSession, path: str | list[str], kind: str, schema: StructType | str | None = None, **options: Any
 ) -> DataFrame:
-    """Read ``csv``, ``tsv``, ``json``, ``orc``, ``parquet`` or ``text`` files. Options are those of Spark's reader."""
-    return spark.read.load(path, schema=schema, **reading_options(kind, **options))
+    """Read ``csv``, ``tsv``, ``json``, ``orc``, ``parquet`` or ``text`` files. Options are those of Spark's reader.
+
+    The columns of delimited files are found by the names in their header, which all files must share. A declared
+    column that it lacks is an error, and so is a value that does not convert; ``malformed_values`` lists those.
+    """
+    options = reading_options(kind, **options)
+    if options["format"] != "csv" or schema is None or str(options["header"]).lower() != "true":
+        return spark.read.load(path, schema=schema, **options)
+    declared = _as_struct(schema)
+    by_name = {field.name.lower(): field for field in declared}
+    header = spark.read.load(path, **options).schema or declared
+    if missing := by_name.keys() - {name.lower() for name in header.names}:
+        raise ValueError(f"The header of {path} lacks the columns {sorted(missing)}.")
+    as_stored = StructType([by_name.get(field.name.lower(), field) for field in header])
+    return spark.read.load(path, schema=as_stored, **options).select(*map(named, declared.names))
+
+
+def malformed_values(
+    spark: SparkSession, path: str | list[str], kind: str, schema: StructType | str, **options: Any
+) -> DataFrame:
+    """The texts in delimited files that are no values of their column's type: ``path``, ``column_name``, ``value``."""
+    declared = _as_struct(schema)
+    as_text = StructType([StructField(name, StringType()) for name in declared.names])
+
+    def finding(field: StructField) -> Column:
+        text = named(field.name)
+        value = F.when(text.try_cast(field.dataType).isNull(), text)
+        return F.struct(F.lit(field.name).alias("column_name"), value.alias("value"))
+
+    cells = F.col("_metadata.file_path").alias("path"), F.inline(F.array(*map(finding, declared)))
+    return read_files(spark, path, kind, as_text, **options).select(*cells).where("value IS NOT NULL")
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def write_files(
@@ -94,7 +135,7 @@ def read_source(
 def _read_table(spark: SparkSession, name: str, schema: StructType | str | None = None) -> DataFrame:
     if schema is None:
         return spark.table(name)
-    return spark.table(name).to(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.table(name).to(_as_struct(schema))
 
 
 def read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:

@@ -148,3 +148,22 @@ def test_database_ranges_lose_and_double_nothing(spark, database, ids):
     stored = database.read(name, "id", ranges=4)
     assert stored.columns == ["id", "seen"]
     assert_rows(stored, [(key, "2024-03-10 02:30:00.000000 +0000") for key in ids] * 2)
+
+
+def test_delimited_columns_are_found_by_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("extra,B,a\n?,2.5,1\n")
+    assert_rows(files.read_files(spark, str(tmp_path), "csv", "a INT, b DOUBLE"), [(1, 2.5)])
+    with pytest.raises(ValueError, match=r"lacks the columns \['c'\]"):
+        files.read_files(spark, str(tmp_path), "csv", "a INT, c INT")
+    (tmp_path / "b.csv").write_text("extra,a,B\n?,1,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        files.read_files(spark, str(tmp_path), "csv", "a DOUBLE, b DOUBLE").collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_malformed_values_are_refused_and_listed(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text("a;b\n1;2,5\n2;\nx;3\n")
+    source, options = (spark, str(tmp_path), "csv", "a INT, b DOUBLE"), {"sep": ";", "multiLine": multi_line}
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        files.read_files(*source, **options).collect()
+    assert_rows(files.malformed_values(*source, **options).drop("path"), [("b", "2,5"), ("a", "x")])
