@@ -9,6 +9,7 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from pyspark.sql.types import DoubleType, FloatType
 from tablewise.functions.columns import is_true, within
 from tablewise.functions.missing import finite
 from tablewise.operators.joins import union_all
+from tablewise.operators.running import number_rows
 from tablewise.operators.statistics import quantiles
+from tablewise.session import checkpoint
 
 
 class Statistic:
@@ -77,17 +80,16 @@ class ColumnRule(Statistic):
         return self.rule(F.col("value"), F.col("frequency"))
 
     def observe(self, df: DataFrame, by: Sequence[str], together: Mapping[str, Self]) -> DataFrame:
-        is_float = isinstance(df.schema[self.column].dataType, (FloatType, DoubleType))
-        value = finite(self.column) if is_float else F.col(self.column)
-        counts = df.where(value.isNotNull()).groupBy(*by, value.alias("value")).agg(F.count("*").alias("frequency"))
-        return counts.groupBy(*by).agg(*[statistic.aggregate().alias(name) for name, statistic in together.items()])
+        groups = _frequencies(df, self.column, by).groupBy(*by)
+        return groups.agg(*[statistic.aggregate().alias(name) for name, statistic in together.items()])
 
 
 @dataclass(frozen=True)
 class PythonColumnRule(ColumnRule):
     """A ``ColumnRule`` written in Python, on a pandas series of frequencies that is indexed by the sorted values.
 
-    A group's distinct values meet in one task, so this suits columns with a limited range of values.
+    A group's distinct values meet in one task, so this suits columns with a limited range of values. For others
+    there is ``MergeableRule``.
     """
 
     rule: Callable[[pd.Series], float]
@@ -101,6 +103,54 @@ class PythonColumnRule(ColumnRule):
         return F.pandas_udf(apply_rule, "double")("value", "frequency")
 
 
+@dataclass(frozen=True)
+class MergeableRule(Statistic):
+    """A statistic of a column, written in Python in two steps so that a group of any size is shared between tasks.
+
+    A group's distinct values are cut, in order, into pieces of at most ``piece_values``. ``summarize`` turns a piece,
+    given as for ``PythonColumnRule``, into a few numbers. ``merge`` gets a matrix with those of each piece in order.
+    """
+
+    column: str
+    summarize: Callable[[pd.Series], Sequence[float]]
+    merge: Callable[[np.ndarray], float]
+    piece_values: int = 100_000
+
+    def pass_key(self) -> Hashable:
+        return MergeableRule, self.column, self.piece_values
+
+    def observe(self, df: DataFrame, by: Sequence[str], together: Mapping[str, Self]) -> DataFrame:
+        numbered = number_rows(checkpoint(_frequencies(df, self.column, by)), ["value"], "_place", by)
+        return (
+            numbered.groupBy(*by, F.expr(f"_place div {self.piece_values} AS _piece"))
+            .agg(F.sort_array(F.collect_list(F.struct("value", "frequency"))).alias("_counts"))
+            .withColumns({name: _summary(rule.summarize) for name, rule in together.items()})
+            .groupBy(*by)
+            .agg(F.sort_array(F.collect_list(F.struct("_piece", *together))).alias("_pieces"))
+            .select(*by, *[_merged(rule.merge, name) for name, rule in together.items()])
+        )
+
+
+def _summary(rule: Callable[[pd.Series], Sequence[float]]) -> Column:
+    def summarize(values: pd.Series, frequencies: pd.Series) -> pd.Series:
+        return pd.Series([list(rule(pd.Series(*piece))) for piece in zip(frequencies, values)])
+
+    return F.pandas_udf(summarize, "array<double>")("_counts.value", "_counts.frequency")
+
+
+def _merged(rule: Callable[[np.ndarray], float], name: str) -> Column:
+    def merge(groups: pd.Series) -> pd.Series:
+        return pd.Series([rule(np.vstack(pieces)) for pieces in groups], dtype=float)
+
+    return F.pandas_udf(merge, "double")(F.col("_pieces")[name]).alias(name)
+
+
+def _frequencies(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    is_float = isinstance(df.schema[column].dataType, (FloatType, DoubleType))
+    value = finite(column) if is_float else F.col(column)
+    return df.where(value.isNotNull()).groupBy(*by, value.alias("value")).agg(F.count("*").alias("frequency"))
+
+
 @dataclass(frozen=True)
 class Expectation:
     """A statistic and the test that it must pass, after being cut to ``decimals``. An undefined statistic fails.

@@ -3,6 +3,7 @@
 import unicodedata
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tablewise.operators.quality.expectations import (
     Aggregate,
     ColumnRule,
     Expectation,
-    PythonColumnRule,
+    MergeableRule,
     Quantile,
     between,
     evaluate_suite,
@@ -101,22 +102,35 @@ def school_aggregate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*DELIVERY, "check_name", "observed", "passed")
 
 
-def _gini(schools_by_teachers: pd.Series) -> float:
-    """How unevenly teachers are shared between schools: 0 if evenly, nearly 1 if one school has them all."""
+def _lorenz_piece(schools_by_teachers: pd.Series) -> tuple[float, float, float]:
+    """The schools and teachers of a range of sizes, and twice the area under their piece of the Lorenz curve."""
     schools = schools_by_teachers.to_numpy(float)
     teachers = schools * schools_by_teachers.index.to_numpy(float)
-    return 1 - schools @ (2 * teachers.cumsum() - teachers) / (schools.sum() * teachers.sum())
+    return schools.sum(), teachers.sum(), schools @ (2 * teachers.cumsum() - teachers)
+
+
+def _gini(pieces: np.ndarray) -> float:
+    """How unevenly teachers are shared between schools: 0 if evenly, nearly 1 if one school has them all."""
+    schools, teachers, areas = pieces.T
+    raised = 2 * schools @ (teachers.cumsum() - teachers)
+    return 1 - (areas.sum() + raised) / (schools.sum() * teachers.sum()) if teachers.any() else 0.0
 
 
-def staffing_spread_checks(spark: SparkSession, data_dir: str, max_gini: float = 0.3) -> DataFrame:
+def staffing_spread_checks(
+    spark: SparkSession, data_dir: str, max_gini: float = 0.3, piece_values: int = MergeableRule.piece_values
+) -> DataFrame:
     """Whether the teachers of each delivery are spread evenly enough over its schools, by a rule written in Python.
 
-    Only whole numbers of 1 to 500 teachers are plausible, so the rule never sees more than 500 values per delivery.
+    A Gini coefficient has no meaning for negative amounts, so those are counted by a check of their own.
     """
-    teachers = F.when(F.col("professores_qtd").between(1, 500), F.floor("professores_qtd"))
-    schools = load(spark, data_dir, "schools").withColumn("teachers", teachers)
-    rule = Expectation("gini", PythonColumnRule("teachers", _gini), between(high=max_gini), decimals=9)
-    return evaluate_suite(schools, [rule], DELIVERY).select(*DELIVERY, "observed", "passed")
+    reported = finite("professores_qtd")
+    schools = load(spark, data_dir, "schools").withColumn("teachers", F.when(reported >= 0, reported))
+    gini = MergeableRule("teachers", _lorenz_piece, _gini, piece_values)
+    suite = [
+        Expectation("gini", gini, between(high=max_gini), decimals=9),
+        Expectation("negative_counts", Aggregate(F.count_if(reported < 0)), between(high=0)),
+    ]
+    return evaluate_suite(schools, suite, DELIVERY).select(*DELIVERY, "check_name", "observed", "passed")
 
 
 def expectation_gated_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
