@@ -1,12 +1,14 @@
 """Arranging rows over tasks and files by the ranges of a key, so that later scans can skip what they do not need."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import literal, row_hash
+from tablewise.functions.times import epoch_micros, from_epoch_micros
 from tablewise.session import busy_tasks
 
 _BORDER_ACCURACY = 100
@@ -21,11 +23,8 @@ def even_borders(df: DataFrame, key: str, ranges: int) -> list:
     return sorted(set(borders or []))
 
 
-def lay_out_by_range(df: DataFrame, key: str, borders: Sequence[Any], name: str = "range_no") -> DataFrame:
-    """Number each row's range from 0, where a border opens a range, and sort the rows by range and key.
-
-    A range may span many tasks, and so may one hot value of the key, since a hash of the row breaks ties.
-    """
+def range_number(key: str, borders: Sequence[Any]) -> Column:
+    """The number of a row's range from 0, where a border opens a range."""
     ascending = sorted(borders)
 
     def range_among(first: int, last: int) -> Column:
@@ -35,10 +34,34 @@ def lay_out_by_range(df: DataFrame, key: str, borders: Sequence[Any], name: str
         in_upper_half = F.col(key) >= literal(ascending[middle])
         return F.when(in_upper_half, range_among(middle + 1, last)).otherwise(range_among(first, middle))
 
-    ranged = df.withColumn(name, range_among(0, len(ascending)))
+    return range_among(0, len(ascending))
+
+
+def lay_out_by_range(df: DataFrame, key: str, borders: Sequence[Any], name: str = "range_no") -> DataFrame:
+    """Add each row's ``range_number``, and sort the rows by range and key.
+
+    A range may span many tasks, and so may one hot value of the key, since a hash of the row breaks ties.
+    """
+    ranged = df.withColumn(name, range_number(key, borders))
     return ranged.repartitionByRange(name, key, row_hash(df)).sortWithinPartitions(name, key)
 
 
+def lay_out_by_period(df: DataFrame, ts: str, period: timedelta) -> DataFrame:
+    """Add each row's ``period_start`` and ``period_no``, and sort the rows by time.
+
+    Periods are counted off from the start of 1970, and numbered from that of the earliest row, empty ones too. A row
+    without a time is in none. As with ranges, a busy period spans many tasks.
+    """
+    length = period // timedelta(microseconds=1)
+    if length < 1:
+        raise ValueError("A period must have a positive length.")
+    start = epoch_micros(ts) - F.pmod(epoch_micros(ts), F.lit(length))
+    earliest = df.agg(F.min(start)).first()[0] or 0
+    number = F.call_function("div", start - earliest, F.lit(length))
+    placed = df.withColumns({"period_start": from_epoch_micros(start), "period_no": number})
+    return placed.repartitionByRange(ts, row_hash(df)).sortWithinPartitions("period_no", ts)
+
+
 def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Use all tasks for rows that are about to cause much work, however few bytes they take so far.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewise.datasets import load
 from tablewise.operators.joins import union_all
+from tablewise.operators.layout import even_borders, range_number
 from tablewise.operators.ranking import latest_per_key
 from tablewise.operators.transform import select_where, without_nan
 from tablewise.session import checkpoint, run_together, scratch_path
@@ -46,13 +47,20 @@ def school_table_maintenance(
     return select_where(tables.read_table(spark, table), columns)
 
 
-def school_upsert(spark: SparkSession, data_dir: str, schema: str | None = None, year: int = 2023) -> DataFrame:
-    """Merge a year into a table of the year before: known schools are replaced and new ones inserted."""
+def school_upsert(
+    spark: SparkSession, data_dir: str, schema: str | None = None, year: int = 2023, ranges: int = 8
+) -> DataFrame:
+    """Merge a year into a table of the year before: known schools are replaced and new ones inserted.
+
+    The table is stored in ``ranges`` of ids, and only those that have an update are rewritten.
+    """
     table = f"{schema or tables.scratch_schema(spark, 'census')}.current_schools"
-    snapshots = yearly_snapshots(load(spark, data_dir, "schools"))
-    tables.replace_table(snapshots.where(F.col("ano") == year - 1), table)
-    tables.upsert_rows(snapshots.where(F.col("ano") == year), table, ["escola_id"])
-    return tables.read_table(spark, table)
+    schools = load(spark, data_dir, "schools")
+    id_range = range_number("escola_id", even_borders(schools, "escola_id", ranges))
+    snapshots = yearly_snapshots(schools).withColumn("id_range", id_range)
+    tables.replace_table(snapshots.where(F.col("ano") == year - 1), table, partition_by=["id_range"])
+    tables.upsert_rows(snapshots.where(F.col("ano") == year), table, ["id_range", "escola_id"])
+    return tables.read_table(spark, table).drop("id_range")
 
 
 def school_history_snapshot(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:

@@ -12,9 +12,9 @@ READINGS_ASSET = "core/weather/readings"
 
 
 def hourly_readings(temperatures: DataFrame) -> DataFrame:
-    """The good readings, each with the ``partition_key`` of its hour."""
+    """The good readings, each with the ``partition_key`` of its hour and the ``day`` by which it is stored."""
     placed = assign_partitions(good_readings(temperatures), "reading_ts", Calendar.hourly())
-    return placed.drop("window_start", "window_end")
+    return placed.drop("window_start", "window_end").withColumn("day", F.col("reading_ts").cast("date"))
 
 
 def summarize_branch(branch: Branch, log: DataFrame, assets: DataFrame, asset_key: str = READINGS_ASSET) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tablewise.datasets import load
 from tablewise.operators.partitions.calendars import Calendar, reading_windows
 from tablewise.operators.quality.contracts import ColumnContract, TableContract
-from tablewise.plans.weather.readings import FIRST_DAY, LAST_DAY, good_readings
+from tablewise.plans.weather.readings import FIRST_DAY, LAST_DAY, readings_between
 from tablewise.sources.daily_tables import DailyTable, days_between
-from tablewise.sources.slices import Keys, Span, read_slice
+from tablewise.sources.slices import Keys, read_slice
 from tablewise.sources.tables import append_table, read_table, scratch_schema
 
 TRAILING_DAYS = 7
@@ -34,9 +34,7 @@ def _with_day(readings: DataFrame) -> DataFrame:
 
 
 def _readings_of(temperatures: DataFrame, first: date, last: date) -> DataFrame:
-    """Well-formed times sort as text, so the raw column can be sliced, and the scan skips other days."""
-    span = Span("valid_at", first.isoformat(), (last + timedelta(1)).isoformat())
-    return _with_day(good_readings(read_slice(temperatures, [span], ["station", "valid_at", "tmpf"])))
+    return _with_day(readings_between(temperatures, first, last))
 
 
 def materialize_summary(temperatures: DataFrame, table: DailyTable, first: date, last: date | None = None) -> None:

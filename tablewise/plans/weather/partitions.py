@@ -10,7 +10,7 @@ from tablewise.datasets import load
 from tablewise.functions.text import parse_minute
 from tablewise.operators.joins import union_all
 from tablewise.operators.partitions.calendars import Calendar, assign_partitions, reading_windows
-from tablewise.plans.weather.readings import FIRST_DAY, LAST_DAY, good_readings
+from tablewise.plans.weather.readings import FIRST_DAY, LAST_DAY, readings_between
 from tablewise.session import checkpoint, run_together
 
 CALENDARS = {
@@ -41,9 +41,8 @@ def temperature_grain_rollup(
 ) -> DataFrame:
     """Roll each station's hourly partitions up to days, whole weeks and trailing weeks, in one job."""
     start, end = datetime.combine(first_day, time()), datetime.combine(last_day + timedelta(1), time())
-    readings = good_readings(load(spark, data_dir, "temperatures"))
-    day = F.col("reading_ts").cast("date")
-    days = readings.where(day.between(first_day, last_day)).groupBy("station", day.cast("timestamp_ntz").alias("day"))
+    readings = readings_between(load(spark, data_dir, "temperatures"), first_day, last_day)
+    days = readings.groupBy("station", F.col("reading_ts").cast("date").cast("timestamp_ntz").alias("day"))
     daily = days.agg(
         # One bit per hour of the day counts the distinct hours without a shuffle of its own.
         F.expr("bit_count(bit_or(shiftleft(1, hour(reading_ts)))) AS n_hours"),

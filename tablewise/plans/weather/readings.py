@@ -1,12 +1,13 @@
 """From the text of weather files to typed readings."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from tablewise.functions.missing import empty_to_null
 from tablewise.functions.text import parse_decimal, parse_minute
 from tablewise.operators.transform import drop_missing
+from tablewise.sources.slices import Span, read_slice
 
 # The days that the bundled readings cover.
 FIRST_DAY = date(2024, 3, 1)
@@ -25,3 +26,9 @@ def typed_readings(temperatures: DataFrame) -> DataFrame:
 def good_readings(temperatures: DataFrame) -> DataFrame:
     """The typed readings that have a station, a time and a temperature."""
     return drop_missing(typed_readings(temperatures))
+
+
+def readings_between(temperatures: DataFrame, first: date, last: date) -> DataFrame:
+    """The good readings of a range of days. Well-formed times sort as text, so the scan can skip the other days."""
+    span = Span("valid_at", first.isoformat(), (last + timedelta(1)).isoformat())
+    return good_readings(read_slice(temperatures, [span]))

@@ -1,5 +1,6 @@
 """A development branch of a partitioned table, which shadows its parent without ever changing it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,35 +9,41 @@ from pyspark.sql import functions as F
 from tablewise.operators.history.events import written_branch
 from tablewise.operators.joins import enrich_join
 from tablewise.session import checkpoint
+from tablewise.sources.slices import Dimension, read_slice
 from tablewise.sources.tables import append_table, read_table, table_exists, upsert_rows
 
 
 @dataclass(frozen=True)
 class Branch:
-    """A named branch with a table of its own. Both tables label their rows by ``partition_key``."""
+    """A named branch with a table of its own. Both tables label their rows by ``partition_key``.
+
+    ``partition_by`` names the columns by which both are stored, such as the day of an hourly key. Each must follow
+    from the key. A write then touches only the folders of its own rows, and a read only those that it asks for.
+    """
 
     name: str
     table: str
     parent_table: str
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame) -> None:
         """Make the rows the branch's content of their partitions."""
         if table_exists(rows.sparkSession, self.table):
-            upsert_rows(rows, self.table, ["partition_key"])
+            upsert_rows(rows, self.table, sorted({"partition_key", *self.partition_by}))
         else:
-            append_table(rows, self.table)
+            append_table(rows, self.table, self.partition_by)
 
-    def read(self, materializations: DataFrame) -> DataFrame:
+    def read(self, materializations: DataFrame, dimensions: Sequence[Dimension] = ()) -> DataFrame:
         """Each partition from the branch if its latest materialization went there, else from the parent.
 
-        ``read_from`` is the branch's name or ``parent``.
+        ``dimensions`` limit both tables to a slice. ``read_from`` is the branch's name or ``parent``.
         """
         spark = materializations.sparkSession
         writes = materializations.groupBy("partition_key").agg(F.max_by("body", "id").alias("body"))
         branched = checkpoint(writes.where(written_branch() == self.name).select("partition_key"))
 
         def rows_of(table: str, how: str, label: str) -> DataFrame:
-            rows = enrich_join(read_table(spark, table), branched, ["partition_key"], how)
+            rows = enrich_join(read_slice(read_table(spark, table), dimensions), branched, ["partition_key"], how)
             return rows.withColumn("read_from", F.lit(label))
 
         inherited = rows_of(self.parent_table, "left_anti", "parent")

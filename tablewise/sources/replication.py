@@ -61,8 +61,10 @@ def sync_table(
 
 def _append_past_cursor(source: DataFrame, table: str, cursor: str) -> None:
     create_table(source.sparkSession, table, source.schema)
-    greatest = read_table(source.sparkSession, table).agg(F.max(cursor)).scalar()
-    insert_rows(source.where(F.coalesce(F.col(cursor) > greatest, F.col(cursor).isNotNull())), table)
+    # As a literal the cursor reaches the scan. Arrow hands over times without regard to the machine's zone.
+    greatest = read_table(source.sparkSession, table).agg(F.max(cursor)).toArrow()[0][0].as_py()
+    is_new = F.col(cursor).isNotNull() if greatest is None else F.col(cursor) > literal(greatest)
+    insert_rows(source.where(is_new), table)
 
 
 def _latest_rows(table: str, key: Sequence[str], order: Sequence[str]) -> str:

@@ -1,7 +1,8 @@
 """Managed Parquet tables in the session's catalog: creating, loading and changing them.
 
 Parquet files cannot be edited, so a change rewrites the table partitions that it touches and leaves the others as
-they are. Each table is meant to have one writer at a time.
+they are. Whatever replaces a whole table is first written in full under another name. Each table is meant to have one
+writer at a time.
 """
 
 import json
@@ -18,6 +19,7 @@ from tablewise.operators.layout import lay_out_for_folders
 from tablewise.session import checkpoint, shared_folder, unique_name
 
 _Step = Callable[[DataFrame], DataFrame]
+_SET_ASIDE = "__being_replaced"
 
 
 def quoted(name: str) -> str:
@@ -36,8 +38,19 @@ def schema_exists(spark: SparkSession, schema: str) -> bool:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    """Whether the catalog has the table or view."""
-    return spark.catalog.tableExists(quoted(table))
+    """Whether the catalog has the table or view. A table that an interrupted replacement set aside is put back."""
+    if spark.catalog.tableExists(quoted(table)):
+        return True
+    if was_set_aside := spark.catalog.tableExists(quoted(table + _SET_ASIDE)):
+        _rename(spark, table + _SET_ASIDE, table)
+    return was_set_aside
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {quoted(table)} RENAME TO {quoted(new_name)}")
+    if _partition_columns(spark, new_name):
+        # Spark's built-in catalog moves the folders of partitions but can lose track of them.
+        spark.sql(f"REPAIR TABLE {quoted(new_name)} SYNC PARTITIONS")
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -60,6 +73,8 @@ def _create_schema_of(spark: SparkSession, table: str) -> None:
 
 def create_table(spark: SparkSession, table: str, columns: StructType | str, partition_by: Sequence[str] = ()) -> None:
     """Create a table, and its schema, if missing."""
+    if table_exists(spark, table):
+        return
     _create_schema_of(spark, table)
     definition = columns if isinstance(columns, str) else columns.toNullable().toDDL()
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
@@ -73,7 +88,8 @@ def truncate_table(spark: SparkSession, table: str) -> None:
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table from the catalog if it is there."""
-    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
+    for name in (table + _SET_ASIDE, table):
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
 
 
 def drop_schema(spark: SparkSession, schema: str) -> None:
@@ -83,7 +99,8 @@ def drop_schema(spark: SparkSession, schema: str) -> None:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """A table as it is now, even if another session or a stream has written it since it was last read."""
-    spark.catalog.refreshTable(quoted(table))
+    if table_exists(spark, table):
+        spark.catalog.refreshTable(quoted(table))
     return spark.table(quoted(table))
 
 
@@ -92,6 +109,11 @@ def table_details(spark: SparkSession, table: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)} AS JSON").first()[0])
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The properties that have been set on a table."""
+    return table_details(spark, table).get("table_properties", {})
+
+
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return table_details(spark, table).get("partition_columns", [])
 
@@ -120,19 +142,44 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
     insert_rows(rows, table)
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make the rows the whole table, creating it and its schema if missing, and return it as read back."""
-    _create_schema_of(rows.sparkSession, table)
-    lay_out_for_folders(rows, partition_by).write.saveAsTable(
-        quoted(table), "parquet", "overwrite", list(partition_by) or None
-    )
-    return rows.sparkSession.table(quoted(table))
+def replace_table(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Make the rows the whole table, creating it and its schema if missing, and return it as read back.
+
+    The rows, which may be computed from the table itself, go to a new table that then takes its name. A failure at
+    any point leaves the old rows or, at the very end, the new ones.
+    """
+    spark, replacing = rows.sparkSession, table_exists(rows.sparkSession, table)
+    written = unique_name(table) if replacing else table
+    _create_schema_of(spark, table)
+    lay_out_for_folders(rows, partition_by).write.saveAsTable(quoted(written), "parquet", None, [*partition_by] or None)
+    if properties:
+        pairs = ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in properties.items())
+        spark.sql(f"ALTER TABLE {quoted(written)} SET TBLPROPERTIES ({pairs})")
+    if replacing:
+        drop_table(spark, table + _SET_ASIDE)
+        _rename(spark, table, table + _SET_ASIDE)
+        _rename(spark, written, table)
+        drop_table(spark, table + _SET_ASIDE)
+    return read_table(spark, table)
 
 
 def delete_where(spark: SparkSession, table: str, condition: Column | str) -> None:
-    """Delete the rows for which the condition is true; a null keeps its row."""
-    doomed = is_true(F.expr(condition) if isinstance(condition, str) else condition)
-    _rewrite(spark, table, touched=lambda rows: rows.where(doomed), change=lambda rows: rows.where(~doomed))
+    """Delete the rows for which the condition is true; a null keeps its row. The search for them reaches the scan."""
+    doomed = F.expr(condition) if isinstance(condition, str) else condition
+    _rewrite(spark, table, touched=lambda rows: rows.where(doomed), change=lambda rows: rows.where(~is_true(doomed)))
+
+
+def delete_matching(keys: DataFrame, table: str) -> None:
+    """Delete the rows that agree with a row of ``keys`` in all of its columns. Null is a value like any other."""
+    doomed = broadcast_if_small(checkpoint(keys.distinct()))
+    _rewrite(
+        keys.sparkSession,
+        table,
+        touched=lambda rows: join_groups(rows, doomed, keys.columns, "left_semi"),
+        change=lambda rows: join_groups(rows, doomed, keys.columns, "left_anti"),
+    )
 
 
 def update_where(spark: SparkSession, table: str, filters: Mapping[str, Any], values: Mapping[str, Any]) -> None:
@@ -167,13 +214,10 @@ def upsert_rows(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
     )
 
 
-def merge_rows(news: DataFrame, table: str, combine: _Step) -> None:
-    """Rewrite each partition that has news as ``combine`` of its stored rows and the news, in the news' columns."""
-
-    def change(rows: DataFrame) -> DataFrame:
-        return _aligned(combine(news.union(rows.select(*news.columns))), rows.schema)
-
-    _rewrite(news.sparkSession, table, touched=lambda rows: news, change=change, may_empty=False)
+def drop_partition(spark: SparkSession, table: str, values: Mapping[str, Any]) -> None:
+    """Drop the partition that has the given value in each partition column, if it is there."""
+    spec = ", ".join(f"{quoted(name)} = {sql_literal(value)}" for name, value in values.items())
+    spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({spec})")
 
 
 def overwrite_partitions(rows: DataFrame, table: str) -> None:
@@ -200,8 +244,7 @@ def _rewrite(spark: SparkSession, table: str, touched: _Step, change: _Step, may
     """Apply ``change`` to the partitions in which ``touched`` finds or places rows."""
     stored, partition_by = read_table(spark, table), _partition_columns(spark, table)
     if not partition_by:
-        # Spark clears an unpartitioned table before writing it, so its new contents are made durable first.
-        checkpoint(change(stored)).write.insertInto(quoted(table), overwrite=True)
+        replace_table(_aligned(change(stored), stored.schema), table, properties=table_properties(spark, table))
         return
 
     partition = F.to_json(F.array(*[F.col(name).cast("string") for name in partition_by]))
@@ -217,5 +260,4 @@ def _rewrite(spark: SparkSession, table: str, touched: _Step, change: _Step, may
     emptied = affected - partitions_of(contents) if may_empty else set()
     overwrite_partitions(contents, table)
     for values in map(json.loads, emptied):
-        spec = ", ".join(f"{quoted(name)} = {sql_literal(value)}" for name, value in zip(partition_by, values))
-        spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({spec})")
+        drop_partition(spark, table, dict(zip(partition_by, values)))

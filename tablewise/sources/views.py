@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.functions.columns import literal
-from tablewise.sources.tables import drop_table, quoted, sql_literal, table_details, table_exists
+from tablewise.sources.tables import drop_table, quoted, replace_table, table_exists, table_properties
 
 _DEFINITION_PROPERTY = "tablewise.definition"
 
@@ -40,15 +40,14 @@ def drop_view(spark: SparkSession, view: str) -> None:
 
 def create_materialized_view(spark: SparkSession, view: str, query: str) -> None:
     """Store a query's result together with the query, in place of any earlier materialized view of that name."""
-    spark.sql(query)
-    drop_materialized_view(spark, view)
-    definition = f"{sql_literal(_DEFINITION_PROPERTY)} = {sql_literal(query)}"
-    spark.sql(f"CREATE TABLE {quoted(view)} USING parquet TBLPROPERTIES ({definition}) AS {query}")
+    if table_exists(spark, view):
+        _definition(spark, view)
+    replace_table(spark.sql(query), view, properties={_DEFINITION_PROPERTY: query})
 
 
 def refresh_materialized_view(spark: SparkSession, view: str) -> None:
-    """Recompute a materialized view from its stored query."""
-    spark.sql(_definition(spark, view)).write.insertInto(quoted(view), overwrite=True)
+    """Recompute a materialized view from its stored query. If that fails, the view stays as it was."""
+    create_materialized_view(spark, view, _definition(spark, view))
 
 
 def drop_materialized_view(spark: SparkSession, view: str) -> None:
@@ -58,7 +57,7 @@ def drop_materialized_view(spark: SparkSession, view: str) -> None:
 
 
 def _definition(spark: SparkSession, view: str) -> str:
-    query = table_details(spark, view).get("table_properties", {}).get(_DEFINITION_PROPERTY)
+    query = table_properties(spark, view).get(_DEFINITION_PROPERTY)
     if query is None:
         raise ValueError(f"{view} is not a materialized view.")
     return query

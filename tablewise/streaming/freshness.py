@@ -10,10 +10,12 @@ from tablewise.operators.history.events import MATERIALIZATION, asset_events
 from tablewise.operators.layout import spread_out
 from tablewise.operators.lineage.freshness import due_time, minutes_overdue, root_assets, with_policy
 from tablewise.session import checkpoint
-from tablewise.sources.tables import read_table, table_exists
+from tablewise.sources.tables import append_table, read_table, table_exists
 from tablewise.streaming.io import Destination
 
 _EVALUATION = ["asset_key", "evaluated_at"]
+# The partition of the table that holds the evaluations' due times, which come from no batch.
+_PLANNED_BATCH = "-1L"
 
 
 def track_freshness(
@@ -21,9 +23,9 @@ def track_freshness(
 ) -> StreamingQuery:
     """Keep the ``evaluations`` of each root asset with a policy, one for each UTC midnight of a range of days.
 
-    Every evaluation remembers the ``record`` that it rests on, so a late event corrects all the evaluations that it
-    should have counted for. Records past ``last_day`` wait in rows without a due time, so that starting again with a
-    later ``last_day`` adds the new evaluations without rereading the log.
+    A batch stores only the newest ``record`` of each asset and day, under the first evaluation for which it counts.
+    Reading carries it on to the later ones, so a late event corrects all of them. Records past ``last_day`` wait,
+    so that starting again with a later ``last_day`` adds the new evaluations without rereading the log.
     """
     spark, watched = log.sparkSession, checkpoint(with_policy(root_assets(assets, deps)))
 
@@ -37,19 +39,27 @@ def track_freshness(
             .join(watched, "asset_key", "left_semi")
             .selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS due_at", "CAST(NULL AS DOUBLE) AS max_lag_minutes")
         )
-        destination.merge(news, ["asset_key"], _evaluate)
+        destination.merge(news, batch_no, _one_per_evaluation)
 
-    planned = _planned_evaluations(watched, first_day, last_day)
-    if resuming := table_exists(spark, destination.table):
-        planned = planned.join(evaluations(read_table(spark, destination.table)), _EVALUATION, "left_anti")
-    if not (resuming and planned.isEmpty()):
-        destination.merge(planned, ["asset_key"], _evaluate)
+    planned = _planned_evaluations(watched, first_day, last_day).withColumn("batch_no", F.expr(_PLANNED_BATCH))
+    if table_exists(spark, destination.table):
+        earlier = read_table(spark, destination.table).where(f"batch_no = {_PLANNED_BATCH}")
+        planned = planned.join(earlier, _EVALUATION, "left_anti")
+    append_table(planned, destination.table, partition_by=["batch_no"])
     return destination.for_each_batch(log, take)
 
 
 def evaluations(stored: DataFrame) -> DataFrame:
     """The ``minutes_overdue`` and ``previous_minutes_overdue`` in the table of ``track_freshness``."""
-    return stored.where("due_at IS NOT NULL").select(*_EVALUATION, "minutes_overdue", "previous_minutes_overdue")
+    # An asset has one row per day in this window, however many events it has.
+    so_far = Window.partitionBy("asset_key").orderBy("evaluated_at")
+    return (
+        _one_per_evaluation(stored)
+        .withColumn("data_time", F.max("record").over(so_far)["ts"])
+        .where("due_at IS NOT NULL")
+        .select(*_EVALUATION, minutes_overdue().alias("minutes_overdue"))
+        .withColumn("previous_minutes_overdue", F.lag("minutes_overdue").over(so_far))
+    )
 
 
 def _planned_evaluations(watched: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -60,14 +70,6 @@ def _planned_evaluations(watched: DataFrame, first_day: date, last_day: date) ->
     return days.select(*_EVALUATION, no_record, due_time(F.col("evaluated_at")).alias("due_at"), "max_lag_minutes")
 
 
-def _evaluate(rows: DataFrame) -> DataFrame:
-    # An asset has one row per day in this window, however many events it has.
-    so_far = Window.partitionBy("asset_key").orderBy("evaluated_at")
-    return (
-        rows.groupBy(*_EVALUATION)
-        .agg(*[F.max(name).alias(name) for name in ("record", "due_at", "max_lag_minutes")])
-        .withColumn("record", F.max("record").over(so_far))
-        .withColumn("data_time", F.col("record.ts"))
-        .withColumn("minutes_overdue", minutes_overdue())
-        .withColumn("previous_minutes_overdue", F.lag("minutes_overdue").over(so_far))
-    )
+def _one_per_evaluation(rows: DataFrame) -> DataFrame:
+    figures = [F.max(name).alias(name) for name in ("record", "due_at", "max_lag_minutes")]
+    return rows.groupBy(*_EVALUATION).agg(*figures)

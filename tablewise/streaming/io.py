@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewise.session import checkpoint
 from tablewise.sources.files import reading_options
-from tablewise.sources.tables import append_table, create_table, merge_rows, quoted, table_exists
+from tablewise.sources.tables import create_table, drop_partition, overwrite_partitions, quoted, read_table
+
+# Unless told otherwise, Spark passes over a new file whose modification time is a week behind the newest.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_new_files(
@@ -22,9 +24,14 @@ def read_new_files(
     files_per_batch: int | None = None,
     **options: Any,
 ) -> DataFrame:
-    """A stream of the files that are added to a folder, oldest first. Kinds and options are those of ``read_files``."""
+    """A stream of the files that are added to a folder, oldest first, however old they claim to be.
+
+    Kinds and options are those of ``read_files``, but a delimited file's header must be in the order of the schema.
+    The stream remembers every file's name; Spark's options ``cleanSource`` and ``sourceArchiveDir`` archive the files.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, schema=schema, **reading_options(kind, latestFirst=False, **limit, **options))
+    options = {"latestFirst": False, "maxFileAge": _ANY_FILE_AGE, **limit, **options}
+    return spark.readStream.load(path, schema=schema, **reading_options(kind, **options))
 
 
 @dataclass(frozen=True)
@@ -32,13 +39,17 @@ class Destination:
     """The table that a stream maintains, and the folder in which the stream keeps its progress.
 
     With an ``interval`` such as ``"30 seconds"`` the stream keeps running; without one it takes what has arrived and
-    stops. A table that is updated by key is divided into ``buckets``, a number that must not change afterwards.
+    stops. A table that is updated by key is compacted after ``compact_after`` batches, which must not change later.
     """
 
     table: str
     progress: str
     interval: str | None = None
-    buckets: int = 8
+    compact_after: int = 8
+
+    def __post_init__(self) -> None:
+        if self.compact_after < 2:
+            raise ValueError("It takes at least two batches to compact.")
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Append each row exactly once. The sink's own log hides the files of a batch that did not finish."""
@@ -46,23 +57,40 @@ class Destination:
         return self._writer(stream).toTable(quoted(self.table), format="parquet", outputMode="append")
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch and its number to a function. After a failure the last batch may come again."""
-        return self._writer(stream).foreachBatch(handle).start()
+        """Hand each batch's new or changed rows, and its number, to a function. The last batch may come again."""
+        return self._writer(stream).outputMode("update").foreachBatch(handle).start()
 
-    def merge(self, news: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert news by key; only the buckets of those keys are read and rewritten.
+    def store_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Make the rows the partition ``batch_no`` of the table, so that a batch that comes again replaces its own."""
+        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        create_table(rows.sparkSession, self.table, numbered.schema, partition_by=["batch_no"])
+        if batch_no == 0 and not read_table(rows.sparkSession, self.table).where("batch_no > 0").isEmpty():
+            raise ValueError(f"{self.table} was written by a stream whose progress is not in {self.progress}.")
+        overwrite_partitions(numbered, self.table)
 
-        ``combine`` reduces stored rows and news together to each key's new rows. If it is indifferent to repeats, so
-        is the table to a batch that comes again.
-        """
+    def merge(self, news: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert by storing a batch's news as a delta. A reader gets the current rows by applying ``combine`` to all.
 
-        def bucketed(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int"))
+        ``combine`` reduces rows to one per key, and must be indifferent to their order and to repeats. Most batches
+        neither read nor rewrite anything. Every n-th also takes in the last n deltas, every n²-th the last n², and so
+        on, so that both the deltas and the times a row is rewritten grow only with the logarithm of the batches.
 
-        if table_exists(news.sparkSession, self.table):
-            merge_rows(checkpoint(bucketed(news)), self.table, lambda rows: bucketed(combine(rows.drop("bucket"))))
-        else:
-            append_table(bucketed(combine(news)), self.table, partition_by=["bucket"])
+        Deltas that were taken in are dropped by the next batch, when the one that took them can no longer come again.
+        """
+        spark = news.sparkSession
+        for absorbed in self._taken_in_by(batch_no - 1):
+            drop_partition(spark, self.table, {"batch_no": absorbed})
+        if earlier := self._taken_in_by(batch_no):
+            deltas = read_table(spark, self.table).where(F.col("batch_no").isin(earlier))
+            news = combine(news.unionByName(deltas.drop("batch_no")))
+        self.store_batch(news, batch_no)
+
+    def _taken_in_by(self, batch_no: int) -> list[int]:
+        taken, stride = [], 1
+        while batch_no > 0 and (batch_no + 1) % (stride * self.compact_after) == 0:
+            taken += [batch_no - stride * back for back in range(1, self.compact_after)]
+            stride *= self.compact_after
+        return taken
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

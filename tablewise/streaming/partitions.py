@@ -15,25 +15,26 @@ from tablewise.session import overridden
 from tablewise.streaming.io import Destination
 
 
-def keep_partition_status(
-    log: DataFrame, runs: DataFrame, assets: DataFrame, destination: Destination
-) -> StreamingQuery:
-    """Keep the latest plan, latest write and ``status`` of each asset and key, from each batch's events alone.
+def keep_partition_status(log: DataFrame, assets: DataFrame, destination: Destination) -> StreamingQuery:
+    """Keep the latest plan and the latest write of each asset and key, from each batch's events alone.
 
     Keys are kept even if their partition does not exist yet, since it may once its window ends.
     """
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        news = partition_activity(batch, assets)
-        destination.merge(news, PARTITION, lambda activity: with_status(merge_activity(activity), runs))
+        destination.merge(partition_activity(batch, assets), batch_no, merge_activity)
 
     return destination.for_each_batch(log, take)
 
 
-def existing_statuses(stored: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
-    """From the table of ``keep_partition_status``, the partitions that exist at ``as_of`` and are not missing."""
+def existing_statuses(stored: DataFrame, runs: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
+    """From the table of ``keep_partition_status``, the partitions that exist at ``as_of`` and are not missing.
+
+    The runs are consulted only now, so a run that fails after its last event still shows.
+    """
     existing = never_broadcast(partitions(assets.where(PARTITIONED), as_of))
-    return stored.where("status IS NOT NULL").join(existing, PARTITION, "left_semi").select(*PARTITION, "status")
+    statuses = with_status(merge_activity(stored), runs).where("status IS NOT NULL")
+    return statuses.join(existing, PARTITION, "left_semi").select(*PARTITION, "status")
 
 
 def emit_closed_partitions(

@@ -7,15 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewise.operators.history.assets import latest_per_partition
 from tablewise.operators.history.events import MATERIALIZATION, asset_events, error_class
 from tablewise.operators.history.runs import STATUS_OF_EVENT
-from tablewise.operators.joins import enrich_join
 from tablewise.operators.partitions.spine import PARTITION
 from tablewise.operators.ranking import latest_per_key
-from tablewise.session import checkpoint
-from tablewise.sources.tables import create_table, overwrite_partitions, read_table
+from tablewise.session import busy_tasks, overridden
 from tablewise.streaming.io import Destination
 
-_ACCEPTED_REQUESTS = "tick_id BIGINT, pos INT, instigator STRING, run_key STRING, job_name STRING, batch_no BIGINT"
 _RUN_KEY = ["instigator", "run_key"]
+# Keys that never expire outgrow the heap, on which Spark's default state store keeps them.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def keep_latest_materializations(log: DataFrame, assets: DataFrame, destination: Destination) -> StreamingQuery:
@@ -23,11 +27,16 @@ def keep_latest_materializations(log: DataFrame, assets: DataFrame, destination:
 
     def take(batch: DataFrame, batch_no: int) -> None:
         newest = latest_per_partition(asset_events(batch, assets, MATERIALIZATION)).drop("n_events")
-        destination.merge(newest, PARTITION, lambda events: latest_per_key(events, PARTITION, ["event_id"]))
+        destination.merge(newest, batch_no, latest_materializations)
 
     return destination.for_each_batch(log, take)
 
 
+def latest_materializations(stored: DataFrame) -> DataFrame:
+    """The current rows of the table of ``keep_latest_materializations``."""
+    return latest_per_key(stored.drop("batch_no"), PARTITION, ["event_id"])
+
+
 def feed_run_status(log: DataFrame, runs: DataFrame, status: str, destination: Destination) -> StreamingQuery:
     """Append one alert for every event that gives a known run a status, with the run's job and partition."""
     event_types = [event_type for event_type, given in STATUS_OF_EVENT.items() if given == status]
@@ -50,20 +59,21 @@ def _run_requests(ticks: DataFrame) -> DataFrame:
 def accept_run_requests(ticks: DataFrame, destination: Destination) -> StreamingQuery:
     """Append the first request of each sensor and run key, and every request without a key. Keys never expire.
 
-    The accepted requests are themselves the memory of the keys. Each batch owns one partition of the table and
-    looks only at earlier ones, so a batch that comes again replaces what it wrote before.
+    The keys live in Spark's state store, where a batch looks up only its own. A key is new if it was first and last
+    seen in the same batch.
     """
-    create_table(ticks.sparkSession, destination.table, _ACCEPTED_REQUESTS, partition_by=["batch_no"])
-
-    def take(batch: DataFrame, batch_no: int) -> None:
-        requests = _run_requests(batch)
-        keyed = requests.where("run_key != ''").groupBy(*_RUN_KEY)
-        firsts = checkpoint(keyed.agg(F.expr("min(struct(tick_id, pos, job_name)) AS first")))
-        earlier = read_table(batch.sparkSession, destination.table).where(F.col("batch_no") < batch_no)
-        # Looking the batch's keys up in the table, rather than the reverse, spares the table a shuffle.
-        blocked = enrich_join(earlier.select(*_RUN_KEY), firsts.select(*_RUN_KEY), _RUN_KEY, "left_semi")
-        unseen = firsts.join(blocked, _RUN_KEY, "left_anti").select(*_RUN_KEY, "first.*")
-        accepted = unseen.unionByName(requests.where("coalesce(run_key, '') = ''"))
-        overwrite_partitions(accepted.withColumn("batch_no", F.lit(batch_no)), destination.table)
-
-    return destination.for_each_batch(ticks, take)
+    requests = _run_requests(ticks).withColumn("_batch_time", F.current_timestamp())
+    firsts = (
+        requests.where("run_key != ''")
+        .groupBy(*_RUN_KEY)
+        .agg(
+            F.expr("min(struct(tick_id, pos, job_name)) AS first"),
+            F.expr("min(_batch_time) = max(_batch_time) AS is_new"),
+        )
+        .where("is_new")
+        .select(*_RUN_KEY, "first.*")
+    )
+    accepted = requests.where("coalesce(run_key, '') = ''").drop("_batch_time").unionByName(firsts)
+    stores = {"spark.sql.shuffle.partitions": str(busy_tasks(ticks.sparkSession))}
+    with overridden(ticks.sparkSession, {**_STATE_ON_DISK, **stores}):
+        return destination.for_each_batch(accepted, destination.store_batch)

@@ -1,5 +1,8 @@
 """Streaming jobs over several deliveries, with a stop after each and a batch that comes twice."""
 
+import os
+import time
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -73,6 +76,21 @@ def test_each_file_is_ingested_once(deliver):
     assert_rows(target, [row, row])
 
 
+def test_a_file_that_looks_old_is_ingested_and_a_strange_header_is_refused(deliver, tmp_path):
+    def ingest(*rows):
+        return deliver(lambda files, destination: destination.append(files), rows, "temperatures", "csv")
+
+    ingest(("new", "", ""))
+    old = tmp_path / "inbox" / "old.csv"
+    old.write_text("station,valid_at,tmpf\nold,,\n")
+    os.utime(old, (0, time.time() - timedelta(30).total_seconds()))
+    for _ in range(2):
+        assert_rows(ingest().select("station"), [("new",), ("old",)])
+    old.with_name("exchanged.csv").write_text("tmpf,valid_at,station\n1,,A\n")
+    with pytest.raises(StreamingQueryException, match="exchanged.csv"):
+        ingest()
+
+
 def test_a_lower_id_never_replaces_a_higher_one(spark, deliver, deliver_and_crash):
     assets = table(spark, "asset_nodes", [{"asset_key": "a", "wipe_timestamp": datetime(2024, 3, 1)}])
 
@@ -81,7 +99,31 @@ def test_a_lower_id_never_replaces_a_higher_one(spark, deliver, deliver_and_cras
 
     deliver(job, [event(5), event(6, key="x")])
     deliver_and_crash(job, [event(4), event(7, key="x"), event(9, ts=datetime(2024, 3, 1))])
-    assert_rows(deliver(job, [event(1, PLANNED)]).select("partition_key", "event_id"), [(None, 5), ("x", 7)])
+    latest = sensors.latest_materializations(deliver(job, [event(1, PLANNED)]))
+    assert_rows(latest.select("partition_key", "event_id"), [(None, 5), ("x", 7)])
+
+
+def test_a_batch_leaves_earlier_files_alone_until_it_compacts_them(spark, deliver, deliver_and_crash):
+    assets = table(spark, "asset_nodes", [])
+
+    def job(log, destination):
+        return sensors.keep_latest_materializations(log, assets, replace(destination, compact_after=2))
+
+    deliver(job, [event(1, key="x"), event(2, key="y")])
+    compacted = {path for path in deliver(job, [event(3, key="x")]).inputFiles() if "batch_no=1" in path}
+    stored = deliver(job, [event(4, key="z")])
+    assert compacted < set(stored.inputFiles())
+    assert_rows(stored.select("batch_no", "event_id"), [(1, 2), (1, 3), (2, 4)])
+    deliver_and_crash(job, [event(5, key="z")])
+    assert_rows(deliver(job, [event(6, key="x")]).select("batch_no", "event_id"), [(3, 2), (3, 3), (3, 5), (4, 6)])
+
+
+def test_a_stream_without_its_progress_does_not_overwrite_batches(spark, schema, tmp_path):
+    destination = Destination(f"{schema}.target", str(tmp_path))
+    for batch_no in (0, 0, 1):
+        destination.store_batch(spark.range(1), batch_no)
+    with pytest.raises(ValueError, match="progress"):
+        destination.store_batch(spark.range(1), 0)
 
 
 def test_status_feed_watches_the_given_status(spark, deliver):
@@ -109,8 +151,8 @@ def test_a_write_by_the_planning_run_clears_a_failure(spark, deliver):
     runs = table(spark, "runs", [{"run_id": "r", "status": "FAILURE"}])
 
     def statuses_after(events):
-        stored = deliver(lambda log, to: partitions.keep_partition_status(log, runs, assets, to), events)
-        return partitions.existing_statuses(stored, assets, datetime(2024, 4, 1)).drop("asset_key")
+        stored = deliver(lambda log, to: partitions.keep_partition_status(log, assets, to), events)
+        return partitions.existing_statuses(stored, runs, assets, datetime(2024, 4, 1)).drop("asset_key")
 
     plans = [event(1, PLANNED, key="x"), event(2, PLANNED, run="unknown", key="y"), event(3, key="no such key")]
     assert_rows(statuses_after(plans), [("x", "FAILED"), ("y", "MATERIALIZING")])

@@ -1,6 +1,8 @@
 """Changing catalog tables: rows, slices, views, replicas and branches."""
 
+import re
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -66,6 +68,91 @@ def test_a_failing_change_leaves_the_table_as_it_was(spark, items):
     assert_rows(tables.read_table(spark, items), before)
 
 
+@pytest.mark.parametrize("replace", [tables.replace_table, partial(replication.sync_table, mode="full_overwrite")])
+def test_a_replacement_that_fails_while_it_writes_leaves_the_old_rows(spark, items, replace):
+    before = tables.read_table(spark, items).collect()
+    with pytest.raises(Exception, match="made-up failure"):
+        replace(spark.range(0, 4, 1, 4).selectExpr("IF(id < 3, id, raise_error('made-up failure')) AS n"), items)
+    assert_rows(tables.read_table(spark, items), before)
+    replace(tables.read_table(spark, items).select("size").where("size > 1"), items)
+    assert_rows(tables.read_table(spark, items), [(3,), (4,)])
+
+
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+def test_a_replacement_that_is_interrupted_while_it_switches_loses_nothing(spark, items, monkeypatch, renames_done):
+    before, rename, renames = tables.read_table(spark, items).select("id").collect(), tables._rename, []
+
+    def rename_or_crash(*arguments):
+        if len(renames) < renames_done:
+            renames.append(rename(*arguments))
+        if len(renames) == renames_done:
+            raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(tables, "_rename", rename_or_crash)
+        tables.replace_table(table(spark, ITEM, [(9, 9, "new")]), items, ["color"])
+    assert_rows(tables.read_table(spark, items).select("id"), before if renames_done < 2 else [(9,)])
+    assert_rows(tables.replace_table(spark.range(1), items), [(0,)])
+
+
+def test_a_replacement_keeps_partitions_with_any_names(spark, items):
+    before = tables.read_table(spark, items).collect()
+    assert_rows(tables.replace_table(tables.read_table(spark, items), items, ["color"]), before)
+    tables.delete_where(spark, items, "id = 3")
+    assert_rows(tables.read_table(spark, items), [row for row in before if row.id != 3])
+
+
+def test_a_failing_refresh_leaves_the_view_stale(spark, schema):
+    base, view = f"{schema}.items", f"{schema}.shares"
+    tables.append_table(table(spark, ITEM, [(1, 2, None)]), base)
+    views.create_materialized_view(spark, view, f"SELECT id / size AS share FROM {base}")
+    tables.append_table(table(spark, ITEM, [(1, 0, None)]), base)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        views.refresh_materialized_view(spark, view)
+    assert_rows(tables.read_table(spark, view), [(0.5,)])
+
+
+def test_delete_matching_treats_null_as_a_value(spark, items):
+    tables.delete_matching(table(spark, "id INT", [(None,), (3,), (3,), (8,)]), items)
+    assert_rows(tables.read_table(spark, items).select("id"), [(1,), (2,)])
+
+
+def test_the_search_of_a_delete_is_pruned_and_pushed(spark, schema, monkeypatch):
+    name, plans, frame = f"{schema}.items", [], type(spark.range(1))
+    tables.append_table(table(spark, ITEM, [(1, 1, "red"), (2, 2, "blue")]), name, ["color"])
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(physical_plan(df)) or collect(df))
+    tables.delete_where(spark, name, "color = 'red' AND size > 5")
+    assert any(re.search(r"PartitionFilters: .*= red.*PushedFilters: .*GreaterThan\(size,5\)", plan) for plan in plans)
+
+
+@pytest.mark.parametrize("kind", ["TIMESTAMP_NTZ", "TIMESTAMP", "STRING"])
+def test_the_cursor_of_a_sync_reaches_the_scan(spark, schema, tmp_path, monkeypatch, kind):
+    name, plans = f"{schema}.copy", []
+    times = spark.range(3).selectExpr("id", f"CAST(concat('2024-03-10 02:30:0', id, '.000001') AS {kind}) AS at")
+    times.write.parquet(str(tmp_path / "source"))
+    replication.sync_table(times.where("id < 2"), name, "incremental_append", "at")
+    monkeypatch.setattr(replication, "insert_rows", lambda rows, _: plans.append((physical_plan(rows), rows)))
+    replication.sync_table(spark.read.parquet(str(tmp_path / "source")), name, "incremental_append", "at")
+    [(plan, rows)] = plans
+    assert "GreaterThan(at," in plan
+    assert_rows(rows.select("id"), [(2,)])
+
+
+def test_a_branch_writes_and_reads_only_the_folders_concerned(spark, schema):
+    columns, branch = "partition_key STRING, day STRING", Branch("dev", f"{schema}.dev", f"{schema}.main", ["day"])
+    hours = table(spark, columns, [("mon-1", "mon"), ("mon-2", "mon"), ("tue-1", "tue")])
+    tables.append_table(hours, branch.parent_table, branch.partition_by)
+    branch.write(hours)
+    before = set(tables.read_table(spark, branch.table).inputFiles())
+    branch.write(hours.where("partition_key = 'mon-1'"))
+    assert ["day=tue" in path for path in before & set(tables.read_table(spark, branch.table).inputFiles())] == [True]
+    writes = table(spark, "id INT, partition_key STRING, body STRING", [(1, "mon-2", '{"metadata":{"branch":"dev"}}')])
+    monday = branch.read(writes, [Keys("day", ["mon"])])
+    assert len(re.findall(r"PartitionFilters: [^]]*= mon", physical_plan(monday))) == 2
+    assert_rows(monday, [("mon-1", "mon", "parent"), ("mon-2", "mon", "dev")])
+
+
 def test_untouched_partitions_keep_their_files(spark, schema):
     name = f"{schema}.items"
     stored = tables.replace_table(table(spark, ITEM, [(1, 1, "red"), (2, 2, "red"), (3, 3, "blue")]), name, ["color"])
