@@ -96,6 +96,14 @@ def window_key(start: Column, zone: Column, hourly: Column) -> Column:
     return F.replace(F.left(local.cast("string"), F.when(hourly, 16).otherwise(10)), F.lit(" "), F.lit("-"))
 
 
+def format_local(local: Column, pattern: Column) -> Column:
+    """A time in one of Spark's date patterns, which may differ by row. The time of day is ``HH``, ``mm`` and ``ss``."""
+    for letters, position in (("HH", 12), ("mm", 15), ("ss", 18)):
+        outside_quotes = F.lit(f"{letters}(?=([^']*'[^']*')*[^']*$)")
+        pattern = F.regexp_replace(pattern, outside_quotes, F.substring(local.cast("string"), position, 2))
+    return F.call_function("date_format", local.cast("date"), pattern)
+
+
 def format_with_offset(utc: ColumnOrName) -> Column:
     """A UTC time as ``yyyy-MM-dd HH:mm:ss.SSSSSS +0000``."""
     seconds = F.substring(as_column(utc).cast("string"), 1, 19)

@@ -2,16 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import literal
 from tablewise.functions.missing import nan_to_null
 from tablewise.functions.times import last_daily_tick, minutes_between
+from tablewise.operators.joins import union_all
 from tablewise.operators.lineage.data_time import complete_through
 from tablewise.operators.lineage.selection import declared_edges
 from tablewise.operators.partitions.calendars import Calendar, assign_partitions
-from tablewise.operators.partitions.spine import PARTITIONED
+from tablewise.operators.partitions.schedules import scheduled_times
+from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, TIME_ONLY, time_windows
+from tablewise.session import checkpoint
 
 
 def with_policy(assets: DataFrame) -> DataFrame:
@@ -59,3 +62,30 @@ def freshness_report(
     else:
         judged = assign_partitions(judged, "evaluated_at", calendar).withColumnRenamed("window_start", "due_at")
     return judged.select("asset_key", "data_time", "due_at", minutes_overdue().alias("minutes_overdue"))
+
+
+def deadline_history(writes: DataFrame, policies: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
+    """How overdue each time-only asset was at every tick of its own ``schedule``, by the writes up to that time.
+
+    A window counts from the moment at which it and all earlier ones have been written. Those moments and the deadlines
+    are merged into one order per asset, so no deadline is paired with a window.
+    """
+    policies = checkpoint(with_policy(policies).where(TIME_ONLY))
+    first_writes = writes.groupBy(*PARTITION).agg(F.min("ts").alias("filled_at"))
+    # An asset has as many rows in these windows as its calendar and its schedule have ticks, however large the log is.
+    asset = Window.partitionBy("asset_key")
+    so_far = asset.orderBy("ordinal")
+    unbroken = F.count("filled_at").over(so_far) == F.col("ordinal") + 1
+    advances = (
+        time_windows(policies, as_of)
+        .join(first_writes, PARTITION, "left")
+        .select("asset_key", "window_end", F.when(unbroken, F.max("filled_at").over(so_far)).alias("due_at"))
+        .dropna()
+    )
+    deadlines = scheduled_times(policies.select("asset_key", "max_lag_minutes", "schedule"), since, as_of, "due_at")
+    return (
+        union_all([advances, deadlines.drop("schedule")])
+        .withColumn("data_time", F.max("window_end").over(asset.orderBy("due_at")))
+        .where("window_end IS NULL")
+        .select("asset_key", "due_at", "data_time", minutes_overdue().alias("minutes_overdue"))
+    )

@@ -49,18 +49,18 @@ def expand_key_ranges(ranges: DataFrame, spine: DataFrame, by: Sequence[str] = (
 def compact_key_ranges(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge rows of a spine into maximal runs of consecutive partitions that agree in the ``by`` columns.
 
-    Each run has its inclusive ``first_key`` and ``last_key``, ``n_partitions``, ``range_start`` and ``range_end``.
+    Each run has its inclusive ``first_key`` and ``last_key``, and ``n_partitions``. Runs of rows that have time
+    windows also have ``range_start`` and ``range_end``.
     """
-    group = ["asset_key", *by]
-    members = checkpoint(members.select(*group, "partition_key", "ordinal", "window_start", "window_end"))
+    group, window = ["asset_key", *by], [name for name in ("window_start", "window_end") if name in members.columns]
+    members = checkpoint(members.select(*group, "partition_key", "ordinal", *window))
     # Within a run, the ordinal and the member's own number rise together.
     runs = number_rows(members, ["ordinal"], "_number", group).groupBy(*group, F.expr("ordinal - _number AS _run"))
     return runs.agg(
         F.min_by("partition_key", "ordinal").alias("first_key"),
         F.max_by("partition_key", "ordinal").alias("last_key"),
         F.count("*").alias("n_partitions"),
-        F.min("window_start").alias("range_start"),
-        F.max("window_end").alias("range_end"),
+        *([F.min("window_start").alias("range_start"), F.max("window_end").alias("range_end")] if window else []),
     ).drop("_run")
 
 

@@ -1,13 +1,15 @@
 """The partitions that assets are expected to have, held against the keys in the log."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewise.datasets import load, load_all
 from tablewise.operators.history.events import MATERIALIZATION, asset_events
 from tablewise.operators.lineage.backfills import backfill_partitions
 from tablewise.operators.partitions import coverage, spine
+from tablewise.operators.partitions.dimensions import numbered_keys, status_runs
 from tablewise.operators.partitions.dynamic import apply_requests, partition_requests
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED
 from tablewise.plans import AS_OF
@@ -80,3 +82,21 @@ def dynamic_partition_registry(spark: SparkSession, data_dir: str, schema: str |
     """The partition lists that the sensors' requests have built up, stored so that later requests can follow."""
     table = f"{schema or scratch_schema(spark, 'partitions')}.dynamic_partitions"
     return update_partition_registry(load(spark, data_dir, "job_ticks"), table).drop("added_at")
+
+
+def daily_list_gaps(registry: str, writes: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """For assets partitioned by a stored list and by day, each day's runs of materialized and of missing keys.
+
+    ``registry`` is the table of ``update_partition_registry``, and ``writes`` has ``partitions_def``, the list's key as
+    ``batch``, and ``day``. The lists are taken as they are now, so a key that was deleted since drops out.
+    """
+    lists = read_table(writes.sparkSession, registry)
+    keys = lists.selectExpr("partitions_def AS asset_key", "partition_key AS key", "ordinal")
+    days = F.posexplode(F.sequence(F.lit(first_day), F.lit(last_day)).cast("array<string>")).alias("ordinal", "key")
+    dimensions = {
+        "batch": numbered_keys(keys, ["ordinal"], by=["asset_key"]),
+        "day": keys.select("asset_key").distinct().select("asset_key", days),
+    }
+    written = writes.selectExpr("partitions_def AS asset_key", "batch", "CAST(day AS STRING) AS day")
+    runs = status_runs(dimensions, written, along="batch")
+    return runs.selectExpr("asset_key AS partitions_def", "first_key", "last_key", "status", "n_partitions")

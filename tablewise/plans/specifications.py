@@ -12,20 +12,22 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def specification(job: Callable) -> str | None:
     """The statement in the file ``<job>.sql`` beside the job's module, or ``None`` if there is no such file.
 
-    A line ``-- uses: a, b`` makes the queries of those names in ``shared_sql`` available to it as tables.
+    A line ``-- uses: a, b`` makes the queries of those names available to it as tables. They lie in a folder
+    ``shared_sql`` beside it, or else in that of all jobs.
     """
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     if not path.exists():
         return None
     statement, shared = path.read_text(encoding="utf-8"), {}
-    _gather(statement, shared)
+    _gather(statement, path.with_name(_SHARED.name), shared)
     tables = ",\n".join(f"{name} AS MATERIALIZED (\n{query})" for name, query in shared.items())
     return f"WITH {tables}\nSELECT * FROM (\n{statement})" if shared else statement
 
 
-def _gather(statement: str, shared: dict[str, str]) -> None:
+def _gather(statement: str, nearby: Path, shared: dict[str, str]) -> None:
     for name in (name.strip() for line in _USES.findall(statement) for name in line.split(",")):
         if name not in shared:
-            query = (_SHARED / f"{name}.sql").read_text(encoding="utf-8")
-            _gather(query, shared)
+            folder = nearby if (nearby / f"{name}.sql").exists() else _SHARED
+            query = (folder / f"{name}.sql").read_text(encoding="utf-8")
+            _gather(query, nearby, shared)
             shared[name] = query
