@@ -50,6 +50,8 @@ def data_times(log: DataFrame, event_tags: DataFrame, assets: DataFrame, deps: D
     A record of a time-only asset stands for the time through which that asset was complete. An observation of a
     source holds until the source shows another version. Any other record takes the earliest time of the records that
     it actually read, or its own if it has only sources above it and read none. Unknown times give null.
+
+    The reads are first followed back from the latest records, so that times are spread over no record beside them.
     """
     edges = checkpoint(declared_edges(assets, deps).where("child != parent"))
     derived = edges.where("NOT parent_is_source").selectExpr("child AS asset_key", "true AS is_derived").distinct()
@@ -62,9 +64,10 @@ def data_times(log: DataFrame, event_tags: DataFrame, assets: DataFrame, deps: D
     records = events.where(is_write != F.col("is_source"))
 
     traced_edges = edges.join(roles.where("role = 'traced'").selectExpr("asset_key AS child"), "child", "left_semi")
+    latest = checkpoint(records.groupBy("asset_key").agg(F.max("id").alias("node")))
     links, by_calendar, by_observation = run_together(
         log.sparkSession,
-        lambda: _input_links(records, event_tags, traced_edges),
+        lambda: _links_behind(latest, _input_links(records, event_tags, traced_edges)),
         lambda: _calendar_times(records.where("role = 'calendar'"), events.where(is_write), assets, as_of),
         lambda: _observation_times(records.where("role = 'observed'"), event_tags, as_of),
     )
@@ -73,9 +76,9 @@ def data_times(log: DataFrame, event_tags: DataFrame, assets: DataFrame, deps: D
     seeds = union_all([by_calendar, by_observation, roots]).select(
         F.col("id").alias("node"), F.coalesce(epoch_micros("data_time"), F.lit(_UNKNOWN)).alias("cost")
     )
-    earliest = spread(checkpoint(seeds), links).where(F.col("cost") != _UNKNOWN)
-    latest = records.groupBy("asset_key").agg(F.max("id").alias("node")).join(earliest, "node")
-    known = latest.select("asset_key", from_epoch_micros("cost").alias("data_time"))
+    wanted = latest.select("node").union(links.select("source")).distinct()
+    earliest = spread(checkpoint(seeds.join(wanted, "node", "left_semi")), links).where(F.col("cost") != _UNKNOWN)
+    known = latest.join(earliest, "node").select("asset_key", from_epoch_micros("cost").alias("data_time"))
     return assets.select("asset_key").join(known, "asset_key", "left")
 
 
@@ -84,6 +87,12 @@ def _input_links(records: DataFrame, event_tags: DataFrame, edges: DataFrame) ->
     return checkpoint(inputs.selectExpr("input_event_id AS source", "event_id AS target", "0 AS cost"))
 
 
+def _links_behind(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    backwards = links.selectExpr("target AS source", "source AS target", "cost")
+    behind = spread(nodes.selectExpr("node", "0 AS cost"), backwards).selectExpr("node AS target")
+    return checkpoint(links.join(behind, "target", "left_semi"))
+
+
 def _calendar_times(records: DataFrame, writes: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
     """``complete_through`` as of each record: going back through the log, the earliest window yet to be filled."""
     windows = _filled_windows(writes, assets, as_of).select(

@@ -15,6 +15,7 @@ from tablewise.operators.graph import spread
 from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, asset_events
 from tablewise.operators.joins import enrich_join, join_groups, never_broadcast
 from tablewise.operators.layout import spread_out
+from tablewise.operators.lineage.selection import asset_links, downstream_of
 from tablewise.operators.partitions.mappings import BLOCK, describe_edges, named_reads, ruled_reads
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, partitions
 from tablewise.session import checkpoint, run_together
@@ -74,8 +75,12 @@ def _graph(
 
 
 def partition_impact(changes: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
-    """The partitions that some events changed, at ``distance`` 0, and all those downstream of them."""
-    nodes, links = _graph(changes, assets, deps, as_of)
+    """The partitions that some events changed, at ``distance`` 0, and all those downstream of them.
+
+    The descendants of the changed assets are found first, and only they are laid out as partitions.
+    """
+    descendants = downstream_of(changes.select("asset_key").distinct(), asset_links(assets, deps))
+    nodes, links = _graph(changes, checkpoint(assets.join(descendants, "asset_key", "left_semi")), deps, as_of)
     affected = spread_to_readers(nodes.where("record_id IS NOT NULL"), links)
     return never_broadcast(nodes).join(affected, "node").select(*PARTITION, "distance")
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablewise.datasets import load_all
 from tablewise.operators.history.events import MATERIALIZATION, asset_events, filter_events
 from tablewise.operators.lineage import data_time
-from tablewise.operators.lineage.freshness import freshness_report, own_data_times
+from tablewise.operators.lineage.freshness import freshness_report, own_data_times, with_policy
+from tablewise.operators.lineage.selection import with_ancestors
 from tablewise.plans import AS_OF
 from tablewise.plans.lineage.rebuilds import PROVENANCE_TABLES
 
@@ -40,4 +41,5 @@ def freshness_overdue(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def lineage_freshness_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The minutes by which every asset with a policy is overdue, by the data time traced through its lineage."""
     log, tags, assets, deps = load_all(spark, data_dir, *PROVENANCE_TABLES)
-    return freshness_report(data_time.data_times(log, tags, assets, deps, as_of), assets, as_of)
+    relevant = with_ancestors(with_policy(assets), assets, deps)
+    return freshness_report(data_time.data_times(log, tags, relevant, deps, as_of), relevant, as_of)
