@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.times import epoch_micros
 from tablewise.operators.history.events import MATERIALIZATION
 from tablewise.operators.history.runs import FINISHED_STATUSES
+from tablewise.operators.history.steps import step_stats
 from tablewise.operators.joins import enrich_join, union_all
 from tablewise.operators.ordered_joins import join_earlier
 from tablewise.operators.partitions.spine import PARTITION
@@ -38,14 +39,16 @@ def asset_runs(events: DataFrame) -> DataFrame:
     ).select("asset_key", "run_id", "place", "last_event_at", "last_materialization_id")
 
 
-def latest_asset_runs(events: DataFrame, assets: DataFrame, runs: DataFrame, steps: DataFrame) -> DataFrame:
+def latest_asset_runs(events: DataFrame, assets: DataFrame, runs: DataFrame, log: DataFrame) -> DataFrame:
     """The run of each asset's latest event, and the asset's ``progress`` in it while that run is not finished.
 
     The asset is IN_PROGRESS while the step of its op is, and UNSTARTED until the run and that step have begun.
-    ``steps`` comes from ``step_stats``.
+    Of the ``log``, only the steps of those unfinished runs are worked out.
     """
     latest = events.groupBy("asset_key").agg(F.max_by("run_id", "id").alias("run_id"))
-    statuses = runs.selectExpr("run_id", "status AS run_status")
+    latest = checkpoint(latest.join(runs.selectExpr("run_id", "status AS run_status"), "run_id", "left"))
+    unfinished = latest.where(~F.col("run_status").isin(*FINISHED_STATUSES)).select("run_id").distinct()
+    steps = step_stats(enrich_join(log.drop("body"), unfinished, ["run_id"], "left_semi"))
     step_statuses = steps.selectExpr("run_id", "step_key AS op_name", "status AS step_status")
     progress = (
         F.when(F.col("run_status").isNull() | F.col("run_status").isin(*FINISHED_STATUSES), None)
@@ -54,7 +57,6 @@ def latest_asset_runs(events: DataFrame, assets: DataFrame, runs: DataFrame, ste
     )
     return (
         latest.join(assets.select("asset_key", "op_name"), "asset_key")
-        .join(statuses, "run_id", "left")
         .join(step_statuses, ["run_id", "op_name"], "left")
         .select("asset_key", "run_id", "run_status", progress.alias("progress"))
     )

@@ -81,7 +81,9 @@ def decode_events(events: DataFrame, event_tags: DataFrame) -> DecodedEvents:
     fields = {"row_count": json_integer(metadata["row_count"]), "branch": json_string(metadata["branch"])}
     parsed = events.withColumn("body", json_object("body", _METADATA_FIELDS))
     decoded = checkpoint(parsed.withColumns({**fields, "_readable": F.col("body").isNotNull()}).drop("body"))
-    tags = tag_lists(event_tags, "event_id").withColumnRenamed("event_id", "id")
+    chosen = decoded.where("_readable").selectExpr("id AS event_id")
+    own_tags = enrich_join(event_tags, chosen, ["event_id"], "left_semi")
+    tags = tag_lists(own_tags, "event_id").withColumnRenamed("event_id", "id")
     tagged = decoded.where("_readable").drop("_readable").join(tags, "id", "left")
     return DecodedEvents(
         events=tagged.withColumn("tags", F.coalesce("tags", F.array())),

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.json_text import json_string
+from tablewise.functions.missing import nan_to_null
 from tablewise.operators.history.events import MATERIALIZATION, filter_events, with_body
 from tablewise.operators.history.runs import count_events
-from tablewise.operators.joins import join_groups
+from tablewise.operators.joins import enrich_join, join_groups, never_broadcast
 from tablewise.operators.running import WHOLE_GROUP, running_count, running_max, with_running
+from tablewise.session import checkpoint
 
 STEP = ["run_id", "step_key"]
 
@@ -100,3 +102,32 @@ def step_markers(log: DataFrame) -> DataFrame:
         F.expr("max_by(ts, IF(side = 'start', id, NULL)) AS started_at"),
         F.expr("max_by(ts, IF(side = 'end', id, NULL)) AS ended_at"),
     )
+
+
+def step_matrix(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``outcome`` of every step of a job in each partition that the job ran for, and the step's shares of failure.
+
+    A step shows its last success or failure in the partition. If a later run did not settle it again, ``-MISSING`` is
+    appended, and if no run ever did, it is ``MISSING``. ``final_failure_pct`` counts only failures of the last run.
+    """
+    partition, step = ["job_name", "partition_key"], ["job_name", "step_key"]
+    turn = F.struct(F.coalesce(nan_to_null("start_time"), F.lit(0.0)).alias("start"), "id").alias("_turn")
+    runs = runs.where("partition_key IS NOT NULL").select("run_id", *partition, turn)
+    events = enrich_join(log.drop("body"), runs.select("run_id"), ["run_id"], "left_semi")
+    settling = F.when(F.col("status").isin("SUCCESS", "FAILURE"), F.struct("_turn", "run_id", "status"))
+    steps = enrich_join(step_stats(events).select(*STEP, "status"), runs, ["run_id"])
+    seen = checkpoint(steps.groupBy(*partition, "step_key").agg(F.max(settling).alias("_settled")))
+    partitions = checkpoint(runs.groupBy(*partition).agg(F.max("_turn").alias("_last_turn")))
+
+    outcome = "coalesce(_settled.status || IF(_settled._turn = _last_turn, '', '-MISSING'), 'MISSING') AS outcome"
+    matrix = checkpoint(
+        never_broadcast(enrich_join(partitions, checkpoint(seen.select(*step).distinct()), ["job_name"]))
+        .join(seen, [*partition, "step_key"], "left")
+        .selectExpr(*partition, "step_key", outcome, "_settled.run_id")
+    )
+    percent = "CAST((200 * count_if({}) + count(*)) div (2 * count(*)) AS INT) AS {}"
+    shares = matrix.groupBy(*step).agg(
+        F.expr(percent.format("startswith(outcome, 'FAILURE')", "failure_pct")),
+        F.expr(percent.format("outcome = 'FAILURE'", "final_failure_pct")),
+    )
+    return join_groups(matrix, shares, step)

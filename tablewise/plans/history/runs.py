@@ -11,7 +11,7 @@ from tablewise.datasets import load, load_all
 from tablewise.operators.history import runs, steps
 from tablewise.operators.history.assets import latest_asset_runs
 from tablewise.operators.history.events import MATERIALIZATION, PLANNED, asset_events
-from tablewise.operators.history.tags import match_tags, tag_usage
+from tablewise.operators.history.tags import match_tags, tag_columns, tag_usage
 from tablewise.operators.joins import union_all
 from tablewise.operators.ranking import top_n_per_group
 from tablewise.plans import AS_OF
@@ -39,6 +39,11 @@ def step_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.step_markers(load(spark, data_dir, "event_logs"))
 
 
+def partition_step_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every step of every partitioned job in each partition, and how often the step fails."""
+    return steps.step_matrix(*load_all(spark, data_dir, "runs", "event_logs"))
+
+
 def partition_run_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The status and duration of the latest run for each partition of every job."""
     return runs.partition_runs(*load_all(spark, data_dir, "runs", "asset_nodes"), as_of)
@@ -55,7 +60,7 @@ def job_run_timeline(
 def asset_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that last planned or wrote each asset, and whether the asset is waiting or being built in it."""
     log, assets, stored = load_all(spark, data_dir, "event_logs", "asset_nodes", "runs")
-    return latest_asset_runs(asset_events(log, assets, PLANNED, MATERIALIZATION), assets, stored, steps.step_stats(log))
+    return latest_asset_runs(asset_events(log, assets, PLANNED, MATERIALIZATION), assets, stored, log)
 
 
 def run_retry_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +73,12 @@ def latest_runs_matching_tags(
     spark: SparkSession, data_dir: str, wanted: Mapping[str, Collection[str]] = PRODUCTION_DATA_RUNS, n: int = 3
 ) -> DataFrame:
     """Of the runs with the wanted tags, the newest ``n`` for each job and for each team."""
-    matching = match_tags(*load_all(spark, data_dir, "runs", "run_tags"), "run_id", wanted)
-    buckets = matching.selectExpr(
-        "stack(2, 'job', job_name, 'team', tags.team) AS (bucket_by, bucket)", "id", "run_id", "status"
+    stored, tags = load_all(spark, data_dir, "runs", "run_tags")
+    teams = tag_columns(tags, "run_id", {"team": "team"})
+    buckets = match_tags(stored, tags, "run_id", wanted).join(teams, "run_id", "left").selectExpr(
+        "stack(2, 'job', job_name, 'team', team) AS (bucket_by, bucket)", "id", "run_id", "status"
     )
-    newest = top_n_per_group(buckets, ["bucket_by", "bucket"], [F.desc("id")], n)
+    newest = top_n_per_group(buckets.dropna(subset=["bucket"]), ["bucket_by", "bucket"], [F.desc("id")], n)
     return newest.select("bucket_by", "bucket", "place", "run_id", "status")
 
 

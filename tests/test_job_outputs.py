@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tablewise.plans.warehouse.models import build_traffic_models
 from tablewise.plans.weather import daily
 from tablewise.plans.weather.readings import good_readings
 from tablewise.plans.weather.reports import run_peak_report
+from tablewise.sources import run_history, tables
 from tablewise.sources.daily_tables import DailyTable, days_between
 from tablewise.sources.files import write_files
 from tests.support import assert_as_specified, assert_rows, table
@@ -51,6 +53,15 @@ def test_census_report_writes_every_table_and_keeps_undefined_figures(spark, tmp
     assert {"box_plots", "outliers", "preschools", "staff_scatter"} <= {path.name for path in tmp_path.glob("out/*")}
 
 
+def test_census_report_does_not_depend_on_the_order_of_the_columns(spark, small_data_dir, tmp_path):
+    def figures(name, schools):
+        write_files(schools, str(tmp_path / name), "csv", sep=";")
+        return run_census_report(spark, str(tmp_path / name), str(tmp_path / f"{name}_out"))
+
+    schools = load(spark, small_data_dir, "schools")
+    assert_rows(figures("reversed", schools.select(schools.columns[::-1])), figures("declared", schools).collect())
+
+
 def test_peak_report_compares_numbers_and_keeps_text_as_written(spark, tmp_path):
     readings = [("A", "t1", "9"), ("A", "t2", "71.0"), ("A", "", "71.00"), ("unlisted", "t", "1"), ("A", "t", "M")]
     write_files(table(spark, "temperatures", readings), str(tmp_path / "temperatures"), "csv")
@@ -153,3 +164,42 @@ def test_command_line_passes_options_to_the_job(spark, small_data_dir, tmp_path,
     monkeypatch.setattr("tablewise.cli.build_session", lambda: spark)
     main(["hottest_dates", small_data_dir, "--n", "2", "--result", str(tmp_path / "result")])
     assert_rows(spark.read.parquet(str(tmp_path / "result")).select("place").distinct(), [(1,), (2,)])
+
+
+def test_a_failing_update_leaves_the_partition_registry(spark, schema):
+    request = {"partitions_def": "files", "request_type": "ADD", "partition_key": "a"}
+    ticks = table(spark, "job_ticks", [{"id": 1, "status": "SUCCESS", "partition_requests": [request]}])
+    before = update_partition_registry(ticks, f"{schema}.lists").collect()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        failing = F.raise_error("made-up failure").cast("int")
+        patch.setattr(tables, "lay_out_for_folders", lambda rows, _: rows.withColumn("ordinal", failing))
+        update_partition_registry(ticks, f"{schema}.lists")
+    assert_rows(tables.read_table(spark, f"{schema}.lists"), before)
+
+
+def test_each_period_is_a_folder_of_sorted_files_with_all_columns(spark, small_data_dir, tmp_path):
+    JOBS["period_layout_export"](spark, small_data_dir, str(tmp_path), period_hours=7 * 24)
+    log, files = load(spark, small_data_dir, "event_logs"), list(tmp_path.glob("periods/period_no=*/*.parquet"))
+    contents = [pq.ParquetFile(path).read().to_pandas() for path in files]
+    assert sum(map(len, contents)) == log.count()
+    for rows in contents:
+        assert list(rows.columns) == [*log.columns, "period_start"]
+        assert rows.ts.is_monotonic_increasing and rows.period_start.nunique() == 1
+
+
+def test_a_purge_that_was_interrupted_is_completed_by_the_next(spark, awkward_dir, schema):
+    delete_matching = run_history.delete_matching
+
+    def fail_at_the_assets(keys, name):
+        if name.endswith("asset_keys"):
+            raise RuntimeError("made-up crash")
+        delete_matching(keys, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(run_history, "delete_matching", fail_at_the_assets)
+        with pytest.raises(RuntimeError, match="made-up crash"):
+            JOBS["run_history_purge"](spark, awkward_dir, schema)
+        patch.setattr(run_history, "delete_matching", delete_matching)
+        patch.setattr("tablewise.plans.history.storage.store_history", lambda *_: None)
+        remaining = JOBS["run_history_purge"](spark, awkward_dir, schema)
+    assert_as_specified(JOBS["run_history_purge"], remaining, awkward_dir)
