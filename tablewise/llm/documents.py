@@ -72,6 +72,21 @@ def counting(first: Column | int, last: Column) -> Column:
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array().cast("array<int>"))
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each position of an array, the ``width`` values from there on reduced to one, in logarithmically many passes.
+
+    ``combine`` gets the results for two stretches that may overlap. Near the end of the array the second is null.
+    """
+
+    def widened(stretches: Column, step: int) -> Column:
+        return let(stretches, lambda own: F.transform(own, lambda first, at: combine(first, F.get(own, at + step))))
+
+    reach = 1
+    while reach < width:
+        values, reach = widened(values, min(reach, width - reach)), 2 * reach
+    return values
+
+
 @contextmanager
 def interim_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that writes a table to a new folder within the shared one, and reads it back.

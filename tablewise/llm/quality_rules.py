@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.documents import WORD, counting, let, texts, words_of
+from tablewise.llm.documents import WORD, counting, let, sliding, texts, words_of
 
 REPEAT_WINDOW = 8
 
@@ -76,14 +76,14 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = counting(1, F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    """Most texts repeat no window, which their hashes show. Only in the others are the windows spelled out."""
 
-    def count(all_windows: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(all_windows)) < F.size(all_windows)
-        return F.when(has_repeats, let(_repeated_starts(all_windows), _words_covered)).otherwise(0)
+    def window_at(start: Column) -> Column:
+        return F.concat_ws(" ", *[F.get(words, start + offset) for offset in range(REPEAT_WINDOW)])
 
-    return let(windows, count)
+    windows = F.transform(counting(0, F.size(words) - REPEAT_WINDOW), window_at)
+    may_repeat = F.size(F.array_distinct(sliding(words, REPEAT_WINDOW, F.xxhash64))) < F.size(words)
+    return F.when(may_repeat, let(_repeated_starts(windows), _words_covered)).otherwise(0)
 
 
 def _repeated_starts(windows: Column) -> Column:
