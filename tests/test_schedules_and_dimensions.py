@@ -74,7 +74,8 @@ def test_windows_read_the_parent_windows_that_their_shifted_span_overlaps(spark)
     states = audit.where("asset_key = 'workdays'").select("partition_key", "state")
     assert_rows(states, [("6", "filled"), ("7", "missing"), ("10", "missing"), ("8", "unexpected")])
 
-    deps = [("workdays", "shifts"), ("workdays", "workdays", None, -2, -1), ("shifts", "workdays"), ("abroad", "shifts")]
+    own_past = ("workdays", "workdays", None, -2, -1)
+    deps = [("workdays", "shifts"), own_past, ("shifts", "workdays"), ("abroad", "shifts")]
     edges, rejected = calendar_edges(assets, table(spark, "asset_deps", deps))
     assert_rows(rejected, [("abroad", "shifts", "Asia/Tokyo", "UTC")])
     inputs = window_inputs(edges, audit, may(11)).where("child = 'workdays' OR child_key = '9-16'").drop("child")
@@ -123,14 +124,16 @@ def test_each_dimension_has_a_mapping_of_its_own(spark, parent):
     paired = reads(parent, child, DimensionMapping("kind", "letter", pairs), DimensionMapping("size", "number"))
     assert paired == {"x|1": "a|1 b|1", "y|1": "b|1", "x|3": None, "y|3": None}
     only_a = DimensionMapping("kind", "letter", dimensions.specific_keys("ac"))
-    assert set(reads(parent, child, only_a, DimensionMapping("size", "number", dimensions.last_key)).values()) == {"a|1"}
+    only_last = DimensionMapping("size", "number", dimensions.last_key)
+    assert set(reads(parent, child, only_a, only_last).values()) == {"a|1"}
 
 
 def test_one_dimension_is_chosen_by_name_in_either_direction(spark, parent):
     single = {"name": listed_keys(spark, "a1")}
     assert reads(parent, single, DimensionMapping("name", "letter")) == {"a": "a|1 a|2", "1": None}
     assert reads(parent, single, DimensionMapping("name", "number")) == {"a": None, "1": "a|1 b|1"}
-    assert reads(single, parent, DimensionMapping("letter", "name")) == {"a|1": "a", "a|2": "a", "b|1": None, "b|2": None}
+    fanned_out = reads(single, parent, DimensionMapping("letter", "name"))
+    assert fanned_out == {"a|1": "a", "a|2": "a", "b|1": None, "b|2": None}
     with pytest.raises(ValueError, match="no dimension 'colour'"):
         reads(parent, single, DimensionMapping("name", "colour"))
 

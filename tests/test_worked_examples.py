@@ -138,10 +138,10 @@ def test_a_gap_ends_completeness_and_only_exact_keys_are_valid(given):
 
 
 def test_each_sensor_follows_the_cursor_of_its_latest_tick(given):
-    cursors = [("rewound", 9), ("rewound", 1), ("new", None), ("current", 4)]
+    cursors = [(1, "rewound", 9), (2, "rewound", 1), (3, "new", None), (4, "current", 4)]
     run = given(
         event_logs=[event(1, "a", "x"), event(2, "a", "x"), event(3, "a"), event(4, "a", "x", run="last")],
-        job_ticks=[{"id": n, "instigator": by, "asset_key": "a", "cursor_id": at} for n, (by, at) in enumerate(cursors)],
+        job_ticks=[{"id": n, "instigator": by, "asset_key": "a", "cursor_id": at} for n, by, at in cursors],
     )
     keyed = [("rewound", "a", "x", 4, "last", 2), ("new", "a", "x", 4, "last", 3)]
     assert_rows(run("sensor_unconsumed_events"), keyed + [(by, "a", None, 3, "r", 1) for by in ("rewound", "new")])
@@ -163,13 +163,15 @@ def test_runs_by_partition_by_root_and_by_tag(given):
     )
     unstarted = [("job", key, None, "NOT_STARTED", None, 2) for key in "yz"]
     assert_rows(run("partition_run_summary"), [("job", "x", "third", "SUCCESS", 2.5, 1), *unstarted])
-    assert_rows(run("run_retry_groups"), [("first", "FAILURE", 3, ["second", "first"]), ("deleted", None, 2, ["orphan"])])
+    groups = [("first", "FAILURE", 3, ["second", "first"]), ("deleted", None, 2, ["orphan"])]
+    assert_rows(run("run_retry_groups"), groups)
     newest = run("latest_runs_matching_tags", wanted={"env": ["prod"]}, n=1)
     assert_rows(newest, [("job", "job", 1, "third", "SUCCESS"), ("team", "data", 1, "first", "FAILURE")])
 
 
 def test_a_rerun_that_skips_a_step_marks_its_earlier_outcome(given):
-    endings = [("old", "load", "SUCCESS"), ("old", "sum", "FAILURE"), ("new", "sum", "SKIPPED"), ("y", "sum", "FAILURE")]
+    endings = [("old", "load", "SUCCESS"), ("old", "sum", "FAILURE"), ("new", "sum", "SKIPPED")]
+    endings += [("y", "sum", "FAILURE")]
     run = given(
         runs=[
             run_row("old", "FAILURE", 2, partition_key="x", start_time=math.nan),
@@ -204,13 +206,14 @@ def test_bodies_give_markers_and_metadata_unless_they_are_cut_off(given):
     # The last body of each list is cut off on purpose.
     markers = ['{"marker_start":"boot"}', '{"marker_end":"boot","marker_start":"init"}', '{"marker_end":"init"']
     writes = ['{"metadata":{"row_count":5,"branch":7}}', '{"metadata":{"row_count":"5","branch":"dev"}}', '{"meta']
+    unchosen_tag = (4, 20, "a", "c", "")
     run = given(
         event_logs=[
             *(event(n, kind="ENGINE_EVENT", ts=april(1, n), body=body, step="s") for n, body in enumerate(markers)),
             *(event(10 + n, "a", body=body) for n, body in enumerate(writes)),
             event(20, "a", ts=april(8)),
         ],
-        asset_event_tags=[(1, 10, "a", "b", "old"), (2, 10, "a", "b", "new"), (3, 10, "a", "a", ""), (4, 20, "a", "c", "")],
+        asset_event_tags=[(1, 10, "a", "b", "old"), (2, 10, "a", "b", "new"), (3, 10, "a", "a", ""), unchosen_tag],
     )
     assert_rows(run("step_markers"), [("r", "s", "boot", april(1), april(1, 1)), ("r", "s", "init", april(1, 1), None)])
     decoded = run("decode_asset_events").select("id", "row_count", "branch", "tags")
@@ -266,7 +269,8 @@ def test_a_function_per_station_gets_every_good_reading(given):
 
     readings = [("01 00:00", "1"), ("01 06:00", "2"), ("01 06:00", "2"), ("01 12:00", "4"), ("02 12:00", "8")]
     readings += [("03 00:00", "M"), ("03 12:01", "16")]
-    run = given(temperatures=[*(("A", f"2024-04-{at}", value) for at, value in readings), ("B", f"{day(1)} 00:00", "0")])
+    lone_reading = ("B", f"{day(1)} 00:00", "0")
+    run = given(temperatures=[*(("A", f"2024-04-{at}", value) for at, value in readings), lone_reading])
     assert_rows(run("station_fan_out"), [("A", april(2, 12), datetime(2024, 4, 3, 12, 1), 1441)])
     totals = run("station_fan_out", function=count_and_sum, schema="station STRING, n INT, total DOUBLE")
     assert_rows(totals, [("A", 6, 33.0), ("B", 1, 0.0)])
