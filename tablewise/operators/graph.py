@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.operators.joins import SaltedFacts, enrich_join, fits_broadcast, union_all
-from tablewise.session import checkpoint, scratch_path
+from tablewise.session import checkpoint, interim_tables
 
 _STEPS_PER_SWEEP = 4
 _SWEEPS_BEFORE_SHORTCUTS = 5
@@ -41,18 +41,20 @@ def spread(
     """
     links = checkpoint(links.where("source != target"))
     follow = _follower(links)
-    shortcuts = _shortcuts(links if chains is None else links.where(chains))
     keys = ["node", *labels]
     best = seeds.select(*keys, "cost", F.lit(True).alias("_open"))
-    for sweep in count():
-        steps = _STEPS_PER_SWEEP if max_steps is None else min(_STEPS_PER_SWEEP, max_steps - sweep * _STEPS_PER_SWEEP)
-        best = _sweep(best, follow, keys, steps)
-        if sweep * _STEPS_PER_SWEEP + steps == max_steps or best.where("_open").isEmpty():
-            break
-        runs_long = max_steps is None and sweep + 1 >= _SWEEPS_BEFORE_SHORTCUTS
-        if runs_long and (longer := next(shortcuts, None)) is not None:
-            links = union_all([links, longer])
-            follow = _follower(links)
+    with interim_tables(links.sparkSession, "shortcuts") as store:
+        shortcuts = _shortcuts(links if chains is None else links.where(chains), store)
+        for sweep in count():
+            taken = sweep * _STEPS_PER_SWEEP
+            steps = _STEPS_PER_SWEEP if max_steps is None else min(_STEPS_PER_SWEEP, max_steps - taken)
+            best = _sweep(best, follow, keys, steps)
+            if taken + steps == max_steps or best.where("_open").isEmpty():
+                break
+            runs_long = max_steps is None and sweep + 1 >= _SWEEPS_BEFORE_SHORTCUTS
+            if runs_long and (longer := next(shortcuts, None)) is not None:
+                links = union_all([links, longer])
+                follow = _follower(links)
     return best.drop("_open")
 
 
@@ -107,15 +109,12 @@ def _sweep(best: DataFrame, follow: Callable[[DataFrame], DataFrame], keys: Sequ
     return checkpoint(merged.agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(_followed) AS _open")))
 
 
-def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+def _shortcuts(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
     """Generations of links that stand for paths of 2, 4, 8 and more links. Each has at most one link per node."""
     onward = links.join(links.selectExpr("source AS target").distinct(), "target", "left_semi")
     jumps = onward.groupBy("source").agg(F.max(F.struct("target", "cost")).alias("link")).select("source", "link.*")
     for _ in range(_MAX_DOUBLINGS):
-        # A checkpoint would inherit Spark's size estimate, which every self-join squares; files have a real size.
-        path = scratch_path(links.sparkSession, "shortcuts")
-        _joined_end_to_end(jumps, jumps).write.parquet(path)
-        jumps = links.sparkSession.read.schema(jumps.schema).parquet(path)
+        jumps = store(_joined_end_to_end(jumps, jumps))
         if jumps.isEmpty():
             return
         yield jumps

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tablewise.functions.columns import row_hash
-from tablewise.session import checkpoint, shuffle_partitions
+from tablewise.session import checkpoint, is_checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tablewise.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -17,12 +18,18 @@ _BYTES_PER_FIELD = 12
 _KEY_SAMPLE_FRACTION = 0.01
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+_checkpoint_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether ``df`` is small enough to be sent to every executor."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
-    return (df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+    """Measure whether ``df`` is small enough to be sent to every executor. A checkpoint is measured only once."""
+    size = _checkpoint_sizes.get(df)
+    if size is None:
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
+        size = df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+        if is_checkpoint(df):
+            _checkpoint_sizes[df] = size
+    return size <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column | int:

@@ -16,7 +16,7 @@ from tablewise.operators.lineage.provenance import input_records
 from tablewise.operators.lineage.selection import declared_edges
 from tablewise.operators.partitions.spine import PARTITION, TIME_ONLY, time_windows
 from tablewise.operators.running import BEFORE_ROW, WHOLE_GROUP, running_max, running_min, with_running
-from tablewise.session import checkpoint, run_together
+from tablewise.session import checkpoint, run_together, sized_checkpoint
 
 # An unknown time spoils every time that depends on it, so it travels as the earliest of all.
 _UNKNOWN = -(2**63)
@@ -90,7 +90,7 @@ def _input_links(records: DataFrame, event_tags: DataFrame, edges: DataFrame) ->
 def _links_behind(nodes: DataFrame, links: DataFrame) -> DataFrame:
     backwards = links.selectExpr("target AS source", "source AS target", "cost")
     behind = spread(nodes.selectExpr("node", "0 AS cost"), backwards).selectExpr("node AS target")
-    return checkpoint(links.join(behind, "target", "left_semi"))
+    return sized_checkpoint(links.join(behind, "target", "left_semi"))
 
 
 def _calendar_times(records: DataFrame, writes: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:

@@ -18,7 +18,7 @@ from tablewise.operators.layout import spread_out
 from tablewise.operators.lineage.selection import asset_links, downstream_of
 from tablewise.operators.partitions.mappings import BLOCK, describe_edges, named_reads, ruled_reads
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, partitions
-from tablewise.session import checkpoint, run_together
+from tablewise.session import checkpoint, run_together, sized_checkpoint
 
 CELL = [*PARTITION, "window_no", "static_no"]
 
@@ -80,7 +80,7 @@ def partition_impact(changes: DataFrame, assets: DataFrame, deps: DataFrame, as_
     The descendants of the changed assets are found first, and only they are laid out as partitions.
     """
     descendants = downstream_of(changes.select("asset_key").distinct(), asset_links(assets, deps))
-    nodes, links = _graph(changes, checkpoint(assets.join(descendants, "asset_key", "left_semi")), deps, as_of)
+    nodes, links = _graph(changes, sized_checkpoint(assets.join(descendants, "asset_key", "left_semi")), deps, as_of)
     affected = spread_to_readers(nodes.where("record_id IS NOT NULL"), links)
     return never_broadcast(nodes).join(affected, "node").select(*PARTITION, "distance")
 

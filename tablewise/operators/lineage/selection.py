@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.text import under_any_path
 from tablewise.operators.graph import spread
 from tablewise.operators.joins import combine_key_sets
-from tablewise.session import checkpoint
+from tablewise.session import sized_checkpoint
 
 
 def declared_edges(assets: DataFrame, deps: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def upstream_of(
 def with_ancestors(selection: DataFrame, assets: DataFrame, deps: DataFrame) -> DataFrame:
     """The rows of the selected assets and of all that they are built from, sources included."""
     upwards = asset_links(assets, deps).selectExpr("target AS source", "source AS target")
-    return checkpoint(assets.join(downstream_of(selection, upwards), "asset_key", "left_semi"))
+    return sized_checkpoint(assets.join(downstream_of(selection, upwards), "asset_key", "left_semi"))
 
 
 def with_neighbors(selection: DataFrame, assets: DataFrame) -> DataFrame:

@@ -67,6 +67,38 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df
 
 
+def is_checkpoint(df: DataFrame) -> bool:
+    """Whether ``df`` came from ``checkpoint``, so that its rows can no longer change."""
+    return df in _checkpointed
+
+
+@contextmanager
+def interim_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes a table to a new folder within the shared one, and reads it back.
+
+    Unlike a checkpoint, such a table is compressed, is read column by column, and has a real size instead of Spark's
+    estimate, which every self-join squares. The folder goes when the block ends.
+    """
+    folder = scratch_path(spark, label)
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{unique_name('table')}"
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def sized_checkpoint(df: DataFrame) -> DataFrame:
+    """A ``checkpoint`` whose size Spark knows, for the result of many joins that is to feed many more."""
+    with interim_tables(df.sparkSession, "sizing") as store:
+        return checkpoint(store(df))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -66,6 +66,16 @@ def test_data_time_follows_what_each_record_read(spark):
     assert_rows(times, zip("abcdef", [at(3), at(3), at(0), at(0), at(0), None]))
 
 
+@pytest.mark.parametrize("before, after, complete_to", [([], [1], None), ([2, 3], [1], None), ([1, 2, 4], [3], 3)])
+def test_a_daily_parent_counts_as_far_as_it_was_complete_when_it_was_read(spark, before, after, complete_to):
+    keys = [*(f"2021-12-0{day}" for day in before), None, *(f"2021-12-0{day}" for day in after)]
+    writes = [(n, "r", MATERIALIZATION, at(n), None, "a" if key else "b", key) for n, key in enumerate(keys)]
+    assets = assets_of(spark, "ab", a={"grain": "daily", "start_date": date(2021, 12, 1)})
+    log, tags = table(spark, "event_logs", writes), table(spark, "asset_event_tags", [])
+    times = data_times(log, tags, assets, deps_of(spark, "ab"), at(23)).where("asset_key = 'b'")
+    assert_rows(times, [("b", complete_to and datetime(2021, 12, complete_to))])
+
+
 def test_an_observed_source_is_current_until_it_shows_another_version(spark):
     def seen(version):
         return "s", OBSERVATION, {DATA_VERSION: version}
