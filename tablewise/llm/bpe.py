@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewise.llm.arrays import flat_bytes, flat_lists, portions, sums
 from tablewise.llm.documents import texts
-from tablewise.llm.token_chunks import ChunkEncoder, chunk_openers, is_plain_byte_level, read_tokenizer
+from tablewise.llm.token_chunks import ChunkEncoder, is_plain_byte_level, read_tokenizer, safe_cuts
 
 # Stands between pieces, and in the place of a symbol that has merged into its left neighbour.
 GAP = -1
@@ -116,10 +116,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     no id. Other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
-    vocabulary, openers = Vocabulary(tokenizer_json), chunk_openers(tokenizer_json)
+    vocabulary, cuts = Vocabulary(tokenizer_json), safe_cuts(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return ChunkEncoder(vocabulary.encode, openers).encode_batches(batches)
+        return ChunkEncoder(vocabulary.encode, cuts).encode_batches(batches)
 
     return texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 

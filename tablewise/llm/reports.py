@@ -30,6 +30,8 @@ RECORD_HEADER_BYTES = 16
 CLASSIFIER_TEST_FOLD = 0
 LANGUAGE_MODEL_TEST_FOLD = 1
 
+_PACKED_TOKENS = "length(ids) div 4 AS n_tokens"
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the strings of 100 bytes that occurred earlier, and report what each document loses and keeps."""
@@ -75,9 +77,8 @@ def token_file_round_trip(
     """Write the corpus as seekable token files, and report each document's place and checksum as read back."""
     folder = output or scratch_path(spark, "tokens")
     write_token_files(load(spark, data_dir, "documents"), folder, END_ID, tokenizer_path)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.crc32(_packed_ids()).alias("ids_crc32")
-    )
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", _PACKED_TOKENS, "crc32(ids) AS ids_crc32")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,28 +1,30 @@
 """Encoding each distinct chunk of text only once per task.
 
-A byte-level tokenizer never joins a word to what stands before its leading white space. Texts can be cut there, and
-since most chunks recur, most of the work of encoding becomes a look-up.
+A byte-level tokenizer joins a word neither to what stands before its leading white space nor to the punctuation after
+it. Texts can be cut there, and since most chunks recur, most of the work of encoding becomes a look-up.
 """
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tablewise.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, ranges, small_batches
+from tablewise.llm.arrays import binary_array, bounds_of, flat_bytes, flat_lists, list_array, small_batches, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 40 << 20
 
 # Takes texts, and gives their concatenated ids and the number of ids of each.
 Encode = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
 
+_BEFORE, _BETWEEN = 1, 2
 _SLICE_BYTES = 2 << 20
-_BYTES_PER_ENTRY = 150
+_ENCODED_AT_ONCE = 1 << 17
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -50,20 +52,22 @@ def is_plain_byte_level(tokenizer: Mapping) -> bool:
     )
 
 
-def chunk_openers(tokenizer_json: str) -> np.ndarray:
-    """For each byte value, whether a text may be cut before white space that it follows. Never, if in doubt."""
-    tokenizer, openers = json.loads(tokenizer_json), np.zeros(256, bool)
+def safe_cuts(tokenizer_json: str) -> np.ndarray:
+    """For each two neighbouring bytes, whether a text may be cut before or between them. Never, if in doubt."""
+    tokenizer, cuts = json.loads(tokenizer_json), np.zeros((256, 256), np.uint8)
     if is_plain_byte_level(tokenizer):
-        openers[0x21:] = True
-        openers[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in tokenizer["added_tokens"])]] = False
-    return openers
+        added = [token["content"].encode() for token in tokenizer["added_tokens"]]
+        word_starts = set(range(0x21, 256)) - set(_WIDE_SPACE_LEADS) - {token[0] for token in added}
+        cuts[np.ix_(list(string.whitespace.encode()), list(word_starts))] = _BEFORE
+        cuts[np.ix_(list(string.ascii_letters.encode()), list(set(b".,;:!?") - set(b"".join(added))))] = _BETWEEN
+    return cuts
 
 
 class ChunkEncoder:
     """Gives the ids that ``encode`` would give, but asks it only about chunks that it does not remember."""
 
-    def __init__(self, encode: Encode, openers: np.ndarray, max_bytes: int = MAX_REMEMBERED_BYTES) -> None:
-        self._encode, self._openers, self._max_bytes = encode, openers, max_bytes
+    def __init__(self, encode: Encode, cuts: np.ndarray, max_bytes: int = MAX_REMEMBERED_BYTES) -> None:
+        self._encode, self._cuts, self._max_bytes = encode, cuts.ravel(), max_bytes
         self._forget()
 
     def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,36 +76,44 @@ class ChunkEncoder:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": self._ids_of(batch["text"])})
 
     def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._bounds, self._bytes = np.empty(0, np.int32), np.zeros(1, np.int64), 0
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def _ids_of(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
-        is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(is_space[:-1])
-        is_cut[spaces] = self._openers[data[spaces + 1]]
-        is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
+        allowed = np.zeros(len(data) + 1, np.uint8)
+        allowed[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        allowed[text_bounds] = _BETWEEN
+        is_cut = allowed == _BETWEEN
+        is_cut[:-1] |= allowed[1:] == _BEFORE
         cuts = np.flatnonzero(is_cut)
-
         chunks = binary_array(data, cuts).dictionary_encode()
-        entries = self._entries_of(chunks.dictionary.to_numpy(zero_copy_only=False))[chunks.indices.to_numpy()]
-        starts = self._bounds[entries]
-        sizes = self._bounds[entries + 1] - starts
-        return list_array(self._ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)])
+        ids, bounds = flat_lists(self._look_up(chunks.dictionary).take(chunks.indices))
+        return list_array(ids, bounds[np.searchsorted(cuts, text_bounds)])
 
-    def _entries_of(self, chunks: np.ndarray) -> np.ndarray:
-        if self._bytes > self._max_bytes:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks."""
+        if self._chunks.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        entries = np.fromiter(map(self._entries.get, chunks, repeat(-1)), np.int64, len(chunks))
-        is_new = entries < 0
-        if is_new.any():
-            new = chunks[is_new]
-            ids, sizes = self._encode([chunk.decode(errors="replace") for chunk in new])
-            entries[is_new] = len(self._entries) + np.arange(len(new))
-            self._entries.update(zip(new, entries[is_new].tolist()))
-            self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds_of(sizes)[1:]])
-            self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
-            self._bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + 4 * len(ids)
-        return entries
+        asked_at = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        entries = np.full(len(chunks), -1)
+        entries[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new, learned = chunks.filter(entries < 0), []
+        entries[entries < 0] = len(self._chunks) + np.arange(len(new))
+        for part in text_slices(new, _ENCODED_AT_ONCE):
+            ids, sizes = self._encode(_as_texts(new[part]))
+            learned.append(list_array(ids, bounds_of(sizes)))
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(entries)
+
+
+def packed_ids(lists: pa.Array) -> pa.Array:
+    """Each list of ids as one binary of little-endian 32-bit integers."""
+    ids, bounds = flat_lists(lists)
+    return binary_array(ids.to_numpy().astype("<i4", copy=False), 4 * bounds)
+
+
+def _as_texts(chunks: pa.Array) -> list[str]:
+    try:
+        return chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    except pa.ArrowInvalid:
+        return [chunk.decode(errors="replace") for chunk in chunks.to_pylist()]

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewise.llm.arrays import bounds_of, flat_lists, list_array, portions, run_bounds
-from tablewise.llm.documents import one_row_per_id, texts
-from tablewise.llm.token_chunks import ChunkEncoder, chunk_openers, read_tokenizer
+from tablewise.llm.documents import one_row_per_id, texts, total_bytes
+from tablewise.llm.token_chunks import ChunkEncoder, packed_ids, read_tokenizer, safe_cuts
 from tablewise.llm.token_frames import FrameReader, FrameWriter
 from tablewise.operators.joins import union_all
 from tablewise.operators.running import BEFORE_ROW, running_max, running_sum, with_running
@@ -27,6 +27,8 @@ from tablewise.session import checkpoint, shuffle_partitions
 
 TOKENS_PER_FILE = 1 << 27
 
+# The more text a task sees, the more of its chunks it has already encoded.
+_TEXT_BYTES_PER_TASK = 96 << 20
 _DOCUMENTS_PER_FILE = 1 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _CHUNKS_PER_CALL = 1024
@@ -54,10 +56,10 @@ def write_token_files(
     greatest_id = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
     if end_id < 0 or greatest_id >= 1 << 31:
         raise ValueError("Token ids must be from 0 to 2**31 - 1.")
-    width, openers = 2 if greatest_id < 1 << 16 else 4, chunk_openers(tokenizer_json)
+    width, cuts = 2 if greatest_id < 1 << 16 else 4, safe_cuts(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(partial(_encode, _unlimited(tokenizer_json)), openers)
+        encoder = ChunkEncoder(partial(_encode, _unlimited(tokenizer_json)), cuts)
         documents = _ended(encoder.encode_batches(batches), end_id)
         store, root = _open_folder(folder)
         for first in documents:
@@ -72,24 +74,28 @@ def write_token_files(
                 writer.finish()
             yield _manifest_row(name, writer)
 
-    in_order = texts(one_row_per_id(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    corpus, cores = texts(one_row_per_id(docs)), docs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (total_bytes(corpus) // (cores * _TEXT_BYTES_PER_TASK) + 1)
+    in_order = corpus.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
     files = checkpoint(in_order.mapInArrow(write, _MANIFEST))
     manifest = with_running(files, [], ["first_doc_id"], start=running_sum("n_tokens", BEFORE_ROW))
     manifest.fillna({"start": 0}).write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, *, packed: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` (the number of ids of all documents before it) and ``ids``, with every checksum verified.
 
     With ``wanted``, a table of ``doc_id``, only those documents' frames are fetched and decompressed. Ids that are
-    null or were not written give no row, and repeated ones give one.
+    null or were not written give no row, and repeated ones give one. ``packed`` gives ``ids`` as ``packed_ids`` does.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_folder(folder)
         for name, start, doc_ids in chain.from_iterable(zip(*batch.columns) for batch in batches):
             with store.open_input_file(f"{root}/{name}") as file:
-                yield from _read_documents(FrameReader(file), start.as_py(), doc_ids.values)
+                yield from _read_documents(FrameReader(file), start.as_py(), doc_ids.values, packed)
 
     files = spark.read.parquet(f"{folder}/manifest")
     if wanted is None:
@@ -97,7 +103,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     else:
         requests = files.join(_ids_by_file(wanted, files), "first_doc_id")
     spread = requests.select("file", "start", "doc_ids").repartition(shuffle_partitions(spark), "file")
-    return spread.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return spread.mapInArrow(read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def _ids_by_file(wanted: DataFrame, files: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def _ids_by_file(wanted: DataFrame, files: DataFrame) -> DataFrame:
     return inside.groupBy(F.col("first").alias("first_doc_id")).agg(F.collect_list("doc_id").alias("doc_ids"))
 
 
-def _read_documents(reader: FrameReader, start: int, wanted: pa.Array | None) -> Iterator[pa.RecordBatch]:
+def _read_documents(reader: FrameReader, start: int, wanted: pa.Array | None, packed: bool) -> Iterator[pa.RecordBatch]:
     chosen = np.arange(len(reader.doc_ids))
     if wanted is not None:
         chosen = chosen[np.isin(reader.doc_ids, wanted.to_numpy())]
@@ -121,13 +127,9 @@ def _read_documents(reader: FrameReader, start: int, wanted: pa.Array | None) ->
         frames = chosen[part]
         adjacent = pairwise(run_bounds(frames - np.arange(len(frames))))
         ids = [ids for first, stop in adjacent for ids in reader.documents(frames[first], frames[stop - 1] + 1)]
-        yield pa.record_batch(
-            {
-                "doc_id": reader.doc_ids[frames],
-                "start": start + reader.starts[frames],
-                "ids": list_array(np.concatenate(ids).astype(np.int32), bounds_of(sizes[frames])),
-            }
-        )
+        lists = list_array(np.concatenate(ids).astype(np.int32), bounds_of(sizes[frames]))
+        placed = {"doc_id": reader.doc_ids[frames], "start": start + reader.starts[frames]}
+        yield pa.record_batch({**placed, "ids": packed_ids(lists) if packed else lists})
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
