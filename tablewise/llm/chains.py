@@ -12,7 +12,7 @@ from tablewise.llm.arrays import bounds_of, owners, sums
 
 
 class Posterior(NamedTuple):
-    """Each position's marginals, the expected transitions in all, and the natural logarithm of each sequence's total."""
+    """Each position's marginals, the expected transitions in all, and the logarithm of each sequence's total."""
 
     marginals: np.ndarray
     transitions: np.ndarray

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.operators.joins import enrich_join
-from tablewise.session import checkpoint
+from tablewise.session import checkpoint, interim_tables
 
 _STEPS_BY_ID = 3
 
@@ -18,12 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
     moves = []
-    while not moves or not edges.isEmpty():
-        choices = edges.select(F.inline(ends)).select("node", F.explode(F.array("node", "other")).alias("to"))
-        rank = F.col("to") if len(moves) < _STEPS_BY_ID else F.xxhash64("to", F.lit(len(moves)))
-        moves.append(checkpoint(choices.groupBy("node").agg(F.min_by("to", rank).alias("to"))))
-        moved = _follow(_follow(edges, "node", moves[-1]), "other", moves[-1])
-        edges = checkpoint(moved.where("node != other").distinct())
+    # A checkpoint would inherit Spark's estimate of its size, which every step cubes; a table has a real size.
+    with interim_tables(edges.sparkSession, "components") as store:
+        while not moves or not edges.isEmpty():
+            choices = edges.select(F.inline(ends)).select("node", F.explode(F.array("node", "other")).alias("to"))
+            rank = F.col("to") if len(moves) < _STEPS_BY_ID else F.xxhash64("to", F.lit(len(moves)))
+            moves.append(checkpoint(choices.groupBy("node").agg(F.min_by("to", rank).alias("to"))))
+            moved = _follow(_follow(edges, "node", moves[-1]), "other", moves[-1])
+            edges = store(moved.where("node != other").distinct())
 
     targets = moves[-1]
     for earlier in reversed(moves[:-1]):

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tablewise.llm.arrays import binary_array, small_batches
 from tablewise.llm.components import connected_components
-from tablewise.llm.documents import by_size, interim_tables, one_row_per_id, texts, without_ids
+from tablewise.llm.documents import by_size, one_row_per_id, texts, without_ids
 from tablewise.llm.minhash import VALUE, Matching
 from tablewise.llm.tiles import TILE, count_links, list_pairs, prune
 from tablewise.operators.joins import enrich_join, fits_broadcast, never_broadcast
-from tablewise.session import checkpoint
+from tablewise.session import checkpoint, interim_tables
 
 BLOCK_DOCUMENTS = 1024
 

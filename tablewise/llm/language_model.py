@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.llm.arrays import Words, binary_array, bounds_of, flat_bytes, list_array, small_batches, sums
-from tablewise.llm.documents import interim_tables, one_row_per_id, text_or_empty
+from tablewise.llm.documents import one_row_per_id, text_or_empty
 from tablewise.llm.hidden_markov import SYMBOL, baum_welch
 from tablewise.operators.joins import never_broadcast
-from tablewise.session import checkpoint
+from tablewise.session import checkpoint, interim_tables
 
 # No word is empty, so the empty token can stand for the end of a text.
 END = b""

@@ -30,7 +30,5 @@ def test_a_stored_ledger_serves_any_policy(spark, tmp_path):
 def test_ablations_count_what_only_one_rule_keeps_out(spark):
     rules = {"short": "n_words < 3", "tiny": "n_words < 2", "symbols": "n_symbols > 0", "never": "NULL > 0"}
     ledger = rule_ledger(documents(spark, ["a", "a b", "a b", "a #", "a b #", "a b c"]), rules)
-    assert_rows(
-        ablations(ledger, Policy(1, fatal=rules)),
-        [(0, "short", 4, 2, 4, []), (1, "tiny", 1, 0, 0, ["short"]), (2, "symbols", 2, 1, 3, []), (3, "never", 0, 0, 0, [])],
-    )
+    failing = [(0, "short", 4, 2, 4, []), (1, "tiny", 1, 0, 0, ["short"]), (2, "symbols", 2, 1, 3, [])]
+    assert_rows(ablations(ledger, Policy(1, fatal=rules)), [*failing, (3, "never", 0, 0, 0, [])])

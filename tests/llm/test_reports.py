@@ -14,7 +14,7 @@ from tablewise.llm import reports
 from tablewise.llm.token_chunks import read_tokenizer
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, stored_texts, words
-from tests.support import assert_rows
+from tests.support import assert_as_specified, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,11 @@ def digest(content):
     return sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
+@pytest.mark.parametrize("job", [reports.substring_dedup, reports.benchmark_contamination])
+def test_job_returns_what_its_sql_states(spark, small_data_dir, job):
+    assert_as_specified(job, job(spark, small_data_dir), small_data_dir)
+
+
 def test_suffix_array_dedup(spark, data_dir, corpus):
     expected = [
         (doc_id, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["removed"]), digest(row["kept"]))
