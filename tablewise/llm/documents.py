@@ -1,4 +1,4 @@
-"""What all corpus operators agree on: which rows are documents, what a word is, and where interim tables go."""
+"""What all corpus operators agree on: which rows are documents and what a word is; and a few array expressions."""
 
 from collections.abc import Callable
 
@@ -12,6 +12,9 @@ from tablewise.session import checkpoint
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
+_LEAST_TASK_BYTES = 1 << 19
+_AMPLE_TASK_BYTES = 1 << 22
+
 
 def words_of(text: ColumnOrName, word: str = WORD) -> Column:
     """The matches of ``word`` in a text; by default, whatever stands between ASCII white space."""
@@ -23,9 +26,17 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text`` of every row, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+def texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Only ``doc_id``, ``text`` and any ``more`` of every row, so that no column can clash with an operator's own."""
+    return _on_all_cores(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more))
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a few small files, which Spark would leave to one task each. Others stay where they are."""
+    files, cores = len(rows.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) if 0 < files < cores else 0
+    tasks = min(size // _LEAST_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > files and size < cores * _AMPLE_TASK_BYTES else rows
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.columns import is_true
 from tablewise.llm.arrays import Words, binary_array, bounds_of, flat_bytes, list_array, small_batches, sums
-from tablewise.llm.documents import one_row_per_id, text_or_empty
+from tablewise.llm.documents import one_row_per_id, texts
 from tablewise.llm.hidden_markov import SYMBOL, baum_welch
 from tablewise.operators.joins import never_broadcast
 from tablewise.session import checkpoint, interim_tables
@@ -65,9 +66,7 @@ def score_with_language_model(docs: DataFrame, trains: Column, shape: ModelShape
     nothing to learn from, all symbols are equally likely. Equal texts count as often as they occur, but documents are
     taken ``one_row_per_id``. Other columns are ignored, and no rows give no rows.
     """
-    corpus = one_row_per_id(docs).select(
-        F.col("doc_id").cast("long"), F.coalesce(trains, F.lit(False)).alias("trains"), text_or_empty().alias("text")
-    )
+    corpus = texts(one_row_per_id(docs), is_true(trains).alias("trains"))
     with interim_tables(docs.sparkSession, "language_model") as store:
         tallies = corpus.where("trains").select("text").mapInArrow(_tally, "token binary, count long")
         vocabulary = store(tallies.groupBy("token").agg(F.sum("count").alias("count")))

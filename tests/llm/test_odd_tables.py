@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import STAGES
 from tablewise.llm.bpe import encode_documents
 from tablewise.llm.decontamination import find_contamination
+from tablewise.llm.documents import texts
 from tablewise.llm.jaccard_join import similarity_classes
 from tablewise.llm.language_model import ModelShape, score_with_language_model
 from tablewise.llm.quality_classifier import fit_line_field, score_documents
@@ -148,3 +149,11 @@ def test_stage(spark, side_tables, name, rows):
     else:
         expected = [(doc_id, ids_of(text)) for doc_id, text in ONE_PER_ID.items() if rows]
         assert_rows(result.select("doc_id", "ids"), expected)
+
+
+def test_one_small_file_is_shared_between_tasks_without_losing_a_row(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
+    rows.write.parquet(str(tmp_path / "documents"))
+    spread = texts(spark.read.parquet(str(tmp_path / "documents")))
+    assert spread.select(F.spark_partition_id()).distinct().count() >= min(2, spark.sparkContext.defaultParallelism)
+    assert_rows(spread, rows.collect())
