@@ -7,9 +7,10 @@ A key that crowds a batch is not sent to its bucket once per occurrence. At most
 weight. The other occurrences are spread over all tasks, and get the bucket's answer by a join that Spark can split.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from tablewise.session import shuffle_partitions
 BUCKET_ENTRIES = 500_000
 
 _CROWD = 8
-_FOLLOWERS_PER_BLOB = 16_384
+_FOLLOWERS_PER_BLOB = 4096
+# Of a value 48 bits travel, so two different ones pass for equal once in 2**48 times.
+_VALUE_BITS = np.uint64((1 << 48) - 1)
 # A key is known by its home bucket and a 32-bit tag. ``weight`` counts the occurrences for which an entry stands.
 _ENTRY = np.dtype(
     [("home", "<u4"), ("tag", "<u4"), ("value", "<u8"), ("doc_id", "<i8"), ("place", "<i8"), ("weight", "<u4")]
@@ -44,12 +47,14 @@ def shared_places(
     rows: DataFrame,
     occurrences: Callable[[Iterator[pa.RecordBatch]], Iterable[Occurrences]],
     expected: int,
-    with_different_values: bool = False,
+    differing_in: Literal["value", "doc_id"] | None = None,
+    hot_occurrences: float = math.inf,
 ) -> DataFrame:
-    """The places of the keys that occur more than once, or of those that occur ``with_different_values``.
+    """The places of the keys that occur more than once, or of those with occurrences ``differing_in`` a field.
 
-    Returns one row per document that has any: ``doc_id``, ``places`` in no order, and beside each place its key's
-    number of occurrences in ``counts``. ``expected`` is the rough number of occurrences in all.
+    Returns one row per document that has any: ``doc_id`` and ``places``, of which the first ``n_hot`` belong to keys
+    with more than ``hot_occurrences``. ``expected`` is the rough number of occurrences in all. A task that is run
+    again must choose the same witnesses, so ``rows`` must come in a fixed order.
 
     About one key in 10,000 shares its tag with another and is then taken together with it, at all its occurrences.
     The places may thus be a few too many, but never too few.
@@ -57,7 +62,7 @@ def shared_places(
     buckets = max(shuffle_partitions(rows.sparkSession), expected // BUCKET_ENTRIES + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_parcels, _entry_batches(occurrences(batches), buckets))
+        return (_parcels(entries, differing_in) for entries in _entry_batches(occurrences(batches), buckets))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (parcel for batch in batches for parcel in zip(batch["bucket"].to_pylist(), batch["blob"]))
@@ -66,23 +71,26 @@ def shared_places(
             if bucket < 0:
                 yield from map(_follower_rows, parts)
             else:
-                yield from _bucket_rows(np.concatenate(list(parts)), with_different_values)
+                yield from _bucket_rows(np.concatenate(list(parts)), differing_in, hot_occurrences)
 
     answers = (
         rows.mapInArrow(send, "bucket int, blob binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(answer, "key long, doc_id long, places array<long>, counts array<long>")
+        .mapInArrow(answer, "key long, doc_id long, places array<long>, is_hot boolean")
     )
-    settled = answers.where("key IS NULL").drop("key")
-    crowded_keys = answers.where("doc_id IS NULL").select("key", F.col("counts")[0].alias("count"))
-    followers = (
-        answers.where("counts IS NULL")
-        .join(never_broadcast(crowded_keys), "key")
-        .select("doc_id", "places", F.array_repeat("count", F.size("places")).alias("counts"))
+    crowded_keys = answers.where("doc_id IS NULL").select("key", "is_hot")
+    followers = answers.where("is_hot IS NULL").drop("is_hot").join(never_broadcast(crowded_keys), "key")
+    return (
+        answers.where("key IS NULL")
+        .unionByName(followers)
+        .groupBy("doc_id")
+        .agg(
+            F.flatten(F.collect_list(F.when(~F.col("is_hot"), F.col("places")))).alias("calm"),
+            F.flatten(F.collect_list(F.when(F.col("is_hot"), F.col("places")))).alias("hot"),
+        )
+        .select("doc_id", F.concat("hot", "calm").alias("places"), F.size("hot").alias("n_hot"))
     )
-    gathered = settled.union(followers).groupBy("doc_id").agg(F.collect_list(F.struct("places", "counts")).alias("all"))
-    return gathered.select("doc_id", F.flatten("all.places").alias("places"), F.flatten("all.counts").alias("counts"))
 
 
 def _entry_batches(occurrences: Iterable[Occurrences], buckets: int) -> Iterator[np.ndarray]:
@@ -90,7 +98,7 @@ def _entry_batches(occurrences: Iterable[Occurrences], buckets: int) -> Iterator
     for found in occurrences:
         keys, entries = mix(found.keys), np.empty(len(found.keys), _ENTRY)
         entries["home"], entries["tag"] = (keys >> np.uint64(32)) % np.uint64(buckets), keys
-        entries["value"], entries["doc_id"], entries["place"] = found.values, found.doc_ids, found.places
+        entries["doc_id"], entries["place"], entries["value"] = found.doc_ids, found.places, found.values & _VALUE_BITS
         waiting.append(entries)
         size += len(entries)
         if size >= BUCKET_ENTRIES:
@@ -104,17 +112,17 @@ def _keys(entries: np.ndarray) -> np.ndarray:
     return entries["home"].astype(np.int64) << 32 | entries["tag"]
 
 
-def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that brings equal keys together, their bounds in it, and where a value differs from its key's first."""
+def _by_key(entries: np.ndarray, field: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings equal keys together, their bounds in it, and where a field differs from its key's first."""
     keys = _keys(entries)
     order = np.argsort(keys)
-    bounds, values = run_bounds(keys[order]), entries["value"][order]
+    bounds, values = run_bounds(keys[order]), entries[field or "value"][order]
     return order, bounds, values != np.repeat(values[bounds[:-1]], np.diff(bounds))
 
 
-def _weights(entries: np.ndarray) -> np.ndarray:
+def _weights(entries: np.ndarray, differing_in: str | None) -> np.ndarray:
     """1 for most entries. In a crowd, one that differs from the first keeps that, and the first takes all the rest."""
-    order, bounds, differs = _by_key(entries)
+    order, bounds, differs = _by_key(entries, differing_in)
     sizes = np.diff(bounds)
     weights = np.repeat(sizes <= _CROWD, sizes).astype(np.int64)
     dissenters = np.flatnonzero(differs)
@@ -125,9 +133,9 @@ def _weights(entries: np.ndarray) -> np.ndarray:
     return unsorted
 
 
-def _parcels(entries: np.ndarray) -> pa.RecordBatch:
+def _parcels(entries: np.ndarray, differing_in: str | None) -> pa.RecordBatch:
     """Entries with weight go to their home. Followers go to negative buckets that are chosen by their content."""
-    entries["weight"] = _weights(entries)
+    entries["weight"] = _weights(entries, differing_in)
     going = np.flatnonzero(entries["weight"])
     going = entries.take(going[np.argsort(entries["home"][going], kind="stable")])
     bounds = run_bounds(going["home"])
@@ -149,26 +157,19 @@ def _unpack(blob: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(_ENTRY).ravel()
 
 
-def _bucket_rows(entries: np.ndarray, with_different_values: bool) -> Iterator[pa.RecordBatch]:
+def _bucket_rows(entries: np.ndarray, differing_in: str | None, hot_occurrences: float) -> Iterator[pa.RecordBatch]:
     """The shared places of a bucket by document, and a row for each shared key that may have followers."""
-    order, bounds, differs = _by_key(entries)
-    counts = sums(entries["weight"][order], bounds)
-    is_shared = sums(differs, bounds) > 0 if with_different_values else counts > 1
-
-    key_of = owners(bounds)
-    chosen = np.flatnonzero(is_shared[key_of])
-    chosen = chosen[np.argsort(entries["doc_id"][order[chosen]])]
-    shared = entries.take(order[chosen])
-    by_doc = run_bounds(shared["doc_id"])
-    yield _rows(
-        doc_id=shared["doc_id"][by_doc[:-1]],
-        places=list_array(shared["place"].copy(), by_doc),
-        counts=list_array(counts[key_of[chosen]], by_doc),
-    )
+    order, bounds, differs = _by_key(entries, differing_in)
+    counts, key_of = sums(entries["weight"][order], bounds), owners(bounds)
+    is_shared, is_hot = sums(differs, bounds) > 0 if differing_in else counts > 1, counts > hot_occurrences
+    for hot in (False, True):
+        chosen = order[(is_shared & (is_hot == hot))[key_of]]
+        shared = entries.take(chosen[np.argsort(entries["doc_id"][chosen])])
+        by_doc = run_bounds(shared["doc_id"])
+        doc_ids, places = shared["doc_id"][by_doc[:-1]], list_array(shared["place"].copy(), by_doc)
+        yield _rows(doc_id=doc_ids, places=places, is_hot=np.full(len(doc_ids), hot))
     crowded = np.flatnonzero(is_shared & (counts > _CROWD))
-    yield _rows(
-        key=_keys(entries.take(order[bounds[crowded]])), counts=list_array(counts[crowded], np.arange(len(crowded) + 1))
-    )
+    yield _rows(key=_keys(entries.take(order[bounds[crowded]])), is_hot=is_hot[crowded])
 
 
 def _follower_rows(entries: np.ndarray) -> pa.RecordBatch:
@@ -182,5 +183,5 @@ def _follower_rows(entries: np.ndarray) -> pa.RecordBatch:
 def _rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
     """Rows of answers, null in the columns that are not given."""
     size = len(next(iter(given.values())))
-    types = {"key": pa.int64(), "doc_id": pa.int64(), "places": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
+    types = {"key": pa.int64(), "doc_id": pa.int64(), "places": pa.list_(pa.int64()), "is_hot": pa.bool_()}
     return pa.record_batch({name: given.get(name, pa.nulls(size, kind)) for name, kind in types.items()})

@@ -51,6 +51,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def sorted_by_id(corpus: DataFrame) -> DataFrame:
+    """The rows shuffled and sorted by id. All uses within one query read that one shuffle, and in the same order.
+
+    Joins on the id then move no text again, and a task that is run anew after a failure sees the same batches.
+    """
+    return never_broadcast(corpus.repartition("doc_id").sortWithinPartitions("doc_id"))
+
+
 def by_size(side: DataFrame) -> DataFrame:
     """A side of a join that is broadcast if it is measured to be small, and otherwise never."""
     return F.broadcast(side) if fits_broadcast(side) else never_broadcast(side)

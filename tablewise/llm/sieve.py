@@ -4,6 +4,7 @@ The anchor of a window is its gram with the least hash. Equal windows have the s
 neighbouring windows mostly share one, so anchors are few. A window whose anchor is nowhere else cannot repeat.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -43,8 +44,10 @@ def suspect_runs(
     window: int,
     gram: int,
     expected_symbols: int,
+    across_documents: bool = False,
+    hot_occurrences: float = math.inf,
 ) -> DataFrame:
-    """Per document, runs that include every one of its windows that occurs twice anywhere in the corpus.
+    """Per document, runs that include every one of its windows that occurs twice, or twice ``across_documents``.
 
     ``symbols_of`` turns texts into a ragged array of integers. The result is that of ``shared_places``, with packed
     ``Runs`` as places. Unless the text is periodic, about 2 in ``window - gram + 2`` symbols start an anchor.
@@ -66,7 +69,8 @@ def suspect_runs(
                 places = Runs(firsts, stops - firsts, anchors + shift).packed()
                 yield Occurrences(hashes[inside], doc_ids[text[inside]], places[inside])
 
-    return shared_places(corpus, occurrences, 2 * expected_symbols // (window - gram + 2))
+    expected_anchors = 2 * expected_symbols // (window - gram + 2)
+    return shared_places(corpus, occurrences, expected_anchors, "doc_id" if across_documents else None, hot_occurrences)
 
 
 def _anchors(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

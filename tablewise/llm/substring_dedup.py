@@ -4,7 +4,7 @@ Every window of k words is an edge, from the node of its first k - 1 words to th
 A *junction* is a node at which walks meet, part, begin or end. Between two junctions lies a nonbranching path, which
 every walk takes whole or not at all, so one row can stand for all its edges (Minkin, Pham and Medvedev, 2017).
 
-1. The ``sieve`` leaves the nodes that may occur twice, and a ``census`` of their neighbours finds the junctions.
+1. The ``sieve`` leaves the nodes that documents may share, and a ``census`` of their neighbours finds the junctions.
 2. A join of the junctions to the walks compacts each walk into paths.
 3. A join of the paths to their first occurrences gives each its source coordinates. An occurrence is removed only if
    its words have the length and the cryptographic digest of those at the source.
@@ -34,7 +34,7 @@ from tablewise.llm.arrays import (
     window_hashes,
 )
 from tablewise.llm.census import Occurrences, shared_places
-from tablewise.llm.documents import one_row_per_id, text_or_empty, texts, total_bytes
+from tablewise.llm.documents import one_row_per_id, sorted_by_id, text_or_empty, texts, total_bytes
 from tablewise.llm.sieve import Runs, suspect_runs
 from tablewise.llm.spans import SPANS, Spans, merged_spans, without
 from tablewise.operators.joins import never_broadcast
@@ -55,7 +55,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     overlap by a node. Odd rows are treated as in ``remove_repeated_passages``.
     """
     corpus = texts(one_row_per_id(docs))
-    return _passages(corpus, never_broadcast(corpus.repartition("doc_id")), window)
+    return _passages(sorted_by_id(corpus), total_bytes(corpus), window)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -83,21 +83,20 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
 def _cut(corpus: DataFrame, window: int) -> DataFrame:
     """The columns of ``corpus`` beyond ``doc_id`` and ``text`` come last in the result."""
     schema = StructType([*StructType.fromDDL(_CUT), *corpus.drop("doc_id", "text").schema])
-    # All three joins read this one shuffle of the texts.
-    by_id = never_broadcast(corpus.repartition("doc_id"))
-    passages = _passages(corpus.select("doc_id", "text"), by_id, window)
+    by_id = sorted_by_id(corpus)
+    passages = _passages(by_id, total_bytes(corpus), window)
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return by_id.join(spans, "doc_id", "left").mapInArrow(_remove, schema)
 
 
-def _passages(corpus: DataFrame, by_id: DataFrame, window: int) -> DataFrame:
+def _passages(by_id: DataFrame, n_bytes: int, window: int) -> DataFrame:
     if window < 2:
         raise ValueError("An edge needs at least two words.")
-    node_words, n_words = window - 1, total_bytes(corpus) // _BYTES_PER_WORD
-    suspects = suspect_runs(corpus, _word_hashes, node_words, max(node_words // 2, 1), n_words).drop("counts")
+    node_words, n_words = window - 1, n_bytes // _BYTES_PER_WORD
+    suspects = suspect_runs(by_id, _word_hashes, node_words, max(node_words // 2, 1), n_words, across_documents=True)
     neighbours = partial(_nodes_with_neighbours, node_words)
-    junctions = shared_places(by_id.join(suspects, "doc_id"), neighbours, n_words, with_different_values=True)
-    paths = by_id.join(junctions.drop("counts"), "doc_id").mapInArrow(
+    junctions = shared_places(by_id.join(suspects, "doc_id"), neighbours, n_words, differing_in="value")
+    paths = by_id.join(junctions, "doc_id").mapInArrow(
         partial(_compact, node_words),
         "first_edge long, last_node long, n_words int, digest binary, doc_id long, starts array<int>",
     )

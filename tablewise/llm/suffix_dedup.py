@@ -31,11 +31,10 @@ from tablewise.llm.arrays import (
     small_batches,
     string_hashes,
 )
-from tablewise.llm.documents import one_row_per_id, texts, total_bytes
+from tablewise.llm.documents import one_row_per_id, sorted_by_id, texts, total_bytes
 from tablewise.llm.sieve import Runs, suspect_runs
 from tablewise.llm.spans import SPANS, merge, merged_spans, without
 from tablewise.llm.suffix_sort import Suffixes
-from tablewise.operators.joins import never_broadcast
 
 MIN_REPEAT_BYTES = 100
 HOT_ANCHOR_OCCURRENCES = 20_000
@@ -58,10 +57,9 @@ def remove_repeated_bytes(
     taken ``one_row_per_id``. Other columns are ignored, and no rows give no rows.
     """
     corpus = texts(one_row_per_id(docs))
-    sorter = _Sorter(min_bytes, max(min_bytes // 3, 1), hot_occurrences)
-    suspects = suspect_runs(corpus, flat_bytes, sorter.window, sorter.gram, total_bytes(corpus))
-    # Both joins read this one shuffle of the texts.
-    by_id = never_broadcast(corpus.repartition("doc_id"))
+    sorter = _Sorter(min_bytes, max(min_bytes // 3, 1))
+    by_id, size = sorted_by_id(corpus), total_bytes(corpus)
+    suspects = suspect_runs(by_id, flat_bytes, sorter.window, sorter.gram, size, hot_occurrences=hot_occurrences)
     repeats = (
         by_id.join(suspects, "doc_id")
         .mapInArrow(sorter.cut_fragments, _FRAGMENTS)
@@ -80,7 +78,6 @@ def remove_repeated_bytes(
 class _Sorter:
     window: int
     gram: int
-    hot_occurrences: int
 
     @property
     def fragments_per_sort(self) -> int:
@@ -92,8 +89,8 @@ class _Sorter:
             data, bounds = flat_bytes(batch["text"])
             strips = _strips(data, 2 * self.window)
             places, place_bounds = flat_lists(batch["places"])
-            is_hot = batch["counts"].flatten().to_numpy() > self.hot_occurrences
             text = owners(place_bounds)
+            is_hot = np.arange(len(text)) - place_bounds[text] < batch["n_hot"].to_numpy()[text]
             doc_ids, places = batch["doc_id"].to_numpy()[text], places.to_numpy()
             in_order = np.lexsort((places, doc_ids))
             for first in range(0, len(in_order), self.fragments_per_sort):

@@ -1,13 +1,16 @@
 """The compaction of the De Bruijn graph, and the removal of repeated passages against brute force."""
 
 import random
+import re
 
 import pytest
 
-from tablewise.llm.substring_dedup import remove_repeated_passages, repeated_passages
+from tablewise.datasets import load
+from tablewise.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages, repeated_passages
+from tablewise.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose, repetitive_corpus, words
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.mark.parametrize("window", [13, 5, 2])
@@ -32,3 +35,10 @@ def test_a_long_passage_is_one_path_until_a_walk_branches_off(spark):
 def test_what_is_left_keeps_its_white_space(spark):
     rows = by_id(remove_repeated_passages(documents(spark, ["a b c", "  x\t\ty\na  b\nc\nz\n", "w a b c\n"]), window=3))
     assert [rows[doc_id]["text"] for doc_id in range(3)] == ["a b c", "  x\t\ty\nz\n", "w "]
+
+
+@pytest.mark.parametrize("operator", [cut_repeated_passages, remove_repeated_bytes])
+def test_the_texts_are_shuffled_only_once(spark, small_data_dir, operator):
+    result = operator(load(spark, small_data_dir, "documents"))
+    result.collect()
+    assert len(re.findall("FileScan", physical_plan(result).partition("== Initial Plan ==")[0])) == 1
