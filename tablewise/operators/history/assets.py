@@ -48,7 +48,7 @@ def latest_asset_runs(events: DataFrame, assets: DataFrame, runs: DataFrame, log
     latest = events.groupBy("asset_key").agg(F.max_by("run_id", "id").alias("run_id"))
     latest = checkpoint(latest.join(runs.selectExpr("run_id", "status AS run_status"), "run_id", "left"))
     unfinished = latest.where(~F.col("run_status").isin(*FINISHED_STATUSES)).select("run_id").distinct()
-    steps = step_stats(enrich_join(log.drop("body"), unfinished, ["run_id"], "left_semi"))
+    steps = step_stats(enrich_join(log, unfinished, ["run_id"], "left_semi"))
     step_statuses = steps.selectExpr("run_id", "step_key AS op_name", "status AS step_status")
     progress = (
         F.when(F.col("run_status").isNull() | F.col("run_status").isin(*FINISHED_STATUSES), None)

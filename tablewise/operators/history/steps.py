@@ -113,7 +113,7 @@ def step_matrix(runs: DataFrame, log: DataFrame) -> DataFrame:
     partition, step = ["job_name", "partition_key"], ["job_name", "step_key"]
     turn = F.struct(F.coalesce(nan_to_null("start_time"), F.lit(0.0)).alias("start"), "id").alias("_turn")
     runs = runs.where("partition_key IS NOT NULL").select("run_id", *partition, turn)
-    events = enrich_join(log.drop("body"), runs.select("run_id"), ["run_id"], "left_semi")
+    events = enrich_join(log, runs.select("run_id"), ["run_id"], "left_semi")
     settling = F.when(F.col("status").isin("SUCCESS", "FAILURE"), F.struct("_turn", "run_id", "status"))
     steps = enrich_join(step_stats(events).select(*STEP, "status"), runs, ["run_id"])
     seen = checkpoint(steps.groupBy(*partition, "step_key").agg(F.max(settling).alias("_settled")))

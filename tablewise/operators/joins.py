@@ -79,8 +79,10 @@ class SaltedFacts:
     def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
         self._on = list(on)
         self._hot = F.broadcast(checkpoint(_hot_keys(facts, on)))
-        # The hash spreads the rows of one task, and the task number identical rows. A retry changes neither.
-        self._facts = self._with_lane(facts, F.pmod(F.hash(row_hash(facts), F.spark_partition_id()), "_lanes"))
+        # An id tells rows apart as well as all their columns do, and lets the scan skip those that are not needed.
+        identity = F.col("id") if "id" in facts.columns and "id" not in on else row_hash(facts)
+        # The identity spreads the rows of one task, and the task number identical rows. A retry changes neither.
+        self._facts = self._with_lane(facts, F.pmod(F.hash(identity, F.spark_partition_id()), "_lanes"))
 
     def join(self, labels: DataFrame, how: str = "inner", labels_are_large: bool = False) -> DataFrame:
         """The facts with the labels of their keys."""
