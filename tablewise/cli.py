@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from tablewise.plans.catalog import all_jobs
@@ -23,11 +23,11 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="tablewise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -44,9 +44,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, from among ``jobs`` or else all ready-made ones."""
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if destination:

@@ -4,18 +4,24 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tablewise import plans
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function under ``tablewise.plans`` that takes a session and a data folder."""
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions that take a session and a data folder."""
     jobs = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            is_own = function.__module__ == module.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = function
     return jobs
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of every module under ``tablewise.plans``."""
+    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    return {name: job for module in modules for name, job in jobs_of(importlib.import_module(module.name)).items()}
