@@ -1,5 +1,6 @@
 """The ready-made jobs on the sample tables, against brute force."""
 
+import runpy
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -127,3 +128,11 @@ def test_language_model_scores(spark, data_dir, corpus):
         assert rows[doc_id]["held_out"] == (fold(doc_id) == 1)
     held_out = [row for row in rows.values() if row["held_out"]]
     assert sum(row["score"] - row["base_score"] for row in held_out) > 0.1 * sum(row["n_tokens"] for row in held_out)
+
+
+def test_command_line(spark, small_data_dir, tmp_path, monkeypatch):
+    result = str(tmp_path / "shards")
+    monkeypatch.setattr("tablewise.cli.build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["llm", "shard_assignment", small_data_dir, "--shards", "3", "--result", result])
+    runpy.run_module("tablewise.llm", run_name="__main__")
+    assert set(pq.read_table(result)["shard"].to_pylist()) == {0, 1, 2}
