@@ -12,14 +12,25 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.documents import by_size, counting, let, one_row_per_id, text_or_empty, texts, without_ids, words_of
+from tablewise.llm.documents import (
+    by_size,
+    counting,
+    let,
+    one_row_per_id,
+    sliding,
+    text_or_empty,
+    texts,
+    without_ids,
+    words_of,
+)
 from tablewise.session import checkpoint
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. Java looks single characters up in a table,
+# which is three times as fast as testing ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _POSITION_BITS = (1 << 31) - 1
 
 
@@ -40,15 +51,10 @@ class Winnowing:
         return self.guarantee - self.window + 1
 
     def fingerprints(self, words: Column) -> Column:
-        """The ``position`` from 0 and the ``fingerprint`` of each chosen k-gram. The leftmost wins a tie."""
+        """In order, the ``position`` from 0 and the ``fingerprint`` of each chosen k-gram. The leftmost wins a tie.
 
-        def gram_hashes(hashes: Column) -> Column:
-            starts = counting(1, F.size(hashes) - (self.gram - 1))
-            return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, self.gram)))
-
-        def least_of_windows(ranks: Column) -> Column:
-            starts = counting(1, F.size(ranks) - (self.window - 1))
-            return F.array_distinct(F.transform(starts, lambda start: F.array_min(F.slice(ranks, start, self.window))))
+        The last few windows reach beyond the text. What they choose can only add hits, which are all verified.
+        """
 
         def choose(grams: Column) -> Column:
             def entry(rank: Column) -> Column:
@@ -61,9 +67,10 @@ class Winnowing:
 
             # The position takes the place of a hash's low bits, so that a plain minimum also tells where it lies.
             ranks = F.transform(grams, lambda gram, position: gram.bitwiseAND(~_POSITION_BITS) + position)
-            return F.transform(let(ranks, least_of_windows), entry)
+            return F.transform(F.array_distinct(sliding(ranks, self.window, F.least)), entry)
 
-        return let(let(F.transform(words, lambda word: F.xxhash64(word)), gram_hashes), choose)
+        hashed = words if self.gram > 1 else F.transform(words, lambda word: F.xxhash64(word))
+        return let(sliding(hashed, self.gram, F.xxhash64), choose)
 
 
 def find_contamination(
@@ -150,10 +157,10 @@ def _schemes(lengths: Sequence[int], window: int) -> dict[Winnowing, list[int]]:
 def _fingerprint_hits(corpus: DataFrame, wanted: DataFrame, schemes: Mapping[Winnowing, list[int]]) -> DataFrame:
     """Per document, where it has the fingerprint that the start of some benchmark window chooses."""
     own_choice = [
-        F.when(F.size("words").isin(lengths), scheme.fingerprints(F.slice("words", 1, scheme.guarantee)))
+        F.when(F.size("words").isin(lengths), scheme.fingerprints(F.col("words"))[0]["fingerprint"])
         for scheme, lengths in schemes.items()
     ]
-    sought = checkpoint(wanted.select(F.inline(F.coalesce(*own_choice))).select("fingerprint").distinct())
+    sought = checkpoint(wanted.select(F.coalesce(*own_choice).alias("fingerprint")).distinct())
     offered = let(_words(), lambda words: F.concat(*[scheme.fingerprints(words) for scheme in schemes]))
     return (
         corpus.select("doc_id", F.inline(offered))
@@ -172,7 +179,7 @@ def _windows_around(words: Column, hits: Column, schemes: Mapping[Winnowing, lis
             return counting(first, F.least(hit["position"], F.size(words) - length))
 
         def window_at(start: Column) -> Column:
-            phrase = F.concat_ws(" ", F.slice(words, start + 1, length)).alias("phrase")
+            phrase = F.concat_ws(" ", *[F.get(words, start + offset) for offset in range(length)]).alias("phrase")
             n_words = F.size(words).cast("long").alias("n_words")
             return F.struct(n_words, start.alias("start"), (start + length).alias("end"), phrase)
 
