@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewise.llm.arrays import flat_bytes, flat_lists, portions, sums
 from tablewise.llm.documents import texts
-from tablewise.llm.token_chunks import ChunkEncoder, is_plain_byte_level, read_tokenizer, safe_cuts
+from tablewise.llm.token_chunks import ChunkEncoder, is_plain_byte_level, packed_ids, read_tokenizer, safe_cuts
 
 # Stands between pieces, and in the place of a symbol that has merged into its left neighbour.
 GAP = -1
@@ -109,19 +109,28 @@ class Vocabulary:
         return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.large_binary())
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, *, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as the tokenizers library gives them without special tokens added.
 
+    ``packed`` gives them as ``packed_ids`` does. ``round_trip`` adds the text ``decoded`` from them, in the same pass.
+
     A null or empty text has no ids, and a long one is encoded whole. Each row gives one row, even if it repeats or has
     no id. Other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
     vocabulary, cuts = Vocabulary(tokenizer_json), safe_cuts(tokenizer_json)
+    spellings = vocabulary.spellings() if round_trip else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return ChunkEncoder(vocabulary.encode, cuts).encode_batches(batches)
+        for batch in ChunkEncoder(vocabulary.encode, cuts).encode_batches(batches):
+            ids = batch["ids"]
+            encoded = batch.set_column(1, "ids", packed_ids(ids)) if packed else batch
+            yield encoded.append_column("decoded", _spell(ids, spellings)) if round_trip else encoded
 
-    return texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
+    columns = ["doc_id long", "ids binary" if packed else "ids array<int>", *(["decoded string"] if round_trip else [])]
+    return texts(docs).mapInArrow(encode, ", ".join(columns))
 
 
 def decoded(ids: Column, tokenizer_path: str | None = None) -> Column:

@@ -3,14 +3,11 @@
 Bulky outputs, such as texts and token ids, are reported as digests by which two runs can be compared.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.datasets import load, load_all
-from tablewise.llm.arrays import binary_array, flat_lists
-from tablewise.llm.bpe import decoded, encode_documents
+from tablewise.llm.bpe import encode_documents
 from tablewise.llm.decontamination import find_contamination
 from tablewise.llm.documents import in_fold, texts, words_of
 from tablewise.llm.jaccard_join import similarity_classes
@@ -125,20 +122,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS) -
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode each document and decode it again, and report the digests of its ids and of the decoded text."""
-    return encode_documents(load(spark, data_dir, "documents"), tokenizer_path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_packed_ids(), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), tokenizer_path), 256).alias("decoded_sha256"),
+    encoded = encode_documents(load(spark, data_dir, "documents"), tokenizer_path, packed=True, round_trip=True)
+    return encoded.selectExpr(
+        "doc_id", _PACKED_TOKENS, "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
-
-
-def _packed_ids() -> Column:
-    """The column ``ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_lists(lists)
-        return binary_array(ids.to_numpy().astype("<i4", copy=False).view(np.uint8), 4 * bounds)
-
-    return pack("ids")

@@ -21,7 +21,7 @@ from tablewise.llm.bpe import GAP, Vocabulary, apply_merges, decoded, encode_doc
 from tablewise.llm.token_chunks import ChunkEncoder, read_tokenizer, safe_cuts
 from tablewise.llm.token_files import read_token_files, write_token_files
 from tablewise.llm.token_frames import FrameReader, FrameWriter
-from tests.llm.corpora import by_id, documents, repetitive_corpus
+from tests.llm.corpora import documents, repetitive_corpus
 from tests.support import assert_rows, table
 
 PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　.,!'<|>aZ7é日🙂", "'s", "'ll", " the", "aaaa", "<|endoftext|>"]
@@ -70,7 +70,9 @@ def test_merges_in_any_order_are_applied_as_by_the_library(seed):
 def test_documents_are_encoded_and_come_back(spark, library):
     corpus = repetitive_corpus(0)
     result = encode_documents(documents(spark, corpus)).withColumn("text", decoded(F.col("ids")))
-    assert_rows(result, [(doc_id, ids_of(library, text), text or "") for doc_id, text in corpus.items()])
+    expected = [(doc_id, ids_of(library, text), text or "") for doc_id, text in corpus.items()]
+    assert_rows(result, expected)
+    assert_rows(encode_documents(documents(spark, corpus), round_trip=True), expected)
 
 
 def test_any_ids_are_decoded_as_by_the_library(spark, library):
