@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.datasets import load
-from tablewise.llm.bpe import decoded, encode_documents
+from tablewise.llm.bpe import encode_documents
 from tablewise.llm.decontamination import drop_contaminated
 from tablewise.llm.documents import one_row_per_id
 from tablewise.llm.jaccard_join import drop_near_duplicates
@@ -44,9 +44,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ``ids``, their number, and the SHA-256 of the text to which they decode."""
-    digest = F.sha2(decoded(F.col("ids")), 256)
-    encoded = encode_documents(one_row_per_id(docs))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": digest})
+    encoded = encode_documents(one_row_per_id(docs), round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
