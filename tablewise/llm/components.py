@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.llm.documents import side_table
 from tablewise.operators.joins import enrich_join
-from tablewise.session import checkpoint, interim_tables
+from tablewise.session import busy_tasks, interim_tables
 
 _STEPS_BY_ID = 3
 
@@ -23,15 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not moves or not edges.isEmpty():
             choices = edges.select(F.inline(ends)).select("node", F.explode(F.array("node", "other")).alias("to"))
             rank = F.col("to") if len(moves) < _STEPS_BY_ID else F.xxhash64("to", F.lit(len(moves)))
-            moves.append(checkpoint(choices.groupBy("node").agg(F.min_by("to", rank).alias("to"))))
+            moves.append(side_table(choices.groupBy("node").agg(F.min_by("to", rank).alias("to"))))
             moved = _follow(_follow(edges, "node", moves[-1]), "other", moves[-1])
-            edges = store(moved.where("node != other").distinct())
+            edges = store(moved.where("node != other").distinct().coalesce(busy_tasks(edges.sparkSession)))
 
     targets = moves[-1]
     for earlier in reversed(moves[:-1]):
-        targets = checkpoint(_follow(earlier, "to", targets))
+        targets = side_table(_follow(earlier, "to", targets))
     if len(moves) > _STEPS_BY_ID:
-        targets = _follow(targets, "to", checkpoint(targets.groupBy("to").agg(F.min("node"))))
+        targets = _follow(targets, "to", side_table(targets.groupBy("to").agg(F.min("node"))))
     return targets.select("node", F.col("to").alias("component"))
 
 

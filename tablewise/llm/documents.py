@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import ColumnOrName, row_hash
 from tablewise.operators.joins import fits_broadcast, never_broadcast
-from tablewise.session import checkpoint
+from tablewise.session import busy_tasks, checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
@@ -59,6 +59,11 @@ def sorted_by_id(corpus: DataFrame) -> DataFrame:
     return never_broadcast(corpus.repartition("doc_id").sortWithinPartitions("doc_id"))
 
 
+def side_table(rows: DataFrame) -> DataFrame:
+    """A checkpoint of narrow rows that are read several times, in no more parts than keep the cores busy."""
+    return checkpoint(rows.coalesce(busy_tasks(rows.sparkSession)))
+
+
 def by_size(side: DataFrame) -> DataFrame:
     """A side of a join that is broadcast if it is measured to be small, and otherwise never."""
     return F.broadcast(side) if fits_broadcast(side) else never_broadcast(side)
@@ -66,7 +71,7 @@ def by_size(side: DataFrame) -> DataFrame:
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``doc_id`` is not among the unwanted ones."""
-    doc_ids = by_size(checkpoint(unwanted.select(F.col("doc_id").alias("unwanted_id"))))
+    doc_ids = by_size(side_table(unwanted.select(F.col("doc_id").alias("unwanted_id"))))
     return docs.join(doc_ids, docs["doc_id"] == doc_ids["unwanted_id"], "left_anti")
 
 

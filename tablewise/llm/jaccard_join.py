@@ -1,15 +1,18 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles.
 
 1. Each text gets a MinHash signature. Copies, which have the same words, are replaced by one representative.
-2. Representatives that agree in a band share a bucket. A large bucket is cut into blocks, and each two blocks make a
-   *tile*, so that its work spreads over many tasks with bounded memory.
-3. In each tile, the pairs that met in no earlier band are pruned by the Bayesian test of ``minhash``.
-4. Only the members of surviving pairs get their texts, and those pairs' shingle sets are compared exactly.
+2. Representatives that agree in a band share a bucket. The members of a crowded bucket are compared with one of them,
+   and those that are close enough to it form a *core*, within which no pair needs to be looked at.
+3. A bucket is cut into blocks. Each two blocks that are not both of its core make a *tile*, so that its work spreads
+   over many tasks with bounded memory.
+4. In each tile, the pairs that met in no earlier band are pruned by the Bayesian test of ``minhash``.
+5. Only the members of surviving pairs get their texts, and those pairs' shingle sets are compared exactly.
 
 Pairs exist only as indices within a task. What leaves a tile is a count and one link for each of its members.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
@@ -17,18 +20,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.llm.arrays import binary_array, small_batches
 from tablewise.llm.components import connected_components
-from tablewise.llm.documents import by_size, one_row_per_id, texts, without_ids
+from tablewise.llm.documents import by_size, counting, one_row_per_id, side_table, texts, without_ids
 from tablewise.llm.minhash import VALUE, Matching
 from tablewise.llm.tiles import TILE, count_links, list_pairs, prune
 from tablewise.operators.joins import enrich_join, fits_broadcast, never_broadcast
 from tablewise.session import checkpoint, interim_tables
 
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 512
 
 _BLOCK_BYTES = 3 << 20
 _DIGEST_BYTES = 16
@@ -50,15 +53,14 @@ def similarity_classes(
     """
     corpus = texts(one_row_per_id(docs))
     with interim_tables(docs.sparkSession, "sketches") as store:
-        sketches = store(corpus.mapInArrow(partial(_sketch, matching), _SKETCH))
-        copies = _copies(sketches)
-        survivors = _survivors(corpus, sketches, copies, matching, block_documents)
-        links = checkpoint(survivors.mapInArrow(partial(count_links, matching), "node long, other long, n_links long"))
-        linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        linked = linked.join(connected_components(links.drop("n_links")), "node")
-        members = _with_copies(corpus.select("doc_id"), copies).withColumn("node", F.col("representative"))
+        join = _Join(corpus, store, matching, block_documents)
+        # One minus the similarity is a metric, so two texts within half the allowed distance of a third are similar.
+        links = join.links(core_similarity=(1 + matching.threshold) / 2)
+        counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = side_table(counts.join(connected_components(links.drop("n_links")), "node"))
+        members = join.with_copies(corpus.select("doc_id")).withColumn("node", F.col("representative"))
         return checkpoint(
-            enrich_join(members, checkpoint(linked), ["node"], "left").select(
+            enrich_join(members, linked, ["node"], "left").select(
                 "doc_id",
                 F.coalesce("component", "representative").alias("class_id"),
                 (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
@@ -67,72 +69,142 @@ def similarity_classes(
         )
 
 
+def drop_near_duplicates(
+    docs: DataFrame, matching: Matching = Matching(), block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """Of each of the ``similarity_classes`` the document with the least id, with all its columns.
+
+    No links are counted, so all texts that are similar to the same one make a core, and cost one comparison each.
+    """
+    docs = one_row_per_id(docs)
+    with interim_tables(docs.sparkSession, "sketches") as store:
+        join = _Join(texts(docs), store, matching, block_documents)
+        classes = connected_components(join.links(core_similarity=matching.threshold).drop("n_links"))
+        later_copies = join.copies.where("doc_id != representative").select("doc_id")
+        return without_ids(docs, later_copies.union(classes.where("node != component").select("node")))
+
+
 def similar_pairs(
     docs: DataFrame, matching: Matching = Matching(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
     """Each link between two representatives of ``similarity_classes`` once: ``left_id``, ``right_id``, ``jaccard``."""
-    corpus = texts(one_row_per_id(docs))
     with interim_tables(docs.sparkSession, "sketches") as store:
-        sketches = store(corpus.mapInArrow(partial(_sketch, matching), _SKETCH))
-        survivors = _survivors(corpus, sketches, _copies(sketches), matching, block_documents)
-        pairs = survivors.mapInArrow(partial(list_pairs, matching), "left_id long, right_id long, jaccard double")
-        return checkpoint(pairs)
-
+        return _Join(texts(one_row_per_id(docs)), store, matching, block_documents).pairs()
 
-def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Of each of the ``similarity_classes`` the document with the least id, with all its columns."""
-    docs = one_row_per_id(docs)
-    return without_ids(docs, similarity_classes(docs, matching).where("doc_id != class_id"))
 
+class _Join:
+    """A corpus with its sketches, its ``copies``, and the buckets in which its representatives have company."""
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """The documents that have copies, with their ``representative`` and ``n_copies``, themselves included."""
-    digests = sketches.select("doc_id", "digest")
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("n_copies"))
-    return checkpoint(enrich_join(digests, checkpoint(groups.where("n_copies > 1")), ["digest"]).drop("digest"))
+    def __init__(
+        self, corpus: DataFrame, store: Callable[[DataFrame], DataFrame], matching: Matching, block_documents: int
+    ) -> None:
+        self._corpus, self._store, self._matching, self._block_documents = corpus, store, matching, block_documents
+        sketches = store(corpus.mapInArrow(partial(_sketch, matching), _SKETCH))
+        digests = sketches.select("doc_id", "digest")
+        groups = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("n_copies"))
+        repeated = side_table(groups.where("n_copies > 1"))
+        self.copies = side_table(enrich_join(digests, repeated, ["digest"]).drop("digest"))
+        representatives = self.with_copies(sketches).where("doc_id = representative")
+        self._signed = representatives.select("doc_id", "signature", "n_copies")
+        self._members = side_table(self._bucket_members(representatives))
+
+    def with_copies(self, rows: DataFrame) -> DataFrame:
+        """Add each document's ``representative`` and ``n_copies``, itself included."""
+        alone = {"representative": F.coalesce("representative", "doc_id"), "n_copies": F.coalesce("n_copies", F.lit(1))}
+        return rows.join(by_size(self.copies), "doc_id", "left").withColumns(alone)
+
+    def links(self, core_similarity: float) -> DataFrame:
+        """Edges (``node``, ``other``) that span the classes, with ``n_links`` that add up by node."""
+        cores = self._cores(core_similarity)
+        tiles = self._survivors(cores)
+        found = tiles.mapInArrow(partial(count_links, self._matching), "node long, other long, n_links long")
+        if cores is None:
+            return self._store(found)
+        weighed = self.with_copies(cores)
+        sizes = side_table(weighed.groupBy("core").agg(F.sum("n_copies").alias("size")))
+        implied = enrich_join(weighed, sizes, ["core"]).selectExpr("doc_id", "core", "size - n_copies")
+        return self._store(found.union(implied))
+
+    def pairs(self) -> DataFrame:
+        """Every similar pair of representatives."""
+        listing = partial(list_pairs, self._matching)
+        pairs = self._survivors(cores=None).mapInArrow(listing, "left_id long, right_id long, jaccard double")
+        ordered = {"left_id": F.least("left_id", "right_id"), "right_id": F.greatest("left_id", "right_id")}
+        return checkpoint(pairs.withColumns(ordered))
+
+    def _blocks(self, chosen: Column) -> Column:
+        """The aggregate that tells how many blocks the chosen members of a bucket need."""
+        members, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+        return F.least(F.ceil(F.greatest(members / self._block_documents, size / _BLOCK_BYTES)), members).cast("int")
+
+    def _bucket_members(self, representatives: DataFrame) -> DataFrame:
+        width = self._matching.values_per_band * VALUE.itemsize
+        starts = range(1, self._matching.bands * width, width)
+        keys = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
+        banded = representatives.select("doc_id", "n_bytes", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+        buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"), self._blocks(F.lit(True)).alias("blocks"))
+        return enrich_join(banded, side_table(buckets.where("members > 1")), ["bucket"])
+
+    def _cores(self, similarity: float) -> DataFrame | None:
+        """The documents that are this similar to their leader, whose id names their ``core``.
+
+        The leader is the most typical text in a document's crowded buckets: that with the most company in all of them.
+        """
+        crowded = self._members.where("blocks > 1")
+        if crowded.isEmpty():
+            return None
+        ranks = crowded.groupBy("doc_id").agg(F.struct(-F.sum("members"), "doc_id").alias("rank"))
+        leaders = side_table(crowded.join(ranks, "doc_id").groupBy("bucket").agg(F.min("rank").alias("rank")))
+        choices = enrich_join(crowded, leaders, ["bucket"]).groupBy("doc_id")
+        followers = choices.agg(F.min("rank")["doc_id"].alias("bucket"), F.max("blocks").alias("blocks"))
+        tile = {"band": F.lit(0), "low_block": F.lit(-1), "high_block": _block_among("blocks")}
+        sides = "stack(2, low_block, bucket, high_block, doc_id) AS (block, doc_id)"
+        seats = followers.withColumns(tile).selectExpr(*TILE, sides).distinct().withColumn("core", F.col("doc_id"))
+        listing = partial(list_pairs, replace(self._matching, threshold=similarity))
+        tiles = _in_tiles(side_table(seats), self._signed, self._corpus)
+        close = tiles.mapInArrow(listing, "left_id long, right_id long, jaccard double")
+        both = close.selectExpr("explode(array(left_id, right_id)) AS doc_id", "left_id")
+        return self._store(both.groupBy("doc_id").agg(F.min("left_id").alias("core")))
+
+    def _seats(self, cores: DataFrame | None) -> DataFrame:
+        """One row for each tile in which a document sits. The blocks of a bucket's largest core are negative."""
+        members = self._members.withColumns({"core": F.col("doc_id"), "in_core": F.lit(False), "core_blocks": F.lit(0)})
+        if cores is not None:
+            placed = members.drop("core").join(by_size(cores), "doc_id", "left")
+            placed = side_table(placed.withColumn("core", F.coalesce("core", "doc_id")))
+            members = placed.where("blocks = 1").unionByName(self._split_by_core(placed.where("blocks > 1")))
+        block = F.when(F.col("in_core"), -1 - _block_among("core_blocks")).otherwise(_block_among("blocks"))
+        first_facing = F.when(F.col("in_core"), 0).otherwise(-F.col("core_blocks"))
+        return (
+            members.withColumn("block", block)
+            .withColumn("facing", F.explode(counting(first_facing, F.col("blocks") - 1)))
+            .withColumns({"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")})
+            .select(*TILE, "block", "doc_id", "core")
+        )
 
+    def _split_by_core(self, crowded: DataFrame) -> DataFrame:
+        shares = crowded.groupBy("bucket", "core").count()
+        largest = side_table(shares.groupBy("bucket").agg(F.max_by("core", "count").alias("largest")))
+        marked = enrich_join(crowded, largest, ["bucket"]).withColumn("in_core", F.expr("core = largest"))
+        blocks = self._blocks(~F.col("in_core")).alias("blocks"), self._blocks(F.col("in_core")).alias("core_blocks")
+        sizes = side_table(marked.groupBy("bucket").agg(*blocks))
+        return enrich_join(marked.drop("largest", "blocks", "core_blocks"), sizes, ["bucket"])
 
-def _with_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    alone = {"representative": F.coalesce("representative", "doc_id"), "n_copies": F.coalesce("n_copies", F.lit(1))}
-    return rows.join(by_size(copies), "doc_id", "left").withColumns(alone)
+    def _survivors(self, cores: DataFrame | None) -> DataFrame:
+        """Tile by tile, the representatives that have a promising pair in it, with their signatures and texts."""
+        seats = side_table(self._seats(cores))
+        pruning = partial(prune, self._matching, seats.columns)
+        surviving = checkpoint(_in_tiles(seats, self._signed).mapInArrow(pruning, seats.schema))
+        return _in_tiles(side_table(surviving), self._signed, self._corpus)
 
 
-def _survivors(
-    corpus: DataFrame, sketches: DataFrame, copies: DataFrame, matching: Matching, block_documents: int
-) -> DataFrame:
-    """Tile by tile, the representatives that have a promising pair in it, with their signatures and texts."""
-    representatives = _with_copies(sketches, copies).where("doc_id = representative")
-    seats = checkpoint(_seats(representatives, matching, block_documents))
-    signed = representatives.select("doc_id", "signature", "n_copies")
-    surviving = checkpoint(_in_tiles(seats, signed).mapInArrow(partial(prune, matching, seats.columns), seats.schema))
-    return _in_tiles(surviving, signed, corpus)
-
-
-def _seats(representatives: DataFrame, matching: Matching, block_documents: int) -> DataFrame:
-    """One row for each tile in which a document sits, with its ``block``. A bucket of one document has no tile."""
-    width = matching.values_per_band * VALUE.itemsize
-    starts = range(1, matching.bands * width, width)
-    keys = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
-    banded = representatives.select("doc_id", "n_bytes", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_documents, F.sum("n_bytes") / _BLOCK_BYTES))
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.least(blocks, F.count("*")).cast("int").alias("blocks"))
-        .where("members > 1")
-        .select("bucket", "blocks")
-    )
-    return (
-        enrich_join(banded.drop("n_bytes"), checkpoint(shared), ["bucket"])
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")})
-        .select(*TILE, "block", "doc_id")
-    )
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
 
 
 def _in_tiles(seats: DataFrame, *details: DataFrame) -> DataFrame:
     """Join seats to their documents' details, and sort them by tile. Few enough ids filter those before the shuffle."""
-    doc_ids = checkpoint(seats.select("doc_id").distinct())
+    doc_ids = side_table(seats.select("doc_id").distinct())
     are_few = fits_broadcast(doc_ids)
     for rows in details:
         needed = rows.join(F.broadcast(doc_ids), "doc_id", "left_semi") if are_few else rows

@@ -1,7 +1,7 @@
 """The work of the Jaccard join within one task: forming the pairs of its tiles, pruning them, and verifying the rest.
 
 Rows come sorted by ``TILE`` and then by ``block``. A tile of one block pairs its rows with each other, and a tile of
-two blocks pairs those of the one with those of the other.
+two blocks pairs those of the one with those of the other. Rows of the same ``core`` are never paired.
 """
 
 from collections.abc import Iterator, Sequence
@@ -46,12 +46,12 @@ def count_links(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def list_pairs(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids of each similar pair, the lesser first, and its similarity."""
+    """The ids of each similar pair, that of the lower block first, and its similarity."""
     needed = matching.matches_needed()
     for batch in _whole_tiles(batches):
         for left, right, jaccard in _similar_pairs(batch, matching, needed):
-            lesser, greater = np.sort(batch["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
-            yield pa.record_batch({"left_id": lesser, "right_id": greater, "jaccard": jaccard})
+            doc_ids = batch["doc_id"]
+            yield pa.record_batch({"left_id": doc_ids.take(left), "right_id": doc_ids.take(right), "jaccard": jaccard})
 
 
 def _tile_bounds(batch: pa.RecordBatch) -> np.ndarray:
@@ -77,12 +77,14 @@ def _promising_pairs(batch: pa.RecordBatch, matching: Matching, needed: dict[int
     in_bands = signatures.reshape(len(batch), matching.bands, -1)
     band_keys = np.ascontiguousarray((in_bands @ mix(np.arange(1, matching.values_per_band + 1))).T)
     band, tiles, rows = batch["band"].to_numpy(), _tile_bounds(batch), np.arange(len(batch))
-    blocks = run_bounds(owners(tiles), batch["block"].to_numpy())
+    blocks, cores = run_bounds(owners(tiles), batch["block"].to_numpy()), batch["core"].to_numpy()
     is_one_block = batch["low_block"].to_numpy() == batch["high_block"].to_numpy()
     first_partners = np.where(is_one_block, rows + 1, blocks[owners(blocks) + 1])
     n_partners = tiles[owners(tiles) + 1] - first_partners
     for part in portions(n_partners, _PAIRS_AT_ONCE):
         left, right = np.repeat(rows[part], n_partners[part]), ranges(first_partners[part], n_partners[part])
+        apart = cores[left] != cores[right]
+        left, right = left[apart], right[apart]
         for earlier, keys in enumerate(band_keys[: band[part].max()]):
             is_new = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[is_new], right[is_new]

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablewise.llm import jaccard_join
 from tablewise.llm.components import connected_components
-from tablewise.llm.jaccard_join import similar_pairs, similarity_classes
+from tablewise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tablewise.llm.minhash import Matching, promising
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, prose, repetitive_corpus, words
@@ -27,6 +28,21 @@ def test_classes_and_links_against_all_pairs(spark, at_any_size):
     assert all(words(corpus[doc_id]) == words(corpus[row["representative"]]) for doc_id, row in rows.items())
 
 
+@pytest.mark.parametrize("counts_links", [True, False])
+def test_a_crowd_of_near_copies_is_compared_with_one_of_them_instead_of_in_pairs(spark, monkeypatch, counts_links):
+    rng, seats, in_tiles = random.Random(1), [], jaccard_join._in_tiles
+    original = prose(rng, 200)
+    texts = [original[: len(original) * 3 // 4], *(edited(rng, original, 1) for _ in range(300)), original]
+    monkeypatch.setattr(jaccard_join, "_in_tiles", lambda own, *rest: seats.append(own) or in_tiles(own, *rest))
+    expected = brute_force.classes(dict(enumerate(texts)))
+    if counts_links:
+        classes = similarity_classes(documents(spark, texts), block_documents=8).drop("representative")
+        assert_rows(classes, [(doc_id, *figures) for doc_id, figures in expected.items()])
+    else:
+        assert_rows(drop_near_duplicates(documents(spark, texts), block_documents=8).select("doc_id"), [(0,), (1,)])
+    assert max(own.count() for own in seats) < Matching().bands * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_counts_and_copies_are_not_expanded(spark):
     texts = [numbered(0, 104), numbered(0, 84), numbered(21, 104), numbered(0, 104)]
     texts += [numbered(1000, 21_004), numbered(1000, 19_004)]
