@@ -4,7 +4,7 @@ A corpus has a key for every few bytes, too many to shuffle as rows. They are pa
 per batch and bucket, and there are as many buckets as it takes to keep each small.
 
 A key that crowds a batch is not sent to its bucket once per occurrence. At most two witnesses go there, with their
-weight. The other occurrences are spread over all tasks, and get the bucket's answer by a join that Spark can split.
+weight. The other occurrences, the followers, stay packed, and each blob of them asks only once about each of its keys.
 """
 
 import math
@@ -15,7 +15,7 @@ from typing import Literal, NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.llm.arrays import list_array, mix, owners, run_bounds, sums
@@ -24,6 +24,7 @@ from tablewise.session import shuffle_partitions
 
 BUCKET_ENTRIES = 500_000
 
+_PLACES = "doc_id long, places array<long>, is_hot boolean"
 _CROWD = 8
 _FOLLOWERS_PER_BLOB = 4096
 # Of a value 48 bits travel, so two different ones pass for equal once in 2**48 times.
@@ -67,32 +68,45 @@ def shared_places(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (parcel for batch in batches for parcel in zip(batch["bucket"].to_pylist(), batch["blob"]))
         for bucket, own in groupby(parcels, key=lambda parcel: parcel[0]):
-            parts = (_unpack(blob.as_buffer()) for _, blob in own)
+            blobs = (blob.as_py() for _, blob in own)
             if bucket < 0:
-                yield from map(_follower_rows, parts)
+                yield from map(_waiting_row, blobs)
             else:
-                yield from _bucket_rows(np.concatenate(list(parts)), differing_in, hot_occurrences)
+                yield from _bucket_rows(np.concatenate(list(map(_unpack, blobs))), differing_in, hot_occurrences)
 
     answers = (
         rows.mapInArrow(send, "bucket int, blob binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(answer, "key long, doc_id long, places array<long>, is_hot boolean")
+        .mapInArrow(answer, f"{_PLACES}, keys array<long>, followers binary")
+    )
+    crowded = answers.where("doc_id IS NULL AND followers IS NULL").select(F.explode("keys").alias("key"), "is_hot")
+    # A blob gives one question per key, and itself rides along under a key that asks nothing.
+    asked = F.transform("keys", lambda key: F.struct(key.alias("key"), F.lit(None).cast("binary").alias("followers")))
+    rider = F.struct((-1 - F.crc32("followers")).alias("key"), "followers")
+    followers = (
+        answers.where("followers IS NOT NULL")
+        .select(F.md5("followers").alias("ticket"), F.array_append(asked, rider).alias("questions"))
+        .select("ticket", F.inline("questions"))
+        .join(never_broadcast(crowded), "key", "left")
+        .groupBy("ticket")
+        .agg(F.max("followers").alias("followers"), _gathered("key", hot=False), _gathered("key", hot=True))
+        .mapInArrow(_follower_rows, _PLACES)
     )
-    crowded_keys = answers.where("doc_id IS NULL").select("key", "is_hot")
-    followers = answers.where("is_hot IS NULL").drop("is_hot").join(never_broadcast(crowded_keys), "key")
     return (
-        answers.where("key IS NULL")
-        .unionByName(followers)
+        answers.where("doc_id IS NOT NULL")
+        .select(followers.columns)
+        .union(followers)
         .groupBy("doc_id")
-        .agg(
-            F.flatten(F.collect_list(F.when(~F.col("is_hot"), F.col("places")))).alias("calm"),
-            F.flatten(F.collect_list(F.when(F.col("is_hot"), F.col("places")))).alias("hot"),
-        )
-        .select("doc_id", F.concat("hot", "calm").alias("places"), F.size("hot").alias("n_hot"))
+        .agg(_gathered("places", hot=False), _gathered("places", hot=True))
+        .select("doc_id", F.flatten(F.concat("hot", "calm")).alias("places"), F.size(F.flatten("hot")).alias("n_hot"))
     )
 
 
+def _gathered(column: str, hot: bool) -> Column:
+    return F.collect_list(F.when(F.col("is_hot") == hot, F.col(column))).alias("hot" if hot else "calm")
+
+
 def _entry_batches(occurrences: Iterable[Occurrences], buckets: int) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for found in occurrences:
@@ -152,36 +166,45 @@ def _pack(entries: np.ndarray) -> bytes:
     return zstandard.compress(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes(), 1)
 
 
-def _unpack(blob: pa.Buffer) -> np.ndarray:
+def _unpack(blob: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(_ENTRY.itemsize, -1)
     return np.ascontiguousarray(planes.T).view(_ENTRY).ravel()
 
 
 def _bucket_rows(entries: np.ndarray, differing_in: str | None, hot_occurrences: float) -> Iterator[pa.RecordBatch]:
-    """The shared places of a bucket by document, and a row for each shared key that may have followers."""
+    """The shared places of a bucket by document, and the shared keys that may have followers."""
     order, bounds, differs = _by_key(entries, differing_in)
     counts, key_of = sums(entries["weight"][order], bounds), owners(bounds)
     is_shared, is_hot = sums(differs, bounds) > 0 if differing_in else counts > 1, counts > hot_occurrences
     for hot in (False, True):
-        chosen = order[(is_shared & (is_hot == hot))[key_of]]
-        shared = entries.take(chosen[np.argsort(entries["doc_id"][chosen])])
-        by_doc = run_bounds(shared["doc_id"])
-        doc_ids, places = shared["doc_id"][by_doc[:-1]], list_array(shared["place"].copy(), by_doc)
-        yield _rows(doc_id=doc_ids, places=places, is_hot=np.full(len(doc_ids), hot))
-    crowded = np.flatnonzero(is_shared & (counts > _CROWD))
-    yield _rows(key=_keys(entries.take(order[bounds[crowded]])), is_hot=is_hot[crowded])
+        chosen = is_shared & (is_hot == hot)
+        yield _rows(**_by_document(entries.take(order[chosen[key_of]]), hot))
+        crowded = _keys(entries.take(order[bounds[:-1][chosen & (counts > _CROWD)]]))
+        yield _rows(keys=list_array(crowded, np.array([0, len(crowded)])), is_hot=np.array([hot]))
 
 
-def _follower_rows(entries: np.ndarray) -> pa.RecordBatch:
-    entries = entries.take(np.argsort(_keys(entries), kind="stable"))
-    keys = _keys(entries)
-    bounds = run_bounds(keys, entries["doc_id"])
-    places = list_array(entries["place"].copy(), bounds)
-    return _rows(key=keys[bounds[:-1]], doc_id=entries["doc_id"][bounds[:-1]], places=places)
+def _waiting_row(blob: bytes) -> pa.RecordBatch:
+    return _rows(keys=pa.array([np.unique(_keys(_unpack(blob)))]), followers=pa.array([blob]))
+
+
+def _follower_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each blob of followers, the places of those whose keys came back as shared."""
+    for batch in batches:
+        for blob, calm, hot in zip(batch["followers"], batch["calm"], batch["hot"]):
+            entries = _unpack(blob.as_py())
+            for is_hot, keys in ((False, calm), (True, hot)):
+                yield pa.record_batch(_by_document(entries[np.isin(_keys(entries), keys.values.to_numpy())], is_hot))
+
+
+def _by_document(entries: np.ndarray, is_hot: bool) -> dict[str, np.ndarray | pa.Array]:
+    entries = entries.take(np.argsort(entries["doc_id"]))
+    bounds = run_bounds(entries["doc_id"])
+    doc_ids, places = entries["doc_id"][bounds[:-1]], list_array(entries["place"].copy(), bounds)
+    return {"doc_id": doc_ids, "places": places, "is_hot": np.full(len(doc_ids), is_hot)}
 
 
 def _rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
     """Rows of answers, null in the columns that are not given."""
-    size = len(next(iter(given.values())))
-    types = {"key": pa.int64(), "doc_id": pa.int64(), "places": pa.list_(pa.int64()), "is_hot": pa.bool_()}
+    size, longs = len(next(iter(given.values()))), pa.list_(pa.int64())
+    types = {"doc_id": pa.int64(), "places": longs, "is_hot": pa.bool_(), "keys": longs, "followers": pa.binary()}
     return pa.record_batch({name: given.get(name, pa.nulls(size, kind)) for name, kind in types.items()})

@@ -8,6 +8,9 @@ every walk takes whole or not at all, so one row can stand for all its edges (Mi
 2. A join of the junctions to the walks compacts each walk into paths.
 3. A join of the paths to their first occurrences gives each its source coordinates. An occurrence is removed only if
    its words have the length and the cryptographic digest of those at the source.
+
+Walks part from a very common passage at almost every word, which breaks it into many paths. So a path whose source lies
+in its own batch is verified right there, and merged with its neighbours before anything is shuffled.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,7 @@ from tablewise.llm.arrays import (
     Words,
     flat_bytes,
     flat_lists,
+    list_array,
     mix,
     owners,
     ranges,
@@ -36,7 +40,7 @@ from tablewise.llm.arrays import (
 from tablewise.llm.census import Occurrences, shared_places
 from tablewise.llm.documents import one_row_per_id, sorted_by_id, text_or_empty, texts, total_bytes
 from tablewise.llm.sieve import Runs, suspect_runs
-from tablewise.llm.spans import SPANS, Spans, merged_spans, without
+from tablewise.llm.spans import SPANS, Spans, merge, merged_spans, without
 from tablewise.operators.joins import never_broadcast
 
 WINDOW_WORDS = 13
@@ -55,7 +59,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     overlap by a node. Odd rows are treated as in ``remove_repeated_passages``.
     """
     corpus = texts(one_row_per_id(docs))
-    return _passages(sorted_by_id(corpus), total_bytes(corpus), window)
+    return _passages(sorted_by_id(corpus), total_bytes(corpus), window, trace_all=True)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -84,12 +88,13 @@ def _cut(corpus: DataFrame, window: int) -> DataFrame:
     """The columns of ``corpus`` beyond ``doc_id`` and ``text`` come last in the result."""
     schema = StructType([*StructType.fromDDL(_CUT), *corpus.drop("doc_id", "text").schema])
     by_id = sorted_by_id(corpus)
-    passages = _passages(by_id, total_bytes(corpus), window)
+    passages = _passages(by_id, total_bytes(corpus), window, trace_all=False)
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return by_id.join(spans, "doc_id", "left").mapInArrow(_remove, schema)
 
 
-def _passages(by_id: DataFrame, n_bytes: int, window: int) -> DataFrame:
+def _passages(by_id: DataFrame, n_bytes: int, window: int, trace_all: bool) -> DataFrame:
+    """Without ``trace_all``, the spans that were settled within their batch come merged and without a source."""
     if window < 2:
         raise ValueError("An edge needs at least two words.")
     node_words, n_words = window - 1, n_bytes // _BYTES_PER_WORD
@@ -97,15 +102,16 @@ def _passages(by_id: DataFrame, n_bytes: int, window: int) -> DataFrame:
     neighbours = partial(_nodes_with_neighbours, node_words)
     junctions = shared_places(by_id.join(suspects, "doc_id"), neighbours, n_words, differing_in="value")
     paths = by_id.join(junctions, "doc_id").mapInArrow(
-        partial(_compact, node_words),
+        partial(_compact, node_words, trace_all),
         "first_edge long, last_node long, n_words int, digest binary, doc_id long, starts array<int>",
     )
     first = F.min(F.struct("doc_id", F.array_min("starts").alias("start"), "n_words", "digest"))
-    sources = paths.groupBy(*_PATH).agg(first.alias("source"), F.max("doc_id").alias("last_doc_id"))
+    is_settled = F.col("digest").isNull()
+    sources = paths.where(~is_settled).groupBy(*_PATH).agg(first.alias("source"), F.max("doc_id").alias("last_doc_id"))
     is_verified = (F.col("n_words") == F.col("source.n_words")) & (F.col("digest") == F.col("source.digest"))
     return (
-        paths.join(never_broadcast(_free_of_layout(sources.where("last_doc_id > source.doc_id"))), _PATH)
-        .where(is_verified & (F.col("doc_id") > F.col("source.doc_id")))
+        paths.join(never_broadcast(_free_of_layout(sources.where("last_doc_id > source.doc_id"))), _PATH, "left")
+        .where(is_settled | is_verified & (F.col("doc_id") > F.col("source.doc_id")))
         .withColumn("start", F.explode("starts"))
         .select(
             "doc_id",
@@ -143,7 +149,7 @@ def _nodes_with_neighbours(node_words: int, batches: Iterator[pa.RecordBatch]) -
         yield Occurrences(nodes, doc_ids, positions, before * np.uint64(GOLDEN) + after)
 
 
-def _compact(node_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compact(node_words: int, trace_all: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The paths between consecutive junctions of each walk. What lies outside its first and last is in no other."""
     for batch in small_batches(batches):
         words = Words(batch["text"])
@@ -162,10 +168,37 @@ def _compact(node_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             "doc_id": batch["doc_id"].to_numpy()[text],
         }
         occurrences = pa.table({**identity, "start": (heads - words.bounds[text]).astype(np.int32)})
+        if not trace_all:
+            is_settled = _has_source_among(occurrences)
+            yield _settled_spans(occurrences.filter(is_settled))
+            occurrences = occurrences.filter(~is_settled)
         per_walk = occurrences.group_by(list(identity), use_threads=False).aggregate([("start", "list")])
         yield from per_walk.rename_columns({"start_list": "starts"}).to_batches()
 
 
+def _has_source_among(occurrences: pa.Table) -> np.ndarray:
+    paths, doc_ids = occurrences["digest"].combine_chunks().dictionary_encode(), occurrences["doc_id"].to_numpy()
+    path, sources = paths.indices.to_numpy(), np.full(len(paths.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(sources, path, doc_ids)
+    return doc_ids > sources[path]
+
+
+def _settled_spans(occurrences: pa.Table) -> pa.RecordBatch:
+    """Merged occurrences in the columns of paths. They have no digest, and keys that only spread them over tasks."""
+    doc_ids, starts, sizes = (occurrences[name].to_numpy() for name in ("doc_id", "start", "n_words"))
+    doc_ids, starts, ends = merge(doc_ids, starts, starts + sizes)
+    return pa.record_batch(
+        {
+            "first_edge": doc_ids,
+            "last_node": starts,
+            "n_words": (ends - starts).astype(np.int32),
+            "digest": pa.nulls(len(starts), pa.binary()),
+            "doc_id": doc_ids,
+            "starts": list_array(starts.astype(np.int32), np.arange(len(starts) + 1)),
+        }
+    )
+
+
 def _digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     spaced, offsets = flat_bytes(pc.binary_join_element_wise(words.strings(), b"", b" "))
     spans, view = zip(offsets[starts].tolist(), offsets[ends].tolist()), memoryview(spaced)

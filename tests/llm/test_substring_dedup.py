@@ -42,3 +42,11 @@ def test_the_texts_are_shuffled_only_once(spark, small_data_dir, operator):
     result = operator(load(spark, small_data_dir, "documents"))
     result.collect()
     assert len(re.findall("FileScan", physical_plan(result).partition("== Initial Plan ==")[0])) == 1
+
+
+def test_a_passage_from_which_walks_part_at_every_word(spark):
+    rng = random.Random(5)
+    passage = words(prose(rng, 60))
+    corpus = {n: " ".join([str(n), *passage[rng.randrange(25) : rng.randrange(35, 61)], str(-n)]) for n in range(3000)}
+    expected = [(doc_id, len(removed)) for doc_id, removed in brute_force.repeated_words(corpus, 13).items()]
+    assert_rows(remove_repeated_passages(documents(spark, corpus)).select("doc_id", "n_removed"), expected)
