@@ -5,6 +5,8 @@ text counts as empty, and a long one is read whole. Each stage keeps one row per
 no rows, and further columns pass through whatever their names.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +59,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes a subfolder of ``output``, or of a new shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each writes a subfolder of ``output``, or of a new shared folder.
+
+    A subfolder that is already there is an error, unless ``resume`` says that it is from an interrupted run on the same
+    tables. Finished stages are then read instead of computed. An unfinished one is left as it lies, and written anew
+    under its name and the number of the attempt, as in ``jaccard_join.2``.
+    """
+    if resume and output is None:
+        raise ValueError("To resume a run, name its output folder.")
     folder, docs = output or scratch_path(spark, "corpus"), load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    paths = [f"{folder}/{name}" for name, _ in STAGES]
+    if resume:
+        paths = [_finished_or_free(spark, path) for path in paths]
+    finished = [path for path in paths if resume and _exists(spark, path)]
+    if finished != paths[: len(finished)]:
+        raise ValueError(f"{finished[-1]} is from another run: a stage before it is not finished.")
+    for path, (_, stage) in zip(paths, STAGES):
+        if path not in finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _finished_or_free(spark: SparkSession, first_attempt: str) -> str:
+    attempts = chain([first_attempt], (f"{first_attempt}.{number}" for number in count(2)))
+    return next(path for path in attempts if not _exists(spark, path) or _exists(spark, f"{path}/_SUCCESS"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()).exists(located)

@@ -1,9 +1,11 @@
-"""The whole pipeline on the sample tables, each stage held against brute force on its own input."""
+"""The whole pipeline on the sample tables, each stage held against brute force on its own input; and resuming it."""
 
 from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from corpus_pipeline import STAGES, run
 from tests.llm import brute_force
@@ -29,3 +31,50 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, tmp_path)
     assert len(good) > len(distinct) >= len(cut) > len(clean)
     digests = {doc_id: sha256(text.encode()).hexdigest() for doc_id, text in clean.items()}
     assert {doc_id: row["decoded_sha256"] for doc_id, row in encoded.items()} == digests
+
+
+@pytest.fixture
+def with_filters(monkeypatch):
+    """Put plain filters in the place of the stages, and give the list in which they note that they were called."""
+
+    def install(**conditions):
+        called = []
+
+        def stage(name):
+            return lambda spark, docs, sf_dir: called.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr("corpus_pipeline.STAGES", [(name, stage(name)) for name in conditions])
+        return called
+
+    return install
+
+
+def test_a_resumed_run_computes_only_the_unfinished_stages(spark, small_data_dir, tmp_path, with_filters):
+    with_filters(even="doc_id % 2 = 0", long="boolean(raise_error('made-up crash'))", late="doc_id > 20")
+    with pytest.raises(Exception, match="made-up crash"):
+        run(spark, small_data_dir, str(tmp_path))
+    # Made up: the torn file of a write that never finished.
+    torn = tmp_path / "long" / "part-0.parquet"
+    torn.parent.mkdir(exist_ok=True)
+    torn.write_bytes(b"PAR1")
+
+    called = with_filters(even="doc_id % 2 = 0", long="length(text) > 500", late="doc_id > 20")
+    expected = {n for n, text in stored_texts(small_data_dir).items() if n % 2 == 0 and len(text) > 500 and n > 20}
+    for _ in range(2):
+        assert by_id(run(spark, small_data_dir, str(tmp_path), resume=True)).keys() == expected
+        assert called == ["long", "late"]
+    assert expected and torn.exists()
+    assert {path.name for path in tmp_path.iterdir()} == {"even", "long", "long.2", "late"}
+
+
+def test_earlier_output_is_not_reused_unasked_or_after_a_new_stage(spark, small_data_dir, tmp_path, with_filters):
+    with_filters(late="doc_id > 20")
+    run(spark, small_data_dir, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run(spark, small_data_dir, str(tmp_path))
+    with_filters(even="doc_id % 2 = 0", late="doc_id > 20")
+    for _ in range(2):
+        with pytest.raises(ValueError, match="late"):
+            run(spark, small_data_dir, str(tmp_path), resume=True)
+    with pytest.raises(ValueError, match="output folder"):
+        run(spark, small_data_dir, resume=True)
