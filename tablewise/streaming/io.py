@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def read_new_files(
     return spark.readStream.load(path, schema=schema, **reading_options(kind, **options))
 
 
+def as_interval(length: timedelta) -> str:
+    """A duration as the text that windows and watermarks take."""
+    return f"{length // timedelta(milliseconds=1)} milliseconds"
+
+
 @dataclass(frozen=True)
 class Destination:
     """The table that a stream maintains, and the folder in which the stream keeps its progress.

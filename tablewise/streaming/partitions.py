@@ -12,7 +12,7 @@ from tablewise.operators.joins import never_broadcast
 from tablewise.operators.partitions.calendars import Calendar
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, partitions
 from tablewise.session import overridden
-from tablewise.streaming.io import Destination
+from tablewise.streaming.io import Destination, as_interval
 
 
 def keep_partition_status(log: DataFrame, assets: DataFrame, destination: Destination) -> StreamingQuery:
@@ -46,14 +46,10 @@ def emit_closed_partitions(
     """
     even = calendar.require_even_ticks()
     offset = (even.origin - datetime(1970, 1, 1)) % even.length
-    window = F.window("_event_time", _interval(even.length), startTime=_interval(offset))
-    timed = stream.withColumn("_event_time", to_zoned(ts)).withWatermark("_event_time", _interval(delay))
+    window = F.window("_event_time", as_interval(even.length), startTime=as_interval(offset))
+    timed = stream.withColumn("_event_time", to_zoned(ts)).withWatermark("_event_time", as_interval(delay))
     closed = timed.groupBy(window).agg(*[total.alias(name) for name, total in totals.items()])
     keyed = closed.select(calendar.key_of(from_zoned("window.start")).alias("partition_key"), *totals)
     # Few windows are open at a time and tasks send partial totals, so more state stores would only add commits.
     with overridden(stream.sparkSession, {"spark.sql.shuffle.partitions": str(delay // even.length + 2)}):
         return destination.append(keyed)
-
-
-def _interval(length: timedelta) -> str:
-    return f"{length // timedelta(milliseconds=1)} milliseconds"

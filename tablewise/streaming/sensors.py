@@ -1,5 +1,7 @@
 """Feeds that follow the event log and the ticks of sensors."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from tablewise.operators.history.runs import STATUS_OF_EVENT
 from tablewise.operators.partitions.spine import PARTITION
 from tablewise.operators.ranking import latest_per_key
 from tablewise.session import busy_tasks, overridden
-from tablewise.streaming.io import Destination
+from tablewise.streaming.io import Destination, as_interval
 
 _RUN_KEY = ["instigator", "run_key"]
 # Keys that never expire outgrow the heap, on which Spark's default state store keeps them.
@@ -56,16 +58,30 @@ def _run_requests(ticks: DataFrame) -> DataFrame:
     return entries.where("col IS NOT NULL").select("tick_id", "pos", "instigator", "col.run_key", "col.job_name")
 
 
-def accept_run_requests(ticks: DataFrame, destination: Destination) -> StreamingQuery:
-    """Append the first request of each sensor and run key, and every request without a key. Keys never expire.
+def accept_run_requests(
+    ticks: DataFrame, destination: Destination, remember: timedelta | None = None
+) -> StreamingQuery:
+    """Append the first request of each sensor and run key, and every request without a key.
 
-    The keys live in Spark's state store, where a batch looks up only its own. A key is new if it was first and last
-    seen in the same batch.
+    The keys live in Spark's state store, where a batch looks up only its own. They never expire, unless ``remember``
+    bounds the state: a key is then blocked for at least that long after it was accepted, and any one of its requests
+    within a batch may win. That time counts from arrival, so no tick is ever dropped for being late.
     """
-    requests = _run_requests(ticks).withColumn("_batch_time", F.current_timestamp())
-    firsts = (
-        requests.where("run_key != ''")
-        .groupBy(*_RUN_KEY)
+    if remember is not None and remember < timedelta(milliseconds=1):
+        raise ValueError("Run keys must be remembered for at least a millisecond.")
+    requests = _run_requests(ticks)
+    keyed = requests.where("run_key != ''").withColumn("_batch_time", F.current_timestamp())
+    firsts = _first_ever(keyed) if remember is None else _first_within(keyed, remember)
+    accepted = requests.where("coalesce(run_key, '') = ''").unionByName(firsts)
+    stores = {"spark.sql.shuffle.partitions": str(busy_tasks(ticks.sparkSession))}
+    with overridden(ticks.sparkSession, {**_STATE_ON_DISK, **stores}):
+        return destination.for_each_batch(accepted, destination.store_batch)
+
+
+def _first_ever(keyed: DataFrame) -> DataFrame:
+    """A key is new if it was first and last seen in the same batch."""
+    return (
+        keyed.groupBy(*_RUN_KEY)
         .agg(
             F.expr("min(struct(tick_id, pos, job_name)) AS first"),
             F.expr("min(_batch_time) = max(_batch_time) AS is_new"),
@@ -73,7 +89,8 @@ def accept_run_requests(ticks: DataFrame, destination: Destination) -> Streaming
         .where("is_new")
         .select(*_RUN_KEY, "first.*")
     )
-    accepted = requests.where("coalesce(run_key, '') = ''").drop("_batch_time").unionByName(firsts)
-    stores = {"spark.sql.shuffle.partitions": str(busy_tasks(ticks.sparkSession))}
-    with overridden(ticks.sparkSession, {**_STATE_ON_DISK, **stores}):
-        return destination.for_each_batch(accepted, destination.store_batch)
+
+
+def _first_within(keyed: DataFrame, remember: timedelta) -> DataFrame:
+    expiring = keyed.withWatermark("_batch_time", as_interval(remember))
+    return expiring.dropDuplicatesWithinWatermark(_RUN_KEY).drop("_batch_time")

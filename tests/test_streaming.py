@@ -136,16 +136,28 @@ def test_status_feed_watches_the_given_status(spark, deliver):
     assert_rows(deliver(job, [event(4, "RUN_START")]).select("event_id", "job_name"), [(1, "job"), (4, "job")])
 
 
-def test_run_keys_stay_blocked_after_a_crash(deliver, deliver_and_crash):
-    def tick(tick_id, instigator, *keys):
-        return {"id": tick_id, "instigator": instigator, "run_requests": [{"run_key": key} for key in keys]}
+def tick(tick_id, instigator, *keys):
+    return {"id": tick_id, "instigator": instigator, "run_requests": [{"run_key": key} for key in keys]}
+
 
+def test_run_keys_stay_blocked_after_a_crash(deliver, deliver_and_crash):
     deliver(sensors.accept_run_requests, [tick(2, "s", "k"), tick(1, "s", None, "k", "k")], "job_ticks")
     deliver_and_crash(sensors.accept_run_requests, [tick(3, "s", "k", "K", ""), tick(4, "other", "k")], "job_ticks")
     accepted = deliver(sensors.accept_run_requests, [tick(5, "s", "K", "")], "job_ticks")
     assert_rows(accepted.select("tick_id", "pos"), [(1, 0), (1, 1), (3, 1), (3, 2), (4, 0), (5, 1)])
 
 
+@pytest.mark.parametrize(("remember", "again"), [(timedelta(days=1), []), (timedelta(milliseconds=1), [(3, "k")])])
+def test_a_run_key_is_accepted_again_only_once_it_has_expired(deliver, remember, again):
+    def job(ticks, destination):
+        return sensors.accept_run_requests(ticks, destination, remember)
+
+    deliver(job, [tick(1, "s", "k", "k", None, None) | {"ts": datetime(2024, 3, 5)}], "job_ticks")
+    deliver(job, [tick(2, "s", "late") | {"ts": datetime(2020, 1, 1)}], "job_ticks")
+    accepted = deliver(job, [tick(3, "s", "k")], "job_ticks")
+    assert_rows(accepted.select("tick_id", "run_key"), [(1, "k"), (1, None), (1, None), (2, "late"), *again])
+
+
 def test_a_write_by_the_planning_run_clears_a_failure(spark, deliver):
     assets = table(spark, "asset_nodes", [{"asset_key": "a", "static_keys": ["x", "y"]}])
     runs = table(spark, "runs", [{"run_id": "r", "status": "FAILURE"}])
