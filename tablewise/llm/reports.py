@@ -12,8 +12,11 @@ from tablewise.llm.decontamination import find_contamination
 from tablewise.llm.documents import in_fold, texts, words_of
 from tablewise.llm.jaccard_join import similarity_classes
 from tablewise.llm.language_model import score_with_language_model
+from tablewise.llm.line_dedup import drop_repeated_lines
+from tablewise.llm.merkle import FAN_OUT, Manifest, read_manifest, write_manifest
+from tablewise.llm.periodic_runs import MIN_RUN_WORDS, collapse_runs
 from tablewise.llm.quality_classifier import MIN_SCORE, fit_line_field, score_documents
-from tablewise.llm.quality_rules import BASE_POLICY, apply_policy, verdict, write_ledger
+from tablewise.llm.quality_rules import BASE_POLICY, ablations, apply_policy, verdict, write_ledger
 from tablewise.llm.sharding import assign_shards, even_tree, placement
 from tablewise.llm.substring_dedup import remove_repeated_passages
 from tablewise.llm.suffix_dedup import remove_repeated_bytes
@@ -95,6 +98,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the ledger of quality rules, and report for each rule what the current policy would regain without it."""
+    return ablations(write_ledger(load(spark, data_dir, "documents"), output or scratch_path(spark, "ledger")))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words of each document lie in benchmark passages, and from which items."""
     return find_contamination(*load_all(spark, data_dir, "documents", "benchmark")).select(
@@ -126,3 +134,51 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     return encoded.selectExpr(
         "doc_id", _PACKED_TOKENS, "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that an earlier document has, and report what each document loses and keeps."""
+    kept = drop_repeated_lines(load(spark, data_dir, "documents"))
+    return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """Collapse the runs of repeated words, and report each document's longest run and what it keeps."""
+    return run_report(load(spark, data_dir, "documents"), min_words)
+
+
+def run_report(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """Per row the number of runs, the first of the longest, and the digests of all runs and of the words kept."""
+    longest = "get(runs, array_position(runs.length, array_max(runs.length)) - 1) AS longest"
+    listing = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return (
+        collapse_runs(docs, min_words)
+        .selectExpr("*", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+            F.sha2(F.array_join(listing, ""), 256).alias("runs_sha256"),
+            F.sha2(F.array_join(words_of("text"), " "), 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, output: str | None = None, fan_out: int = FAN_OUT) -> DataFrame:
+    """Write the manifest of the corpus, and give each document's leaf, subroot, root and proof."""
+    folder = output or scratch_path(spark, "manifest")
+    return write_manifest(load(spark, data_dir, "documents"), folder, fan_out).proofs()
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, manifest: str | None = None) -> DataFrame:
+    """Hold the corpus against a stored manifest, by default the folder ``manifest`` beside it."""
+    return proof_report(read_manifest(spark, manifest or f"{data_dir}/manifest"), load(spark, data_dir, "documents"))
+
+
+def proof_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Per leaf of the manifest the digest of its proof, and whether that leads from its document to the root."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return manifest.verify(docs).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )

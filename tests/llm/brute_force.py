@@ -5,8 +5,11 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
+
 from tests.llm.corpora import words
 
 Corpus = Mapping[int, str | None]
@@ -136,3 +139,69 @@ def unigram_scores(corpus: Corpus, training: Collection[int]) -> dict[int, dict]
         }
         for doc_id, own in tokens.items()
     }
+
+
+def runs(text: str | None, min_words: int = 12) -> list[tuple[int, int, int]]:
+    """Start, length and period of each run, by comparing the text with itself at every distance."""
+    own, found = np.unique(np.array(words(text), object), return_inverse=True)[1], {}
+    for period in range(1, len(own) // 2 + 1):
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], own[period:] == own[:-period], [False]])))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        is_run = lengths >= max(min_words, 2 * period)
+        for stretch in zip(starts[is_run].tolist(), lengths[is_run].tolist()):
+            found.setdefault(stretch, period)
+    return sorted(((*stretch, period) for stretch, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed_words(text: str | None, found: Collection[tuple[int, int, int]]) -> list[str]:
+    return remaining_words(text, {at for start, size, period in found for at in range(start + period, start + size)})
+
+
+def hex_digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(row: Sequence) -> str:
+    return hex_digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def hash_tree(leaves: Sequence[str], fan_out: int) -> tuple[str, list[list[dict]]]:
+    """The root, and the proof of each leaf."""
+    level, proofs, span = list(leaves), [[] for _ in leaves], 1
+    while len(level) > 1:
+        families = [level[first : first + fan_out] for first in range(0, len(level), fan_out)]
+        for number, proof in enumerate(proofs):
+            family, slot = divmod(number // span, fan_out)
+            proof.append({"before": "".join(families[family][:slot]), "after": "".join(families[family][slot + 1 :])})
+        level, span = [hex_digest(*family) for family in families], span * fan_out
+    return level[0], proofs
+
+
+def manifest(rows: Collection[Sequence], fan_out: int = 16) -> list[tuple]:
+    """Id, source, leaf, subroot, root and proof of rows that begin with their id and source."""
+    sources = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, leaf(row))):
+        sources[row[1]].append(row)
+    names = sorted(sources, key=lambda name: (name is not None, (name or "").encode()))
+    trees = [hash_tree([leaf(row) for row in sources[name]], fan_out) for name in names]
+    root, upper_proofs = hash_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (row[0], name, leaf(row), subroot, root, proof + upper)
+        for name, (subroot, proofs), upper in zip(names, trees, upper_proofs)
+        for row, proof in zip(sources[name], proofs)
+    ]
+
+
+def kept_lines(corpus: Corpus, min_documents: int = 2, min_characters: int = 10) -> list[tuple]:
+    """Id, lines, dropped lines and remaining text of each document."""
+
+    def key(line: str) -> str:
+        return ascii_lower(line.strip(" \t\n\x0b\x0c\r"))
+
+    lines, holders = {doc_id: (text or "").split("\n") for doc_id, text in corpus.items()}, defaultdict(set)
+    for doc_id, own in lines.items():
+        for line in own:
+            holders[key(line)].add(doc_id)
+    firsts = {k: min(ids) for k, ids in holders.items() if len(k) >= min_characters and len(ids) >= min_documents}
+    kept = {n: [line for line in own if firsts.get(key(line), n) == n] for n, own in lines.items()}
+    return [(n, len(lines[n]), len(lines[n]) - len(kept[n]), "\n".join(kept[n])) for n in corpus]

@@ -13,6 +13,9 @@ from tablewise.llm.decontamination import find_contamination
 from tablewise.llm.documents import texts
 from tablewise.llm.jaccard_join import similarity_classes
 from tablewise.llm.language_model import ModelShape, score_with_language_model
+from tablewise.llm.line_dedup import drop_repeated_lines
+from tablewise.llm.merkle import write_manifest
+from tablewise.llm.periodic_runs import collapse_runs
 from tablewise.llm.quality_classifier import fit_line_field, score_documents
 from tablewise.llm.quality_rules import apply_policy, rule_ledger
 from tablewise.llm.sharding import assign_shards, even_tree
@@ -31,10 +34,12 @@ ONE_PER_ID = {1: None, 2: "", 3: LONG, 4: SHORT, 5: SHORT, 6: "b"}
 ITEMS, LABELS = [(1, SHORT), (None, None)], [(4, 1), (6, 1), (None, None)]
 # The names of columns that the operators make for themselves, and one that needs quoting.
 CLASHING = "row count spans places words score ids key start n_words shard slot bucket unwanted_id trains a.b".split()
+CLASHING += "runs tree digest position width proof owner dropped lane".split()
 
 
 def odd_table(spark, rows):
-    extras = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    extras = {"source": F.lit(None).cast("string"), "lang": F.lit(None).cast("string")}
+    extras["n_chars"] = F.lit(None).cast("long")
     docs = table(spark, "doc_id long, text string", rows).repartition(3)
     return docs.withColumns(extras | {"tags": F.expr("map('k', 1)")} | {name: F.lit(name) for name in CLASHING})
 
@@ -60,6 +65,11 @@ def language_model(docs):
     )
 
 
+def manifest(docs):
+    verified = write_manifest(docs, scratch_path(docs.sparkSession, "manifest")).verify(docs)
+    return verified.select("doc_id", "leaf", "verified")
+
+
 def ids_of(text):
     return Tokenizer.from_str(read_tokenizer()).encode(text or "", add_special_tokens=False).ids
 
@@ -100,6 +110,13 @@ OPERATORS = {
     "language_model": (language_model, ONE_PER_ID.items(), lambda doc_id, text: [len(words(text)) + 1, 0, True]),
     "token_files": (token_files, ONE_PER_ID.items(), lambda doc_id, text: [[*ids_of(text), 2]]),
     "bpe": (encode_documents, ROWS, lambda doc_id, text: [ids_of(text)]),
+    "periodic_runs": (collapse_runs, ROWS, lambda doc_id, text: [len(words(text)), [], 0, text or ""]),
+    "merkle": (manifest, ROWS, lambda doc_id, text: [brute_force.leaf([doc_id, None, None, None, text]), True]),
+    "line_dedup": (
+        lambda docs: drop_repeated_lines(docs).select("doc_id", "text"),
+        [(doc_id, kept) for doc_id, _, _, kept in brute_force.kept_lines(ONE_PER_ID)],
+        lambda doc_id, kept: [kept],
+    ),
 }
 KEPT_BY_STAGE = {
     "quality_classifier": [3, 4, 5, 6],
@@ -128,7 +145,7 @@ def test_operator_on_no_rows(spark, name):
     assert_rows(OPERATORS[name][0](odd_table(spark, [])), [])
 
 
-@pytest.mark.parametrize("name", ["quality_rules", "decontamination", "sharding"])
+@pytest.mark.parametrize("name", ["quality_rules", "decontamination", "sharding", "merkle"])
 def test_operator_runs_no_python(spark, monkeypatch, name):
     plans, frame = [], type(spark.range(1))
     checkpoint = frame.checkpoint
@@ -145,7 +162,7 @@ def test_stage(spark, side_tables, name, rows):
     if name in KEPT_BY_STAGE:
         assert result.dtypes == docs.dtypes
         expected = [(doc_id, ONE_PER_ID[doc_id], None, [("k", 1)], *CLASHING) for doc_id in KEPT_BY_STAGE[name]]
-        assert_rows(result.drop("n_chars"), expected if rows else [])
+        assert_rows(result.drop("source", "n_chars"), expected if rows else [])
     else:
         expected = [(doc_id, ids_of(text)) for doc_id, text in ONE_PER_ID.items() if rows]
         assert_rows(result.select("doc_id", "ids"), expected)

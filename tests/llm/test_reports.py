@@ -42,7 +42,7 @@ def digest(content):
     return sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
-@pytest.mark.parametrize("job", [reports.substring_dedup, reports.benchmark_contamination])
+@pytest.mark.parametrize("job", [reports.substring_dedup, reports.benchmark_contamination, reports.line_dedup])
 def test_job_returns_what_its_sql_states(spark, small_data_dir, job):
     assert_as_specified(job, job(spark, small_data_dir), small_data_dir)
 
