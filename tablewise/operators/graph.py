@@ -10,9 +10,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import SaltedFacts, enrich_join, fits_broadcast, union_all
-from tablewise.session import checkpoint, interim_tables
+from tablewise.operators.joins import SaltedFacts, enrich_join, fits_broadcast, measured_checkpoint, union_all
+from tablewise.session import checkpoint, interim_tables, observed_checkpoint
 
+_Step = Callable[[DataFrame], DataFrame]
 _STEPS_PER_SWEEP = 4
 _SWEEPS_BEFORE_SHORTCUTS = 5
 # Around a cycle, shortcuts could double for ever.
@@ -39,7 +40,7 @@ def spread(
     A search that runs long adds shortcuts of doubling length, so a path of n links takes about log n sweeps.
     ``chains`` may pick out the links that are known to form such paths.
     """
-    links = checkpoint(links.where("source != target"))
+    links = measured_checkpoint(links.where("source != target"))
     follow = _follower(links)
     keys = ["node", *labels]
     best = seeds.select(*keys, "cost", F.lit(True).alias("_open"))
@@ -48,8 +49,8 @@ def spread(
         for sweep in count():
             taken = sweep * _STEPS_PER_SWEEP
             steps = _STEPS_PER_SWEEP if max_steps is None else min(_STEPS_PER_SWEEP, max_steps - taken)
-            best = _sweep(best, follow, keys, steps)
-            if taken + steps == max_steps or best.where("_open").isEmpty():
+            best, n_open = _sweep(best, follow, keys, steps)
+            if taken + steps == max_steps or not n_open:
                 break
             runs_long = max_steps is None and sweep + 1 >= _SWEEPS_BEFORE_SHORTCUTS
             if runs_long and (longer := next(shortcuts, None)) is not None:
@@ -61,17 +62,19 @@ def spread(
 def longest_path_levels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``level`` of each ``node``: the number of links on the longest path that ends in it.
 
-    The nodes at the end of a path of k links become fewer as k grows, unless there is a cycle, which raises.
+    Shallow graphs are done after a few sweeps. In a deep one, each further sweep is preceded by a leap down whole paths
+    of deepest parents, which takes log n joins for n links. Levels only ever rise, and are always the lengths of real
+    paths, so they are final once a sweep ends without a change. A cycle raises.
     """
-    follow = _follower(checkpoint(links.where("source != target").withColumn("cost", F.lit(-1))))
+    follow = _follower(measured_checkpoint(links.where("source != target").withColumn("cost", F.lit(-1))))
     best = nodes.select("node", F.lit(0).alias("cost"), F.lit(True).alias("_open"))
-    deepest = None
-    while deepest != 0:
-        best = _sweep(best, follow, ["node"], _STEPS_PER_SWEEP)
-        before, deepest = deepest, best.where("_open").count()
-        if deepest == before:
-            example = best.where("_open").first()["node"]
-            raise CycleError(f"{deepest} nodes lie on or below a cycle, among them {example!r}.")
+    with interim_tables(links.sparkSession, "levels") as store:
+        for sweep in count(1):
+            best, n_open = _sweep(best, follow, ["node"], _STEPS_PER_SWEEP)
+            if not n_open:
+                break
+            if sweep >= _SWEEPS_BEFORE_SHORTCUTS:
+                best = _below_deepest_parents(best, follow, store)
     return best.select("node", (-F.col("cost")).alias("level"))
 
 
@@ -89,27 +92,45 @@ def transitive_closure(links: DataFrame) -> DataFrame:
     return paths.withColumnRenamed("cost", "distance")
 
 
-def _follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _follower(links: DataFrame) -> _Step:
     """The join of nodes to their outgoing links: broadcast if those are few, else with busy nodes salted."""
     outgoing = links.selectExpr("source AS node", "target AS _next", "cost AS _toll")
-    if fits_broadcast(outgoing):
+    if fits_broadcast(links):
         return lambda nodes: nodes.join(F.broadcast(outgoing), "node")
     return SaltedFacts(outgoing, ["node"]).join
 
 
-def _sweep(best: DataFrame, follow: Callable[[DataFrame], DataFrame], keys: Sequence[str], steps: int) -> DataFrame:
-    """Follow the links some steps on from the open nodes. Only a node that the last step improved stays open."""
+def _sweep(best: DataFrame, follow: _Step, keys: Sequence[str], steps: int) -> tuple[DataFrame, int]:
+    """Follow the links some steps on from the open nodes. Those that the last step improved stay open; count them."""
     frontier = best.where("_open")
     offers = [best.select(*keys, "cost", F.col("cost").alias("_followed"))]
     for step in range(1, steps + 1):
         arrivals = follow(frontier).groupBy(F.col("_next").alias("node"), *keys[1:])
         frontier = arrivals.agg(F.expr("min(cost + _toll) AS cost"))
         offers.append(frontier.withColumn("_followed", F.col("cost")) if step < steps else frontier)
-    merged = union_all(offers).groupBy(*keys)
-    return checkpoint(merged.agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(_followed) AS _open")))
+    figures = F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(_followed) AS _open")
+    best, found = observed_checkpoint(union_all(offers).groupBy(*keys).agg(*figures), n_open=F.count_if("_open"))
+    return best, found["n_open"]
+
 
+def _below_deepest_parents(best: DataFrame, follow: _Step, store: _Step) -> DataFrame:
+    """Hang each node below its deepest parent so far, and find its depth in that forest by pointer doubling.
 
-def _shortcuts(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    In a forest every doubling brings more nodes to their root. If one does not, the chosen parents form a cycle.
+    """
+    deepest = follow(best).groupBy("_next").agg(F.min(F.struct("cost", "node"))["node"]).toDF("node", "_above")
+    hung = best.select("node").join(deepest, "node", "left")
+    jumps, before = store(hung.selectExpr("*", "IF(_above IS NULL, 0, -1) AS cost")), None
+    while n_climbing := (climbing := jumps.where("_above IS NOT NULL")).count():
+        if n_climbing == before:
+            raise CycleError(f"{n_climbing} nodes lie on or below a cycle, among them {climbing.first()['node']!r}.")
+        doubled = enrich_join(climbing, jumps.toDF("_above", "_beyond", "_further"), ["_above"])
+        arrived = jumps.where("_above IS NULL")
+        jumps, before = store(arrived.union(doubled.selectExpr("node", "_beyond", "cost + _further"))), n_climbing
+    return jumps.selectExpr("node", "cost", "true AS _open")
+
+
+def _shortcuts(links: DataFrame, store: _Step) -> Iterator[DataFrame]:
     """Generations of links that stand for paths of 2, 4, 8 and more links. Each has at most one link per node."""
     onward = links.join(links.selectExpr("source AS target").distinct(), "target", "left_semi")
     jumps = onward.groupBy("source").agg(F.max(F.struct("target", "cost")).alias("link")).select("source", "link.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tablewise.functions.columns import row_hash
-from tablewise.session import checkpoint, is_checkpoint, shuffle_partitions
+from tablewise.session import checkpoint, is_checkpoint, observed_checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tablewise.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -21,15 +21,30 @@ _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 _checkpoint_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether ``df`` is small enough to be sent to every executor. A checkpoint is measured only once."""
+def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
+    """Measure whether so many copies of ``df`` may be sent to every executor. A checkpoint is measured only once."""
     size = _checkpoint_sizes.get(df)
     if size is None:
-        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
-        size = df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+        size = df.agg(_total_bytes(df)).first()[0]
         if is_checkpoint(df):
             _checkpoint_sizes[df] = size
-    return size <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size * copies <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def measured_checkpoint(df: DataFrame) -> DataFrame:
+    """A checkpoint that is measured as it is written, so that ``fits_broadcast`` and ``has_rows`` need no job."""
+    stored, found = observed_checkpoint(df, size=_total_bytes(df))
+    _checkpoint_sizes[stored] = found["size"]
+    return stored
+
+
+def has_rows(df: DataFrame) -> bool:
+    """Whether there is a row, which is already known of a checkpoint that has been measured."""
+    return _checkpoint_sizes[df] > 0 if df in _checkpoint_sizes else not df.isEmpty()
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(F.lit(sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema))))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column | int:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablewise.functions.text import under_any_path
 from tablewise.operators.graph import spread
 from tablewise.operators.joins import combine_key_sets
-from tablewise.session import sized_checkpoint
 
 
 def declared_edges(assets: DataFrame, deps: DataFrame) -> DataFrame:
@@ -55,12 +54,6 @@ def upstream_of(
     return ancestors.join(assets.where("is_source"), "asset_key", "left_anti")
 
 
-def with_ancestors(selection: DataFrame, assets: DataFrame, deps: DataFrame) -> DataFrame:
-    """The rows of the selected assets and of all that they are built from, sources included."""
-    upwards = asset_links(assets, deps).selectExpr("target AS source", "source AS target")
-    return sized_checkpoint(assets.join(downstream_of(selection, upwards), "asset_key", "left_semi"))
-
-
 def with_neighbors(selection: DataFrame, assets: DataFrame) -> DataFrame:
     """A selection and every asset that is produced by the same op as one of its members."""
     ops = assets.join(selection, "asset_key", "left_semi").select("op_name").dropna().distinct()

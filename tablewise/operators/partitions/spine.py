@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import ColumnOrName
-from tablewise.operators.joins import enrich_join, never_broadcast
+from tablewise.operators.joins import enrich_join, measured_checkpoint, never_broadcast
 from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, window_starts, with_ticks
-from tablewise.session import checkpoint
 
 # Conditions on the table of assets.
 TIME_ONLY = "grain IS NOT NULL AND static_keys IS NULL"
@@ -42,7 +41,7 @@ def calendar_windows(calendars: DataFrame, as_of: datetime) -> DataFrame:
     """Each distinct ``calendar`` with the ``time_keys``, ``starts`` and ``ends`` of its existing windows."""
     ticked = with_ticks(spread_out(calendars.select("calendar").distinct(), ["calendar"]), "calendar", as_of)
     bounds = [F.coalesce(window_starts(shift), F.array()).alias(name) for shift, name in enumerate(["starts", "ends"])]
-    return checkpoint(ticked.select("calendar", window_keys("calendar").alias("time_keys"), *bounds))
+    return measured_checkpoint(ticked.select("calendar", window_keys("calendar").alias("time_keys"), *bounds))
 
 
 def _with_windows(assets: DataFrame, as_of: datetime, *keep: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import ColumnOrName, as_column
 from tablewise.operators.joins import join_groups
-from tablewise.session import checkpoint, shuffle_partitions
+from tablewise.session import observed_checkpoint, shuffle_partitions
 
 MIN_PIECE_ROWS_SETTING = "spark.tablewise.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 8192
@@ -74,13 +74,13 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     to three times; checkpoint it if it is costly to compute.
     """
     position = F.struct(*[as_column(key).alias(f"key_{index}") for index, key in enumerate(order)])
-    cuts = checkpoint(_cut_points(df.select(*by, position.alias("_position")), by))
-    if by and cuts.isEmpty():
+    cuts, found = observed_checkpoint(_cut_points(df.select(*by, position.alias("_position")), by), n=F.count("*"))
+    if by and not found["n"]:
         whole_groups = Window.partitionBy(*by).orderBy(*order)
         return df.withColumns({name: figure.over(whole_groups) for name, figure in figures.items()})
 
     beside_cuts = join_groups(df.withColumn("_position", position), F.broadcast(cuts) if by else cuts, by, "left")
-    placed = _with_piece(beside_cuts).drop("_position", "_cuts")
+    placed = with_cuts_passed(beside_cuts, "_cuts", "_position", "_piece", _max_cuts(df)).drop("_position", "_cuts")
     in_piece = Window.partitionBy(*by, "_piece").orderBy(*order)
     return (
         placed.withColumns({f"_own_{name}": figure.over(in_piece) for name, figure in figures.items()})
@@ -102,6 +102,19 @@ def number_rows(
     return with_running(df, by, order, **{name: running_count()}).withColumn(name, F.col(name) + (start - 1))
 
 
+def with_cuts_passed(rows: DataFrame, cuts: str, position: str, name: str, max_cuts: int) -> DataFrame:
+    """Count, by binary search, the entries of the sorted array ``cuts`` that are at most each row's ``position``.
+
+    Each stride is a projection of its own. These compile into the join before them, so that the cuts are read in
+    place; a function with a lambda would not, and every row would get its own copy of them.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_cuts.bit_length())):
+        advanced = F.expr(f"{name} + IF(try_element_at({cuts}, {name} + {1 << bit}) <= {position}, {1 << bit}, 0)")
+        rows = rows.withColumn(name, advanced)
+    return rows
+
+
 def _max_cuts(df: DataFrame) -> int:
     return _PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
 
@@ -121,19 +134,6 @@ def _cut_points(positions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_piece(rows: DataFrame) -> DataFrame:
-    """Count the cuts up to each row's position by binary search.
-
-    Each stride is a projection of its own. These compile into the join before them, so that the cuts are read in
-    place; a function with a lambda would not, and every row would get its own copy of them.
-    """
-    rows = rows.withColumn("_piece", F.lit(0))
-    for bit in reversed(range(_max_cuts(rows).bit_length())):
-        advanced = F.expr(f"_piece + IF(try_element_at(_cuts, _piece + {1 << bit}) <= _position, {1 << bit}, 0)")
-        rows = rows.withColumn("_piece", advanced)
-    return rows
-
-
 def _carried_in(placed: DataFrame, figures: dict[str, Running]) -> DataFrame:
     """One row per piece of a cut group, so hardly more rows than cuts, with what the other pieces contribute."""
     totals = (

@@ -9,7 +9,7 @@ from typing import Any
 from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,6 +67,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df
 
 
+def observed_checkpoint(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``checkpoint``, and numeric aggregates of its rows, which are taken as they pass and cost no further job."""
+    label = unique_name("figures")
+    watched = df.observe(label, *[figure.alias(name) for name, figure in figures.items()])
+    stored = checkpoint(watched)
+    # An Observation would wait for a listener's event, and a busy cluster may drop those.
+    found = watched._jdf.queryExecution().observedMetrics().apply(label)
+    return stored, {name: found.get(position) for position, name in enumerate(figures)}
+
+
 def is_checkpoint(df: DataFrame) -> bool:
     """Whether ``df`` came from ``checkpoint``, so that its rows can no longer change."""
     return df in _checkpointed
@@ -93,12 +103,6 @@ def interim_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFr
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
-def sized_checkpoint(df: DataFrame) -> DataFrame:
-    """A ``checkpoint`` whose size Spark knows, for the result of many joins that is to feed many more."""
-    with interim_tables(df.sparkSession, "sizing") as store:
-        return checkpoint(store(df))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
