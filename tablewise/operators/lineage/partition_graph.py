@@ -1,4 +1,4 @@
-"""Lineage between single partitions: what a change affects, and what is out of date.
+"""Lineage between single partitions, for the questions that must judge each of them, such as what is out of date.
 
 A node is a block of an asset's partitions, and a partition is a block of one. Partitions feed the wider blocks that
 hold them, and blocks feed their readers. If m partitions are read together by n others, of however many assets,
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.graph import spread
 from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, asset_events
-from tablewise.operators.joins import enrich_join, join_groups, never_broadcast
+from tablewise.operators.joins import enrich_join, join_groups
 from tablewise.operators.layout import spread_out
-from tablewise.operators.lineage.selection import asset_links, downstream_of
 from tablewise.operators.partitions.mappings import BLOCK, describe_edges, named_reads, ruled_reads
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED, partitions
-from tablewise.session import checkpoint, run_together, sized_checkpoint
+from tablewise.session import checkpoint, run_together
 
 CELL = [*PARTITION, "window_no", "static_no"]
 
@@ -74,17 +73,6 @@ def _graph(
     return nodes, partition_links(reads.union(named_reads(edges, nodes)))
 
 
-def partition_impact(changes: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
-    """The partitions that some events changed, at ``distance`` 0, and all those downstream of them.
-
-    The descendants of the changed assets are found first, and only they are laid out as partitions.
-    """
-    descendants = downstream_of(changes.select("asset_key").distinct(), asset_links(assets, deps))
-    nodes, links = _graph(changes, sized_checkpoint(assets.join(descendants, "asset_key", "left_semi")), deps, as_of)
-    affected = spread_to_readers(nodes.where("record_id IS NOT NULL"), links)
-    return never_broadcast(nodes).join(affected, "node").select(*PARTITION, "distance")
-
-
 def unreconciled_partitions(log: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
     """The partitions of non-source assets that need to be built, each with the first ``reason`` that applies.
 

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import count_at_most, positions_in
-from tablewise.operators.joins import enrich_join, never_broadcast
+from tablewise.operators.joins import enrich_join, measured_checkpoint, never_broadcast
 from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, with_ticks
 from tablewise.operators.partitions.spine import calendar_windows, join_key
-from tablewise.session import checkpoint, run_together
+from tablewise.session import run_together
 
 EDGE = ["child", "parent"]
 # The inclusive bounds of a block, as positions among the parent's windows and static keys.
@@ -77,7 +77,7 @@ def split_by_zone(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def static_key_pairs(edges: DataFrame) -> DataFrame:
     """The distinct pairs of static keys of each edge. A pair ``is_valid`` if each end has its key."""
-    pairs = _with_static_pairs(edges).select(*EDGE, F.inline("_pairs"))
+    pairs = with_static_pairs(edges).select(*EDGE, F.inline("_pairs"))
     is_valid = "child_no IS NOT NULL AND parent_no IS NOT NULL AS is_valid"
     return pairs.selectExpr(*EDGE, "child_key", "parent_key", is_valid)
 
@@ -120,7 +120,7 @@ def window_overlaps(edges: DataFrame, as_of: datetime) -> DataFrame:
     return reads.select(*EDGE, "child_key", F.explode_outer("_time_keys").alias("parent_key"), "covered")
 
 
-def _with_static_pairs(edges: DataFrame) -> DataFrame:
+def with_static_pairs(edges: DataFrame) -> DataFrame:
     """Add ``_pairs``: each distinct ``child_key`` and ``parent_key``, with their positions in their assets' lists."""
     pairs = F.arrays_zip(
         F.col("_listed.child_key").alias("child_key"),
@@ -150,8 +150,9 @@ def _reads_by_rule(edges: DataFrame, as_of: datetime) -> DataFrame:
     timed = edges.where("kind IN ('all', 'last', 'by_dimension')").withColumn(
         "_timing", F.struct("kind", "calendar", "parent_calendar", "start_shift", "end_shift")
     )
-    window_ranges = checkpoint(_window_ranges(spread_out(timed.select("_timing").distinct(), ["_timing"]), as_of))
-    paired = _with_static_pairs(spread_out(timed, EDGE)).withColumn("_statics", F.expr(_STATIC_RANGES))
+    timings = spread_out(timed.select("_timing").distinct(), ["_timing"])
+    window_ranges = measured_checkpoint(_window_ranges(timings, as_of))
+    paired = with_static_pairs(spread_out(timed, EDGE)).withColumn("_statics", F.expr(_STATIC_RANGES))
     ranged = enrich_join(paired, window_ranges, ["_timing"])
     return (
         ranged.select("*", F.inline("_windows"))

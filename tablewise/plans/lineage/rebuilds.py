@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewise.datasets import load, load_all
 from tablewise.functions.columns import literal
 from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, asset_events
-from tablewise.operators.lineage import backfills, partition_graph
+from tablewise.operators.lineage import backfills, partition_graph, ranges
 from tablewise.operators.lineage.provenance import input_records, logical_versions
 from tablewise.operators.lineage.selection import declared_edges
 from tablewise.operators.lineage.staleness import assess_staleness, root_causes
@@ -23,7 +23,7 @@ def partition_impact(
     """The partitions written since some time, and every partition downstream of them with its distance."""
     log, assets, deps = load_all(spark, data_dir, "event_logs", "asset_nodes", "asset_deps")
     changes = asset_events(log.where(F.col("ts") >= literal(since)), assets, MATERIALIZATION)
-    return partition_graph.partition_impact(changes, assets, deps, as_of)
+    return ranges.partition_impact(changes, assets, deps, as_of)
 
 
 def unreconciled_partitions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -35,8 +35,14 @@ def unreconciled_partitions(spark: SparkSession, data_dir: str, as_of: datetime
 def backfill_progress(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each backfill's targeted, requested, materialized, failed and running partitions per asset."""
     activity = backfills.backfill_activity(*load_all(spark, data_dir, "event_logs", "runs", "run_tags"))
-    ranges, assets, deps = load_all(spark, data_dir, "backfill_targets", "asset_nodes", "asset_deps")
-    return backfills.backfill_progress(ranges, activity, assets, deps, as_of)
+    targets, assets, deps = load_all(spark, data_dir, "backfill_targets", "asset_nodes", "asset_deps")
+    return backfills.backfill_progress(targets, activity, assets, deps, as_of)
+
+
+def backfill_downstream_ranges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The ranges of every asset that must be rebuilt with each backfill, since they are its targets or read them."""
+    targets, assets, deps = load_all(spark, data_dir, "backfill_targets", "asset_nodes", "asset_deps")
+    return ranges.downstream_ranges(targets, assets, deps, as_of, by=["backfill_id"])
 
 
 def materialization_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
