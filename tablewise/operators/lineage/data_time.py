@@ -1,25 +1,65 @@
-"""How recent the data behind an asset is, as opposed to when the asset was last written."""
+"""How recent the data behind an asset is, as opposed to when the asset was last written.
+
+A record is a write of an asset, or an observation of a source. That of a time-only asset stands for the time through
+which the asset was then complete. An observation holds until the source shows another version. Any other record takes
+the times of the records that it actually read, or its own if it has only sources above it and read none.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import is_true, literal
+from tablewise.functions.columns import ColumnOrName, is_true, literal
 from tablewise.functions.times import epoch_micros, from_epoch_micros
-from tablewise.operators.graph import spread
+from tablewise.operators.graph import CycleError
 from tablewise.operators.history.assets import AFTER_EVERY_ID
-from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, asset_events
+from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, filter_events
 from tablewise.operators.history.tags import DATA_VERSION, tag_columns
-from tablewise.operators.joins import enrich_join, union_all
-from tablewise.operators.lineage.provenance import input_records
+from tablewise.operators.joins import broadcast_if_small, enrich_join, has_rows, measured_checkpoint, union_all
+from tablewise.operators.lineage.provenance import input_bound, input_pointers
 from tablewise.operators.lineage.selection import declared_edges
+from tablewise.operators.ordered_joins import AsOfIndex
 from tablewise.operators.partitions.spine import PARTITION, TIME_ONLY, time_windows
 from tablewise.operators.running import BEFORE_ROW, WHOLE_GROUP, running_max, running_min, with_running
-from tablewise.session import checkpoint, run_together, sized_checkpoint
+from tablewise.session import checkpoint, run_together
 
 # An unknown time spoils every time that depends on it, so it travels as the earliest of all.
 _UNKNOWN = -(2**63)
+_LAYERS_BETWEEN_CYCLE_CHECKS = 32
+
+
+def as_moment(time: ColumnOrName) -> Column:
+    """A time as a number, such that the least of several is that of the earliest, or of null if one is null."""
+    return F.coalesce(epoch_micros(time), F.lit(_UNKNOWN))
+
+
+def from_moment(moment: Column) -> Column:
+    """The inverse of ``as_moment``."""
+    return from_epoch_micros(F.nullif(moment, F.lit(_UNKNOWN)))
+
+
+class RecordRules:
+    """Which events are records, and in which ``role``; and the ``traced_edges``, along which times are handed on."""
+
+    def __init__(self, assets: DataFrame, deps: DataFrame) -> None:
+        self.assets, self.edges = assets, checkpoint(declared_edges(assets, deps).where("child != parent"))
+        by_child = self.edges.groupBy(F.col("child").alias("asset_key"))
+        derived = by_child.agg(F.expr("NOT every(parent_is_source) AS is_derived"))
+        role = f"CASE WHEN {TIME_ONLY} THEN 'calendar' WHEN is_source THEN 'observed' ELSE 'traced' END AS role"
+        recording = assets.where("NOT is_source OR is_observable")
+        roles = recording.selectExpr("asset_key", "is_source", "wipe_timestamp", role)
+        self._roles = measured_checkpoint(roles.join(derived, "asset_key", "left").fillna({"is_derived": False}))
+        inputs = self.edges.where("parent_has_records").selectExpr("child AS asset_key", "parent")
+        traced = enrich_join(inputs, self._roles, ["asset_key"]).where("role = 'traced'")
+        self.traced_edges = measured_checkpoint(traced.select(inputs.columns))
+
+    def events(self, log: DataFrame) -> DataFrame:
+        """The unwiped writes and observations of the assets that keep records. Those that are none have no role."""
+        events = filter_events(log, types=[MATERIALIZATION, OBSERVATION]).select("id", "event_type", "ts", *PARTITION)
+        unwiped = enrich_join(events, self._roles, ["asset_key"]).where("wipe_timestamp IS NULL OR ts > wipe_timestamp")
+        is_record = (F.col("event_type") == OBSERVATION) == F.col("is_source")
+        return unwiped.drop("wipe_timestamp").withColumn("role", F.when(is_record, F.col("role")))
 
 
 def _filled_windows(writes: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
@@ -44,56 +84,76 @@ def complete_through(writes: DataFrame, assets: DataFrame, as_of: datetime, **cu
     return assets.where(TIME_ONLY).select("asset_key").join(ends, "asset_key", "left")
 
 
-def data_times(log: DataFrame, event_tags: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
-    """Each asset's ``data_time``: the time of the oldest root data behind its latest record.
+def data_times(
+    log: DataFrame,
+    event_tags: DataFrame,
+    assets: DataFrame,
+    deps: DataFrame,
+    as_of: datetime,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
+    """The ``data_time`` of each asset, or of the ``wanted`` ones: the earliest time behind its latest record, or null.
 
-    A record of a time-only asset stands for the time through which that asset was complete. An observation of a
-    source holds until the source shows another version. Any other record takes the earliest time of the records that
-    it actually read, or its own if it has only sources above it and read none. Unknown times give null.
-
-    The reads are first followed back from the latest records, so that times are spread over no record beside them.
+    Reads are followed back from the latest records one layer at a time, so that inputs are looked up for no record
+    beside them. The times then come down through the very same layers. For every record's time, keep a ``ledger``.
     """
-    edges = checkpoint(declared_edges(assets, deps).where("child != parent"))
-    derived = edges.where("NOT parent_is_source").selectExpr("child AS asset_key", "true AS is_derived").distinct()
-    role = f"CASE WHEN {TIME_ONLY} THEN 'calendar' WHEN is_source THEN 'observed' ELSE 'traced' END AS role"
-    roles = assets.where("NOT is_source OR is_observable").selectExpr("asset_key", "is_source", role)
-    roles = checkpoint(roles.join(derived, "asset_key", "left"))
-    events = asset_events(log, assets, MATERIALIZATION, OBSERVATION).select("id", "event_type", "ts", *PARTITION)
-    events = checkpoint(enrich_join(events, roles, ["asset_key"]))
-    is_write = F.col("event_type") == MATERIALIZATION
-    records = events.where(is_write != F.col("is_source"))
-
-    traced_edges = edges.join(roles.where("role = 'traced'").selectExpr("asset_key AS child"), "child", "left_semi")
-    latest = checkpoint(records.groupBy("asset_key").agg(F.max("id").alias("node")))
-    links, by_calendar, by_observation = run_together(
-        log.sparkSession,
-        lambda: _links_behind(latest, _input_links(records, event_tags, traced_edges)),
-        lambda: _calendar_times(records.where("role = 'calendar'"), events.where(is_write), assets, as_of),
-        lambda: _observation_times(records.where("role = 'observed'"), event_tags, as_of),
-    )
-    roots = records.where("role = 'traced' AND is_derived IS NULL")
-    roots = roots.join(links.selectExpr("target AS id"), "id", "left_anti").selectExpr("id", "ts AS data_time")
-    seeds = union_all([by_calendar, by_observation, roots]).select(
-        F.col("id").alias("node"), F.coalesce(epoch_micros("data_time"), F.lit(_UNKNOWN)).alias("cost")
-    )
-    wanted = latest.select("node").union(links.select("source")).distinct()
-    earliest = spread(checkpoint(seeds.join(wanted, "node", "left_semi")), links).where(F.col("cost") != _UNKNOWN)
-    known = latest.join(earliest, "node").select("asset_key", from_epoch_micros("cost").alias("data_time"))
-    return assets.select("asset_key").join(known, "asset_key", "left")
-
-
-def _input_links(records: DataFrame, event_tags: DataFrame, edges: DataFrame) -> DataFrame:
-    inputs = input_records(records, event_tags, edges).where("input_event_id IS NOT NULL")
-    return checkpoint(inputs.selectExpr("input_event_id AS source", "event_id AS target", "0 AS cost"))
-
-
-def _links_behind(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    backwards = links.selectExpr("target AS source", "source AS target", "cost")
-    behind = spread(nodes.selectExpr("node", "0 AS cost"), backwards).selectExpr("node AS target")
-    return sized_checkpoint(links.join(behind, "target", "left_semi"))
-
-
-def _calendar_times(records: DataFrame, writes: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
+    rules, wanted = RecordRules(assets, deps), (assets if wanted is None else wanted).select("asset_key")
+    events = checkpoint(rules.events(log))
+    latest, *layers = _layers_behind(wanted, events.where("role IS NOT NULL"), event_tags, rules)
+    reached = union_all([latest, *layers]).select("id", "asset_key", "ts", "role", "is_derived")
+    own = _own_moments(measured_checkpoint(reached.distinct()), events, event_tags, assets, as_of)
+    moments = own
+    for reads in reversed(layers):
+        read = moments.join(broadcast_if_small(reads), "id").selectExpr("reader", "moment", "false")
+        best = F.min(F.struct("unless_it_read", "moment"))["moment"]
+        moments = own.union(read).groupBy("id").agg(best.alias("moment"))
+    known = moments.join(broadcast_if_small(latest), "id").withColumn("data_time", from_moment(F.col("moment")))
+    return wanted.join(known.select("asset_key", "data_time"), "asset_key", "left")
+
+
+def _layers_behind(wanted: DataFrame, records: DataFrame, event_tags: DataFrame, rules: RecordRules) -> list[DataFrame]:
+    """The latest records of some assets, then those that they read, each with its ``reader``, and so on."""
+    as_map = F.map_from_entries(F.collect_list(F.struct("parent", "pointer"))).alias("pointers")
+    pointers = input_pointers(event_tags).groupBy(F.col("event_id").alias("id")).agg(as_map)
+    pointing = records.select("id", "asset_key", "ts", "role", "is_derived").join(pointers, "id", "left")
+    index = AsOfIndex(pointing, ["asset_key"], "id")
+    requests, layers = measured_checkpoint(wanted.withColumn("up_to", F.lit(AFTER_EVERY_ID))), []
+    while not layers or has_rows(requests):
+        layers.append(measured_checkpoint(index.look_up(requests, "up_to")))
+        if len(layers) % _LAYERS_BETWEEN_CYCLE_CHECKS == 0:
+            if union_all(layers).select("asset_key").distinct().count() < len(layers) - 1:
+                raise CycleError("The lineage has a cycle, and its records read each other.")
+        readers = layers[-1].where("role = 'traced'").select("id", "asset_key", "pointers").dropDuplicates(["id"])
+        bound = input_bound(F.col("id"), F.expr("pointers[parent]"))
+        asking = enrich_join(readers, rules.traced_edges, ["asset_key"]).select("id", "parent", bound)
+        requests = measured_checkpoint(asking.toDF("reader", "asset_key", "up_to").dropna())
+    return layers
+
+
+def _own_moments(
+    records: DataFrame, events: DataFrame, event_tags: DataFrame, assets: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The ``moment`` that each of some records yields by itself, ``unless_it_read`` any other."""
+
+    def of_their_assets(rows: DataFrame) -> DataFrame:
+        return enrich_join(rows, concerned, ["asset_key"], "left_semi")
+
+    def by_calendar() -> DataFrame:
+        writes = of_their_assets(events.where(F.col("event_type") == MATERIALIZATION))
+        return calendar_times(records.where("role = 'calendar'"), writes, of_their_assets(assets), as_of)
+
+    def by_observation() -> DataFrame:
+        times = observation_times(with_versions(of_their_assets(events.where("role = 'observed'")), event_tags))
+        return times.withColumn("data_time", F.when(F.col("is_current"), literal(as_of)).otherwise(F.col("data_time")))
+
+    concerned = measured_checkpoint(records.where("role != 'traced'").select("asset_key").distinct())
+    roots = records.where("role = 'traced' AND NOT is_derived").selectExpr("id", "ts AS data_time", "true AS is_root")
+    dated = union_all([*run_together(events.sparkSession, by_calendar, by_observation), roots])
+    unless_it_read = F.col("is_root").isNotNull().alias("unless_it_read")
+    return checkpoint(dated.select("id", as_moment("data_time").alias("moment"), unless_it_read))
+
+
+def calendar_times(records: DataFrame, writes: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:
     """``complete_through`` as of each record: going back through the log, the earliest window yet to be filled."""
     windows = _filled_windows(writes, assets, as_of).select(
         "asset_key", F.coalesce("filled_by", F.lit(AFTER_EVERY_ID)).alias("id"), "window_start", "window_end"
@@ -107,17 +167,26 @@ def _calendar_times(records: DataFrame, writes: DataFrame, assets: DataFrame, as
         closing=running_max("window_end", WHOLE_GROUP),
     )
     return swept.where("window_start IS NULL").selectExpr(
-        "id", "nullif(coalesce(first_gap, closing), opening) AS data_time"
+        "id", "asset_key", "nullif(coalesce(first_gap, closing), opening) AS data_time"
     )
 
 
-def _observation_times(observations: DataFrame, event_tags: DataFrame, as_of: datetime) -> DataFrame:
-    """When each observed version gave way to another, or ``as_of`` if it has not; null without a version."""
+def with_versions(events: DataFrame, event_tags: DataFrame) -> DataFrame:
+    """Add the ``version`` that each record of an observed source saw."""
     versions = tag_columns(event_tags, "event_id", {"version": DATA_VERSION}).withColumnRenamed("event_id", "id")
-    seen = checkpoint(observations.select("asset_key", "id", "ts").join(versions, "id", "left"))
-    backwards = [-F.col("id")]
+    is_observed = F.col("role").eqNullSafe("observed")
+    return union_all([events.where(is_observed).join(versions, "id", "left"), events.where(~is_observed)])
+
+
+def observation_times(observations: DataFrame) -> DataFrame:
+    """The ``data_time`` at which each observed version gave way to another, or whether it still ``is_current``."""
+    seen, backwards = checkpoint(observations.select("asset_key", "id", "ts", "version")), [-F.col("id")]
     versioned = F.expr("IF(version IS NULL, NULL, struct(id, ts, version))")
     followed = checkpoint(with_running(seen, ["asset_key"], backwards, following=running_min(versioned, BEFORE_ROW)))
     change = running_min(F.expr("IF(following.version != version, following, NULL)"))
-    superseded = F.when(F.col("version").isNotNull(), F.coalesce("change.ts", literal(as_of)))
-    return with_running(followed, ["asset_key"], backwards, change=change).select("id", superseded.alias("data_time"))
+    return with_running(followed, ["asset_key"], backwards, change=change).selectExpr(
+        "id",
+        "asset_key",
+        "version IS NOT NULL AND change IS NULL AS is_current",
+        "IF(version IS NULL, NULL, change.ts) AS data_time",
+    )

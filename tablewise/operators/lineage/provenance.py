@@ -1,6 +1,6 @@
 """What each materialization was built from: the records that it read, and the version that follows from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.text import fully_matches
@@ -41,6 +41,19 @@ def logical_versions(event_tags: DataFrame) -> DataFrame:
     )
 
 
+def input_pointers(event_tags: DataFrame) -> DataFrame:
+    """The ``pointer`` tag that each ``event_id`` has for a ``parent``."""
+    pointers = current_tags(event_tags.where(F.col("tag_key").startswith(INPUT_POINTER_PREFIX)), "event_id")
+    parent = key_after(INPUT_POINTER_PREFIX).alias("parent")
+    return pointers.select("event_id", parent, F.col("tag_value").alias("pointer"))
+
+
+def input_bound(event_id: Column, pointer: Column) -> Column:
+    """The highest id that an event can have read of a parent, given its pointer; null if it read nothing."""
+    pointed_at = F.coalesce(pointer.try_cast("bigint"), F.lit(AFTER_EVERY_ID))
+    return F.when(pointer.isNull(), event_id - 1).when(fully_matches(pointer, "[0-9]+"), pointed_at)
+
+
 def input_records(events: DataFrame, event_tags: DataFrame, edges: DataFrame) -> DataFrame:
     """For each materialization and each parent that keeps records, the ``input_event_id`` and ``input_ts`` read.
 
@@ -51,17 +64,12 @@ def input_records(events: DataFrame, event_tags: DataFrame, edges: DataFrame) ->
     record_type = F.when(F.col("parent_is_source"), OBSERVATION).otherwise(MATERIALIZATION).alias("event_type")
     parents = edges.where("child != parent AND parent_has_records")
     parents = parents.select(F.col("child").alias("asset_key"), "parent", record_type)
-    pointers = current_tags(event_tags.where(F.col("tag_key").startswith(INPUT_POINTER_PREFIX)), "event_id")
-    pointers = pointers.select("event_id", key_after(INPUT_POINTER_PREFIX).alias("parent"), "tag_value")
-
-    pointer = F.col("tag_value")
-    pointed_at = F.coalesce(pointer.try_cast("bigint"), F.lit(AFTER_EVERY_ID))
-    up_to = F.when(pointer.isNull(), F.col("event_id") - 1).when(fully_matches(pointer, "[0-9]+"), pointed_at)
     writes = events.where(F.col("event_type") == MATERIALIZATION).selectExpr("id AS event_id", "asset_key")
     wanted = (
         enrich_join(writes, parents, ["asset_key"])
-        .join(pointers, ["event_id", "parent"], "left")
-        .select("parent", "event_type", "event_id", "asset_key", up_to.alias("_up_to"))
+        .join(input_pointers(event_tags), ["event_id", "parent"], "left")
+        .withColumn("_up_to", input_bound(F.col("event_id"), F.col("pointer")))
+        .drop("pointer")
     )
     records = events.selectExpr("asset_key AS parent", "event_type", "id AS input_event_id", "ts AS input_ts")
     matched = asof_join(wanted, records, ["parent", "event_type"], "_up_to", "input_event_id")

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import row_hash
-from tablewise.operators.joins import never_broadcast, union_all
-from tablewise.operators.running import Running, running_count, running_max, with_running
+from tablewise.operators.joins import fits_broadcast, never_broadcast, union_all
+from tablewise.operators.running import BEFORE_ROW, Running, running_count, running_max, running_min, with_running
 from tablewise.session import checkpoint
 
+# The widths, as powers of two, of the cells of an index. Any span of 64-bit integers fits two of the widest.
+_CELL_BITS = [*range(5, 63, 5), 63]
+
 
 def asof_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_seq: str, right_seq: str, strict: bool = False
@@ -26,6 +29,32 @@ def asof_join(
     return merged.where("_left IS NOT NULL").select(*on, "_left.*", "_match.*")
 
 
+class AsOfIndex:
+    """Rows with a unique integer ``seq``, sorted once so that each of many as-of lookups is a plain equi-join.
+
+    A row holds from its ``seq`` until the next one of its key. That span is filed under the one or two cells that it
+    touches, in the finest of several grids in which it touches no more. A cell thus meets some thirty spans at most,
+    however busy the key or uneven its numbers, and a request looks into one cell of each grid.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], seq: str) -> None:
+        self._on, self._seq = [*on, "_bits", "_cell"], seq
+        spans = with_running(rows, on, [F.bitwise_not(seq)], _next=running_min(seq, BEFORE_ROW))
+        fits = " ".join(f"WHEN shiftright(_last, {n}) - shiftright({seq}, {n}) <= 1 THEN {n}" for n in _CELL_BITS)
+        closed = spans.selectExpr(*rows.columns, f"coalesce(_next - 1, {2**63 - 1}) AS _last")
+        graded = closed.selectExpr("*", f"CASE {fits} END AS _bits")
+        cells = f"explode(sequence(shiftright({seq}, _bits), shiftright(_last, _bits))) AS _cell"
+        self._spans = checkpoint(graded.selectExpr("*", cells))
+
+    def look_up(self, requests: DataFrame, up_to: str) -> DataFrame:
+        """Each request that has a match, with the row of its key that has the greatest ``seq`` up to ``up_to``."""
+        probes = requests.select("*", F.explode(F.lit(_CELL_BITS)).alias("_bits"))
+        probes = probes.selectExpr("*", f"shiftright({up_to}, _bits) AS _cell")
+        probes = F.broadcast(probes) if fits_broadcast(requests, 2 * len(_CELL_BITS)) else never_broadcast(probes)
+        matched = self._spans.join(probes, self._on).where(F.col(up_to).between(F.col(self._seq), F.col("_last")))
+        return matched.drop("_bits", "_cell", "_last")
+
+
 def join_earlier(left: DataFrame, right: DataFrame, on: Sequence[str], left_seq: str, right_seq: str) -> DataFrame:
     """Pair each left row with every right row of its key whose ``right_seq`` is below its ``left_seq``.
 

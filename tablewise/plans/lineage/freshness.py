@@ -9,7 +9,7 @@ from tablewise.datasets import load_all
 from tablewise.operators.history.events import MATERIALIZATION, asset_events, filter_events
 from tablewise.operators.lineage import data_time
 from tablewise.operators.lineage.freshness import freshness_report, own_data_times, with_policy
-from tablewise.operators.lineage.selection import with_ancestors
+from tablewise.operators.lineage.ledger import RootDataLedger
 from tablewise.plans import AS_OF
 from tablewise.plans.lineage.rebuilds import PROVENANCE_TABLES
 
@@ -27,8 +27,27 @@ def complete_through(
 def asset_data_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The time of the oldest root data behind each asset's latest materialization."""
     log, tags, assets, deps = load_all(spark, data_dir, *PROVENANCE_TABLES)
-    times = data_time.data_times(log, tags, assets, deps, as_of)
-    return times.join(assets.where("is_source"), "asset_key", "left_anti")
+    return data_time.data_times(log, tags, assets, deps, as_of, wanted=assets.where("NOT is_source"))
+
+
+def root_data_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_update: datetime = datetime(2024, 4, 8),
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Which root assets' data, of what time, went into every materialization, from a ledger that is kept in ``output``.
+
+    A new ledger first takes in the log as it stood at ``first_update``. Then it, or one that exists, is extended.
+    """
+    log, *definitions = load_all(spark, data_dir, *PROVENANCE_TABLES)
+    ledger = RootDataLedger(spark, output)
+    if ledger.position() is None:
+        cursor = filter_events(log, before=first_update).agg(F.max("id")).first()[0]
+        ledger.update(log.where(F.col("id") <= cursor), *definitions, as_of)
+    ledger.update(log, *definitions, as_of)
+    return ledger.read()
 
 
 def freshness_overdue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -41,5 +60,4 @@ def freshness_overdue(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def lineage_freshness_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The minutes by which every asset with a policy is overdue, by the data time traced through its lineage."""
     log, tags, assets, deps = load_all(spark, data_dir, *PROVENANCE_TABLES)
-    relevant = with_ancestors(with_policy(assets), assets, deps)
-    return freshness_report(data_time.data_times(log, tags, relevant, deps, as_of), relevant, as_of)
+    return freshness_report(data_time.data_times(log, tags, assets, deps, as_of, with_policy(assets)), assets, as_of)

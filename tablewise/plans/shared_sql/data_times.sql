@@ -1,37 +1,10 @@
 -- The earliest time behind the latest record of each asset, found by walking up from that record.
--- uses: record_inputs, unbroken_windows
-WITH RECURSIVE inputs AS (
-    SELECT i.event_id, i.input_event_id
-    FROM record_inputs i JOIN asset_records r ON r.id = i.event_id
-    WHERE r.shape <> 'time' AND i.input_event_id IS NOT NULL
-),
-behind AS (
+-- uses: traced_inputs, record_yields
+WITH RECURSIVE behind AS (
     SELECT asset_key, max(id) AS id FROM asset_records GROUP BY asset_key
     UNION
-    SELECT b.asset_key, i.input_event_id FROM behind b JOIN inputs i ON i.event_id = b.id
-),
-observations AS (
-    SELECT r.*, t.tag_value AS data_version
-    FROM asset_records r LEFT JOIN event_tags t ON t.event_id = r.id AND t.tag_key = 'sys/data_version'
-    WHERE r.is_source AND r.shape <> 'time'
-),
-yields AS (
-    SELECT id, (SELECT max(window_end) FROM unbroken_windows w WHERE w.asset_key = r.asset_key AND w.reached_by <= r.id)
-        AS moment
-    FROM asset_records r
-    WHERE shape = 'time'
-    UNION ALL
-    SELECT id, CASE WHEN data_version IS NOT NULL THEN coalesce((
-        SELECT arg_min(later.ts, later.id) FROM observations later
-        WHERE later.asset_key = o.asset_key AND later.id > o.id AND later.data_version <> o.data_version
-    ), TIMESTAMP '2024-04-15') END
-    FROM observations o
-    UNION ALL
-    SELECT id, ts
-    FROM asset_records
-    WHERE NOT is_source AND shape <> 'time' AND id NOT IN (SELECT event_id FROM inputs)
-        AND asset_key NOT IN (SELECT child FROM edges WHERE child <> parent AND NOT parent_is_source)
+    SELECT b.asset_key, i.input_event_id FROM behind b JOIN traced_inputs i ON i.event_id = b.id
 )
 SELECT n.asset_key, CASE WHEN count(y.id) = count(y.moment) THEN min(y.moment) END AS data_time
-FROM asset_nodes n LEFT JOIN behind b USING (asset_key) LEFT JOIN yields y ON y.id = b.id
+FROM asset_nodes n LEFT JOIN behind b USING (asset_key) LEFT JOIN record_yields y ON y.id = b.id
 GROUP BY n.asset_key
