@@ -12,6 +12,16 @@ from tablewise.functions.columns import ColumnOrName, as_column
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
+# The options under which text formats keep the whole precision of a time.
+MICROSECOND_FORMATS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+# The letters of Spark's date patterns that stand for the time of day, and those that stand for a zone.
+_CLOCK_LETTERS = "aBhHkKmsS"
+_ZONE_LETTERS = "OvVxXzZ"
+_QUOTED = "'[^']*'?"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -97,11 +107,22 @@ def window_key(start: Column, zone: Column, hourly: Column) -> Column:
 
 
 def format_local(local: Column, pattern: Column) -> Column:
-    """A time in one of Spark's date patterns, which may differ by row. The time of day is ``HH``, ``mm`` and ``ss``."""
-    for letters, position in (("HH", 12), ("mm", 15), ("ss", 18)):
-        outside_quotes = F.lit(f"{letters}(?=([^']*'[^']*')*[^']*$)")
-        pattern = F.regexp_replace(pattern, outside_quotes, F.substring(local.cast("string"), position, 2))
-    return F.call_function("date_format", local.cast("date"), pattern)
+    """A time in one of Spark's date patterns, which may differ by row. A zone or an optional section is an error.
+
+    Spark formats by way of the session's zone, which may skip this very time. So the time of day is written as on a
+    day without clock changes, and the date as at noon.
+    """
+    midnight = local.cast("date").cast("timestamp_ntz")
+    clock, noon = F.expr("TIMESTAMP_NTZ '1970-01-20'") + (local - midnight), midnight + F.expr("INTERVAL 12 HOURS")
+
+    def written(piece: Column) -> Column:
+        moment = F.when(F.contains(F.lit(_CLOCK_LETTERS), piece.substr(1, 1)), clock).otherwise(noon)
+        return F.call_function("date_format", moment, piece)
+
+    pieces = F.regexp_extract_all(pattern, F.lit(f"[{_CLOCK_LETTERS}]+|(?:{_QUOTED}|[^'{_CLOCK_LETTERS}])+"), 0)
+    is_refused = F.regexp_replace(pattern, _QUOTED, "").rlike(rf"[{_ZONE_LETTERS}\[\]]")
+    refusal = F.raise_error(F.concat(F.lit("A local time has no zone and no optional section: "), pattern))
+    return F.when(is_refused, refusal).when(local.isNotNull(), F.array_join(F.transform(pieces, written), ""))
 
 
 def format_with_offset(utc: ColumnOrName) -> Column:
