@@ -31,3 +31,25 @@ def json_string(value: Column) -> Column:
 def json_integer(value: Column) -> Column:
     """The value of a JSON integer; null for any other JSON value, including ``"1"`` and ``1.0``."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def json_numbers(text: ColumnOrName, field: str) -> Column:
+    """The members of the object ``field`` that are JSON numbers, as a map of doubles. Of equal names the last holds.
+
+    A map of texts, unlike a variant, takes repeated names at any depth, but reads ``"7"`` as it does ``7``. So every
+    JSON string, names too, first gets a mark with which no number begins.
+    """
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"_$1"')
+    members = F.map_entries(json_object(marked, f"_{field}: MAP<STRING, STRING>")[f"_{field}"])
+
+    def numbers(entries: Column) -> Column:
+        def holds(entry: Column, at: Column) -> Column:
+            return ~F.get(entries, at + 1)["name"].eqNullSafe(entry["name"]) & entry["text"].rlike("^[-0-9]")
+
+        chosen = F.filter(entries, holds)
+        return F.map_from_arrays(chosen["name"], chosen["text"].cast("array<double>"))
+
+    def unmarked(member: Column, at: Column) -> Column:
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("name"), at, member["value"].alias("text"))
+
+    return F.transform(F.array(F.sort_array(F.transform(members, unmarked))), lambda entries: numbers(entries))[0]

@@ -6,12 +6,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tablewise.functions.columns import literal, row_hash
+from tablewise.functions.columns import literal, named, row_hash
 from tablewise.functions.times import epoch_micros, from_epoch_micros
-from tablewise.session import busy_tasks
+from tablewise.operators.joins import fits_broadcast, join_groups, measured_checkpoint
+from tablewise.operators.ordered_joins import asof_join
+from tablewise.operators.running import BEFORE_ROW, running_sum, with_cuts_passed, with_running
+from tablewise.session import busy_tasks, checkpoint
 
 _BORDER_ACCURACY = 100
+# The bytes of the types that take fewer than eight.
+_NARROW_TYPES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4}
 
 
 def even_borders(df: DataFrame, key: str, ranges: int) -> list:
@@ -70,9 +76,44 @@ def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(busy_tasks(df.sparkSession), F.xxhash64(*keys))
 
 
-def lay_out_by_size(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
-    """Even out the tasks to the session's advisory size, keeping equal ``together`` values close by."""
-    return df.hint("rebalance", *[F.col(name) for name in together])
+def row_bytes(df: DataFrame) -> Column:
+    """A row's size: the bytes of its texts and binaries, the width of its other values, and nested ones as text."""
+
+    def size(field: StructField) -> Column:
+        value, kind = named(field.name), field.dataType
+        if isinstance(kind, (StringType, BinaryType)) or not isinstance(kind, AtomicType):
+            return F.zeroifnull(F.octet_length(value.cast("string")))
+        return F.when(value.isNull(), 0).otherwise(_NARROW_TYPES.get(kind.typeName(), 8))
+
+    return sum(map(size, df.schema), F.lit(0).cast("long"))
+
+
+def lay_out_by_size(df: DataFrame, key: str, part_bytes: int, size: Column | None = None) -> DataFrame:
+    """Cut the rows, in the order of a key, into parts of about ``part_bytes``. Each is sorted and within one task.
+
+    Adds ``part_no``, from 0 without gaps. A part ends with the row that carries the running ``size``, by default
+    ``row_bytes``, to the next multiple of ``part_bytes``. So it exceeds that by less than its last row, and two
+    neighbours together exceed it unless one is the last. Rows that share a key may be parted, but identical ones not.
+
+    The borders are found on keys and sizes alone. As long as they are few enough to broadcast, whole rows move once.
+    """
+    if part_bytes < 1:
+        raise ValueError("A part must have a positive size.")
+    placed = df.withColumn("_rank", F.struct(named(key).alias("key"), row_hash(df).alias("tie")))
+    # A huge row counts as just one full part, so that it ends its own and no number is skipped.
+    weight = F.least(F.sum(row_bytes(df) if size is None else size), F.lit(part_bytes))
+    weights = checkpoint(placed.groupBy("_rank").agg(weight.alias("_weight")))
+    offsets = with_running(weights, [], ["_rank"], _before=running_sum("_weight", BEFORE_ROW))
+    parts = offsets.groupBy(F.expr(f"zeroifnull(_before) div {part_bytes} AS part_no"))
+    openings = measured_checkpoint(parts.agg(F.min("_rank").alias("_opening")))
+    if fits_broadcast(openings):
+        borders = openings.where("part_no > 0").agg(F.sort_array(F.collect_list("_opening")).alias("_borders"))
+        beside_borders = join_groups(placed, checkpoint(borders), [])
+        numbered = with_cuts_passed(beside_borders, "_borders", "_rank", "part_no", openings.count())
+    else:
+        numbered = asof_join(placed, openings, [], "_rank", "_opening")
+    parted = numbered.select(*map(named, df.columns), F.col("part_no").cast("long"))
+    return parted.repartition("part_no").sortWithinPartitions("part_no", named(key))
 
 
 def lay_out_for_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -86,4 +127,4 @@ def lay_out_for_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame
     for name in texts:
         refusal = F.raise_error(f"The partition column {name} holds empty text, which would be read back as null.")
         df = df.withColumn(name, F.when(F.col(name) == "", refusal).otherwise(F.col(name)))
-    return lay_out_by_size(df, partition_by)
+    return df.hint("rebalance", *[F.col(name) for name in partition_by])
