@@ -1,11 +1,17 @@
-"""A table's shape and per-column metrics, from one scan."""
+"""A table's shape and metrics, from one scan of it or from the very scan that writes it."""
 
 from collections.abc import Callable, Mapping
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
+from tablewise.functions.times import MICROSECOND_FORMATS
+
+# Options under which JSON keeps nulls and the microseconds of times.
+EXACT_JSON = {"ignoreNullFields": "false", **MICROSECOND_FORMATS}
+
 # 2^14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
 
@@ -35,3 +41,24 @@ def profile_table(df: DataFrame, metrics: Mapping[str, Callable[[StructField], C
 
     summaries = F.array(*[summary(position, field) for position, field in enumerate(df.schema)])
     return df.agg(summaries.alias("columns")).select(F.inline("columns"))
+
+
+class WriteProfile:
+    """Hand ``rows`` to any writer, then ask for the ``figures`` of exactly what it wrote, without a second reading.
+
+    ``metrics`` are named aggregates that tasks can merge, so none may be over distinct values. They are taken in the
+    stage that writes, whose tasks count once however often they are run. Add no shuffle after ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> None:
+        named = F.struct(*[metric.alias(name) for name, metric in (metrics or {}).items()])
+        self._observation, counted = Observation(), F.count("*").alias("row_count")
+        self._shape = {
+            "column_types": [f"{name}:{kind}" for name, kind in rows.dtypes],
+            "metric_types": rows.agg(named, counted).schema[0].dataType.json(),
+        }
+        self.rows = rows.observe(self._observation, counted, F.to_json(named, EXACT_JSON).alias("metrics"))
+
+    def figures(self) -> dict[str, Any]:
+        """After the write: ``row_count``, ``column_types``, and the ``metrics`` and ``metric_types`` as JSON."""
+        return {**self._shape, **self._observation.get}

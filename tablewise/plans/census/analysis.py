@@ -1,7 +1,6 @@
 """How enrolment is distributed over zones and school levels, and how preschools are staffed."""
 
 from functools import partial
-
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,8 @@ from tablewise.operators.regression import line_fit, scatter_fit
 from tablewise.operators.statistics import BoxPlots, box_plots, describe, spearman
 from tablewise.operators.transform import derive_columns, fill_and_cast, stack_measures
 from tablewise.session import checkpoint, run_together
-from tablewise.sources.files import read_files, store
+from tablewise.sources.files import read_files
+from tablewise.sources.outputs import OutputFolder, Release, store
 
 LEVELS = {"fundamental_qtd": "fundamental", "infantil_qtd": "infantil"}
 BOTH_LEVELS = "both"
@@ -78,25 +78,26 @@ def run_census_report(spark: SparkSession, source: str, output: str, **reader_op
     """Analyse a census of semicolon-separated files into an output folder, and return its ``census_figures``.
 
     The folder gets the stacked enrolment, the figures of the box plots and the scatter plot, the schools that offer
-    each level, and the summary. A rerun replaces them. ``multiLine=False`` lets many tasks read one large file.
+    each level, and the summary. A rerun replaces all of them together, or none if it fails.
     """
     schools = checkpoint(read_files(spark, source, "csv", SCHEMAS["schools"], **{"sep": ";", **reader_options}))
 
-    def write_box_plots() -> None:
+    def write_box_plots(release: Release) -> None:
         plots = enrolment_plots(schools)
         shown_in = f"IF(tipo = '{BOTH_LEVELS}', array('combined'), array(tipo, 'by_level'))"
-        store(plots.boxes.withColumn("plot", F.explode(F.expr(shown_in))), output, "box_plots", partition_by=["plot"])
-        store(plots.outliers, output, "outliers")
-
-    figures, *_ = run_together(
-        spark,
-        lambda: store(census_figures(schools), output, "summary"),
-        write_box_plots,
-        lambda: store(stacked_enrolment(schools), output, "stacked_enrolment"),
-        lambda: store(schools.where("modalidade_fund"), output, "primary_schools"),
-        lambda: store(schools.where("modalidade_inf"), output, "preschools"),
-        lambda: store(scatter_fit(preschool_staff(schools), "teachers", "assistants"), output, "staff_scatter"),
-    )
+        release.write(plots.boxes.withColumn("plot", F.explode(F.expr(shown_in))), "box_plots", partition_by=["plot"])
+        release.write(plots.outliers, "outliers")
+
+    with OutputFolder(spark, output).release() as release:
+        figures, *_ = run_together(
+            spark,
+            lambda: release.write(census_figures(schools), "summary"),
+            lambda: write_box_plots(release),
+            lambda: release.write(stacked_enrolment(schools), "stacked_enrolment"),
+            lambda: release.write(schools.where("modalidade_fund"), "primary_schools"),
+            lambda: release.write(schools.where("modalidade_inf"), "preschools"),
+            lambda: release.write(scatter_fit(preschool_staff(schools), "teachers", "assistants"), "staff_scatter"),
+        )
     return figures
 
 

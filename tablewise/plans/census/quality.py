@@ -23,7 +23,7 @@ from tablewise.operators.quality.expectations import (
     evaluate_suite,
     suite_verdicts,
 )
-from tablewise.sources.files import store
+from tablewise.sources.outputs import store
 
 ZONES = ("NORTE", "SUL", "LESTE", "OESTE", "CENTRO", "RURAL")
 NAME_PREFIXES = ("Escola", "Creche", "Colégio", "Núcleo")

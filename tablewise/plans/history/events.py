@@ -18,12 +18,14 @@ from tablewise.operators.history.events import (
     decode_events,
     filter_events,
 )
+from tablewise.operators.history.metrics import metric_series
 from tablewise.operators.joins import union_all
 from tablewise.operators.partitions.calendars import Calendar, TickRule, assign_partitions
 from tablewise.operators.profile import profile_table
 from tablewise.operators.ranking import keyset_page, top_n_with_ties
 from tablewise.operators.sampling import sample_rows
-from tablewise.sources.files import store
+from tablewise.plans import AS_OF
+from tablewise.sources.outputs import store
 
 OFFICE_HOURS = TickRule(minutes=(0, 30), hours=(9, 17), weekdays=(1, 2, 3, 4, 5))
 SPRING_CLOSINGS = TickRule(minutes=(30,), hours=(2, 9), days=(1, 10, 15), months=(3, 4))
@@ -82,6 +84,11 @@ def decode_asset_events(
     return decoded.events.select("id", "event_type", "ts", "asset_key", "partition_key", "row_count", "branch", "tags")
 
 
+def asset_metric_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every number that an asset's writes recorded as a series over its partitions or over time, with its gaps."""
+    return metric_series(*load_all(spark, data_dir, "event_logs", "asset_nodes"), as_of)
+
+
 def latest_materializations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest materialization of every asset partition, and how many it has had."""
     writes = asset_events(*load_all(spark, data_dir, "event_logs", "asset_nodes"), MATERIALIZATION)

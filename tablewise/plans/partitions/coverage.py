@@ -14,7 +14,7 @@ from tablewise.operators.partitions.dynamic import apply_requests, partition_req
 from tablewise.operators.partitions.spine import PARTITION, PARTITIONED
 from tablewise.plans import AS_OF
 from tablewise.session import checkpoint
-from tablewise.sources.files import store
+from tablewise.sources.outputs import store
 from tablewise.sources.tables import read_table, replace_table, scratch_schema, table_exists
 
 

@@ -8,7 +8,7 @@ from tablewise.datasets import load, load_all
 from tablewise.operators.partitions import mappings
 from tablewise.operators.partitions.spine import partitions
 from tablewise.plans import AS_OF
-from tablewise.sources.files import store
+from tablewise.sources.outputs import store
 
 _TIME_TO_TIME = "kind = 'by_dimension' AND child_shape = 'time' AND parent_shape = 'time'"
 _SHIFTED = "(start_shift != 0 OR end_shift != 0)"

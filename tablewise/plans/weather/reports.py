@@ -1,6 +1,7 @@
 """Reports per weather station."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -18,8 +19,9 @@ from tablewise.operators.quality.checks import converts, failure_cases
 from tablewise.operators.ranking import rows_at_group_max, top_n_per_group
 from tablewise.operators.statistics import describe_approx
 from tablewise.plans.weather.readings import good_readings
-from tablewise.session import run_together, scratch_path
-from tablewise.sources.files import read_files, store
+from tablewise.session import run_together
+from tablewise.sources.files import read_files
+from tablewise.sources.outputs import OutputFolder
 
 SILENCE = np.timedelta64(24, "h")
 SILENCES = "station STRING, gap_start TIMESTAMP_NTZ, gap_end TIMESTAMP_NTZ, gap_minutes BIGINT"
@@ -32,8 +34,8 @@ def _without_empty_text(raw: DataFrame) -> DataFrame:
 def run_peak_report(spark: SparkSession, source: str, target: str, **reader_options: Any) -> DataFrame:
     """Report every reading at which a listed station was at its warmest, with the station's address.
 
-    Reads the CSV folders ``temperatures`` and ``stations`` in ``source``. Each step's table replaces a CSV folder in
-    ``target``, and the next step builds on that. ``multiLine=False`` lets many tasks read one large file.
+    Reads the CSV folders ``temperatures`` and ``stations`` in ``source``. Each step's table is written as CSV, and the
+    next step builds on that. All four replace those in the ``OutputFolder`` ``target`` together, or none does.
     """
     temperatures, stations = [
         _without_empty_text(read_files(spark, f"{source}/{name}", "csv", SCHEMAS[name], **reader_options))
@@ -41,29 +43,31 @@ def run_peak_report(spark: SparkSession, source: str, target: str, **reader_opti
     ]
     readings = temperatures.withColumn("temperature_f", parse_decimal("tmpf")).dropna(subset=["station"])
     full_address = F.expr("'Country: ' || country || ', State: ' || state_code || ', Zip: ' || zip AS full_address")
-    peaks, addresses = run_together(
-        spark,
-        lambda: store(rows_at_group_max(readings, ["station"], "temperature_f"), target, "peak_readings", "csv"),
-        lambda: store(stations.select("*", full_address), target, "station_addresses", "csv"),
-    )
-    pairs = enrich_join(peaks, addresses.select("station", "full_address"), ["station"])
-    lines = store(pairs, target, "address_temperatures", "csv").selectExpr(
-        "station AS airport_code",
-        "valid_at",
-        "temperature_f",
-        "full_address || ', temp (Fahrenheit): ' || tmpf AS temperature_info",
-    )
-    return store(lines, target, "report", "csv")
+    peaks = rows_at_group_max(readings, ["station"], "temperature_f")
+    with OutputFolder(spark, target).release() as release:
+        peaks, addresses = run_together(
+            spark,
+            partial(release.write, peaks, "peak_readings", "csv"),
+            partial(release.write, stations.select("*", full_address), "station_addresses", "csv"),
+        )
+        pairs = enrich_join(peaks, addresses.select("station", "full_address"), ["station"])
+        lines = release.write(pairs, "address_temperatures", "csv").selectExpr(
+            "station AS airport_code",
+            "valid_at",
+            "temperature_f",
+            "full_address || ', temp (Fahrenheit): ' || tmpf AS temperature_info",
+        )
+        return release.write(lines, "report", "csv")
 
 
 def hottest_dates(spark: SparkSession, data_dir: str, output: str | None = None, n: int = 10) -> DataFrame:
     """Store each station's daily highs, and from them its ``n`` hottest dates; ties go to the earlier date."""
-    output = output or scratch_path(spark, "hottest_dates")
     readings = good_readings(load(spark, data_dir, "temperatures"))
     days = readings.groupBy("station", F.col("reading_ts").cast("date").alias("reading_date"))
-    highs = store(days.agg(F.max("temperature_f").alias("high_f")), output, "daily_highs")
-    hottest = top_n_per_group(highs, ["station"], [F.desc("high_f"), "reading_date"], n)
-    return store(hottest.select("station", "place", "reading_date", "high_f"), output, "hottest_dates")
+    with OutputFolder(spark, output).release() as release:
+        highs = release.write(days.agg(F.max("temperature_f").alias("high_f")), "daily_highs")
+        hottest = top_n_per_group(highs, ["station"], [F.desc("high_f"), "reading_date"], n)
+        return release.write(hottest.select("station", "place", "reading_date", "high_f"), "hottest_dates")
 
 
 def temperature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

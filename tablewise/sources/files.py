@@ -11,15 +11,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewise.functions.columns import named
 from tablewise.functions.missing import empty_to_null
-from tablewise.session import scratch_path
+from tablewise.functions.times import MICROSECOND_FORMATS
+from tablewise.session import checkpoint
+from tablewise.sources.quoted_records import read_records
+from tablewise.sources.releases import SOLE_OUTPUT, Releases, Write, new_part, published_paths
 
-_MICROSECONDS = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
 _DELIMITED = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The options that change neither which files are read nor where their records end.
+_VALUE_OPTIONS = {"sep", "header", "nullValue", "emptyValue", "nanValue", "dateFormat", "locale", *MICROSECOND_FORMATS}
 # A bare empty field is always null. A marker that text never holds keeps the quoted empty field from being null too.
-# Values may hold line breaks, so a file is read by one task; pass multiLine=False to split large files without any.
 # A header that differs from the expected one fails the read, and so does a value that does not fit its column.
 _READ_DELIMITED = {
     **_DELIMITED,
@@ -31,9 +31,9 @@ _READ_DELIMITED = {
 
 # For each kind of file: Spark's format, and the default options for reading and for writing.
 _FILE_KINDS = {
-    "csv": ("csv", _READ_DELIMITED, {**_DELIMITED, **_MICROSECONDS}),
-    "tsv": ("csv", {**_READ_DELIMITED, "sep": "\t"}, {**_DELIMITED, **_MICROSECONDS, "sep": "\t"}),
-    "json": ("json", {}, _MICROSECONDS),
+    "csv": ("csv", _READ_DELIMITED, {**_DELIMITED, **MICROSECOND_FORMATS}),
+    "tsv": ("csv", {**_READ_DELIMITED, "sep": "\t"}, {**_DELIMITED, **MICROSECOND_FORMATS, "sep": "\t"}),
+    "json": ("json", {}, MICROSECOND_FORMATS),
     "orc": ("orc", {}, {}),
     "parquet": ("parquet", {}, {}),
     "text": ("text", {}, {}),
@@ -57,19 +57,48 @@ def read_files(
 ) -> DataFrame:
     """Read ``csv``, ``tsv``, ``json``, ``orc``, ``parquet`` or ``text`` files. Options are those of Spark's reader.
 
+    Of a path that was published by pointer, the current release is read.
+
     The columns of delimited files are found by the names in their header, which all files must share. A declared
-    column that it lacks is an error, and so is a value that does not convert; ``malformed_values`` lists those.
+    column that it lacks is an error, and so is a value that does not convert; ``malformed_values`` lists those. Values
+    may hold line breaks. A file larger than a split is still read by many tasks, by way of ``read_records``; if it is
+    known to have no such values, ``multiLine=False`` is cheaper.
     """
-    options = reading_options(kind, **options)
-    if options["format"] != "csv" or schema is None or str(options["header"]).lower() != "true":
-        return spark.read.load(path, schema=schema, **options)
-    declared = _as_struct(schema)
-    by_name = {field.name.lower(): field for field in declared}
-    header = spark.read.load(path, **options).schema or declared
-    if missing := by_name.keys() - {name.lower() for name in header.names}:
-        raise ValueError(f"The header of {path} lacks the columns {sorted(missing)}.")
-    as_stored = StructType([by_name.get(field.name.lower(), field) for field in header])
-    return spark.read.load(path, schema=as_stored, **options).select(*map(named, declared.names))
+    return read_parts(spark, published_paths(spark, [path] if isinstance(path, str) else path), kind, schema, **options)
+
+
+def read_parts(
+    spark: SparkSession, paths: list[str], kind: str, schema: StructType | str | None = None, **options: Any
+) -> DataFrame:
+    """``read_files`` for paths that are taken as they are. Each may have partition folders of its own."""
+    several = {"ignoreInvalidPartitionPaths": True} if len(paths) > 1 else {}
+    given, options = options, reading_options(kind, **several, **options)
+    if options["format"] != "csv":
+        return spark.read.load(paths, schema=schema, **options)
+    has_header = str(options["header"]).lower() == "true"
+    declared = as_stored = _as_struct(schema) if schema else spark.read.load(paths, **options).schema
+    if schema and has_header:
+        by_name = {field.name.lower(): field for field in declared}
+        header = spark.read.load(paths, **options).schema or declared
+        if missing := by_name.keys() - {name.lower() for name in header.names}:
+            raise ValueError(f"The header of {', '.join(paths)} lacks the columns {sorted(missing)}.")
+        as_stored = StructType([by_name.get(field.name.lower(), field) for field in header])
+    rows, sep = spark.read.load(paths, schema=as_stored, **options), options.get("sep", ",")
+    if given.keys() <= _VALUE_OPTIONS and len(sep) == 1 and _is_worth_splitting(rows, paths):
+        if (records := read_records(spark, paths, sep, has_header)) is not None:
+            parsing = {name: str(value) for name, value in options.items()}
+            rows = records.select(F.from_csv("text", as_stored.toDDL(), parsing).alias("row")).select("row.*")
+    return rows.select(*map(named, declared.names))
+
+
+def _is_worth_splitting(rows: DataFrame, paths: list[str]) -> bool:
+    """Whether some file is larger than a split, and no column comes from the names of partition folders."""
+    spark = rows.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= split_bytes:
+        return False
+    files = spark.read.format("binaryFile").load(paths)
+    return files.columns[-1] == "content" and not files.where(F.col("length") > split_bytes).isEmpty()
 
 
 def malformed_values(
@@ -85,7 +114,8 @@ def malformed_values(
         return F.struct(F.lit(field.name).alias("column_name"), value.alias("value"))
 
     cells = F.col("_metadata.file_path").alias("path"), F.inline(F.array(*map(finding, declared)))
-    return read_files(spark, path, kind, as_text, **options).select(*cells).where("value IS NOT NULL")
+    texts = read_files(spark, path, kind, as_text, **{"multiLine": True, **options})
+    return texts.select(*cells).where("value IS NOT NULL")
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -95,21 +125,26 @@ def _as_struct(schema: StructType | str) -> StructType:
 def write_files(
     df: DataFrame, path: str, kind: str, mode: str = "error", partition_by: Sequence[str] = (), **options: Any
 ) -> None:
-    """Write files that ``read_files`` reads back unchanged. ``mode`` may be ``overwrite`` or ``append``."""
-    file_format, _, defaults = _choose(_FILE_KINDS, kind)
-    df.write.save(path, file_format, mode, list(partition_by) or None, **{**defaults, **options})
-
-
-def store(
-    df: DataFrame, folder: str | None, name: str, kind: str = "parquet", partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write one named output of a job in place of its earlier version, and return it as read back.
+    """Write files that ``read_files`` reads back unchanged. ``mode`` may be ``overwrite`` or ``append``.
 
-    Whatever else the job's ``folder`` holds stays. Without a folder, a new one is made in the shared folder.
+    An overwrite is published by pointer, and so are later appends to it: see ``releases``. Only a folder that already
+    holds plain files, which other tools may be reading, is overwritten in place, once all new rows have been computed.
     """
-    path = f"{folder or scratch_path(df.sparkSession, 'output')}/{name}"
-    write_files(df, path, kind, "overwrite", partition_by)
-    return read_files(df.sparkSession, path, kind, df.schema)
+    file_format, _, defaults = _choose(_FILE_KINDS, kind)
+
+    def save(rows: DataFrame, folder: str) -> None:
+        rows.write.save(folder, file_format, mode, list(partition_by) or None, **{**defaults, **options})
+
+    if mode not in ("overwrite", "append") or options.get("partitionOverwriteMode") == "dynamic":
+        save(df, path)
+    elif (releases := Releases(df.sparkSession, path)).records.exists() or (
+        mode == "overwrite" and set(releases.folder.names()) <= {SOLE_OUTPUT}
+    ):
+        write = Write(new_part(SOLE_OUTPUT), extends=mode == "append")
+        save(df, f"{path}/{write.part}")
+        releases.publish({SOLE_OUTPUT: write})
+    else:
+        save(checkpoint(df) if mode == "overwrite" else df, path)
 
 
 def read_source(

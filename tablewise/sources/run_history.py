@@ -1,56 +1,88 @@
-"""A stored history of runs, with their tags, their events, those events' tags and the assets that have events."""
+"""A stored history of runs, with their tags, their events, those events' tags and the assets that have events.
 
+All that belongs to a run is stored under the ``week`` in which the run was created, clustered by ``run_id``. A purge
+thus opens only the weeks of its runs, and joins them bucket by bucket or by broadcast, without a shuffle. Each asset
+lists the ``weeks`` in which it has events, so that the other weeks need not be read to see whether any are left.
+"""
+
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewise.functions.times import week_of
-from tablewise.operators.joins import enrich_join
-from tablewise.session import checkpoint, run_together
-from tablewise.sources.tables import delete_matching, read_table, replace_table
+from tablewise.operators.joins import enrich_join, measured_checkpoint
+from tablewise.session import run_together
+from tablewise.sources.clustering import Clustering
+from tablewise.sources.tables import delete_by_cluster_key, read_table, replace_table
 
-# Each table with the time by whose week it is stored, so that a purge of old runs rewrites only old weeks.
-HISTORY_TABLES = {
-    "runs": "create_timestamp",
-    "run_tags": None,
-    "event_logs": "ts",
-    "asset_event_tags": "event_timestamp",
-    "asset_keys": None,
-}
+HISTORY_TABLES = ("runs", "run_tags", "event_logs", "asset_event_tags", "asset_keys")
+HISTORY_BUCKETS = 4
+# The week of the rows whose run is not known, which no purge touches.
+NO_WEEK = date.max
 
 
-def store_history(schema: str, runs: DataFrame, run_tags: DataFrame, log: DataFrame, event_tags: DataFrame) -> None:
-    """Make these rows the ``HISTORY_TABLES`` of a schema."""
+def store_runs(runs: DataFrame, table: str, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """Make the runs a table in which they are cheap to look up and to delete, and return it as read back."""
+    return _store_by_run(runs.withColumn("week", week_of("create_timestamp")), table, buckets)
 
-    def store(name: str, rows: DataFrame) -> None:
-        ts = HISTORY_TABLES[name]
-        replace_table(rows.withColumn("week", week_of(ts)) if ts else rows, f"{schema}.{name}", ["week"] if ts else [])
 
-    contents = runs, run_tags, log, event_tags, log.select("asset_key").dropna().distinct()
-    run_together(runs.sparkSession, *[partial(store, *table) for table in zip(HISTORY_TABLES, contents)])
+def store_history(
+    schema: str,
+    runs: DataFrame,
+    run_tags: DataFrame,
+    log: DataFrame,
+    event_tags: DataFrame,
+    buckets: int = HISTORY_BUCKETS,
+) -> None:
+    """Make these rows the ``HISTORY_TABLES`` of a schema. The tags of events also get their event's ``run_id``."""
+    weeks = measured_checkpoint(runs.select("run_id", week_of("create_timestamp").alias("week")))
+    events, tags = (enrich_join(rows, weeks, ["run_id"], "left") for rows in (log, run_tags))
+    owned_tags = event_tags.join(events.selectExpr("id AS event_id", "run_id", "week"), "event_id", "left")
+    by_run = {"run_tags": tags, "event_logs": events, "asset_event_tags": owned_tags}
+    run_together(
+        runs.sparkSession,
+        partial(store_runs, runs, f"{schema}.runs", buckets),
+        *[partial(_store_by_run, rows, f"{schema}.{name}", buckets) for name, rows in by_run.items()],
+        partial(replace_table, _weeks_of_assets(_dated(events)), f"{schema}.asset_keys"),
+    )
 
 
 def purge_runs(spark: SparkSession, schema: str, chosen: Column | str) -> None:
     """Delete the runs that meet a condition with all that belongs to them, and the assets that have no event left.
 
-    What is found through a row is deleted before that row. A purge that fails thus leaves nothing behind that a second
-    one would not find, and no step puts a row at risk that is to be kept.
+    The runs themselves go last. A purge that fails thus leaves nothing behind that a second one would not find.
     """
+    doomed = read_table(spark, f"{schema}.runs").where(chosen).select("run_id", "week")
+    weeks = [row.week for row in doomed.select("week").distinct().collect()]
+    if not weeks:
+        return
 
-    def stored(name: str) -> DataFrame:
-        return read_table(spark, f"{schema}.{name}")
+    def delete(name: str) -> None:
+        delete_by_cluster_key(doomed, f"{schema}.{name}", within=F.col("week").isin(weeks))
 
-    run_ids = checkpoint(stored("runs").where(chosen).select("run_id"))
-    events = enrich_join(stored("event_logs").select("id", "run_id"), run_ids, ["run_id"], "left_semi")
-    run_together(
-        spark,
-        lambda: delete_matching(events.selectExpr("id AS event_id"), f"{schema}.asset_event_tags"),
-        lambda: delete_matching(run_ids, f"{schema}.run_tags"),
-    )
-    delete_matching(run_ids, f"{schema}.event_logs")
-    eventless = stored("asset_keys").join(stored("event_logs").select("asset_key").distinct(), "asset_key", "left_anti")
-    run_together(
-        spark,
-        lambda: delete_matching(eventless, f"{schema}.asset_keys"),
-        lambda: delete_matching(run_ids, f"{schema}.runs"),
-    )
+    run_together(spark, *[partial(delete, name) for name in ("run_tags", "event_logs", "asset_event_tags")])
+    _review_assets(spark, schema, weeks)
+    delete("runs")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("week", F.coalesce("week", F.lit(NO_WEEK.isoformat()).cast("date")))
+
+
+def _store_by_run(rows: DataFrame, table: str, buckets: int) -> DataFrame:
+    return replace_table(_dated(rows), table, ["week"], clustering=Clustering("run_id", buckets, ["id"]))
+
+
+def _weeks_of_assets(events: DataFrame) -> DataFrame:
+    return events.where("asset_key IS NOT NULL").groupBy("asset_key").agg(F.collect_set("week").alias("weeks"))
+
+
+def _review_assets(spark: SparkSession, schema: str, weeks: list[date]) -> None:
+    """Note in which of these weeks each asset still has events, and drop the assets that have no week left."""
+    remaining = _weeks_of_assets(read_table(spark, f"{schema}.event_logs").where(F.col("week").isin(weeks)))
+    remaining = measured_checkpoint(remaining.withColumnRenamed("weeks", "remaining"))
+    assets = enrich_join(read_table(spark, f"{schema}.asset_keys"), remaining, ["asset_key"], "left")
+    reviewed = F.concat(F.array_except("weeks", F.lit(weeks)), F.coalesce("remaining", F.array())).alias("weeks")
+    replace_table(assets.select("asset_key", reviewed).where("size(weeks) > 0"), f"{schema}.asset_keys")

@@ -1,8 +1,8 @@
-"""Managed Parquet tables in the session's catalog: creating, loading and changing them.
+"""Parquet tables in the session's catalog: creating, loading and changing them.
 
 Parquet files cannot be edited, so a change rewrites the table partitions that it touches and leaves the others as
-they are. Whatever replaces a whole table is first written in full under another name. Each table is meant to have one
-writer at a time.
+they are. Whatever replaces a whole table is written to a new folder, to which the catalog is then pointed; no file is
+moved. Each table is meant to have one writer at a time.
 """
 
 import json
@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewise.functions.columns import equals_all, is_true, literal
-from tablewise.operators.joins import broadcast_if_small, join_groups
+from tablewise.operators.joins import broadcast_if_small, fits_broadcast, join_groups, never_broadcast
 from tablewise.operators.layout import lay_out_for_folders
 from tablewise.session import checkpoint, shared_folder, unique_name
+from tablewise.sources.clustering import Clustering
+from tablewise.sources.paths import StoragePath
 
 _Step = Callable[[DataFrame], DataFrame]
-_SET_ASIDE = "__being_replaced"
+_SUCCESSOR = "__successor"
+# What two tables must share for one to take the other's place by a mere change of location.
+_DEFINITION = ("type", "provider", "columns", "bucket_columns", "num_buckets", "sort_columns", "table_properties")
 
 
 def quoted(name: str) -> str:
@@ -38,19 +42,17 @@ def schema_exists(spark: SparkSession, schema: str) -> bool:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    """Whether the catalog has the table or view. A table that an interrupted replacement set aside is put back."""
+    """Whether the catalog has the table or view. A replacement that was interrupted at its last step is completed."""
     if spark.catalog.tableExists(quoted(table)):
         return True
-    if was_set_aside := spark.catalog.tableExists(quoted(table + _SET_ASIDE)):
-        _rename(spark, table + _SET_ASIDE, table)
-    return was_set_aside
+    if has_successor := spark.catalog.tableExists(quoted(table + _SUCCESSOR)):
+        _rename(spark, table + _SUCCESSOR, table)
+    return has_successor
 
 
 def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    """Only tables with a location of their own are renamed, and that changes nothing but the catalog."""
     spark.sql(f"ALTER TABLE {quoted(table)} RENAME TO {quoted(new_name)}")
-    if _partition_columns(spark, new_name):
-        # Spark's built-in catalog moves the folders of partitions but can lose track of them.
-        spark.sql(f"REPAIR TABLE {quoted(new_name)} SYNC PARTITIONS")
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -71,25 +73,58 @@ def _create_schema_of(spark: SparkSession, table: str) -> None:
         create_schema(spark, schema)
 
 
-def create_table(spark: SparkSession, table: str, columns: StructType | str, partition_by: Sequence[str] = ()) -> None:
+def create_table(
+    spark: SparkSession,
+    table: str,
+    columns: StructType | str,
+    partition_by: Sequence[str] = (),
+    clustering: Clustering | None = None,
+    properties: Mapping[str, str] | None = None,
+    location: str | None = None,
+) -> None:
     """Create a table, and its schema, if missing."""
     if table_exists(spark, table):
         return
     _create_schema_of(spark, table)
-    definition = columns if isinstance(columns, str) else columns.toNullable().toDDL()
-    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({definition}) USING parquet {layout}")
+    clauses = [f"({columns if isinstance(columns, str) else columns.toNullable().toDDL()}) USING parquet"]
+    if partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
+    if clustering:
+        order = ", ".join(map(quoted, [clustering.key, *clustering.then_by]))
+        clauses.append(f"CLUSTERED BY ({quoted(clustering.key)}) SORTED BY ({order}) INTO {clustering.buckets} BUCKETS")
+        clauses.append(f"OPTIONS ({_assignments(clustering.file_options())})")
+    if properties:
+        clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
+    if location:
+        clauses.append(f"LOCATION {sql_literal(location)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(table)} {' '.join(clauses)}")
+
+
+def _assignments(values: Mapping[str, Any], write_name: Callable[[str], str] = sql_literal) -> str:
+    return ", ".join(f"{write_name(name)} = {sql_literal(value)}" for name, value in values.items())
+
+
+def set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    """Set some properties of a table, and keep the others."""
+    spark.sql(f"ALTER TABLE {quoted(table)} SET TBLPROPERTIES ({_assignments(properties)})")
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Empty a table."""
-    spark.sql(f"TRUNCATE TABLE {quoted(table)}")
+    if table_details(spark, table)["type"] == "MANAGED":
+        spark.sql(f"TRUNCATE TABLE {quoted(table)}")
+    else:
+        _replace_rows(read_table(spark, table).limit(0), table)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table from the catalog if it is there."""
-    for name in (table + _SET_ASIDE, table):
-        spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+    for name in (table + _SUCCESSOR, table):
+        _drop(spark, name)
+
+
+def _drop(spark: SparkSession, table: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
 
 
 def drop_schema(spark: SparkSession, schema: str) -> None:
@@ -126,9 +161,20 @@ def _aligned(rows: DataFrame, columns: StructType) -> DataFrame:
     return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, columns)])
 
 
+def _clustering(details: Mapping[str, Any]) -> Clustering | None:
+    if len(details.get("bucket_columns", [])) != 1:
+        return None
+    return Clustering(details["bucket_columns"][0], details["num_buckets"], details.get("sort_columns", [])[1:])
+
+
 def _fitted(rows: DataFrame, table: str) -> DataFrame:
-    spark = rows.sparkSession
-    return lay_out_for_folders(_aligned(rows, spark.table(quoted(table)).schema), _partition_columns(spark, table))
+    """The rows with the table's columns, gathered so that each task writes to few of its partitions and buckets."""
+    details = table_details(rows.sparkSession, table)
+    rows, together = _aligned(rows, rows.sparkSession.table(quoted(table)).schema), details.get("partition_columns", [])
+    if clustering := _clustering(details):
+        bucket = F.pmod(F.hash(clustering.key), F.lit(clustering.buckets))
+        return lay_out_for_folders(rows.withColumn("_bucket", bucket), [*together, "_bucket"]).drop("_bucket")
+    return lay_out_for_folders(rows, together)
 
 
 def insert_rows(rows: DataFrame, table: str) -> None:
@@ -143,28 +189,63 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
 
 
 def replace_table(
-    rows: DataFrame, table: str, partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
+    rows: DataFrame,
+    table: str,
+    partition_by: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
+    clustering: Clustering | None = None,
 ) -> DataFrame:
     """Make the rows the whole table, creating it and its schema if missing, and return it as read back.
 
-    The rows, which may be computed from the table itself, go to a new table that then takes its name. A failure at
-    any point leaves the old rows or, at the very end, the new ones.
+    The rows, which may be computed from the table itself, go to a new version folder, and the table is switched to it
+    in the catalog alone. A failure at any point leaves the old rows or, at the very end, the new ones. Earlier versions
+    stay for the readers that are still at them; ``unused_versions`` lists them.
     """
-    spark, replacing = rows.sparkSession, table_exists(rows.sparkSession, table)
-    written = unique_name(table) if replacing else table
+    spark, draft = rows.sparkSession, unique_name(table)
     _create_schema_of(spark, table)
-    lay_out_for_folders(rows, partition_by).write.saveAsTable(quoted(written), "parquet", None, [*partition_by] or None)
-    if properties:
-        pairs = ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in properties.items())
-        spark.sql(f"ALTER TABLE {quoted(written)} SET TBLPROPERTIES ({pairs})")
-    if replacing:
-        drop_table(spark, table + _SET_ASIDE)
-        _rename(spark, table, table + _SET_ASIDE)
-        _rename(spark, written, table)
-        drop_table(spark, table + _SET_ASIDE)
+    location = str(_versions_folder(spark, table) / unique_name("version"))
+    create_table(spark, draft, rows.schema, partition_by, clustering, properties, location)
+    try:
+        insert_rows(rows, draft)
+        if not table_exists(spark, table):
+            _rename(spark, draft, table)
+        elif _differ_only_in_location(table_details(spark, draft), table_details(spark, table)):
+            spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {sql_literal(location)}")
+        else:
+            _drop(spark, table + _SUCCESSOR)
+            _rename(spark, draft, table + _SUCCESSOR)
+            _drop(spark, table)
+            _rename(spark, table + _SUCCESSOR, table)
+    finally:
+        _drop(spark, draft)
     return read_table(spark, table)
 
 
+def unused_versions(spark: SparkSession, table: str) -> list[str]:
+    """The folders of a table's replaced and unfinished versions. They may be deleted while no job uses the table."""
+    folder = _versions_folder(spark, table)
+    current = table_details(spark, table)["location"] if table_exists(spark, table) else ""
+    return [f"{folder}/{name}" for name in folder.names() if not current.endswith(name)]
+
+
+def _versions_folder(spark: SparkSession, table: str) -> StoragePath:
+    schema, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(quoted(schema or spark.catalog.currentDatabase())).locationUri
+    return StoragePath(spark, f"{home}/{name.lower()}.versions")
+
+
+def _differ_only_in_location(new: Mapping[str, Any], old: Mapping[str, Any]) -> bool:
+    """The catalog keeps a location for each partition, so partitioned tables never do."""
+    is_partitioned = new.get("partition_columns") or old.get("partition_columns")
+    return not is_partitioned and all(new.get(detail) == old.get(detail) for detail in _DEFINITION)
+
+
+def _replace_rows(rows: DataFrame, table: str) -> None:
+    details = table_details(rows.sparkSession, table)
+    layout = details.get("partition_columns", []), details.get("table_properties"), _clustering(details)
+    replace_table(rows, table, *layout)
+
+
 def delete_where(spark: SparkSession, table: str, condition: Column | str) -> None:
     """Delete the rows for which the condition is true; a null keeps its row. The search for them reaches the scan."""
     doomed = F.expr(condition) if isinstance(condition, str) else condition
@@ -182,6 +263,25 @@ def delete_matching(keys: DataFrame, table: str) -> None:
     )
 
 
+def delete_by_cluster_key(keys: DataFrame, table: str, within: Column) -> None:
+    """Delete some keys from a partitioned and clustered table, given a condition ``within`` that picks its partitions.
+
+    No other partition is opened, only those that lose a row are rewritten, and no stored row is shuffled: few keys are
+    broadcast, and many are joined bucket by bucket if they come from a table with the same clustering.
+    """
+    spark, details = keys.sparkSession, table_details(keys.sparkSession, table)
+    key, partition_by = _clustering(details).key, details["partition_columns"]
+    doomed, partition = keys.select(key, F.lit(True).alias("_doomed")), _partition_name(partition_by)
+    doomed = F.broadcast(doomed) if fits_broadcast(doomed) else never_broadcast(doomed)
+    stored = read_table(spark, table).where(within)
+    losses = stored.join(doomed, key, "left").groupBy(*partition_by).agg(F.count("_doomed"), F.count("*"))
+    counts = losses.select(partition, losses[-2], losses[-1]).collect()
+    if thinned := [name for name, n_doomed, n_rows in counts if 0 < n_doomed < n_rows]:
+        _swap_in(stored.where(partition.isin(thinned)).join(doomed, key, "left_anti").select(stored.columns), table)
+    for emptied in (name for name, n_doomed, n_rows in counts if n_doomed == n_rows):
+        drop_partition(spark, table, dict(zip(partition_by, json.loads(emptied))))
+
+
 def update_where(spark: SparkSession, table: str, filters: Mapping[str, Any], values: Mapping[str, Any]) -> None:
     """Set columns, to values or expressions, in the rows that match every equality filter."""
     matches = equals_all(filters)
@@ -216,15 +316,26 @@ def upsert_rows(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
 
 def drop_partition(spark: SparkSession, table: str, values: Mapping[str, Any]) -> None:
     """Drop the partition that has the given value in each partition column, if it is there."""
-    spec = ", ".join(f"{quoted(name)} = {sql_literal(value)}" for name, value in values.items())
-    spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({spec})")
+    partition, details = f"PARTITION ({_assignments(values, quoted)})", table_details(spark, table)
+    if details["type"] != "MANAGED":
+        # The catalog would only forget such a partition, and its rows would come back with the next insert into it.
+        nulls = ", ".join(["NULL"] * (len(details["columns"]) - len(values)))
+        spark.sql(f"INSERT OVERWRITE {quoted(table)} {partition} SELECT {nulls} WHERE false")
+    spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {partition}")
 
 
 def overwrite_partitions(rows: DataFrame, table: str) -> None:
     """Make the rows the whole content of their partitions, which are swapped in once the whole job has succeeded."""
-    spark = rows.sparkSession
+    _swap_in(_fitted(rows, table), table)
+
+
+def _swap_in(rows: DataFrame, table: str) -> None:
     overwrite = f"INSERT OVERWRITE {quoted(table)} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
-    spark.sql(overwrite, rows=_fitted(rows, table))
+    rows.sparkSession.sql(overwrite, rows=rows)
+
+
+def _partition_name(partition_by: Sequence[str]) -> Column:
+    return F.to_json(F.array(*[F.col(name).cast("string") for name in partition_by]))
 
 
 def _replace(new_rows: DataFrame, table: str, replaced: _Step | None, kept: _Step) -> None:
@@ -244,10 +355,10 @@ def _rewrite(spark: SparkSession, table: str, touched: _Step, change: _Step, may
     """Apply ``change`` to the partitions in which ``touched`` finds or places rows."""
     stored, partition_by = read_table(spark, table), _partition_columns(spark, table)
     if not partition_by:
-        replace_table(_aligned(change(stored), stored.schema), table, properties=table_properties(spark, table))
+        _replace_rows(_aligned(change(stored), stored.schema), table)
         return
 
-    partition = F.to_json(F.array(*[F.col(name).cast("string") for name in partition_by]))
+    partition = _partition_name(partition_by)
 
     def partitions_of(rows: DataFrame) -> set[str]:
         """One entry per table partition, as the catalog itself holds."""
