@@ -10,11 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablewise.session import unique_name
 from tablewise.sources.files import reading_options
-from tablewise.sources.tables import create_table, drop_partition, overwrite_partitions, quoted, read_table
+from tablewise.sources.paths import StoragePath
+from tablewise.sources.tables import (
+    create_table,
+    drop_partition,
+    overwrite_partitions,
+    quoted,
+    read_table,
+    set_properties,
+    table_exists,
+    table_properties,
+)
 
 # Unless told otherwise, Spark passes over a new file whose modification time is a week behind the newest.
 _ANY_FILE_AGE = "36500d"
+_OWNER_PROPERTY = "tablewise.stream"
 
 
 def read_new_files(
@@ -45,7 +57,10 @@ class Destination:
     """The table that a stream maintains, and the folder in which the stream keeps its progress.
 
     With an ``interval`` such as ``"30 seconds"`` the stream keeps running; without one it takes what has arrived and
-    stops. A table that is updated by key is compacted after ``compact_after`` batches, which must not change later.
+    stops. A table that is stored by batch is compacted after ``compact_after`` batches, which must not change later.
+
+    The folder and the table hold the same stream id. A stream that has lost its progress would count its batches from
+    0 again, and overwrite or skip as many as the table has, so it is refused.
     """
 
     table: str
@@ -59,21 +74,40 @@ class Destination:
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Append each row exactly once. The sink's own log hides the files of a batch that did not finish."""
-        create_table(stream.sparkSession, self.table, stream.schema)
+        create_table(stream.sparkSession, self.table, stream.schema, properties=self._claim(stream.sparkSession))
         return self._writer(stream).toTable(quoted(self.table), format="parquet", outputMode="append")
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch's new or changed rows, and its number, to a function. The last batch may come again."""
-        return self._writer(stream).outputMode("update").foreachBatch(handle).start()
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Hand each batch's rows in an output ``mode``, and its number, to a function. The last one may come again."""
+        self._claim(stream.sparkSession)
+        return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
 
     def store_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Make the rows the partition ``batch_no`` of the table, so that a batch that comes again replaces its own."""
-        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        create_table(rows.sparkSession, self.table, numbered.schema, partition_by=["batch_no"])
-        if batch_no == 0 and not read_table(rows.sparkSession, self.table).where("batch_no > 0").isEmpty():
-            raise ValueError(f"{self.table} was written by a stream whose progress is not in {self.progress}.")
+        spark, numbered = rows.sparkSession, rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        create_table(spark, self.table, numbered.schema, ["batch_no"], properties=self._claim(spark))
+        if batch_no < self._last_batch(spark):
+            raise ValueError(f"{self.table} has later batches than the progress in {self.progress}.")
         overwrite_partitions(numbered, self.table)
 
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Append a batch exactly once, compacting in the tiers of ``merge``, so that partitions stay few.
+
+        A partition appears whole, so a batch that comes again and finds its own has only to drop what it took in.
+        """
+        spark, earlier = rows.sparkSession, self._taken_in_by(batch_no)
+        if batch_no != self._last_batch(spark):
+            self.store_batch(self._with_batches(rows, earlier), batch_no)
+        for absorbed in earlier:
+            drop_partition(spark, self.table, {"batch_no": absorbed})
+
+    def added_rows(self, spark: SparkSession) -> DataFrame:
+        """All that ``add`` has appended, each row once even if the stream stopped in the middle of compacting."""
+        absorbed = F.col("batch_no").isin(self._taken_in_by(self._last_batch(spark)))
+        return read_table(spark, self.table).where(~absorbed).drop("batch_no")
+
     def merge(self, news: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert by storing a batch's news as a delta. A reader gets the current rows by applying ``combine`` to all.
 
@@ -87,10 +121,33 @@ class Destination:
         for absorbed in self._taken_in_by(batch_no - 1):
             drop_partition(spark, self.table, {"batch_no": absorbed})
         if earlier := self._taken_in_by(batch_no):
-            deltas = read_table(spark, self.table).where(F.col("batch_no").isin(earlier))
-            news = combine(news.unionByName(deltas.drop("batch_no")))
+            news = combine(self._with_batches(news, earlier))
         self.store_batch(news, batch_no)
 
+    def _claim(self, spark: SparkSession) -> dict[str, str]:
+        """The property that marks the table as this stream's. A table of another stream is an error."""
+        id_file = StoragePath(spark, f"{self.progress}/stream_id")
+        if not id_file.exists():
+            id_file.create_text(unique_name("stream"))
+        mark = {_OWNER_PROPERTY: id_file.read_text()}
+        if table_exists(spark, self.table):
+            owner = table_properties(spark, self.table).get(_OWNER_PROPERTY)
+            if owner is None:
+                set_properties(spark, self.table, mark)
+            elif owner != mark[_OWNER_PROPERTY]:
+                raise ValueError(f"{self.table} was written by a stream whose progress is not in {self.progress}.")
+        return mark
+
+    def _last_batch(self, spark: SparkSession) -> int:
+        names = spark.sql(f"SHOW PARTITIONS {quoted(self.table)}").collect() if table_exists(spark, self.table) else []
+        return max((int(name.removeprefix("batch_no=")) for (name,) in names), default=-1)
+
+    def _with_batches(self, rows: DataFrame, batches: list[int]) -> DataFrame:
+        if not batches:
+            return rows
+        stored = read_table(rows.sparkSession, self.table).where(F.col("batch_no").isin(batches))
+        return rows.unionByName(stored.drop("batch_no"))
+
     def _taken_in_by(self, batch_no: int) -> list[int]:
         taken, stride = [], 1
         while batch_no > 0 and (batch_no + 1) % (stride * self.compact_after) == 0:

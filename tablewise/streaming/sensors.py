@@ -1,19 +1,25 @@
 """Feeds that follow the event log and the ticks of sensors."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from tablewise.operators.history.assets import latest_per_partition
 from tablewise.operators.history.events import MATERIALIZATION, asset_events, error_class
 from tablewise.operators.history.runs import STATUS_OF_EVENT
 from tablewise.operators.partitions.spine import PARTITION
 from tablewise.operators.ranking import latest_per_key
-from tablewise.session import busy_tasks, overridden
+from tablewise.session import overridden
+from tablewise.sources.clustering import look_up
 from tablewise.streaming.io import Destination, as_interval
 
+STATE_STORES = 8
+
 _RUN_KEY = ["instigator", "run_key"]
 # Keys that never expire outgrow the heap, on which Spark's default state store keeps them.
 _STATE_ON_DISK = {
@@ -40,17 +46,23 @@ def latest_materializations(stored: DataFrame) -> DataFrame:
 
 
 def feed_run_status(log: DataFrame, runs: DataFrame, status: str, destination: Destination) -> StreamingQuery:
-    """Append one alert for every event that gives a known run a status, with the run's job and partition."""
+    """Add one alert for every event that gives a known run a status, with the run's job and partition.
+
+    Each batch looks up only its own runs. In a table from ``store_runs`` that reads a few pages, however many it has.
+    """
     event_types = [event_type for event_type, given in STATUS_OF_EVENT.items() if given == status]
     if not event_types:
         raise ValueError(f"No event reports the status {status!r}; use one of {sorted(STATUS_OF_EVENT.values())}.")
     events = log.where(F.col("event_type").isin(event_types)).select(
         F.col("id").alias("event_id"), "run_id", F.col("ts").alias("reached_at"), error_class().alias("error_class")
     )
-    alerts = events.join(runs.select("run_id", "job_name", "partition_key"), "run_id")
-    return destination.append(
-        alerts.select("event_id", "run_id", "job_name", "partition_key", "reached_at", "error_class")
-    )
+
+    def alert(batch: DataFrame, batch_no: int) -> None:
+        found = look_up(batch, runs.select("run_id", "job_name", "partition_key"), "run_id")
+        columns = ["event_id", "run_id", "job_name", "partition_key", "reached_at", "error_class"]
+        destination.add(found.select(columns), batch_no)
+
+    return destination.for_each_batch(events, alert)
 
 
 def _run_requests(ticks: DataFrame) -> DataFrame:
@@ -59,38 +71,44 @@ def _run_requests(ticks: DataFrame) -> DataFrame:
 
 
 def accept_run_requests(
-    ticks: DataFrame, destination: Destination, remember: timedelta | None = None
+    ticks: DataFrame, destination: Destination, remember: timedelta | None = None, state_stores: int = STATE_STORES
 ) -> StreamingQuery:
-    """Append the first request of each sensor and run key, and every request without a key.
+    """Add the first request, by tick and position, of each sensor and run key, and every request without a key.
 
-    The keys live in Spark's state store, where a batch looks up only its own. They never expire, unless ``remember``
-    bounds the state: a key is then blocked for at least that long after it was accepted, and any one of its requests
-    within a batch may win. That time counts from arrival, so no tick is ever dropped for being late.
+    The keys are spread over ``state_stores`` of Spark's, where a batch looks up only its own. That number is fixed by
+    the first start; allow one for every hundred million keys to come. No clock has a say, unless ``remember`` bounds
+    the state: a key is then blocked for at least that long after it arrived, and any one of its requests within a
+    batch may win. No tick is ever dropped for being late.
     """
     if remember is not None and remember < timedelta(milliseconds=1):
         raise ValueError("Run keys must be remembered for at least a millisecond.")
     requests = _run_requests(ticks)
-    keyed = requests.where("run_key != ''").withColumn("_batch_time", F.current_timestamp())
+    keyed = requests.where("run_key != ''")
     firsts = _first_ever(keyed) if remember is None else _first_within(keyed, remember)
     accepted = requests.where("coalesce(run_key, '') = ''").unionByName(firsts)
-    stores = {"spark.sql.shuffle.partitions": str(busy_tasks(ticks.sparkSession))}
-    with overridden(ticks.sparkSession, {**_STATE_ON_DISK, **stores}):
-        return destination.for_each_batch(accepted, destination.store_batch)
+    with overridden(ticks.sparkSession, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_stores)}):
+        return destination.for_each_batch(accepted, destination.add)
 
 
 def _first_ever(keyed: DataFrame) -> DataFrame:
-    """A key is new if it was first and last seen in the same batch."""
-    return (
-        keyed.groupBy(*_RUN_KEY)
-        .agg(
-            F.expr("min(struct(tick_id, pos, job_name)) AS first"),
-            F.expr("min(_batch_time) = max(_batch_time) AS is_new"),
-        )
-        .where("is_new")
-        .select(*_RUN_KEY, "first.*")
+    """A key's state says only that it has been seen. Tasks thin out their own requests first, so no key is hot."""
+
+    def emit_once(_: tuple, requests: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        candidates = list(requests)
+        if not state.exists:
+            state.update((True,))
+            yield _earliest(pd.concat(candidates)) if sum(map(len, candidates)) > 1 else candidates[0]
+
+    thinned = keyed.mapInPandas(lambda batches: map(_earliest, batches), keyed.schema)
+    return thinned.groupBy(*_RUN_KEY).applyInPandasWithState(
+        emit_once, keyed.schema, "seen BOOLEAN", outputMode="append", timeoutConf="NoTimeout"
     )
 
 
+def _earliest(requests: pd.DataFrame) -> pd.DataFrame:
+    return requests.sort_values(["tick_id", "pos"]).drop_duplicates(_RUN_KEY)
+
+
 def _first_within(keyed: DataFrame, remember: timedelta) -> DataFrame:
-    expiring = keyed.withWatermark("_batch_time", as_interval(remember))
-    return expiring.dropDuplicatesWithinWatermark(_RUN_KEY).drop("_batch_time")
+    expiring = keyed.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", as_interval(remember))
+    return expiring.dropDuplicatesWithinWatermark(_RUN_KEY).drop("_arrival")
