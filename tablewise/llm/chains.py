@@ -2,13 +2,20 @@
 
 A hidden Markov model passes probabilities and a conditional random field potentials; the recursions are the same.
 Each step is scaled to sum to 1, so that no sequence is too long, and the logarithms of the scales add up to its total.
+
+A step costs about as much for one sequence as for hundreds, so a long sequence is cut into stretches that are stepped
+through side by side. The product of each stretch's matrices carries beliefs across it, which keeps the results exact.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
-from tablewise.llm.arrays import bounds_of, owners, sums
+from tablewise.llm.arrays import bounds_of, ranges, sums
+
+_SEQUENCES_PER_STEP = 128
+_SHORTEST_STRETCH = 32
 
 
 class Posterior(NamedTuple):
@@ -19,38 +26,88 @@ class Posterior(NamedTuple):
     log_totals: np.ndarray
 
 
-class Chains:
-    """Sequences with the given bounds, laid out step by step so that each step of all of them is one array."""
+class _Abreast:
+    """Sequences laid out step by step: each position's row in ``slots``, and in ``steps`` the rows of each step.
+
+    With the longest first, the sequences that go on are always the first ones of the step before.
+    """
 
-    def __init__(self, bounds: np.ndarray) -> None:
-        self._bounds, sequence = bounds, owners(bounds)
-        step = np.arange(bounds[-1]) - bounds[sequence]
+    def __init__(self, sizes: np.ndarray) -> None:
+        step = ranges(np.zeros_like(sizes), sizes)
         step_bounds = bounds_of(np.bincount(step))
-        # With the longest first, the sequences that go on are always the first ones of the step before.
-        lane = np.argsort(np.argsort(-np.diff(bounds), kind="stable"))
-        self._slots = step_bounds[step] + lane[sequence]
-        self._steps = step_bounds.tolist()
+        self.lanes = np.argsort(np.argsort(-sizes, kind="stable"))
+        self.slots = step_bounds[step] + np.repeat(self.lanes, sizes)
+        rows = step_bounds.tolist()
+        self.steps = list(zip([None, *rows], rows, rows[1:]))
+
+
+class Chains:
+    """Sequences with the given bounds, cut into stretches of at most ``stretch`` positions."""
+
+    def __init__(self, bounds: np.ndarray, stretch: int | None = None) -> None:
+        stretch = stretch or max(bounds[-1] // _SEQUENCES_PER_STEP, math.isqrt(bounds[-1]), _SHORTEST_STRETCH)
+        counts = -(-np.diff(bounds) // stretch)
+        numbers = ranges(np.zeros_like(counts), counts)
+        self._bounds, self._cuts = bounds, np.append(np.repeat(bounds[:-1], counts) + numbers * stretch, bounds[-1])
+        self._abreast, self._sequels = _Abreast(np.diff(self._cuts)), np.flatnonzero(numbers)
 
     def log_totals(self, initial: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         """The logarithm of the sum over all paths of each sequence. ``evidence`` has a row for each position."""
-        return self._forward(initial, transitions, evidence)[1]
+        priors = self._priors(initial, transitions, self._transfers(transitions, evidence))
+        return self._forward(priors, transitions, evidence)[1]
 
     def posterior(self, initial: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> Posterior:
         """What is to be expected of the hidden states. ``transitions`` must all be positive."""
-        beliefs, log_totals = self._forward(initial, transitions, evidence)
+        transfers, slots = self._transfers(transitions, evidence), self._abreast.slots
+        priors = self._priors(initial, transitions, transfers)
+        beliefs, log_totals = self._forward(priors, transitions, evidence)
+        before_cuts, after_cuts = slots[self._cuts[self._sequels] - 1], slots[self._cuts[self._sequels]]
+        unsmoothed, outlooks = beliefs[before_cuts], np.ones_like(priors)
+        for sequel in reversed(self._sequels):
+            outlooks[sequel - 1] = _scaled(transitions @ transfers[sequel] @ outlooks[sequel])
+        beliefs[before_cuts] = _scaled(unsmoothed * outlooks[self._sequels - 1])
+
         flows, reverse = np.zeros_like(transitions), np.ascontiguousarray(transitions.T)
-        for before, start, end in reversed(list(zip(self._steps, self._steps[1:], self._steps[2:]))):
+        for before, start, end in reversed(self._abreast.steps[1:]):
             earlier = beliefs[before : before + end - start]
             surprise = beliefs[start:end] / (earlier @ transitions)
             flows += earlier.T @ surprise
             earlier *= surprise @ reverse
-        return Posterior(beliefs.take(self._slots, axis=0), flows * transitions, log_totals)
+        flows += unsmoothed.T @ (beliefs[after_cuts] / priors[self._sequels])
+        return Posterior(beliefs.take(slots, axis=0), flows * transitions, log_totals)
 
-    def _forward(self, initial: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> tuple:
-        beliefs, scales, ones = np.empty_like(evidence), np.empty((len(evidence), 1)), np.ones((len(initial), 1))
-        beliefs[self._slots] = evidence
-        for before, start, end in zip([None, *self._steps], self._steps, self._steps[1:]):
+    def _forward(self, priors: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> tuple:
+        beliefs, scales, ones = np.empty_like(evidence), np.empty((len(evidence), 1)), np.ones((len(transitions), 1))
+        beliefs[self._abreast.slots] = evidence
+        beliefs[self._abreast.lanes] *= priors
+        for before, start, end in self._abreast.steps:
             current = beliefs[start:end]
-            current *= initial if before is None else beliefs[before : before + end - start] @ transitions
+            if before is not None:
+                current *= beliefs[before : before + end - start] @ transitions
             current /= np.matmul(current, ones, out=scales[start:end])
-        return beliefs, sums(np.log(scales.ravel())[self._slots], self._bounds, np.float64)
+        return beliefs, sums(np.log(scales.ravel())[self._abreast.slots], self._bounds, np.float64)
+
+    def _priors(self, initial: np.ndarray, transitions: np.ndarray, transfers: dict[int, np.ndarray]) -> np.ndarray:
+        """What each stretch expects of its first state, given all of its sequence before it."""
+        priors = np.tile(initial, (len(self._cuts) - 1, 1))
+        for sequel in self._sequels:
+            priors[sequel] = _scaled(priors[sequel - 1] @ transfers[sequel - 1]) @ transitions
+        return priors
+
+    def _transfers(self, transitions: np.ndarray, evidence: np.ndarray) -> dict[int, np.ndarray]:
+        """For the stretches of cut sequences, the scaled weight of all paths from each first state to each last."""
+        cut, states = np.union1d(self._sequels - 1, self._sequels), len(transitions)
+        sizes = np.diff(self._cuts)[cut]
+        abreast, seen = _Abreast(sizes), np.empty((sizes.sum(), 1, states))
+        seen[abreast.slots, 0] = evidence.take(ranges(self._cuts[cut], sizes), axis=0)
+        products, ones = np.eye(states) * seen[: len(cut)], np.ones(states * states)
+        for _, start, end in abreast.steps[1:]:
+            going = products[: end - start]
+            totals = going.reshape(len(going), -1) @ ones
+            moved = (going.reshape(-1, states) @ transitions).reshape(going.shape)
+            np.multiply(moved, seen[start:end] / totals[:, None, None], out=going)
+        return dict(zip(cut.tolist(), products[abreast.lanes]))
+
+
+def _scaled(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)

@@ -1,96 +1,197 @@
-"""A hidden Markov model over a fixed alphabet, trained by Baum-Welch on a table of sequences.
+"""A hidden Markov model in which every token has emissions of its own, trained by Baum-Welch on an encoded corpus.
 
-Each pass sends the parameters to the tasks. A task adds up the expected counts of its sequences, Spark adds up those
-of the tasks, and only that sum, one row per symbol and state, comes back.
+The emissions stay a table with one row per shard of the ``vocabulary``. In each pass the shards send every block the
+emissions of its tokens, the blocks run the forward and backward recursions, and the shards add up the expected counts
+that come back. Only the counts of starts and transitions, and each state's total, are ever collected.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.arrays import flat_bytes, text_slices
+from tablewise.llm.arrays import binary_array, flat_bytes, mix, sums, text_slices
 from tablewise.llm.chains import Chains
+from tablewise.llm.vocabulary import EncodedCorpus, map_groups, map_rows, unpack_sequences
+from tablewise.operators.joins import union_all
 
-# A sequence is a binary of such symbols, and has at least one.
-SYMBOL = np.dtype("<u2")
+EXTRA_COUNT = 0.5
+PSEUDO_COUNT = 0.01
+SHARED_EMISSIONS = 0.01
 
-_SYMBOLS_AT_ONCE = 400_000
-_PSEUDO_COUNT = 0.01
-_SHARED_EMISSIONS = 0.01
-_FIRST_STAYING_CHANCE = 0.99
+# Sums are taken in double precision, but travel and rest in single.
+_WEIGHT = np.dtype("<f4")
+_SLOT = np.dtype("<i4")
+# The shard whose slots count the starts, and then the transitions out of each state.
+_CHAIN_SHARD = -1
+_COUNTS = "shard long, expected binary, totals array<double>"
+_SCORES = "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
+
+
+def first_shares(hashes: np.ndarray, states: int, seed: int) -> np.ndarray:
+    """How each token's count is first divided among the states: at random, by nothing but its hash and the seed."""
+    draws = mix(hashes[:, None] + mix(np.arange(states) + seed * states)) >> np.uint64(12)
+    weights = -np.log((draws + 0.5) / 2**52)
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def first_moves(states: int) -> np.ndarray:
+    """The first counts of starts and transitions. States that are seldom left soon part by language or style."""
+    return np.vstack([np.ones(states), states * np.eye(states)])
+
+
+def first_counts(corpus: EncodedCorpus, states: int, seed: int) -> DataFrame:
+    """The table of expected counts from which training starts."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _rows(batches):
+            shares = first_shares(np.frombuffer(row["hashes"], np.uint64), states, seed)
+            yield _counts_row(row["shard"], np.frombuffer(row["counts"], np.int64)[:, None] * shares)
+
+    return map_rows(corpus.shards, divide, _COUNTS)
+
+
+def vocabulary_size(corpus: EncodedCorpus) -> tuple[int, int]:
+    """The number of training tokens, and of distinct ones."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for counts in (np.frombuffer(row["counts"], np.int64) for row in _rows(batches)):
+            yield {"n_tokens": [counts.sum()], "n_distinct": [np.count_nonzero(counts)]}
+
+    sizes = map_rows(corpus.shards.select("counts"), measure, "n_tokens long, n_distinct long")
+    return tuple(size or 0 for size in sizes.groupBy().sum().first())
 
 
 @dataclass(frozen=True)
-class HiddenMarkovModel:
-    """``transitions`` has a row for each state that is left, and ``emissions`` a column for each state."""
+class Parameters:
+    """All of a model but its table of counts. ``transitions`` has a row for each state that is left."""
 
     initial: np.ndarray
     transitions: np.ndarray
-    emissions: np.ndarray
-
-    def log10_likelihood(self, sequences: Column) -> Column:
-        """The exact probability of each sequence, summed over all paths of states by the scaled forward recursion."""
-
-        @F.arrow_udf("double")
-        def forward(binaries: pa.Array) -> pa.Array:
-            parts = [
-                Chains(bounds).log_totals(self.initial, self.transitions, self.emissions[symbols]) / np.log(10)
-                for symbols, bounds in _sequences(binaries)
-            ]
-            return pa.chunked_array(parts, pa.float64()).combine_chunks()
-
-        return forward(sequences)
-
-    def expected_counts(self, sequences: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How often each start, transition and emission is to be expected in a table with the column ``symbols``."""
-        alphabet, states = self.emissions.shape
-        names = [f"state_{state}" for state in range(states)]
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((1 + states + alphabet, states))
-            for symbols, bounds in (part for batch in batches for part in _sequences(batch["symbols"])):
-                seen = Chains(bounds).posterior(self.initial, self.transitions, self.emissions.take(symbols, axis=0))
-                emitted = np.column_stack([np.bincount(symbols, share, alphabet) for share in seen.marginals.T])
-                counts += np.vstack([seen.marginals[bounds[:-1]].sum(axis=0), seen.transitions, emitted])
-            used = np.flatnonzero(counts.any(axis=1))
-            yield pa.record_batch([used, *counts[used].T], ["row", *names])
-
-        schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-        summed = sequences.select("symbols").mapInArrow(count, schema).groupBy("row").sum(*names).toArrow()
-        totals = np.zeros((1 + states + alphabet, states))
-        totals[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
-        return totals[0], totals[1 : 1 + states], totals[1 + states :]
-
-
-def baum_welch(sequences: DataFrame, frequencies: np.ndarray, states: int, passes: int, seed: int) -> HiddenMarkovModel:
-    """Train on all of ``sequences``, in which the symbols have the given positive ``frequencies``.
-
-    The states start as random variations of those frequencies that are seldom left, so that they soon part by language
-    or style. A hundredth of each state's emissions always follows the frequencies, so that no symbol is ruled out.
-    """
-    common = (frequencies / frequencies.sum())[:, None]
-    varied = common * np.random.default_rng(seed).lognormal(size=(len(common), states))
-    staying = _FIRST_STAYING_CHANCE * np.eye(states) + (1 - _FIRST_STAYING_CHANCE) / states
-    model = HiddenMarkovModel(np.full(states, 1 / states), staying, _normalized(varied, axis=0))
-    for _ in range(passes):
-        starts, transitions, emissions = model.expected_counts(sequences)
-        model = HiddenMarkovModel(
-            _normalized(starts + _PSEUDO_COUNT, axis=0),
-            _normalized(transitions + _PSEUDO_COUNT, axis=1),
-            (1 - _SHARED_EMISSIONS) * _normalized(emissions + common, axis=0) + _SHARED_EMISSIONS * common,
-        )
-    return model
-
-
-def _normalized(weights: np.ndarray, axis: int) -> np.ndarray:
-    return weights / weights.sum(axis=axis, keepdims=True)
-
-
-def _sequences(binaries: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for part in text_slices(binaries, _SYMBOLS_AT_ONCE * SYMBOL.itemsize):
-        data, bounds = flat_bytes(binaries[part])
-        yield data.view(SYMBOL).astype(np.intp), bounds // SYMBOL.itemsize
+    state_totals: np.ndarray
+    smoothed_tokens: float
+
+    @classmethod
+    def of(cls, counts: DataFrame, states: int, n_tokens: int, n_distinct: int) -> "Parameters":
+        """The parameters that follow from a table of expected counts and from the ``vocabulary_size``."""
+        is_chain = (F.col("shard") == _CHAIN_SHARD).alias("is_chain")
+        summed = counts.select(is_chain, F.posexplode("totals")).groupBy("is_chain", "pos").sum("col").collect()
+        totals, moves = ([row[2] for row in sorted(summed) if row[0] == wanted] for wanted in (False, True))
+        moves = (np.reshape(moves, (-1, states)) if moves else first_moves(states)) + PSEUDO_COUNT
+        moves /= moves.sum(axis=1, keepdims=True)
+        return cls(moves[0], moves[1:], np.array(totals or [0.0] * states), n_tokens + EXTRA_COUNT * (n_distinct + 1))
+
+    def emissions(self, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """A column for each state. A hundredth always follows the plain counts, so that no token is ruled out."""
+        common = self.frequencies(counts)[:, None]
+        return (1 - SHARED_EMISSIONS) * (expected + common) / (self.state_totals + 1) + SHARED_EMISSIONS * common
+
+    def frequencies(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens by their counts alone, with half a count more for each and for the unknown."""
+        return (counts + EXTRA_COUNT) / self.smoothed_tokens
+
+
+def expected_counts(corpus: EncodedCorpus, counts: DataFrame, model: Parameters) -> DataFrame:
+    """One pass: how often each start, transition and emission is to be expected in the training texts."""
+    states = len(model.initial)
+
+    def count(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        deliveries, emissions, rows = _opened_block(batches, states)
+        emitted, moves = np.zeros((states, len(emissions))), np.zeros((states + 1, states))
+        for symbols, bounds in map(unpack_sequences, rows):
+            seen = Chains(bounds).posterior(model.initial, model.transitions, _evidence(emissions, symbols))
+            moves += np.vstack([seen.marginals[bounds[:-1]].sum(axis=0), seen.transitions])
+            for totals, shares in zip(emitted, seen.marginals.T):
+                np.add.at(totals, symbols, shares)
+        expected = binary_array(np.ascontiguousarray(emitted.T, _WEIGHT), flat_bytes(deliveries["weights"])[1])
+        yield {"shard": deliveries["shard"], "slots": deliveries["slots"], "weights": expected}
+        every_slot = np.arange(states + 1, dtype=_SLOT).tobytes()
+        yield {"shard": [_CHAIN_SHARD], "slots": [every_slot], "weights": [moves.astype(_WEIGHT).tobytes()]}
+
+    blocks = _with_emissions(corpus.sequences.where("trains"), corpus.routes.where("trains"), corpus, counts, model)
+    returned = map_groups(blocks.drop("counts"), ["block", "first"], count, "shard long, slots binary, weights binary")
+    return map_groups(returned, ["shard"], partial(_add_up, states), _COUNTS)
+
+
+def scores(corpus: EncodedCorpus, counts: DataFrame, model: Parameters) -> DataFrame:
+    """The exact log10 probability of every text by the scaled forward recursion, and that under its counts alone."""
+
+    def score(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        deliveries, emissions, rows = _opened_block(batches, len(model.initial))
+        token_counts = flat_bytes(deliveries["counts"])[0].view(np.int64)
+        log_frequencies, is_known = np.log10(model.frequencies(token_counts)), token_counts > 0
+        for row in rows:
+            symbols, bounds = unpack_sequences(row)
+            log_totals = Chains(bounds).log_totals(model.initial, model.transitions, _evidence(emissions, symbols))
+            yield {
+                "doc_id": row["doc_ids"],
+                "trains": np.full(len(log_totals), row["trains"]),
+                "n_tokens": row["sizes"],
+                "n_known": sums(is_known[symbols], bounds),
+                "base_score": sums(log_frequencies[symbols], bounds, np.float64),
+                "score": log_totals / np.log(10),
+            }
+
+    blocks = _with_emissions(corpus.sequences, corpus.routes, corpus, counts, model)
+    return map_groups(blocks.drop("slots"), ["block", "first"], score, _SCORES)
+
+
+def _with_emissions(
+    sequences: DataFrame, routes: DataFrame, corpus: EncodedCorpus, counts: DataFrame, model: Parameters
+) -> DataFrame:
+    """The sequences, and each route with the ``weights`` and the ``counts`` of its tokens."""
+
+    def deliver(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        opening = next(batches)
+        token_counts = np.frombuffer(opening["counts"][0].as_py(), np.int64)
+        expected = np.frombuffer(opening["expected"][0].as_py(), _WEIGHT).reshape(-1, len(model.initial))
+        # The last slots may belong to tokens that no training text has.
+        expected = np.pad(expected, [(0, len(token_counts) - len(expected)), (0, 0)])
+        emissions = model.emissions(token_counts, expected).astype(_WEIGHT)
+        for some in (batch[part] for batch in chain([opening[1:]], batches) for part in text_slices(batch["slots"])):
+            data, bounds = flat_bytes(some["slots"])
+            slots, bounds = data.view(_SLOT), bounds // _SLOT.itemsize
+            yield {
+                **{name: some[name] for name in ("block", "first", "shard", "slots")},
+                "weights": binary_array(emissions.take(slots, axis=0), bounds * emissions[0].nbytes),
+                "counts": binary_array(token_counts[slots], bounds * token_counts.itemsize),
+            }
+
+    known = union_all([corpus.shards, counts.where(F.col("shard") != _CHAIN_SHARD)]).groupBy("shard")
+    shards = known.agg(F.max("counts").alias("counts"), F.coalesce(F.max("expected"), F.lit(b"")).alias("expected"))
+    columns = "block long, first long, shard long, slots binary, weights binary, counts binary"
+    return union_all([sequences, map_groups(union_all([shards, routes]), ["shard", "block"], deliver, columns)])
+
+
+def _opened_block(batches: Iterator[pa.RecordBatch], states: int) -> tuple[pa.RecordBatch, np.ndarray, Iterator[dict]]:
+    """What was delivered to a block, the emissions of its tokens in their order, and its rows of sequences."""
+    block = pa.concat_batches(list(batches))
+    sequences, deliveries = block[: block["first"].null_count], block[block["first"].null_count :]
+    return deliveries, flat_bytes(deliveries["weights"])[0].view(_WEIGHT).reshape(-1, states), _rows([sequences])
+
+
+def _evidence(emissions: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return emissions.take(symbols, axis=0).astype(np.float64)
+
+
+def _add_up(states: int, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    expected = np.zeros((states, 0))
+    for batch in batches:
+        slots, weights = flat_bytes(batch["slots"])[0].view(_SLOT), flat_bytes(batch["weights"])[0].view(_WEIGHT)
+        expected = np.pad(expected, [(0, 0), (0, max(slots.max() + 1 - expected.shape[1], 0))])
+        expected += [np.bincount(slots, weights[state::states], expected.shape[1]) for state in range(states)]
+    yield _counts_row(shard, expected.T)
+
+
+def _counts_row(shard: int, expected: np.ndarray) -> dict:
+    totals = expected.ravel() if shard == _CHAIN_SHARD else expected.sum(axis=0)
+    return {"shard": [shard], "expected": [expected.astype(_WEIGHT).tobytes()], "totals": [totals]}
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch[number : number + 1].to_pylist()[0] for batch in batches for number in range(len(batch)))

@@ -1,58 +1,38 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-A state emits a symbol, and the symbol a token. Each of the commonest tokens is a symbol of its own. All others fall
-into classes by their hash, and share their class's probability by their exact counts, with half a count for each and
-for the unknown token. The hidden Markov model thus has a fixed size, while the vocabulary stays a table of any size.
-
-The counts of the frequent tokens, which would be hot keys, are sent to every task. Only rare ones are joined.
+The model grows with the corpus: every token of the training texts, however rare or long, has an emission of its own in
+each state. Nothing of the size of the vocabulary is broadcast or collected.
 """
 
-import math
-import zlib
-from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import is_true
-from tablewise.llm.arrays import Words, binary_array, bounds_of, flat_bytes, list_array, small_batches, sums
 from tablewise.llm.documents import one_row_per_id, texts
-from tablewise.llm.hidden_markov import SYMBOL, baum_welch
-from tablewise.operators.joins import never_broadcast
-from tablewise.session import checkpoint, interim_tables
-
-# No word is empty, so the empty token can stand for the end of a text.
-END = b""
-EXTRA_COUNT = 0.5
+from tablewise.llm.hidden_markov import Parameters, expected_counts, first_counts, scores, vocabulary_size
+from tablewise.llm.vocabulary import encode_corpus
+from tablewise.session import checkpoint, interim_tables, overridden
 
-_LONGEST_SENT_TOKEN = 64
-_SLICES_PER_TALLY = 32
-_ENCODED = """
-    doc_id long, trains boolean, symbols binary, n_tokens long, n_known long, log_counts double, log_shares double,
-    rare array<binary>"""
+# Each pass ends in a stored table, so Spark may let go of its shuffle files at once instead of some passes later.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The size of a model. ``sent_tokens`` only bounds what is sent to every task, and changes no score."""
+    """The size of a model. ``block_tokens`` and ``shard_tokens`` bound what a task holds, and affect only rounding."""
 
     states: int = 8
     passes: int = 5
-    own_symbols: int = 4096
-    classes: int = 4096
-    sent_tokens: int = 131_072
     seed: int = 0
+    block_tokens: int = 5_000_000
+    shard_tokens: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.states, self.own_symbols, self.classes) < 1 or self.sent_tokens < self.own_symbols:
-            raise ValueError("A model needs states, symbols and classes, and must send the tokens of its symbols.")
-        if self.own_symbols + self.classes > np.iinfo(SYMBOL).max + 1:
-            raise ValueError("A model has at most 65536 symbols and classes together.")
+        if min(self.states, self.block_tokens, self.shard_tokens) < 1 or min(self.passes, self.seed) < 0:
+            raise ValueError("A model needs states, blocks and shards, and no negative passes or seed.")
 
 
 def score_with_language_model(docs: DataFrame, trains: Column, shape: ModelShape = ModelShape()) -> DataFrame:
@@ -63,102 +43,22 @@ def score_with_language_model(docs: DataFrame, trains: Column, shape: ModelShape
     model, and ``base_score`` under the tokens' counts alone, each plus a half.
 
     A null or empty text is its end alone, and a long one is one whole sequence. A null in ``trains`` is false; with
-    nothing to learn from, all symbols are equally likely. Equal texts count as often as they occur, but documents are
+    nothing to learn from, every token is the unknown one. Equal texts count as often as they occur, but documents are
     taken ``one_row_per_id``. Other columns are ignored, and no rows give no rows.
     """
-    corpus = texts(one_row_per_id(docs), is_true(trains).alias("trains"))
-    with interim_tables(docs.sparkSession, "language_model") as store:
-        tallies = corpus.where("trains").select("text").mapInArrow(_tally, "token binary, count long")
-        vocabulary = store(tallies.groupBy("token").agg(F.sum("count").alias("count")))
-        alphabet = _Alphabet(vocabulary, shape)
-        # Sequences of a similar length are stepped through together, so they are stored together.
-        encoded = store(corpus.mapInArrow(alphabet.encode, _ENCODED).sortWithinPartitions("n_tokens"))
-        model = baum_welch(encoded.where("trains"), alphabet.masses, shape.states, shape.passes, shape.seed)
-
-        scored = encoded.withColumns({"path": model.log10_likelihood(F.col("symbols")), "rare": F.size("rare")})
-        known = F.zeroifnull("rare_known")
-        log_rare = F.zeroifnull("rare_log_counts") + (F.col("rare") - known) * math.log10(EXTRA_COUNT)
-        log_total = math.log10(alphabet.n_tokens + EXTRA_COUNT * (alphabet.n_distinct + 1))
-        return checkpoint(
-            scored.join(_rare_counts(encoded, vocabulary), "doc_id", "left").select(
-                "doc_id",
-                "trains",
-                "n_tokens",
-                (F.col("n_known") + known).alias("n_known"),
-                F.lit(alphabet.n_tokens).cast("long").alias("train_tokens"),
-                (F.col("log_counts") + log_rare - F.col("n_tokens") * log_total).alias("base_score"),
-                (F.col("path") + F.col("log_shares") + log_rare).alias("score"),
-            )
-        )
-
-
-class _Alphabet:
-    """The frequent tokens, the end first, with their counts; and in ``masses`` what the tokens of each symbol count."""
-
-    def __init__(self, vocabulary: DataFrame, shape: ModelShape) -> None:
-        self._shape = shape
-        end = vocabulary.where(F.col("token") == END).agg(F.lit(END), F.zeroifnull(F.sum("count")))
-        words = vocabulary.where(F.length("token").between(1, _LONGEST_SENT_TOKEN))
-        frequent = words.orderBy(F.desc("count"), "token").limit(shape.sent_tokens - 1).toArrow()
-        self._tokens = pa.array([END, *frequent["token"].to_pylist()], pa.binary())
-        self._counts = np.append(end.first()[1], frequent["count"].to_numpy())
-
-        self.masses = np.full(shape.own_symbols + shape.classes, EXTRA_COUNT)
-        by_class = vocabulary.groupBy(F.crc32("token") % shape.classes).agg(F.sum("count"), F.count("*")).toArrow()
-        classes, counts, distinct = (column.to_numpy() for column in by_class.columns)
-        self.n_tokens, self.n_distinct = int(counts.sum()), int(distinct.sum())
-        self.masses[shape.own_symbols + classes] += counts + EXTRA_COUNT * distinct
-
-        self._symbols = self._classes(self._tokens)
-        own = np.arange(min(shape.own_symbols, len(self._tokens)))
-        np.subtract.at(self.masses, self._symbols[own], self._counts[own] + EXTRA_COUNT * (self._counts[own] > 0))
-        self._symbols[own] = own
-        self.masses[own] += self._counts[own]
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's symbols, its rare tokens, and all that its scores owe to anything but their counts."""
-        log_counts, log_masses = np.append(np.log10(self._counts + EXTRA_COUNT), 0), np.log10(self.masses)
-        for batch in small_batches(batches, 4 << 20):
-            tokens, bounds = _tokens(batch["text"])
-            ranks = pc.index_in(tokens, self._tokens).fill_null(-1).to_numpy()
-            is_rare, symbols = ranks < 0, self._symbols[ranks]
-            rare = tokens.filter(is_rare)
-            symbols[is_rare] = self._classes(rare)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "trains": batch["trains"],
-                    "symbols": binary_array(symbols.astype(SYMBOL), bounds * SYMBOL.itemsize),
-                    "n_tokens": np.diff(bounds),
-                    "n_known": sums(~is_rare & (self._counts[ranks] > 0), bounds),
-                    "log_counts": sums(log_counts[ranks], bounds, np.float64),
-                    "log_shares": sums(log_counts[ranks] - log_masses[symbols], bounds, np.float64),
-                    "rare": list_array(rare, bounds_of(sums(is_rare, bounds))),
-                }
-            )
-
-    def _classes(self, tokens: pa.Array) -> np.ndarray:
-        checksums = np.fromiter(map(zlib.crc32, tokens.to_numpy(zero_copy_only=False)), np.int64, len(tokens))
-        return self._shape.own_symbols + checksums % self._shape.classes
-
-
-def _tokens(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    words = Words(pc.ascii_lower(strings))
-    data, offsets = flat_bytes(words.strings())
-    ends = words.bounds[1:]
-    return binary_array(data, np.insert(offsets, ends, offsets[ends])), words.bounds + np.arange(len(words.bounds))
-
-
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies = (_tokens(batch["text"])[0].value_counts() for batch in small_batches(batches))
-    while some := list(islice(tallies, _SLICES_PER_TALLY)):
-        both = pa.Table.from_struct_array(pa.chunked_array(some)).group_by("values", use_threads=False)
-        summed = both.aggregate([("counts", "sum")])
-        yield from summed.rename_columns({"values": "token", "counts_sum": "count"}).to_batches()
-
-
-def _rare_counts(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    known = encoded.select("doc_id", F.explode("rare").alias("token")).join(never_broadcast(vocabulary), "token")
-    return known.groupBy("doc_id").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + EXTRA_COUNT)).alias("rare_log_counts")
-    )
+    spark, marked = docs.sparkSession, texts(one_row_per_id(docs), is_true(trains).alias("trains"))
+    with overridden(spark, _PROMPT_CLEANUP), interim_tables(spark, "tokens") as store, ExitStack() as latest:
+        corpus = encode_corpus(marked, store, shape.block_tokens, shape.shard_tokens)
+        n_tokens, n_distinct = vocabulary_size(corpus)
+
+        def learn(expected: DataFrame) -> tuple[DataFrame, Parameters]:
+            """The counts of the pass before go as soon as these are stored."""
+            with latest.pop_all():
+                counts = latest.enter_context(interim_tables(spark, "counts"))(expected)
+            return counts, Parameters.of(counts, shape.states, n_tokens, n_distinct)
+
+        model = learn(first_counts(corpus, shape.states, shape.seed))
+        for _ in range(shape.passes):
+            model = learn(expected_counts(corpus, *model))
+        counted = "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens")
+        return checkpoint(scores(corpus, *model).select("doc_id", "trains", *counted, "base_score", "score"))

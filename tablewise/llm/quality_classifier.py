@@ -3,38 +3,31 @@
 A line's potential depends on its own features and on those of its neighbours, and a transition's on the two labels.
 A document's quality is the mean of its lines' forward-backward marginals, weighted by their lengths.
 
-Labels are given for whole documents, so a training line takes its document's. Passages of several documents are
+Labels are given for whole documents, so a training line takes its document's. Several whole documents are
 spliced into each training chain; otherwise the field would never see a label change, and learn that none can.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.llm.arrays import (
-    bounds_of,
-    flat_lists,
-    list_array,
-    mix,
-    owners,
-    ranges,
-    small_batches,
-    sums,
-    text_slices,
-)
+from tablewise.llm.arrays import binary_array, flat_bytes, flat_lists, owners, small_batches, sums, text_slices
 from tablewise.llm.chains import Chains, Posterior
 from tablewise.llm.documents import one_row_per_id, text_or_empty, texts
 from tablewise.llm.line_features import FEATURES, Lines, describe_lines, with_neighbours
+from tablewise.operators.joins import fits_broadcast, measured_checkpoint
+from tablewise.session import busy_tasks, checkpoint
 
 SAMPLE_DOCUMENTS = 8000
 MIN_SCORE = 0.3
 
-_PASSAGE_LINES = 16
-_PASSAGES_PER_CHAIN = 3
+_DOCUMENTS_PER_CHAIN = 3
+_N_PARAMETERS = 3 * (len(FEATURES) + 1) + 4
 _PENALTY = 0.05
 _MAX_STEPS = 200
 _MAX_LOG_ODDS = 30
@@ -71,9 +64,11 @@ class LineField:
 def fit_line_field(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LineField:
     """Fit a field to ``labels`` (``doc_id``, ``quality`` 0 or 1) by penalized maximum likelihood.
 
-    It learns from at most ``sample_documents`` labelled documents, chosen by a hash of their ids, and from a passage
-    of at most 16 lines of each. Labels that are null, contradict each other or name no document are ignored, and
-    documents are taken ``one_row_per_id``. With nothing to learn from, every line is as likely good as bad.
+    It learns from at most ``sample_documents`` labelled documents, chosen by a hash of their ids, and from every line
+    of each. If their features are measured to be too many to collect, each step's gradient is summed on the executors.
+
+    Labels that are null, contradict each other or name no document are ignored, and documents are taken
+    ``one_row_per_id``. With nothing to learn from, every line is as likely good as bad.
     """
     sample = (
         labels.where(F.col("quality").isin(0, 1))
@@ -84,14 +79,21 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, sample_documents: int = S
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample_documents)
     )
-    labelled = one_row_per_id(texts(docs)).join(F.broadcast(sample), "doc_id")
-    passages = labelled.mapInArrow(_passages, "draw long, quality double, features array<double>").toArrow()
-    passages = passages.sort_by("draw")
-    values, bounds = flat_lists(passages["features"].combine_chunks())
-    bounds //= len(FEATURES)
-    chain_bounds = np.append(bounds[:-1:_PASSAGES_PER_CHAIN], bounds[-1])
-    inputs = with_neighbours(values.to_numpy().reshape(-1, len(FEATURES)), chain_bounds)
-    return _fit(inputs, np.repeat(passages["quality"].to_numpy().astype(int), np.diff(bounds)), chain_bounds)
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
+    labelled = one_row_per_id(texts(docs)).join(F.broadcast(sample.withColumn("place", place)), "doc_id")
+    described = labelled.mapInArrow(_described, "place int, quality double, features binary")
+    spliced = described.groupBy(F.expr(f"place div {_DOCUMENTS_PER_CHAIN} AS chain"))
+    chains = measured_checkpoint(spliced.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("documents")))
+    if fits_broadcast(chains):
+        cost = _cost_of(chains.toArrow().sort_by("chain")["documents"].combine_chunks())
+    else:
+        cost = partial(_summed_cost, checkpoint(chains.repartition(busy_tasks(docs.sparkSession), "chain")))
+
+    def penalized(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        value, *slope = cost(parameters)
+        return value + _PENALTY / 2 * parameters @ parameters, slope + _PENALTY * parameters
+
+    return _field_of(_minimize(penalized, np.zeros(_N_PARAMETERS)))
 
 
 def quality_score(field: LineField) -> Column:
@@ -109,7 +111,7 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
     """``doc_id`` and the ``quality_score`` of every row, as ``score``.
 
     A long text is scored whole, as one chain. Each row gives one row, even if it repeats or has no id. Other columns
-    are ignored, and no rows give no rows. Nothing is shuffled.
+    are ignored, and no rows give no rows. No text meets another.
     """
     return texts(docs).select("doc_id", quality_score(field).alias("score"))
 
@@ -127,33 +129,45 @@ def label_lines(docs: DataFrame, field: LineField) -> DataFrame:
     return labelled.withColumn("is_good", F.col("chance") >= 0.5)
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         lines = describe_lines(batch["text"])
-        draws, n_lines = (mix(batch["doc_id"].to_numpy()) >> np.uint64(1)).astype(np.int64), np.diff(lines.bounds)
-        sizes = np.minimum(n_lines, _PASSAGE_LINES)
-        chosen = ranges(lines.bounds[:-1] + draws % (n_lines - sizes + 1), sizes)
-        features = list_array(lines.features[chosen].ravel(), bounds_of(sizes) * len(FEATURES))
-        yield pa.record_batch({"draw": draws, "quality": batch["quality"], "features": features})
+        features = binary_array(lines.features.astype("<f4").ravel(), lines.bounds * 4 * len(FEATURES))
+        yield pa.record_batch({"place": batch["place"], "quality": batch["quality"], "features": features})
+
+
+def _field_of(parameters: np.ndarray) -> LineField:
+    return LineField(parameters[:-4], parameters[-4:].reshape(2, 2))
 
 
-def _fit(inputs: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> LineField:
+def _cost_of(spliced: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
+    """For some chains of documents, the function that gives their negative log-likelihood and then its gradient."""
+    documents, by_chain = flat_lists(spliced)
+    data, by_document = flat_bytes(documents.field("features"))
+    by_document //= 4 * len(FEATURES)
+    bounds, labels = by_document[by_chain], np.repeat(documents.field("quality"), np.diff(by_document)).astype(int)
+    inputs = with_neighbours(data.view("<f4").reshape(-1, len(FEATURES)), bounds)
     chains, joined = Chains(bounds), np.flatnonzero(np.diff(owners(bounds)) == 0)
     observed = np.bincount(2 * labels[joined] + labels[joined + 1], minlength=4).reshape(2, 2)
 
-    def field_of(parameters: np.ndarray) -> LineField:
-        return LineField(parameters[:-4], parameters[-4:].reshape(2, 2))
-
-    def cost(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        field = field_of(parameters)
+    def cost(parameters: np.ndarray) -> np.ndarray:
+        field = _field_of(parameters)
         potentials = field.potentials(inputs)
         expected = field.posterior(potentials, chains)
         true_path = np.log(potentials[np.arange(len(labels)), labels]).sum() + (observed * field.transitions).sum()
         slope = np.append((expected.marginals[:, 1] - labels) @ inputs, expected.transitions - observed)
-        penalty = _PENALTY / 2 * parameters @ parameters
-        return expected.log_totals.sum() - true_path + penalty, slope + _PENALTY * parameters
+        return np.append(expected.log_totals.sum() - true_path, slope)
+
+    return cost
+
+
+def _summed_cost(chains: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((_cost_of(batch["documents"])(parameters) for batch in batches), np.zeros(len(parameters) + 1))
+        yield pa.record_batch({"term": np.arange(len(total)), "value": total})
 
-    return field_of(_minimize(cost, np.zeros(inputs.shape[1] + 4)))
+    totals = dict(chains.mapInArrow(costs, "term long, value double").groupBy("term").sum("value").collect())
+    return np.array([totals.get(term, 0.0) for term in range(len(parameters) + 1)])
 
 
 def _minimize(cost: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

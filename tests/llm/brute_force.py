@@ -205,3 +205,28 @@ def kept_lines(corpus: Corpus, min_documents: int = 2, min_characters: int = 10)
     firsts = {k: min(ids) for k, ids in holders.items() if len(k) >= min_characters and len(ids) >= min_documents}
     kept = {n: [line for line in own if firsts.get(key(line), n) == n] for n, own in lines.items()}
     return [(n, len(lines[n]), len(lines[n]) - len(kept[n]), "\n".join(kept[n])) for n in corpus]
+
+
+def forward_backward(initial: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> tuple:
+    """The logarithm of the total, the marginals and the expected transitions of one sequence, step by step."""
+    forward, backward, scales = evidence.copy(), np.ones_like(evidence), np.ones(len(evidence))
+    for step in range(len(evidence)):
+        forward[step] *= forward[step - 1] @ transitions if step else initial
+        scales[step] = forward[step].sum()
+        forward[step] /= scales[step]
+    for step in reversed(range(1, len(evidence))):
+        backward[step - 1] = transitions @ (evidence[step] * backward[step]) / scales[step]
+    flows = transitions * (forward[:-1].T @ (evidence * backward / scales[:, None])[1:])
+    return np.log(scales).sum(), forward * backward, flows
+
+
+def line_features(text: str) -> list[list[float]]:
+    rows, lines = [], [[word.encode() for word in words(line)] for line in text.split("\n") if words(line)]
+    for number, own in enumerate(lines):
+        joined = b"".join(own)
+        classes = (rb"[A-Z]", rb"[0-9]", rb"[.,;:]", rb"[!?]", rb"[#$%&*+/<=>@\\^_`{|}~]")
+        shares = [math.sqrt(len(re.findall(pattern, joined)) / len(joined)) for pattern in classes]
+        sizes = [min(math.log10(len(own)) / 2, 1), min(len(joined) / len(own) / 20, 1)]
+        counts = [sum(len(word) <= 3 for word in own), sum(a == b for a, b in zip(own, own[1:])), len(set(own))]
+        rows.append([*shares, *sizes, *(n / len(own) for n in counts), joined[-1] in b".!?", own in lines[:number]])
+    return rows

@@ -2,17 +2,23 @@
 
 import math
 import random
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablewise.llm.arrays import bounds_of
+from tablewise.llm import quality_classifier
+from tablewise.llm.arrays import bounds_of, string_hashes
 from tablewise.llm.chains import Chains
-from tablewise.llm.hidden_markov import SYMBOL, HiddenMarkovModel
+from tablewise.llm.hidden_markov import first_moves, first_shares
 from tablewise.llm.language_model import ModelShape, score_with_language_model
+from tablewise.llm.line_features import describe_lines
 from tablewise.llm.quality_classifier import fit_line_field, label_lines, score_documents
+from tablewise.session import overridden
+from tests.conftest import AS_IF_LARGE
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose, repetitive_corpus, words
 from tests.support import table
@@ -31,10 +37,11 @@ def over_all_paths(initial, transitions, evidence):
     return total, marginals / total, flows / total
 
 
-def test_forward_backward_equals_the_sum_over_all_paths():
-    rng, bounds = np.random.default_rng(0), bounds_of([2, 0, 5, 1, 5, 3])
+@pytest.mark.parametrize("stretch", [None, 1, 2, 3])
+def test_forward_backward_equals_the_sum_over_all_paths(stretch):
+    rng, bounds = np.random.default_rng(0), bounds_of([2, 0, 5, 1, 7, 3])
     initial, transitions, evidence = rng.random(3), rng.random((3, 3)), rng.random((bounds[-1], 3))
-    found = Chains(bounds).posterior(initial, transitions, evidence)
+    found = Chains(bounds, stretch).posterior(initial, transitions, evidence)
     sequences = [evidence[start:end] for start, end in pairwise(bounds) if start < end]
     totals, marginals, flows = zip(*[over_all_paths(initial, transitions, own) for own in sequences])
     assert found.log_totals == pytest.approx(np.insert(np.log(totals), 1, 0))
@@ -42,34 +49,52 @@ def test_forward_backward_equals_the_sum_over_all_paths():
     assert found.transitions == pytest.approx(sum(flows))
 
 
-def test_likelihoods_and_counts_summed_over_partitions_equal_those_of_all_paths(spark):
-    rng = np.random.default_rng(1)
-    model = HiddenMarkovModel(rng.dirichlet([1] * 2), rng.dirichlet([1] * 2, 2), rng.dirichlet([1] * 4, 2).T)
-    sequences = [rng.integers(0, 4, size) for size in (1, 2, 6, 6, 4)]
-    rows = table(spark, "doc_id long, symbols binary", enumerate(own.astype(SYMBOL).tobytes() for own in sequences))
-    totals, marginals, flows = zip(
-        *[over_all_paths(model.initial, model.transitions, model.emissions[own]) for own in sequences]
-    )
-    scores = by_id(rows.select("doc_id", model.log10_likelihood(F.col("symbols")).alias("score")))
-    assert [scores[number]["score"] for number in range(5)] == pytest.approx(np.log10(totals))
-    starts, transitions, emissions = model.expected_counts(rows.repartition(7))
-    assert starts == pytest.approx(sum(own[0] for own in marginals))
-    assert transitions == pytest.approx(sum(flows))
-    assert emissions == pytest.approx(np.eye(4)[np.concatenate(sequences)].T @ np.vstack(marginals))
-
-
-def test_scores_do_not_depend_on_which_counts_are_sent_and_which_are_joined(spark):
-    corpus = repetitive_corpus(2)
-    shapes = [ModelShape(states=2, passes=1, own_symbols=5, classes=7, sent_tokens=sent) for sent in (9, 100_000)]
-    few, many = (by_id(score_with_language_model(documents(spark, corpus), F.col("doc_id") > 0, s)) for s in shapes)
-    for doc_id, expected in brute_force.unigram_scores(corpus, [doc_id for doc_id in corpus if doc_id > 0]).items():
-        assert {name: few[doc_id][name] for name in expected} == pytest.approx(expected, rel=1e-9)
-        assert few[doc_id] == pytest.approx(many[doc_id], rel=1e-9)
+def test_one_long_sequence_takes_few_steps_and_stays_exact():
+    rng, size = np.random.default_rng(1), 20_000
+    model = rng.dirichlet([1] * 4), rng.dirichlet([1] * 4, 4), 1e-9 * rng.random((size, 4)) ** 4
+    chains = Chains(bounds_of([size]))
+    found, (log_total, marginals, flows) = chains.posterior(*model), brute_force.forward_backward(*model)
+    assert len(chains._abreast.steps) < size / 100
+    assert found.log_totals[0] == pytest.approx(log_total) == chains.log_totals(*model)[0]
+    assert np.allclose(found.marginals, marginals) and np.allclose(found.transitions, flows)
+
+
+def plain_baum_welch(corpus, training, shape):
+    """The log10 probability of each text, with one row of emissions for each token and a last for the unknown."""
+    tokens = {doc_id: [*words(brute_force.ascii_lower(text)), ""] for doc_id, text in corpus.items()}
+    seen = Counter(token for doc_id in training for token in tokens[doc_id])
+    numbers, counts = {token: number for number, token in enumerate(seen)}, np.array([*seen.values(), 0])[:, None]
+    symbols = {doc_id: [numbers.get(token, -1) for token in own] for doc_id, own in tokens.items()}
+    common = (counts + 0.5) / (counts + 0.5).sum()
+    emitted = counts * first_shares(string_hashes(pa.array([*seen, ""])), shape.states, shape.seed)
+    moves = first_moves(shape.states)
+    for _ in range(shape.passes + 1):
+        chances = (moves + 0.01) / (moves + 0.01).sum(axis=1, keepdims=True)
+        emissions = 0.99 * (emitted + common) / (emitted + common).sum(axis=0) + 0.01 * common
+        found = {n: brute_force.forward_backward(chances[0], chances[1:], emissions[own]) for n, own in symbols.items()}
+        emitted, moves = np.zeros_like(emitted), sum(np.vstack([found[n][1][0], found[n][2]]) for n in training)
+        for doc_id in training:
+            np.add.at(emitted, symbols[doc_id], found[doc_id][1])
+    return {doc_id: log_total / np.log(10) for doc_id, (log_total, _, _) in found.items()}, len(seen)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_tokens": 500, "shard_tokens": 40}])
+def test_scores_equal_those_of_a_plain_baum_welch_with_one_emission_per_token(spark, sizes):
+    rng, corpus, shape = random.Random(0), repetitive_corpus(2), ModelShape(states=3, passes=2, seed=4, **sizes)
+    corpus |= {doc_id: f"{prose(rng, 700, 40_000)} {'=' * 90}" for doc_id in (-1000, *range(1000, 1008))}
+    training = [doc_id for doc_id in corpus if doc_id > 0]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3" if sizes else "10000"}):
+        rows = by_id(score_with_language_model(documents(spark, corpus), F.col("doc_id") > 0, shape))
+    expected, n_distinct = plain_baum_welch(corpus, training, shape)
+    assert n_distinct > 5000
+    assert {doc_id: row["score"] for doc_id, row in rows.items()} == pytest.approx(expected, rel=1e-6)
+    for doc_id, counted in brute_force.unigram_scores(corpus, training).items():
+        assert {name: rows[doc_id][name] for name in counted} == pytest.approx(counted, rel=1e-9)
 
 
 def test_the_probabilities_of_the_next_token_add_up_to_one(spark):
     texts = ["a a a b b c", "a D", "", "a", "b", "c", "d", "unknown"]
-    shape = ModelShape(states=1, passes=1, own_symbols=2, classes=1, sent_tokens=3)
+    shape = ModelShape(states=1, passes=1)
     rows = by_id(score_with_language_model(documents(spark, texts), F.col("doc_id") < 2, shape))
     end, *words_and_end = (10 ** rows[doc_id]["score"] for doc_id in range(2, len(texts)))
     assert end + sum(words_and_end) / end == pytest.approx(1)
@@ -121,3 +146,46 @@ def test_without_labels_every_text_with_a_word_is_undecided(spark):
     docs = documents(spark, ["some words", None, " \n"])
     rows = by_id(score_documents(docs, fit_line_field(docs, table(spark, "doc_id long, quality int", []))))
     assert [rows[doc_id]["score"] for doc_id in range(3)] == [0.5, 0, 0]
+
+
+def test_line_features_against_counting_by_hand():
+    texts = [text or "" for text in repetitive_corpus(3).values()] + ["WOW!! 100% $$$\n no no no\r\nno  no no"]
+    expected = [features for text in texts for features in brute_force.line_features(text)]
+    assert np.allclose(describe_lines(pa.array(texts)).features, expected)
+
+
+def test_the_fit_is_the_optimum_of_the_likelihood_of_every_line(spark):
+    rng = random.Random(2)
+    lines = [prose(rng, rng.randrange(1, 30)).replace("\n", " ") for _ in range(200)]
+    text = "\n".join(spoiled(rng, line) if number % 3 else line for number, line in enumerate(lines))
+    field = fit_line_field(documents(spark, [text]), table(spark, "doc_id long, quality int", [(0, 1)]))
+    own = np.pad(np.column_stack([np.ones(200), brute_force.line_features(text)]), [(1, 1), (0, 0)])
+    inputs, fitted = np.hstack([own[1:-1], own[:-2], own[2:]]), np.append(field.weights, field.transitions)
+
+    def cost(parameters, chain):
+        log_odds, moves = chain @ parameters[:-4], np.exp(parameters[-4:].reshape(2, 2))
+        potentials = np.column_stack([np.ones(len(chain)), np.exp(log_odds)])
+        all_good = log_odds.sum() + (len(chain) - 1) * parameters[-1]
+        return brute_force.forward_backward(np.ones(2), moves, potentials)[0] - all_good + parameters @ parameters / 40
+
+    def steepest(chain):
+        nudges = 1e-5 * np.eye(len(fitted))
+        return max(abs(cost(fitted + nudge, chain) - cost(fitted - nudge, chain)) / 2e-5 for nudge in nudges)
+
+    assert steepest(inputs) < 2e-3 < steepest(inputs[:150])
+
+
+def test_the_first_a_middle_and_the_last_line_of_a_long_document_all_affect_the_fit(spark):
+    lines, labels = [f"this is line {n}." for n in range(200)], table(spark, "doc_id long, quality int", [(0, 1)])
+    texts = ["\n".join([*lines[:at], "BUY NOW!!!", *lines[at + 1 :]][:200]) for at in (0, 100, 199, 200)]
+    *changed, plain = (fit_line_field(documents(spark, [text]), labels).weights for text in texts)
+    assert all(np.abs(weights - plain).max() > 1e-3 for weights in changed)
+
+
+def test_gradients_that_are_summed_on_the_executors_give_the_same_field(spark, labelled, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "_MAX_STEPS", 3)
+    docs = documents(spark, [None, *(text for text, _ in labelled[1:20])])
+    labels = table(spark, "doc_id long, quality int", [(n, label) for n, (_, label) in enumerate(labelled[:20])])
+    with overridden(spark, AS_IF_LARGE):
+        summed = fit_line_field(docs, labels)
+    assert summed.weights.any() and summed.weights == pytest.approx(fit_line_field(docs, labels).weights)
