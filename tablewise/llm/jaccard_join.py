@@ -2,7 +2,8 @@
 
 1. Each text gets a MinHash signature. Copies, which have the same words, are replaced by one representative.
 2. Representatives that agree in a band share a bucket. The members of a crowded bucket are compared with one of them,
-   and those that are close enough to it form a *core*, within which no pair needs to be looked at.
+   and those that are close enough to it form a *core*, within which no pair needs to be looked at. If the others
+   still crowd it, as pages with one template do, it is divided into ``families`` that share their rarest shingles.
 3. A bucket is cut into blocks. Each two blocks that are not both of its core make a *tile*, so that its work spreads
    over many tasks with bounded memory.
 4. In each tile, the pairs that met in no earlier band are pruned by the Bayesian test of ``minhash``.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tablewise.llm.arrays import binary_array, small_batches
 from tablewise.llm.components import connected_components
 from tablewise.llm.documents import by_size, counting, one_row_per_id, side_table, texts, without_ids
+from tablewise.llm.families import families
 from tablewise.llm.minhash import VALUE, Matching
 from tablewise.llm.tiles import TILE, count_links, list_pairs, prune
 from tablewise.operators.joins import enrich_join, fits_broadcast, never_broadcast
@@ -34,6 +36,8 @@ from tablewise.session import checkpoint, interim_tables
 BLOCK_DOCUMENTS = 512
 
 _BLOCK_BYTES = 3 << 20
+# Up to so many blocks, pairing them all costs less than looking for families.
+_BLOCKS_WITHOUT_FAMILIES = 2
 _DIGEST_BYTES = 16
 _SKETCH = "doc_id long, n_bytes long, digest binary, signature binary"
 
@@ -173,6 +177,9 @@ class _Join:
             placed = members.drop("core").join(by_size(cores), "doc_id", "left")
             placed = side_table(placed.withColumn("core", F.coalesce("core", "doc_id")))
             members = placed.where("blocks = 1").unionByName(self._split_by_core(placed.where("blocks > 1")))
+        is_crowded = F.col("blocks") > _BLOCKS_WITHOUT_FAMILIES
+        if not members.where(is_crowded).isEmpty():
+            members = members.where(~is_crowded).unionByName(self._split_by_family(members.where(is_crowded)))
         block = F.when(F.col("in_core"), -1 - _block_among("core_blocks")).otherwise(_block_among("blocks"))
         first_facing = F.when(F.col("in_core"), 0).otherwise(-F.col("core_blocks"))
         return (
@@ -182,6 +189,14 @@ class _Join:
             .select(*TILE, "block", "doc_id", "core")
         )
 
+    def _split_by_family(self, crowded: DataFrame) -> DataFrame:
+        """Give each family of a bucket one of its own. A text without a family is similar to none of these."""
+        crowded = side_table(crowded)
+        their_texts = self._corpus.join(by_size(side_table(crowded.select("doc_id").distinct())), "doc_id", "left_semi")
+        related = crowded.join(by_size(side_table(families(their_texts, self._matching, self._store))), "doc_id")
+        divided = related.withColumn("bucket", F.xxhash64("bucket", "family")).drop("family")
+        return self._split_by_core(side_table(divided))
+
     def _split_by_core(self, crowded: DataFrame) -> DataFrame:
         shares = crowded.groupBy("bucket", "core").count()
         largest = side_table(shares.groupBy("bucket").agg(F.max_by("core", "count").alias("largest")))

@@ -8,8 +8,11 @@ import pytest
 
 from tablewise.llm import jaccard_join
 from tablewise.llm.components import connected_components
+from tablewise.llm.documents import texts as corpus_texts
+from tablewise.llm.families import families
 from tablewise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tablewise.llm.minhash import Matching, promising
+from tablewise.session import checkpoint
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, prose, repetitive_corpus, words
 from tests.support import assert_rows, table
@@ -43,6 +46,25 @@ def test_a_crowd_of_near_copies_is_compared_with_one_of_them_instead_of_in_pairs
     assert max(own.count() for own in seats) < Matching().bands * len(texts)
 
 
+@pytest.mark.parametrize("own_words", [15, 26])
+def test_pages_that_only_share_a_template_are_not_paired_and_their_twins_still_are(spark, monkeypatch, own_words):
+    rng, seats, in_tiles = random.Random(2), [], jaccard_join._in_tiles
+    monkeypatch.setattr(jaccard_join, "_in_tiles", lambda own, *rest: seats.append(own) or in_tiles(own, *rest))
+    template = prose(rng, 104)
+    pages = [f"{template} {numbered(100 * page, 100 * page + own_words)}" for page in range(160)]
+    texts = pages + [f"{page} and {'so ' * (number % 9)}on" for number, page in enumerate(pages[:16])]
+    classes = similarity_classes(documents(spark, texts), block_documents=4).drop("representative")
+    assert_rows(classes, [(n, *figures) for n, figures in brute_force.classes(dict(enumerate(texts))).items()])
+    assert max(own.count() for own in seats) < Matching().bands * len(texts) / 3
+
+
+def test_no_similar_pair_is_divided_between_families(spark, as_if_large):
+    corpus = repetitive_corpus(4) | {1000 + size: numbered(0, size) for size in (84, 104, 129)}
+    family = dict(families(corpus_texts(documents(spark, corpus)), Matching(), checkpoint).collect())
+    assert all(family[left] == family[right] for left, right in brute_force.similar(corpus))
+    assert len(set(family.values())) > 10
+
+
 def test_a_pair_exactly_at_the_threshold_counts_and_copies_are_not_expanded(spark):
     texts = [numbered(0, 104), numbered(0, 84), numbered(21, 104), numbered(0, 104)]
     texts += [numbered(1000, 21_004), numbered(1000, 19_004)]
