@@ -23,6 +23,7 @@ from tablewise.llm.documents import (
     without_ids,
     words_of,
 )
+from tablewise.operators.joins import enrich_join, measured_checkpoint
 from tablewise.session import checkpoint
 
 WINDOW_WORDS = 13
@@ -88,10 +89,13 @@ def find_contamination(
     """
     corpus = texts(one_row_per_id(docs))
     sizes = corpus.select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
-    hits = _hit_documents(corpus, benchmark, window).drop("n_words")
+    phrases = _Phrases(benchmark, window)
+    hits = checkpoint(_hit_documents(corpus, phrases).drop("n_words"))
+    items = enrich_join(hits.select("doc_id", F.explode("item_sets").alias("item_set")), phrases.items(), ["item_set"])
+    listed = items.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     none = {"n_hit": F.lit(0), "spans": F.array(), "item_ids": F.array()}
     return (
-        sizes.join(hits, "doc_id", "left")
+        sizes.join(hits.drop("item_sets").join(listed, "doc_id"), "doc_id", "left")
         .withColumns({name: F.coalesce(name, nothing) for name, nothing in none.items()})
         .withColumn("contaminated", _is_contaminated(percent))
     )
@@ -102,7 +106,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, with all their columns, that ``find_contamination`` does not call contaminated."""
     docs = one_row_per_id(docs)
-    return without_ids(docs, _hit_documents(texts(docs), benchmark, window).where(_is_contaminated(percent)))
+    return without_ids(docs, _hit_documents(texts(docs), _Phrases(benchmark, window)).where(_is_contaminated(percent)))
 
 
 def _is_contaminated(percent: int) -> Column:
@@ -113,14 +117,32 @@ def _words() -> Column:
     return words_of(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase), _WORD)
 
 
-def _hit_documents(corpus: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    wanted = checkpoint(_item_windows(benchmark, window))
+class _Phrases:
+    """The ``distinct`` windows of a benchmark, each with the id of the set of items that have it, its ``item_set``.
+
+    All windows of a prompt that many items share have one such id. A document that quotes the prompt thus meets each
+    window once and each item once, and not each window once per item. The id is 128 bits of the items' hashes.
+    """
+
+    def __init__(self, benchmark: DataFrame, window: int) -> None:
+        self.window, self._owned = window, checkpoint(_item_windows(benchmark, window))
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")]
+        self.distinct = checkpoint(self._owned.groupBy("words").agg(F.struct(*halves).alias("item_set")))
+
+    def items(self) -> DataFrame:
+        """The ``item_id`` of each member of each ``item_set``."""
+        examples = self.distinct.groupBy("item_set").agg(F.min("words").alias("words"))
+        return measured_checkpoint(self._owned.join(examples, "words").drop("words"))
+
+
+def _hit_documents(corpus: DataFrame, benchmark: _Phrases) -> DataFrame:
+    wanted, window = benchmark.distinct, benchmark.window
     # There are at most ``window`` different lengths.
     lengths = {row[0] for row in wanted.select(F.size("words")).distinct().collect()}
     schemes = _schemes(sorted(lengths | {window}), window)
     hits = checkpoint(_fingerprint_hits(corpus, wanted, schemes))
     around = let(_words(), lambda words: _windows_around(words, F.col("hits"), schemes))
-    phrases = wanted.select("item_id", F.concat_ws(" ", "words").alias("phrase"))
+    phrases = wanted.select("item_set", F.concat_ws(" ", "words").alias("phrase"))
     return (
         corpus.join(by_size(hits), "doc_id")
         .select("doc_id", F.inline(around))
@@ -128,7 +150,7 @@ def _hit_documents(corpus: DataFrame, benchmark: DataFrame, window: int) -> Data
         .groupBy("doc_id", "n_words")
         .agg(
             _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
         )
         .withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, at: n + at["end"] - at["start"]))
     )

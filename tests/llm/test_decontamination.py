@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tablewise.llm import decontamination
 from tablewise.llm.decontamination import Winnowing, find_contamination
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose, repetitive_corpus, words
@@ -31,6 +32,17 @@ def test_a_shortest_span_is_found_at_every_offset_and_one_word_in_twenty_contami
     assert [rows[doc_id]["contaminated"] for doc_id in (96, 97)] == [True, False]
 
 
+def test_a_prompt_that_many_items_share_meets_each_item_once_per_document(spark, monkeypatch):
+    rng, joined, join = random.Random(2), [], decontamination.enrich_join
+    monkeypatch.setattr(decontamination, "enrich_join", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    prompt = prose(rng, 32)
+    items = [(number, f"{prompt} question{number} {prose(rng, 8)}") for number in range(40)]
+    corpus = {number: f"{prose(rng, 20)} {prompt}" for number in range(30)}
+    result = find_contamination(documents(spark, corpus), table(spark, ITEMS, items))
+    assert by_id(result) == brute_force.contamination(corpus, items)
+    assert [rows.count() for rows in joined] == [30 * 40]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     corpus = {1: "some words", 2: None}
     result = find_contamination(documents(spark, corpus), table(spark, ITEMS, []))
