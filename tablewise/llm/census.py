@@ -1,14 +1,17 @@
 """Finding out which of very many hashed keys are shared, and telling each document where it has them.
 
 A corpus has a key for every few bytes, too many to shuffle as rows. They are packed, a few bytes each, into one blob
-per batch and bucket, and there are as many buckets as it takes to keep each small.
+per batch and bucket, and there are as many buckets as it takes to keep each small. If they are so many that a batch
+would send only a few entries to each, it sends to groups of buckets instead, and relays divide the blobs further.
 
 A key that crowds a batch is not sent to its bucket once per occurrence. At most two witnesses go there, with their
 weight. The other occurrences, the followers, stay packed, and each blob of them asks only once about each of its keys.
+A relay treats the witnesses of many batches in the same way.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from typing import Literal, NamedTuple
 
@@ -23,6 +26,7 @@ from tablewise.operators.joins import never_broadcast
 from tablewise.session import shuffle_partitions
 
 BUCKET_ENTRIES = 500_000
+MAX_FAN_OUT = 2048
 
 _PLACES = "doc_id long, places array<long>, is_hot boolean"
 _CROWD = 8
@@ -61,25 +65,28 @@ def shared_places(
     The places may thus be a few too many, but never too few.
     """
     buckets = max(shuffle_partitions(rows.sparkSession), expected // BUCKET_ENTRIES + 1)
+    widest, *narrower = _group_sizes(buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(entries, differing_in) for entries in _entry_batches(occurrences(batches), buckets))
+        return (_parcels(entries, differing_in, widest) for entries in _entry_batches(occurrences(batches), buckets))
+
+    def relay(group_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, blobs in _by_bucket(batches):
+            if bucket < 0:
+                yield from (_addressed([bucket], [blob]) for blob in blobs)
+            else:
+                yield _parcels(np.concatenate(list(map(_unpack, sorted(blobs)))), differing_in, group_size)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (parcel for batch in batches for parcel in zip(batch["bucket"].to_pylist(), batch["blob"]))
-        for bucket, own in groupby(parcels, key=lambda parcel: parcel[0]):
-            blobs = (blob.as_py() for _, blob in own)
+        for bucket, blobs in _by_bucket(batches):
             if bucket < 0:
                 yield from map(_waiting_row, blobs)
             else:
                 yield from _bucket_rows(np.concatenate(list(map(_unpack, blobs))), differing_in, hot_occurrences)
 
-    answers = (
-        rows.mapInArrow(send, "bucket int, blob binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(answer, f"{_PLACES}, keys array<long>, followers binary")
-    )
+    for sender in (send, *(partial(relay, group_size) for group_size in narrower)):
+        rows = rows.mapInArrow(sender, "bucket int, blob binary").repartition("bucket").sortWithinPartitions("bucket")
+    answers = rows.mapInArrow(answer, f"{_PLACES}, keys array<long>, followers binary")
     crowded = answers.where("doc_id IS NULL AND followers IS NULL").select(F.explode("keys").alias("key"), "is_hot")
     # A blob gives one question per key, and itself rides along under a key that asks nothing.
     asked = F.transform("keys", lambda key: F.struct(key.alias("key"), F.lit(None).cast("binary").alias("followers")))
@@ -103,6 +110,17 @@ def shared_places(
     )
 
 
+def _group_sizes(buckets: int) -> list[int]:
+    """For each hop, how many buckets make one address. The hops are as few as can be, and fan out about equally."""
+    hops = max(math.ceil(math.log(buckets, MAX_FAN_OUT)), 1)
+    return [math.ceil(buckets ** (1 / hops)) ** level for level in reversed(range(hops))]
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes]]]:
+    parcels = (parcel for batch in batches for parcel in zip(batch["bucket"].to_pylist(), batch["blob"]))
+    return ((bucket, (blob.as_py() for _, blob in own)) for bucket, own in groupby(parcels, lambda parcel: parcel[0]))
+
+
 def _gathered(column: str, hot: bool) -> Column:
     return F.collect_list(F.when(F.col("is_hot") == hot, F.col(column))).alias("hot" if hot else "calm")
 
@@ -110,7 +128,7 @@ def _gathered(column: str, hot: bool) -> Column:
 def _entry_batches(occurrences: Iterable[Occurrences], buckets: int) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for found in occurrences:
-        keys, entries = mix(found.keys), np.empty(len(found.keys), _ENTRY)
+        keys, entries = mix(found.keys), np.ones(len(found.keys), _ENTRY)
         entries["home"], entries["tag"] = (keys >> np.uint64(32)) % np.uint64(buckets), keys
         entries["doc_id"], entries["place"], entries["value"] = found.doc_ids, found.places, found.values & _VALUE_BITS
         waiting.append(entries)
@@ -135,30 +153,35 @@ def _by_key(entries: np.ndarray, field: str | None) -> tuple[np.ndarray, np.ndar
 
 
 def _weights(entries: np.ndarray, differing_in: str | None) -> np.ndarray:
-    """1 for most entries. In a crowd, one that differs from the first keeps that, and the first takes all the rest."""
+    """Most entries keep theirs. In a crowd, so does one that differs from the first, and the first takes the rest."""
     order, bounds, differs = _by_key(entries, differing_in)
-    sizes = np.diff(bounds)
-    weights = np.repeat(sizes <= _CROWD, sizes).astype(np.int64)
-    dissenters = np.flatnonzero(differs)
-    weights[dissenters[run_bounds(owners(bounds)[dissenters])[:-1]]] = 1
-    weights[bounds[:-1]] += sizes - sums(weights, bounds)
+    sizes, brought = np.diff(bounds), entries["weight"][order].astype(np.int64)
+    keeps, dissenters = np.repeat(sizes <= _CROWD, sizes), np.flatnonzero(differs)
+    keeps[dissenters[run_bounds(owners(bounds)[dissenters])[:-1]]] = True
+    weights = brought * keeps
+    weights[bounds[:-1]] += sums(brought - weights, bounds)
     unsorted = np.empty_like(weights)
     unsorted[order] = weights
     return unsorted
 
 
-def _parcels(entries: np.ndarray, differing_in: str | None) -> pa.RecordBatch:
-    """Entries with weight go to their home. Followers go to negative buckets that are chosen by their content."""
+def _parcels(entries: np.ndarray, differing_in: str | None, group_size: int) -> pa.RecordBatch:
+    """Entries with weight go to a bucket of their home's group, and followers to negative ones, chosen by content."""
     entries["weight"] = _weights(entries, differing_in)
     going = np.flatnonzero(entries["weight"])
     going = entries.take(going[np.argsort(entries["home"][going], kind="stable")])
-    bounds = run_bounds(going["home"])
-    buckets, parts = going["home"][bounds[:-1]].tolist(), [going[start:end] for start, end in pairwise(bounds)]
+    addresses = going["home"] // group_size * group_size + hash(entries[0].item()) % group_size
+    bounds = run_bounds(addresses)
+    buckets, parts = addresses[bounds[:-1]].tolist(), [going[start:end] for start, end in pairwise(bounds)]
     followers = entries.take(np.flatnonzero(entries["weight"] == 0))
     for start in range(0, len(followers), _FOLLOWERS_PER_BLOB):
         buckets.append(-1 - hash(followers[start].item()) % (1 << 30))
         parts.append(followers[start : start + _FOLLOWERS_PER_BLOB])
-    return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "blob": pa.array(map(_pack, parts), pa.binary())})
+    return _addressed(buckets, map(_pack, parts))
+
+
+def _addressed(buckets: Iterable[int], blobs: Iterable[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "blob": pa.array(blobs, pa.binary())})
 
 
 def _pack(entries: np.ndarray) -> bytes:
