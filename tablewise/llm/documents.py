@@ -39,13 +39,18 @@ def _on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > files and size < cores * _AMPLE_TASK_BYTES else rows
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether several rows have the same ``doc_id``, or have none."""
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that an id refers to: none without an id, and of those that share one, that with the greatest text.
 
     Only the ids are read to find out whether any repeats, so that the texts of a sound table are not shuffled.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if not ids_repeat(docs):
         return docs
     chosen = F.max_by(F.struct("*"), F.struct("text", row_hash(docs)))
     return docs.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")

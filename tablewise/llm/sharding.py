@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.columns import row_hash
+from tablewise.llm.documents import ids_repeat
 from tablewise.operators.running import number_rows
 
 LEVELS = ("region", "rack", "shard")
@@ -86,14 +88,16 @@ def assign_shards(docs: DataFrame, tree: Sequence[Node]) -> DataFrame:
     """Every row with its ``region``, ``rack`` and ``shard``, and its ``slot``: its place in the shard by id, from 0.
 
     Only ``doc_id`` decides, so texts may be null, empty, long or equal. Rows that share an id, or have none, share a
-    shard and get slots of their own. Columns with the four names are replaced, all others are kept, and no rows give
-    no rows. No shard passes through one task: it is numbered in pieces.
+    shard and get slots of their own, in the order of their ``row_hash``. Columns with the four names are replaced, all
+    others are kept, and no rows give no rows. No shard passes through one task: it is numbered in pieces.
     """
     carried = docs.drop(*LEVELS, "slot")
+    # The hash needs every column, so it is left out where there are no ties to break.
+    tie = (row_hash(carried) if ids_repeat(docs) else F.lit(0)).alias("tie")
     placed = carried.select(
-        F.struct("*").alias("row"), "doc_id", placement(F.col("doc_id").cast("long"), tree).alias("place")
-    ).select("row", "doc_id", "place.*")
-    return number_rows(placed, ["doc_id"], "slot", by=["shard"]).select("row.*", *LEVELS, "slot")
+        F.struct("*").alias("row"), "doc_id", tie, placement(F.col("doc_id").cast("long"), tree).alias("place")
+    ).select("row", "doc_id", "tie", "place.*")
+    return number_rows(placed, ["doc_id", "tie"], "slot", by=["shard"]).select("row.*", *LEVELS, "slot")
 
 
 def write_shards(docs: DataFrame, tree: Sequence[Node], path: str) -> None:

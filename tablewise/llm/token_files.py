@@ -24,6 +24,7 @@ from tablewise.llm.token_frames import FrameReader, FrameWriter
 from tablewise.operators.joins import union_all
 from tablewise.operators.running import BEFORE_ROW, running_max, running_sum, with_running
 from tablewise.session import checkpoint, shuffle_partitions
+from tablewise.sources.paths import StoragePath
 
 TOKENS_PER_FILE = 1 << 27
 
@@ -52,7 +53,7 @@ def write_token_files(
     A null or empty text is its end id alone, and a long one is one whole frame. Documents are taken ``one_row_per_id``.
     Other columns are ignored, and no rows give an empty manifest.
     """
-    tokenizer_json = read_tokenizer(tokenizer_path)
+    folder, tokenizer_json = str(StoragePath(docs.sparkSession, folder)), read_tokenizer(tokenizer_path)
     greatest_id = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
     if end_id < 0 or greatest_id >= 1 << 31:
         raise ValueError("Token ids must be from 0 to 2**31 - 1.")
@@ -90,6 +91,7 @@ def read_token_files(
     With ``wanted``, a table of ``doc_id``, only those documents' frames are fetched and decompressed. Ids that are
     null or were not written give no row, and repeated ones give one. ``packed`` gives ``ids`` as ``packed_ids`` does.
     """
+    folder = str(StoragePath(spark, folder))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_folder(folder)
@@ -133,7 +135,7 @@ def _read_documents(reader: FrameReader, start: int, wanted: pa.Array | None, pa
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))
 
 
 def _unlimited(tokenizer_json: str) -> Tokenizer:
