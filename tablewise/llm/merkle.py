@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import named
-from tablewise.operators.joins import never_broadcast, union_all
-from tablewise.operators.running import WHOLE_GROUP, running_count, with_running
-from tablewise.session import interim_tables
+from tablewise.operators.joins import enrich_join, measured_checkpoint, never_broadcast, union_all
+from tablewise.operators.running import WHOLE_GROUP, running_sum, with_running
+from tablewise.session import checkpoint, interim_tables
 
 FAN_OUT = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -23,6 +23,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _DIGEST_CHARACTERS = 64
 # A node is known by its tree, a struct so that the null source equals itself, and its position within its level.
 _NODE = ["tree", "position"]
+_PIECE = ["tree", "range"]
 _NO_STEPS = "CAST(array() AS array<struct<before: string, after: string>>)"
 
 
@@ -64,7 +65,7 @@ class Manifest:
         """
         shown = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("owner"), self._digest())
         leaves = self.source_levels[0].withColumn("owner", F.struct("doc_id"))
-        distinct = never_broadcast(shown.distinct())
+        distinct = never_broadcast(checkpoint(shown.distinct()))
         least = distinct.groupBy("owner").agg(F.min("digest").alias("least"))
         matched = leaves.join(distinct.withColumn("fitting", F.col("digest")), ["owner", "digest"], "left")
         claimed = matched.join(never_broadcast(least), "owner", "left").withColumn("claim", F.nvl("fitting", "least"))
@@ -145,14 +146,24 @@ def _write_levels(leaves: DataFrame, order: Sequence[str], folder: str, fan_out:
         nodes.write.parquet(f"{folder}/level-{level}", compression="zstd")
         return nodes.sparkSession.read.schema(nodes.schema).parquet(f"{folder}/level-{level}")
 
-    numbered = with_running(leaves, ["tree"], order, position=running_count(), width=running_count(until=WHOLE_GROUP))
-    levels = [store(numbered.withColumn("position", F.col("position") - 1), 0)]
+    levels = [store(_numbered(leaves, order), 0)]
     widest = levels[0].agg(F.max("width")).first()[0] or 0
     while fan_out ** (len(levels) - 1) < widest:
         levels.append(store(_parents(levels[-1].where("width > 1"), fan_out), len(levels)))
     return levels
 
 
+def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the leaves into equal ranges, and count on from what the earlier ranges hold of each tree."""
+    in_order = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ranged = checkpoint(in_order.withColumns(places))
+    pieces = checkpoint(ranged.groupBy(*_PIECE).agg(F.count("*").alias("size"), F.max("serial").alias("last")))
+    totals = {"so_far": running_sum("size"), "width": running_sum("size", WHOLE_GROUP)}
+    placed = enrich_join(ranged, measured_checkpoint(with_running(pieces, ["tree"], ["range"], **totals)), _PIECE)
+    return placed.selectExpr(*leaves.columns, "so_far - 1 - (last - serial) AS position", "width")
+
+
 def _parents(nodes: DataFrame, fan_out: int) -> DataFrame:
     """The next level. A parent keeps its ``preimage``, the digests of its children, from which proofs are cut."""
     position = F.col("position")
