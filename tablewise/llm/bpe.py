@@ -117,7 +117,7 @@ def encode_documents(
     ``packed`` gives them as ``packed_ids`` does. ``round_trip`` adds the text ``decoded`` from them, in the same pass.
 
     A null or empty text has no ids, and a long one is encoded whole. Each row gives one row, even if it repeats or has
-    no id. Other columns are ignored, and no rows give no rows. Nothing is shuffled.
+    no id. Other columns are ignored, and no rows give no rows. No text meets another.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
     vocabulary, cuts = Vocabulary(tokenizer_json), safe_cuts(tokenizer_json)

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from tablewise.llm import reports
 from tablewise.llm.quality_rules import BASE_POLICY, Policy, ablations, apply_policy, measure, rule_ledger, write_ledger
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents, prose, repetitive_corpus
+from tests.llm.corpora import by_id, documents, prose, repetitive_corpus, words
 from tests.support import assert_rows
 
 
@@ -17,6 +18,40 @@ def test_measurements_against_brute_force(spark):
         assert {name: row[name] for name in expected} == expected
 
 
+def plain_failures(text):
+    text, measured = text or "", brute_force.measurements(text)
+    n_words, n_chars = measured["n_words"], measured["word_chars"]
+    n_lines = sum(bool(words(line)) for line in text.split("\n"))
+    return [
+        n_words < 20,
+        10 * measured["n_repeat_words"] > 3 * n_words,
+        4 * measured["n_symbols"] > n_words,
+        5 * sum("A" <= character <= "Z" for character in text) > 2 * n_chars,
+        10 * measured["n_dup_lines"] > 3 * n_lines,
+        not 3 * n_words <= n_chars <= 10 * n_words,
+        5 * sum("0" <= character <= "9" for character in text) > n_chars,
+        n_words < 4 * n_lines,
+    ]
+
+
+def test_failure_bits_verdicts_and_ablations_against_plain_rules(spark, tmp_path):
+    def keeps(failed, without=None):
+        counted = [fails and bit != without for bit, fails in enumerate(failed)]
+        return not any(counted[:4]) and sum(counted[4:]) <= 1
+
+    clean = prose(random.Random(1), 100)
+    texts = [*repetitive_corpus(1).values(), clean.upper(), *(clean.replace(" ", gap) for gap in (" # ", "1234\n"))]
+    failures = list(map(plain_failures, texts))
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = [(n, sum(fails << bit for bit, fails in enumerate(own)), keeps(own)) for n, own in enumerate(failures)]
+    assert_rows(reports.quality_rule_verdicts(spark, str(tmp_path)).select("doc_id", "failures", "kept"), verdicts)
+    n_failed = list(map(sum, zip(*failures)))
+    expected = [(bit, n, sum(keeps(own, bit) > keeps(own) for own in failures)) for bit, n in enumerate(n_failed)]
+    found = reports.quality_rule_ablations(spark, str(tmp_path))
+    assert_rows(found.select("bit", "n_failed", "documents_regained"), expected)
+    assert all(n_failed)
+
+
 def test_a_stored_ledger_serves_any_policy(spark, tmp_path):
     clean = prose(random.Random(0), 100)
     texts = [clean, "too short", "again " * 50, clean.upper(), clean.replace(" ", "\n"), clean.replace(" ", "1234\n")]

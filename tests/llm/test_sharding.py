@@ -1,12 +1,15 @@
 """Shares follow weights, and a change moves no more than it must."""
 
+import math
+import struct
 from dataclasses import replace
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from tablewise.llm.sharding import Node, assign_shards, even_tree, movements, write_shards
+from tablewise.llm.sharding import LEVELS, Node, assign_shards, even_tree, movements, write_shards
 from tests.llm.corpora import documents
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 ROWS = 40_000
 HEAVY_RACK = Node(0, 3, [Node(0, 2), Node(1), Node(9, 0)])
@@ -24,6 +27,38 @@ def test_shares_follow_the_weights_of_every_level_and_slots_have_no_gaps(many, a
     assert all(slots.tolist() == list(range(len(slots))) for _, slots in shards)
 
 
+def chained_hash(*values):
+    """What Spark's ``xxhash64`` gives for values with these bytes, unsigned."""
+    seed = 42
+    for value in values:
+        seed = xxh64_intdigest(value, seed)
+    return seed
+
+
+def descend(doc_id, nodes, levels=LEVELS):
+    def waiting_time(node):
+        bits = chained_hash(struct.pack("<q", doc_id), levels[0].encode(), struct.pack("<i", node.number)) >> 12
+        return -math.log((bits + 0.5) / 2**52) / node.weight if node.weight else math.inf
+
+    winner = min(nodes, key=waiting_time)
+    return [winner.number, *(descend(doc_id, winner.children, levels[1:]) if winner.children else [])]
+
+
+@pytest.mark.parametrize("tree", [TREE, even_tree(40)])
+def test_placements_and_slots_equal_a_plain_descent_of_the_tree(spark, tree):
+    paths = {doc_id: descend(doc_id, tree) for doc_id in range(-50, 550)}
+    expected = [(n, *path, sum(paths[earlier] == path for earlier in range(-50, n))) for n, path in paths.items()]
+    assert_rows(assign_shards(spark.range(-50, 550).toDF("doc_id"), tree), expected)
+
+
+def test_rows_that_share_an_id_get_distinct_slots_whatever_their_order(spark, as_if_large):
+    rows = [(doc_id, text) for doc_id in (3, 7) for text in "aabcdefgh"]
+    in_order = sorted(rows, key=lambda row: (row[0], chained_hash(struct.pack("<q", row[0]), row[1].encode()) ^ 2**63))
+    for given in (rows, rows[::-1]):
+        placed = assign_shards(table(spark, "doc_id long, text string", given), even_tree(1))
+        assert_rows(placed.select("doc_id", "text", "slot"), [(*row, slot) for slot, row in enumerate(in_order)])
+
+
 def test_a_heavier_rack_draws_only_from_its_own_region(many):
     heavier = [replace(TREE[0], children=[replace(HEAVY_RACK, weight=7), TREE[0].children[1]]), TREE[1]]
     [route] = movements(many, TREE, heavier).groupBy("source.rack", "target.rack").count().collect()

@@ -131,3 +131,9 @@ def test_damage_is_found_and_spoils_only_its_own_document(token_file):
     for cut_short in (token_file[:-1], token_file[:4]):
         with pytest.raises(OSError):
             FrameReader(pa.BufferReader(cut_short))
+
+
+def test_token_files_in_a_relative_folder(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "token files")
+    write_token_files(documents(spark, ["", None]), folder, end_id=2)
+    assert_rows(read_token_files(spark, folder), [(0, 0, [2]), (1, 1, [2])])
