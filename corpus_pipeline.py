@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, drop near duplicates, cut repeats, decontaminate, encode.
 
 Every stage takes the documents that the one before kept, and all but the last return them with their columns. A null
-text counts as empty, and a long one is read whole. Each stage keeps one row per id and none without one, no rows give
-no rows, and further columns pass through whatever their names.
+text counts as empty, and a long one is read whole. Each stage keeps no row without an id, and of the rows that share
+one that with the greatest text. No rows give no rows, and further columns pass through whatever their names.
 """
 
 from itertools import chain, count
@@ -32,7 +32,10 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, and drop the documents that lose all their words."""
+    """Cut out the passages that an earlier document has, and drop the documents that lose all their words.
+
+    ``n_chars``, if there is such a column, is overwritten with the length of what is left.
+    """
     cut = cut_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return cut
