@@ -73,7 +73,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str
     attached as a scalar subquery.
     """
     if not by:
-        return rows.withColumn("_only", groups.select(F.struct("*")).scalar()).select(*rows.columns, "_only.*")
+        return rows.withColumn("_only", groups.select(F.struct("*")).scalar()).select("*", "_only.*").drop("_only")
     aliases = {key: f"_group_{key}" for key in by}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

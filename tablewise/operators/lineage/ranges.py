@@ -66,7 +66,8 @@ class RangeLineage:
         )
         links = _ruled_links(sized).union(self._listed_links(sized))
         has_readers = "parent_static IS NOT NULL AND first_static <= last_static AND first_window <= last_window"
-        self._links = measured_checkpoint(links.where(has_readers))
+        has_span = "timing != 'overlap' OR start_shift <= end_shift"
+        self._links = measured_checkpoint(links.where(has_readers).where(has_span))
 
     def carry(self, seeds: DataFrame, labels: Sequence[str] = (), farthest: int = _ANY_DISTANCE) -> DataFrame:
         """The settled ``ranges`` of each ``asset_key`` that are seeds or read one, to any depth.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import row_hash
+from tablewise.functions.columns import named, row_hash
 from tablewise.operators.joins import fits_broadcast, never_broadcast, union_all
 from tablewise.operators.running import BEFORE_ROW, Running, running_count, running_max, running_min, with_running
 from tablewise.session import checkpoint
@@ -81,7 +81,7 @@ def _merge(
     """Both sides in one order per key, each row packed into ``_left`` or ``_right``, with running figures."""
 
     def packed(side: DataFrame, seq: str, name: str) -> DataFrame:
-        rest = [column for column in side.columns if column != seq and column not in on]
+        rest = [named(column) for column in side.columns if column != seq and column not in on]
         return side.select(
             *on, F.col(seq).alias("_seq"), row_hash(side).alias("_tie"), F.struct(seq, *rest).alias(name)
         )

@@ -34,8 +34,9 @@ class Clustering:
     then_by: Sequence[str] = ()
 
     def file_options(self) -> dict[str, Any]:
-        """The options of the Parquet writer."""
+        """The options of the Parquet writer, which leaves out the Bloom filter of a column that has a dictionary."""
         return {
+            f"parquet.enable.dictionary#{self.key}": "false",
             f"parquet.bloom.filter.enabled#{self.key}": "true",
             "parquet.bloom.filter.adaptive.enabled": "true",
             "parquet.block.size": _ROW_GROUP_BYTES,

@@ -73,10 +73,11 @@ def read_parts(
     """``read_files`` for paths that are taken as they are. Each may have partition folders of its own."""
     several = {"ignoreInvalidPartitionPaths": True} if len(paths) > 1 else {}
     given, options = options, reading_options(kind, **several, **options)
-    if options["format"] != "csv":
-        return spark.read.load(paths, schema=schema, **options)
+    rows = spark.read.load(paths, schema=schema, **options)
+    if options["format"] != "csv" or not _stored_bytes(rows):
+        return rows
     has_header = str(options["header"]).lower() == "true"
-    declared = as_stored = _as_struct(schema) if schema else spark.read.load(paths, **options).schema
+    declared = as_stored = _as_struct(schema) if schema else rows.schema
     if schema and has_header:
         by_name = {field.name.lower(): field for field in declared}
         header = spark.read.load(paths, **options).schema or declared
@@ -91,11 +92,15 @@ def read_parts(
     return rows.select(*map(named, declared.names))
 
 
+def _stored_bytes(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_worth_splitting(rows: DataFrame, paths: list[str]) -> bool:
     """Whether some file is larger than a split, and no column comes from the names of partition folders."""
     spark = rows.sparkSession
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= split_bytes:
+    if _stored_bytes(rows) <= split_bytes:
         return False
     files = spark.read.format("binaryFile").load(paths)
     return files.columns[-1] == "content" and not files.where(F.col("length") > split_bytes).isEmpty()
