@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablewise.datasets import SCHEMAS
 from tablewise.plans.specifications import specification
+from tablewise.session import overridden
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -44,6 +45,16 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows come out of files, once all that can be has been skipped, when ``df`` is computed."""
+    with overridden(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        computed = df.select("*")
+        computed.collect()
+    leaves = computed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a data folder."""
     connection = duckdb.connect()

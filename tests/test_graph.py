@@ -67,10 +67,20 @@ def test_levels_follow_the_longest_path(spark):
     assert_rows(graph.longest_path_levels(nodes, table(spark, LINK, links)), levels.items())
 
 
-def test_levels_refuse_a_cycle(spark):
-    links = table(spark, LINK, [(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 1, 1)])
+@pytest.mark.parametrize("length, skips", [(2000, []), (150, [2, 5])])
+def test_the_levels_of_a_long_path_take_few_sweeps_even_beside_shorter_ones(spark, monkeypatch, length, skips):
+    sweeps, original, names = [], graph._sweep, Random(0).sample(range(length + 1), length + 1)
+    monkeypatch.setattr(graph, "_sweep", lambda *arguments: sweeps.append(None) or original(*arguments))
+    links = table(spark, LINK, [(*pair, 1) for skip in (1, *skips) for pair in zip(names, names[skip:])])
+    assert_rows(graph.longest_path_levels(table(spark, "node INT", zip(names)), links), zip(names, range(length + 1)))
+    assert len(sweeps) <= 9
+
+
+@pytest.mark.parametrize("length", [3, 60])
+def test_levels_refuse_a_cycle(spark, length):
+    links = table(spark, LINK, [*((node, node + 1, 1) for node in range(length)), (length, length - 2, 1)])
     with pytest.raises(graph.CycleError):
-        graph.longest_path_levels(table(spark, "node INT", [(node,) for node in range(4)]), links)
+        graph.longest_path_levels(table(spark, "node INT", zip(range(length + 1))), links)
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewise.cli import main
-from tablewise.datasets import load
+from tablewise.datasets import load, load_all
 from tablewise.plans.catalog import all_jobs
 from tablewise.plans.census.analysis import run_census_report
 from tablewise.plans.history.storage import export_indexed_ranges
@@ -18,7 +18,8 @@ from tablewise.plans.weather.readings import good_readings
 from tablewise.plans.weather.reports import run_peak_report
 from tablewise.sources import run_history, tables
 from tablewise.sources.daily_tables import DailyTable, days_between
-from tablewise.sources.files import write_files
+from tablewise.sources.files import read_files, write_files
+from tablewise.sources.outputs import OutputFolder
 from tests.support import assert_as_specified, assert_rows, table
 
 JOBS = all_jobs()
@@ -43,13 +44,13 @@ def test_census_report_writes_every_table_and_keeps_undefined_figures(spark, tmp
     write_files(table(spark, "schools", [school]), str(tmp_path / "in"), "csv", sep=";")
     figures = run_census_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     found = {(row.subject, row.statistic): row.figure for row in figures.collect()}
+    folder = OutputFolder(spark, str(tmp_path / "out"))
     assert len(found) == 29
     assert (found["qtd", "median"], found["qtd", "std"]) == (8.0, None)
     assert (found["infantil_qtd", "count"], found["infantil_qtd", "mean"]) == (0.0, None)
     assert (found["preschool_staff", "count"], found["preschool_staff", "slope"]) == (0.0, None)
-    assert_rows(spark.read.parquet(str(tmp_path / "out/primary_schools")).select("nome"), [(school["nome"],)])
-    stacked = spark.read.parquet(str(tmp_path / "out/stacked_enrolment"))
-    assert_rows(stacked, [(8.0, "SUL", "fundamental"), (None, "SUL", "infantil")])
+    assert_rows(folder.read("primary_schools").select("nome"), [(school["nome"],)])
+    assert_rows(folder.read("stacked_enrolment"), [(8.0, "SUL", "fundamental"), (None, "SUL", "infantil")])
     assert {"box_plots", "outliers", "preschools", "staff_scatter"} <= {path.name for path in tmp_path.glob("out/*")}
 
 
@@ -154,7 +155,7 @@ def test_side_reports_are_written_beside_what_the_folder_holds(spark, awkward_di
     (tmp_path / "notes.txt").write_text("not the job's")
     JOBS[name](spark, awkward_dir, output=str(tmp_path))
     [folder] = [path for path in tmp_path.iterdir() if path.is_dir()]
-    report = spark.read.parquet(str(folder))
+    report = read_files(spark, str(folder), "parquet")
     assert (tmp_path / "notes.txt").exists()
     assert report.columns == columns
     assert not report.isEmpty()
@@ -179,7 +180,7 @@ def test_a_failing_update_leaves_the_partition_registry(spark, schema):
 
 def test_each_period_is_a_folder_of_sorted_files_with_all_columns(spark, small_data_dir, tmp_path):
     JOBS["period_layout_export"](spark, small_data_dir, str(tmp_path), period_hours=7 * 24)
-    log, files = load(spark, small_data_dir, "event_logs"), list(tmp_path.glob("periods/period_no=*/*.parquet"))
+    log, files = load(spark, small_data_dir, "event_logs"), list(tmp_path.glob("periods/*/period_no=*/*.parquet"))
     contents = [pq.ParquetFile(path).read().to_pandas() for path in files]
     assert sum(map(len, contents)) == log.count()
     for rows in contents:
@@ -187,19 +188,20 @@ def test_each_period_is_a_folder_of_sorted_files_with_all_columns(spark, small_d
         assert rows.ts.is_monotonic_increasing and rows.period_start.nunique() == 1
 
 
-def test_a_purge_that_was_interrupted_is_completed_by_the_next(spark, awkward_dir, schema):
-    delete_matching = run_history.delete_matching
+@pytest.mark.parametrize("step", ["event_logs", "asset_keys"])
+def test_a_purge_that_was_interrupted_is_completed_by_the_next(spark, awkward_dir, schema, monkeypatch, step):
+    def failing_at_the_step(change):
+        def change_or_fail(rows, name, **options):
+            if name.endswith(step):
+                raise RuntimeError("made-up crash")
+            change(rows, name, **options)
 
-    def fail_at_the_assets(keys, name):
-        if name.endswith("asset_keys"):
-            raise RuntimeError("made-up crash")
-        delete_matching(keys, name)
+        return change_or_fail
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(run_history, "delete_matching", fail_at_the_assets)
-        with pytest.raises(RuntimeError, match="made-up crash"):
-            JOBS["run_history_purge"](spark, awkward_dir, schema)
-        patch.setattr(run_history, "delete_matching", delete_matching)
-        patch.setattr("tablewise.plans.history.storage.store_history", lambda *_: None)
-        remaining = JOBS["run_history_purge"](spark, awkward_dir, schema)
-    assert_as_specified(JOBS["run_history_purge"], remaining, awkward_dir)
+    run_history.store_history(schema, *load_all(spark, awkward_dir, *run_history.HISTORY_TABLES[:4]))
+    monkeypatch.setattr("tablewise.plans.history.storage.store_history", lambda *_: None)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        for change in ("delete_by_cluster_key", "replace_table"):
+            patch.setattr(run_history, change, failing_at_the_step(getattr(run_history, change)))
+        JOBS["run_history_purge"](spark, awkward_dir, schema)
+    assert_as_specified(JOBS["run_history_purge"], JOBS["run_history_purge"](spark, awkward_dir, schema), awkward_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import ranking, running
 from tablewise.operators.joins import combine_key_sets, enrich_join, join_groups
-from tablewise.operators.ordered_joins import asof_join, join_earlier
+from tablewise.operators.ordered_joins import AsOfIndex, asof_join, join_earlier
 from tablewise.session import overridden
 from tests.support import assert_rows, physical_plan, table
 
@@ -148,3 +148,14 @@ def test_a_hot_key_that_lies_in_one_partition_is_still_split(spark, as_if_large)
     facts = spark.range(0, 30_000, 1, 3).selectExpr("IF(id < 10000, -1, id) AS key", "id")
     with overridden(spark, UNMERGED_TASKS):
         assert busiest_task_share(enrich_join(facts, spark.range(-1, 30_000).toDF("key"), ["key"])) < 0.35
+
+
+def test_an_index_answers_as_of_lookups_over_bursts_gaps_and_extreme_numbers(spark, at_any_size):
+    random, ends = Random(5), [-(2**63), 2**63 - 1]
+    numbers = {*range(-40, 70), *(random.choice([-1, 1]) * random.getrandbits(bits) for bits in range(63))}
+    rows = [(random.choice("aaab"), number) for number in numbers] + [("a", ends[1]), ("c", ends[0])]
+    asked = [(key, up_to) for key in "abcd" for up_to in [None, *ends, *numbers, *(number - 1 for number in numbers)]]
+    index = AsOfIndex(table(spark, "key STRING, seq BIGINT", rows), ["key"], "seq")
+    found = index.look_up(table(spark, "key STRING, up_to BIGINT", asked), "up_to").select("key", "up_to", "seq")
+    below = [(key, at, [seq for own, seq in rows if own == key and at is not None and seq <= at]) for key, at in asked]
+    assert_rows(found, [(key, up_to, max(matches)) for key, up_to, matches in below if matches])

@@ -12,6 +12,7 @@ from tablewise.operators.lineage.data_time import data_times
 from tablewise.operators.lineage.freshness import freshness_report
 from tablewise.operators.lineage.provenance import logical_versions
 from tablewise.operators.lineage.staleness import assess_staleness, root_causes
+from tablewise.operators.ordered_joins import AsOfIndex
 from tablewise.operators.partitions.calendars import Calendar
 from tests.support import assert_rows, table
 
@@ -66,6 +67,16 @@ def test_data_time_follows_what_each_record_read(spark):
     assert_rows(times, zip("abcdef", [at(3), at(3), at(0), at(0), at(0), None]))
 
 
+def test_inputs_are_looked_up_only_for_the_records_behind_the_wanted_ones(spark, monkeypatch):
+    asked, look_up = [], AsOfIndex.look_up
+    monkeypatch.setattr(AsOfIndex, "look_up", lambda *given: asked.append(given[1].count()) or look_up(*given))
+    log, tags = history_of(spark, *map(built, "abcd" * 5))
+    assets = assets_of(spark, "abcd")
+    times = data_times(log, tags, assets, deps_of(spark, "ab bc ad"), at(23), wanted=assets.where("asset_key = 'c'"))
+    assert_rows(times, [("c", at(16))])
+    assert asked == [1, 1, 1]
+
+
 @pytest.mark.parametrize("before, after, complete_to", [([], [1], None), ([2, 3], [1], None), ([1, 2, 4], [3], 3)])
 def test_a_daily_parent_counts_as_far_as_it_was_complete_when_it_was_read(spark, before, after, complete_to):
     keys = [*(f"2021-12-0{day}" for day in before), None, *(f"2021-12-0{day}" for day in after)]

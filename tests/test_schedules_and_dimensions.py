@@ -151,3 +151,25 @@ def test_a_stored_list_is_a_dimension_that_follows_its_changes(spark, schema):
     apart = [(key, f"{key}|{first}", "MISSING" if key == "b" else "MATERIALIZED", 1) for key in "abc"]
     assert_rows(gaps_after(1, "ADD", ["c", "b", "b|b", "a"]), apart)
     assert_rows(gaps_after(2, "DELETE", "b"), [("c", f"a|{first}", "MATERIALIZED", 2)])
+
+
+def test_every_time_pattern_is_written_as_python_writes_it(spark):
+    patterns = {
+        "yyyy-MM-dd H:mm": "%Y-%m-%d {hour}:%M",
+        "hh a": "%I %p",
+        "EEE, dd MMM yy 'at' hh 'o''clock'": "%a, %d %b %y at %I o'clock",
+        "yyyyDDDHHmmss.SSSSSS": "%Y%j%H%M%S.%f",
+        "'Z[h]'''dd": "Z[h]'%d",
+    }
+    moments = [datetime(2024, 3, 10, hour, 30, 5, 7) for hour in (0, 2, 12, 14)]
+    cases = [(at, own, at.strftime(same.format(hour=at.hour))) for at in moments for own, same in patterns.items()]
+    rows = table(spark, "at TIMESTAMP_NTZ, pattern STRING", [*cases, (None, "HH"), (moments[0], None)])
+    written = rows.select(format_local(F.col("at"), F.col("pattern")))
+    assert_rows(written, [*((text,) for _, _, text in cases), (None,), (None,)])
+
+
+@pytest.mark.parametrize("pattern", ["HH:mmxx", "HH z", "yyyy[ HH]", "HH ii", "HH 'open"])
+def test_a_pattern_that_cannot_be_written_is_refused(spark, pattern):
+    rows = table(spark, "at TIMESTAMP_NTZ, pattern STRING", [(datetime(2024, 3, 5), pattern)])
+    with pytest.raises(Exception, match="(?i)pattern|no zone"):
+        rows.select(format_local(F.col("at"), F.col("pattern"))).collect()

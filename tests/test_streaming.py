@@ -13,11 +13,12 @@ from tablewise.datasets import SCHEMAS
 from tablewise.operators.history.events import MATERIALIZATION, PLANNED
 from tablewise.operators.partitions.calendars import Calendar
 from tablewise.sources.files import write_files
+from tablewise.sources.run_history import store_runs
 from tablewise.sources.tables import read_table
 from tablewise.streaming import partitions, sensors
 from tablewise.streaming.freshness import evaluations, track_freshness
 from tablewise.streaming.io import Destination, read_new_files
-from tests.support import assert_rows, table
+from tests.support import assert_rows, rows_scanned, table
 
 
 @pytest.fixture
@@ -126,6 +127,45 @@ def test_a_stream_without_its_progress_does_not_overwrite_batches(spark, schema,
         destination.store_batch(spark.range(1), 0)
 
 
+@pytest.mark.parametrize("job", [lambda ticks, to: to.append(ticks), sensors.accept_run_requests])
+def test_a_stream_with_new_progress_is_refused_even_by_a_table_with_one_batch(deliver, tmp_path, job):
+    deliver(job, [tick(1, "s", "k")], "job_ticks")
+    with pytest.raises(ValueError, match="progress"):
+        deliver(lambda ticks, to: job(ticks, replace(to, progress=str(tmp_path / "new"))), [], "job_ticks")
+    assert deliver(job, [], "job_ticks").count() == 1
+
+
+def test_a_hundred_batches_leave_few_partitions_and_a_stop_while_compacting_doubles_nothing(
+    spark, schema, tmp_path, monkeypatch
+):
+    destination = Destination(f"{schema}.target", str(tmp_path))
+    for batch_no in range(100):
+        rows = spark.range(batch_no, batch_no + 1, 1, 1)
+        if batch_no == 63:
+            with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+                patch.setattr("tablewise.streaming.io.drop_partition", lambda *_: 1 / 0)
+                destination.add(rows, batch_no)
+            assert_rows(destination.added_rows(spark), zip(range(64)))
+        destination.add(rows, batch_no)
+    stored = read_table(spark, destination.table)
+    assert_rows(stored.select("id"), zip(range(100)))
+    assert_rows(stored.select("batch_no").distinct(), zip([63, 71, 79, 87, 95, 96, 97, 98, 99]))
+
+
+def test_a_batch_of_ten_alerts_reads_a_small_part_of_the_runs(spark, schema, deliver, deliver_and_crash, monkeypatch):
+    created = "TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(int(id % 30)) AS create_timestamp"
+    many = spark.range(300_000).selectExpr("id", "string(id) run_id", "'job' job_name", "'p' partition_key", created)
+    runs, lookups, look_up = store_runs(many, f"{schema}.runs"), [], sensors.look_up
+    monkeypatch.setattr(sensors, "look_up", lambda *arguments: lookups.append(look_up(*arguments)) or lookups[-1])
+
+    def job(log, destination):
+        return sensors.feed_run_status(log, runs, "FAILURE", destination)
+
+    deliver_and_crash(job, [event(number, "RUN_FAILURE", run=str(29_989 * number)) for number in range(10)])
+    assert_rows(deliver(job, []).select("event_id"), zip(range(10)))
+    assert 0 < rows_scanned(lookups[-1]) < 300_000 / 10
+
+
 def test_status_feed_watches_the_given_status(spark, deliver):
     runs = table(spark, "runs", [{"run_id": "r", "job_name": "job"}])
 
