@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tablewise.functions.columns import row_hash
+from tablewise.functions.columns import named, row_hash
 from tablewise.session import checkpoint, is_checkpoint, observed_checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tablewise.broadcastLimitBytes"
@@ -18,33 +18,39 @@ _BYTES_PER_FIELD = 12
 _KEY_SAMPLE_FRACTION = 0.01
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
-_checkpoint_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
     """Measure whether so many copies of ``df`` may be sent to every executor. A checkpoint is measured only once."""
-    size = _checkpoint_sizes.get(df)
+    size = _known_sizes.get(df)
     if size is None:
-        size = df.agg(_total_bytes(df)).first()[0]
+        size = df.agg(total_bytes(df)).first()[0]
         if is_checkpoint(df):
-            _checkpoint_sizes[df] = size
+            _known_sizes[df] = size
     return size * copies <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def total_bytes(df: DataFrame) -> Column:
+    """The aggregate that measures a table for ``fits_broadcast``."""
+    return F.zeroifnull(F.sum(F.lit(sum(_bytes_of(named(field.name), field.dataType) for field in df.schema))))
+
+
+def with_known_size(df: DataFrame, n_bytes: int) -> DataFrame:
+    """Note a proven bound on the ``total_bytes`` of rows that cannot change, so that they need not be measured."""
+    _known_sizes[df] = n_bytes
+    return df
+
+
 def measured_checkpoint(df: DataFrame) -> DataFrame:
     """A checkpoint that is measured as it is written, so that ``fits_broadcast`` and ``has_rows`` need no job."""
-    stored, found = observed_checkpoint(df, size=_total_bytes(df))
-    _checkpoint_sizes[stored] = found["size"]
-    return stored
+    stored, found = observed_checkpoint(df, size=total_bytes(df))
+    return with_known_size(stored, found["size"])
 
 
 def has_rows(df: DataFrame) -> bool:
     """Whether there is a row, which is already known of a checkpoint that has been measured."""
-    return _checkpoint_sizes[df] > 0 if df in _checkpoint_sizes else not df.isEmpty()
-
-
-def _total_bytes(df: DataFrame) -> Column:
-    return F.zeroifnull(F.sum(F.lit(sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema))))
+    return _known_sizes[df] > 0 if is_checkpoint(df) and df in _known_sizes else not df.isEmpty()
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column | int:
@@ -60,6 +66,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def together_if_small(df: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Rows that are no more than their ``sources``. If each of those could be broadcast, spare them a shuffle."""
+    return df.coalesce(1) if all(fits_broadcast(source, len(sources)) for source in sources) else df
+
+
 def never_broadcast(df: DataFrame) -> DataFrame:
     """Keep an exploded table out of broadcasts: Spark estimates its size from before the explosion."""
     return df.hint("merge")

@@ -6,6 +6,7 @@ the times of the records that it actually read, or its own if it has only source
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,29 @@ from tablewise.operators.graph import CycleError
 from tablewise.operators.history.assets import AFTER_EVERY_ID
 from tablewise.operators.history.events import MATERIALIZATION, OBSERVATION, filter_events
 from tablewise.operators.history.tags import DATA_VERSION, tag_columns
-from tablewise.operators.joins import broadcast_if_small, enrich_join, has_rows, measured_checkpoint, union_all
+from tablewise.operators.joins import (
+    broadcast_if_small,
+    enrich_join,
+    measured_checkpoint,
+    together_if_small,
+    total_bytes,
+    union_all,
+    with_known_size,
+)
 from tablewise.operators.lineage.provenance import input_bound, input_pointers
 from tablewise.operators.lineage.selection import declared_edges
 from tablewise.operators.ordered_joins import AsOfIndex
 from tablewise.operators.partitions.spine import PARTITION, TIME_ONLY, time_windows
 from tablewise.operators.running import BEFORE_ROW, WHOLE_GROUP, running_max, running_min, with_running
-from tablewise.session import checkpoint, run_together
+from tablewise.session import checkpoint, observed_checkpoint, run_together
 
 # An unknown time spoils every time that depends on it, so it travels as the earliest of all.
 _UNKNOWN = -(2**63)
-_LAYERS_BETWEEN_CYCLE_CHECKS = 32
+# After so many layers a search looks for a cycle on its way up, and cuts its plan short on its way down.
+_LONG_STRETCH = 24
+_RECORD = ["id", "asset_key", "ts", "role", "is_derived", "request_bytes"]
+_REQUEST_BYTES = "IF(role = 'traced', request_bytes, 0)"
+_UP_TO_NOW = f"{AFTER_EVERY_ID} AS up_to"
 
 
 def as_moment(time: ColumnOrName) -> Column:
@@ -40,19 +53,23 @@ def from_moment(moment: Column) -> Column:
 
 
 class RecordRules:
-    """Which events are records, and in which ``role``; and the ``traced_edges``, along which times are handed on."""
+    """Which events are records, and in which ``role``; and the ``edges`` along which times are handed on."""
 
     def __init__(self, assets: DataFrame, deps: DataFrame) -> None:
-        self.assets, self.edges = assets, checkpoint(declared_edges(assets, deps).where("child != parent"))
-        by_child = self.edges.groupBy(F.col("child").alias("asset_key"))
-        derived = by_child.agg(F.expr("NOT every(parent_is_source) AS is_derived"))
+        self.assets, self.edges = assets, measured_checkpoint(declared_edges(assets, deps).where("child != parent"))
+        by_child = self.edges.selectExpr("*", "child AS asset_key", "0L AS id", "0L AS up_to")
+        request_bytes = total_bytes(by_child.select("id", "parent", "up_to")).alias("request_bytes")
+        is_derived = F.expr("NOT every(parent_is_source) AS is_derived")
+        inputs = together_if_small(by_child, self.edges).groupBy("asset_key").agg(is_derived, request_bytes)
         role = f"CASE WHEN {TIME_ONLY} THEN 'calendar' WHEN is_source THEN 'observed' ELSE 'traced' END AS role"
         recording = assets.where("NOT is_source OR is_observable")
         roles = recording.selectExpr("asset_key", "is_source", "wipe_timestamp", role)
-        self._roles = measured_checkpoint(roles.join(derived, "asset_key", "left").fillna({"is_derived": False}))
-        inputs = self.edges.where("parent_has_records").selectExpr("child AS asset_key", "parent")
-        traced = enrich_join(inputs, self._roles, ["asset_key"]).where("role = 'traced'")
-        self.traced_edges = measured_checkpoint(traced.select(inputs.columns))
+        self._roles = measured_checkpoint(roles.join(inputs, "asset_key", "left").fillna({"is_derived": False}))
+
+    def with_parents(self, records: DataFrame) -> DataFrame:
+        """Each record that takes the times of its inputs, once for every ``parent`` that keeps records."""
+        readers = records.where("role = 'traced'").withColumn("child", F.col("asset_key"))
+        return enrich_join(readers, self.edges, ["child"]).where("parent_has_records")
 
     def events(self, log: DataFrame) -> DataFrame:
         """The unwiped writes and observations of the assets that keep records. Those that are none have no role."""
@@ -97,37 +114,46 @@ def data_times(
     Reads are followed back from the latest records one layer at a time, so that inputs are looked up for no record
     beside them. The times then come down through the very same layers. For every record's time, keep a ``ledger``.
     """
-    rules, wanted = RecordRules(assets, deps), (assets if wanted is None else wanted).select("asset_key")
+    rules, wanted = run_together(
+        log.sparkSession,
+        partial(RecordRules, assets, deps),
+        partial(measured_checkpoint, (assets if wanted is None else wanted).selectExpr("asset_key", _UP_TO_NOW)),
+    )
     events = checkpoint(rules.events(log))
     latest, *layers = _layers_behind(wanted, events.where("role IS NOT NULL"), event_tags, rules)
-    reached = union_all([latest, *layers]).select("id", "asset_key", "ts", "role", "is_derived")
+    reached = together_if_small(union_all([latest, *layers]).select(_RECORD), latest, *layers)
     own = _own_moments(measured_checkpoint(reached.distinct()), events, event_tags, assets, as_of)
     moments = own
-    for reads in reversed(layers):
+    for depth, reads in enumerate(reversed(layers), start=1):
         read = moments.join(broadcast_if_small(reads), "id").selectExpr("reader", "moment", "false")
         best = F.min(F.struct("unless_it_read", "moment"))["moment"]
-        moments = own.union(read).groupBy("id").agg(best.alias("moment"))
-    known = moments.join(broadcast_if_small(latest), "id").withColumn("data_time", from_moment(F.col("moment")))
-    return wanted.join(known.select("asset_key", "data_time"), "asset_key", "left")
+        moments = together_if_small(own.union(read), own, reads).groupBy("id").agg(best.alias("moment"))
+        if depth % _LONG_STRETCH == 0:
+            moments = checkpoint(moments)
+    answers = union_all([wanted, moments.join(broadcast_if_small(latest), "id").select("asset_key", "moment")])
+    data_time = from_moment(F.min("moment")).alias("data_time")
+    return together_if_small(answers, wanted, own, latest).groupBy("asset_key").agg(data_time)
 
 
 def _layers_behind(wanted: DataFrame, records: DataFrame, event_tags: DataFrame, rules: RecordRules) -> list[DataFrame]:
     """The latest records of some assets, then those that they read, each with its ``reader``, and so on."""
     as_map = F.map_from_entries(F.collect_list(F.struct("parent", "pointer"))).alias("pointers")
     pointers = input_pointers(event_tags).groupBy(F.col("event_id").alias("id")).agg(as_map)
-    pointing = records.select("id", "asset_key", "ts", "role", "is_derived").join(pointers, "id", "left")
-    index = AsOfIndex(pointing, ["asset_key"], "id")
-    requests, layers = measured_checkpoint(wanted.withColumn("up_to", F.lit(AFTER_EVERY_ID))), []
-    while not layers or has_rows(requests):
-        layers.append(measured_checkpoint(index.look_up(requests, "up_to")))
-        if len(layers) % _LAYERS_BETWEEN_CYCLE_CHECKS == 0:
-            if union_all(layers).select("asset_key").distinct().count() < len(layers) - 1:
+    pointing = records.select(_RECORD).join(pointers, "id", "left")
+    index, requests, layers = AsOfIndex(pointing, ["asset_key"], "id"), wanted, []
+    bound = input_bound(F.col("id"), F.expr("pointers[parent]")).alias("up_to")
+    while True:
+        found = index.look_up(requests, "up_to")
+        layer, sizes = observed_checkpoint(found, own=total_bytes(found), requests=F.sum(F.expr(_REQUEST_BYTES)))
+        layers.append(with_known_size(layer, sizes["own"]))
+        if not sizes["requests"]:
+            return layers
+        if len(layers) % _LONG_STRETCH == 0:
+            if union_all(layers).select("asset_key").distinct().count() < len(layers):
                 raise CycleError("The lineage has a cycle, and its records read each other.")
-        readers = layers[-1].where("role = 'traced'").select("id", "asset_key", "pointers").dropDuplicates(["id"])
-        bound = input_bound(F.col("id"), F.expr("pointers[parent]"))
-        asking = enrich_join(readers, rules.traced_edges, ["asset_key"]).select("id", "parent", bound)
-        requests = measured_checkpoint(asking.toDF("reader", "asset_key", "up_to").dropna())
-    return layers
+        asking = rules.with_parents(together_if_small(layer, layer).dropDuplicates(["id", "asset_key", "role"]))
+        asked = asking.select(F.col("id").alias("reader"), F.col("parent").alias("asset_key"), bound)
+        requests = with_known_size(asked, sizes["requests"])
 
 
 def _own_moments(
@@ -146,11 +172,12 @@ def _own_moments(
         times = observation_times(with_versions(of_their_assets(events.where("role = 'observed'")), event_tags))
         return times.withColumn("data_time", F.when(F.col("is_current"), literal(as_of)).otherwise(F.col("data_time")))
 
-    concerned = measured_checkpoint(records.where("role != 'traced'").select("asset_key").distinct())
+    untraced = together_if_small(records.where("role != 'traced'"), records)
+    concerned = measured_checkpoint(untraced.select("asset_key").distinct())
     roots = records.where("role = 'traced' AND NOT is_derived").selectExpr("id", "ts AS data_time", "true AS is_root")
     dated = union_all([*run_together(events.sparkSession, by_calendar, by_observation), roots])
     unless_it_read = F.col("is_root").isNotNull().alias("unless_it_read")
-    return checkpoint(dated.select("id", as_moment("data_time").alias("moment"), unless_it_read))
+    return measured_checkpoint(dated.select("id", as_moment("data_time").alias("moment"), unless_it_read))
 
 
 def calendar_times(records: DataFrame, writes: DataFrame, assets: DataFrame, as_of: datetime) -> DataFrame:

@@ -136,13 +136,13 @@ class _Update:
     ) -> None:
         self._old, self._rules, (self._was_as_of, self._as_of) = old, rules, period
         tags = event_tags.where(within(F.col("event_id"), cursor, strict=True))
-        self.events = checkpoint(with_versions(rules.events(unseen), tags))
+        self.events = checkpoint(with_versions(rules.events(unseen).drop("request_bytes"), tags))
         records = self.events.where("role IS NOT NULL")
 
         firsts = records.groupBy(F.col("asset_key").alias("parent")).agg(F.min("id").alias("first_new"))
         ahead = enrich_join(old.reads.where(F.col("up_to") > cursor), measured_checkpoint(firsts), ["parent"])
         reopened = measured_checkpoint(ahead.where("up_to >= first_new").select("id", "parent", "up_to"))
-        asking = enrich_join(records.select("id", "asset_key"), rules.traced_edges, ["asset_key"])
+        asking = rules.with_parents(records).select("id", "parent")
         pointed = asking.join(input_pointers(tags).withColumnRenamed("event_id", "id"), ["id", "parent"], "left")
         asked = pointed.select("id", "parent", input_bound(F.col("id"), F.col("pointer")).alias("up_to"))
         answered, self.retraced = run_together(

@@ -21,6 +21,16 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "StoragePath":
+        """The folder above. That of a root is the root itself."""
+        return self if self._path.isRoot() else StoragePath(self._spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder."""
         return self._store.exists(self._path)
@@ -40,7 +50,7 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Make a small file, which appears whole or not at all. It is an error if there is one already."""
-        draft = StoragePath(self._spark, f"{self._path.getParent()}/{unique_name('.draft')}")._path
+        draft = (self.parent / unique_name(".draft"))._path
         stream = self._store.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

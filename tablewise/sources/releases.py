@@ -80,8 +80,8 @@ def published_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The paths, with each that names a published output replaced by that output's current parts."""
 
     def follow(path: str) -> list[str]:
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        for folder, wanted in ((path, SOLE_OUTPUT), (parent + slash or ".", name)):
+        located = StoragePath(spark, path)
+        for folder, wanted in ((path, SOLE_OUTPUT), (str(located.parent), located.name)):
             releases = Releases(spark, folder)
             if output := releases.record()["outputs"].get(wanted):
                 return releases.paths(output)
