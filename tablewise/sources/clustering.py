@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tablewise.functions.columns import literal
 from tablewise.operators.joins import broadcast_if_small, measured_checkpoint
 
-# Beyond this many keys a lookup reads so much of a table that a plain join is as good.
+# Each key costs a page of every row group that holds any of the keys. Beyond so many, a plain join is as good.
 MAX_PUSHED_KEYS = 500
 
 _ROW_GROUP_BYTES = 32 << 20
-_PAGE_ROWS = 512
+_PAGE_ROWS = 128
 
 
 @dataclass(frozen=True)

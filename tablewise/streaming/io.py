@@ -95,10 +95,13 @@ class Destination:
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Append a batch exactly once, compacting in the tiers of ``merge``, so that partitions stay few.
 
-        A partition appears whole, so a batch that comes again and finds its own has only to drop what it took in.
+        A partition appears whole, so a batch that comes again and finds its own is not stored again. It is still
+        computed, since only that brings the stream's state up to date.
         """
         spark, earlier = rows.sparkSession, self._taken_in_by(batch_no)
-        if batch_no != self._last_batch(spark):
+        if batch_no == self._last_batch(spark):
+            rows.write.format("noop").mode("append").save()
+        else:
             self.store_batch(self._with_batches(rows, earlier), batch_no)
         for absorbed in earlier:
             drop_partition(spark, self.table, {"batch_no": absorbed})
