@@ -8,7 +8,7 @@ that come back. Only the counts of starts and transitions, and each state's tota
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -147,13 +147,15 @@ def _with_emissions(
     """The sequences, and each route with the ``weights`` and the ``counts`` of its tokens."""
 
     def deliver(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        opening = next(batches)
-        token_counts = np.frombuffer(opening["counts"][0].as_py(), np.int64)
-        expected = np.frombuffer(opening["expected"][0].as_py(), _WEIGHT).reshape(-1, len(model.initial))
+        # The shard's own two rows have no block, and so come before its routes.
+        opening = pa.concat_batches(list(islice(batches, 2)))
+        token_counts = flat_bytes(opening["counts"].drop_null())[0].view(np.int64)
+        expected = flat_bytes(opening["expected"].drop_null())[0].view(_WEIGHT).reshape(-1, len(model.initial))
         # The last slots may belong to tokens that no training text has.
         expected = np.pad(expected, [(0, len(token_counts) - len(expected)), (0, 0)])
         emissions = model.emissions(token_counts, expected).astype(_WEIGHT)
-        for some in (batch[part] for batch in chain([opening[1:]], batches) for part in text_slices(batch["slots"])):
+        asking = chain([opening[opening["block"].null_count :]], batches)
+        for some in (batch[part] for batch in asking for part in text_slices(batch["slots"])):
             data, bounds = flat_bytes(some["slots"])
             slots, bounds = data.view(_SLOT), bounds // _SLOT.itemsize
             yield {
@@ -162,10 +164,9 @@ def _with_emissions(
                 "counts": binary_array(token_counts[slots], bounds * token_counts.itemsize),
             }
 
-    known = union_all([corpus.shards, counts.where(F.col("shard") != _CHAIN_SHARD)]).groupBy("shard")
-    shards = known.agg(F.max("counts").alias("counts"), F.coalesce(F.max("expected"), F.lit(b"")).alias("expected"))
+    known = corpus.shards.drop("hashes"), counts.where(F.col("shard") != _CHAIN_SHARD).drop("totals")
     columns = "block long, first long, shard long, slots binary, weights binary, counts binary"
-    return union_all([sequences, map_groups(union_all([shards, routes]), ["shard", "block"], deliver, columns)])
+    return union_all([sequences, map_groups(union_all([*known, routes]), ["shard", "block"], deliver, columns)])
 
 
 def _opened_block(batches: Iterator[pa.RecordBatch], states: int) -> tuple[pa.RecordBatch, np.ndarray, Iterator[dict]]:

@@ -27,7 +27,7 @@ class ModelShape:
     states: int = 8
     passes: int = 5
     seed: int = 0
-    block_tokens: int = 5_000_000
+    block_tokens: int = 10_000_000
     shard_tokens: int = 100_000
 
     def __post_init__(self) -> None:

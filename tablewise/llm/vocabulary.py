@@ -58,10 +58,12 @@ def encode_corpus(
     corpus: DataFrame, store: Callable[[DataFrame], DataFrame], block_tokens: int, shard_tokens: int
 ) -> EncodedCorpus:
     """Encode ``doc_id``, ``text`` and ``trains``. Tokens are the words, with A-Z read as a-z, and then an empty one."""
-    blocks = store(map_rows(corpus, partial(_blocks, block_tokens), _BLOCK_ROWS))
+    # The larger a block, the fewer of its tokens are distinct, so small files must not make small blocks.
+    tasks = busy_tasks(corpus.sparkSession)
+    blocks = store(map_rows(corpus.coalesce(tasks), partial(_blocks, block_tokens), _BLOCK_ROWS))
     lists = blocks.where("first IS NOT NULL").drop("doc_ids", "sizes", "symbols")
     n_distinct = lists.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()[0]
-    n_shards = max(n_distinct // shard_tokens + 1, busy_tasks(corpus.sparkSession))
+    n_shards = max(n_distinct // shard_tokens + 1, tasks)
     placed = store(map_groups(map_rows(lists, partial(_requests, n_shards), _REQUESTS), ["shard"], _place, _SHARD_ROWS))
     return EncodedCorpus(
         sequences=blocks.where("first IS NULL").drop("first", "tokens", "counts"),
@@ -127,10 +129,10 @@ def _blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[di
 def _block(trains: bool, doc_ids: tuple, tokens: tuple, sizes: tuple) -> Iterator[dict]:
     """A block is named after its first document."""
     doc_ids, sizes = np.concatenate(doc_ids), np.concatenate(sizes)
-    encoded, starts = pa.concat_arrays(tokens).dictionary_encode(), bounds_of(sizes)
-    by_hash = np.argsort(string_hashes(encoded.dictionary))
-    distinct = encoded.dictionary.take(by_hash)
-    symbols = np.argsort(by_hash).astype(_SYMBOL)[encoded.indices.to_numpy()]
+    encoded, starts = pa.chunked_array(tokens).dictionary_encode().chunks, bounds_of(sizes)
+    by_hash = np.argsort(string_hashes(encoded[-1].dictionary))
+    distinct, numbers = encoded[-1].dictionary.take(by_hash), np.argsort(by_hash).astype(_SYMBOL)
+    symbols = np.concatenate([numbers[part.indices.to_numpy()] for part in encoded])
     name, counts, by_size = {"block": doc_ids[:1], "trains": [trains]}, np.bincount(symbols), np.argsort(sizes)
     for own in (by_size[part] for part in portions(sizes[by_size], _SYMBOLS_PER_ROW)):
         planes = symbols[ranges(starts[own], sizes[own])].view(np.uint8).reshape(-1, _SYMBOL.itemsize).T
