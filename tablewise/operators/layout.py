@@ -109,7 +109,7 @@ def lay_out_by_size(df: DataFrame, key: str, part_bytes: int, size: Column | Non
     if fits_broadcast(openings):
         borders = openings.where("part_no > 0").agg(F.sort_array(F.collect_list("_opening")).alias("_borders"))
         beside_borders = join_groups(placed, checkpoint(borders), [])
-        numbered = with_cuts_passed(beside_borders, "_borders", "_rank", "part_no", openings.count())
+        numbered = with_cuts_passed(beside_borders, openings.count(), part_no=("_borders", "_rank"))
     else:
         numbered = asof_join(placed, openings, [], "_rank", "_opening")
     parted = numbered.select(*map(named, df.columns), F.col("part_no").cast("long"))

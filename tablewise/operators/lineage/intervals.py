@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Row
 
 ANY_STATIC_KEY = -1
-RANGES = "array<struct<distance: int, is_new: boolean, first_static: int, last_static: int, first: int, last: int>>"
+RANGE = "struct<distance: int, is_new: boolean, first_static: int, last_static: int, first: int, last: int>"
 RUNS = "array<struct<first: long, last: long, n_seeds: long>>"
 
 

@@ -12,18 +12,19 @@ the same ``key``, or ``all``.
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import count_at_most, positions_in
 from tablewise.operators.joins import SaltedFacts, fits_broadcast, measured_checkpoint
 from tablewise.operators.layout import spread_out
-from tablewise.operators.lineage.intervals import ANY_STATIC_KEY, RANGES, RUNS, consecutive_runs, settle
+from tablewise.operators.lineage.intervals import ANY_STATIC_KEY, RANGE, RUNS, consecutive_runs, settle
 from tablewise.operators.partitions.grid import PartitionGrid, key_at
 from tablewise.operators.partitions.mappings import BLOCK, describe_edges, with_static_pairs
 from tablewise.operators.partitions.spine import PARTITION
+from tablewise.operators.running import with_cuts_passed
 from tablewise.session import checkpoint, observed_checkpoint
 
+_RANGES = f"array<{RANGE}>"
 _ANY_DISTANCE = 2**31 - 1
 _STEPS_PER_SWEEP = 4
 _SOURCE = ["parent", "parent_static"]
@@ -46,6 +47,29 @@ _STATIC_BLOCKS = f"""inline(IF(
         final_static AS last_static
     ))
 ))"""
+# The null key finds no link, and is how a range stays with its own asset.
+_ASKING_KEYS = f"explode(IF(range.is_new, array(NULL, range.first_static, {ANY_STATIC_KEY}), array(NULL)))"
+# A range is mapped whole, unless it must be matched key by key.
+_OPENING_WINDOWS = "explode(sequence(range.first, IF(timing = 'key', range.last, range.first))) AS opening"
+_MOMENTS = [
+    "parent_time_keys[opening] AS opening_key",
+    "parent_ticks[parent_first_tick + opening] AS first_moment",
+    "parent_ticks[parent_first_tick + range.last + 1] - INTERVAL 1 MICROSECOND AS last_moment",
+]
+_SEARCHES = {
+    "begun": ("ticks", "first_moment"),
+    "ended": ("ticks", "last_moment"),
+    "named": ("time_keys", "opening_key"),
+}
+_READERS = """
+    greatest(first_window, CASE timing
+        WHEN 'overlap' THEN begun - 1 - first_tick - end_shift
+        WHEN 'key' THEN named - 1
+    END),
+    least(last_window, CASE timing
+        WHEN 'overlap' THEN ended - 1 - first_tick - start_shift
+        WHEN 'key' THEN IF(get(time_keys, named - 1) = opening_key, named - 1, -1)
+    END)"""
 
 
 class RangeLineage:
@@ -76,14 +100,14 @@ class RangeLineage:
         ``labels`` is carried on its own. Distances are the fewest reads from a seed, counted up to ``farthest``.
         """
         step, merge = self._stepper(labels, farthest), self._merger(labels, farthest)
-        offer = F.expr("array(struct(0, true, static_no, static_no, first, last))").cast(RANGES)
-        reached = merge(seeds.select(*labels, "asset_key", F.explode(offer).alias("range")))
+        offer = F.expr("struct(0, true, static_no, static_no, first, last)").cast(RANGE)
+        reached = merge(seeds.select(*labels, "asset_key", offer.alias("range")))
         while True:
             for _ in range(_STEPS_PER_SWEEP):
                 reached = merge(step(reached))
             reached, found = observed_checkpoint(reached, n_open=F.count_if(F.array_contains("ranges.is_new", True)))
             if not found["n_open"]:
-                return reached
+                return reached.where("size(ranges) > 0")
 
     def _listed_links(self, edges: DataFrame) -> DataFrame:
         """A link for each key that an edge names, or that a list of static keys shares with an asset of windows."""
@@ -104,21 +128,22 @@ class RangeLineage:
         """Gives each asset its own ranges again, as known, and its children the ranges that read its new ones."""
         onward = self._links.where("child != parent")
         salted = None if fits_broadcast(self._links) else SaltedFacts(onward, _SOURCE)
-        # The null key finds no link, and is how a range stays with its asset.
-        keys = f"explode(IF(range.is_new, array(NULL, range.first_static, {ANY_STATIC_KEY}), array(NULL)))"
-        stays = F.col("parent_static").isNull()
-        known = F.array(F.col("range").withField("is_new", F.lit(False)))
-        offers = F.explode(F.when(stays, known).otherwise(_reading_ranges(farthest))).alias("range")
+        known = "struct(range.distance, false, range.first_static, range.last_static, range.first, range.last)"
+        readers = f"struct(least(range.distance + 1, {farthest}), true, first_static, last_static, {_READERS})"
+        offer = f"IF(child IS NULL, CAST({known} AS {RANGE}), CAST({readers} AS {RANGE}))"
 
         def step(reached: DataFrame) -> DataFrame:
-            ranges = reached.selectExpr(*labels, "asset_key AS parent", "explode(ranges) AS range")
-            asking = ranges.selectExpr("*", f"{keys} AS parent_static")
+            ranges = reached.selectExpr(*labels, "asset_key AS parent", "explode_outer(ranges) AS range")
+            asking = ranges.selectExpr("*", f"{_ASKING_KEYS} AS parent_static")
             linked = salted.join(asking, "right") if salted else asking.join(F.broadcast(onward), _SOURCE, "left")
             return (
-                linked.where(stays | F.expr("range.first <= to_window AND range.last >= from_window"))
-                .join(self.grid.calendars, "calendar", "left")
+                linked.where("parent_static IS NULL OR range.first <= to_window AND range.last >= from_window")
+                .selectExpr("*", _OPENING_WINDOWS)
                 .join(self._parent_calendars, "parent_calendar", "left")
-                .select(*labels, F.coalesce("child", "parent").alias("asset_key"), offers)
+                .selectExpr(*linked.columns, *_MOMENTS)
+                .join(self.grid.calendars, "calendar", "left")
+                .transform(with_cuts_passed, self.grid.most_ticks, **_SEARCHES)
+                .selectExpr(*labels, "coalesce(child, parent) AS asset_key", f"{offer} AS range")
             )
 
         return step
@@ -128,12 +153,12 @@ class RangeLineage:
         own_links = self._links.where("child = parent").groupBy(F.col("child").alias("asset_key"))
         loops = checkpoint(own_links.agg(F.collect_list(F.struct("parent_static", *_RULE)).alias("loops")))
         loops = F.broadcast(loops) if fits_broadcast(self._links) else loops
-        settled = F.udf(lambda offers, own: offers and settle(offers, own or [], farthest), RANGES, useArrow=True)
+        settled = F.udf(lambda offers, own: offers and settle(offers, own or [], farthest), _RANGES, useArrow=True)
         changed = settled(F.expr("IF(array_contains(offers.is_new, true), offers, NULL)"), "loops")
 
         def merge(offers: DataFrame) -> DataFrame:
-            by_asset = offers.where("range.first <= range.last").groupBy(*labels, "asset_key")
-            gathered = by_asset.agg(F.collect_set("range").alias("offers")).join(loops, "asset_key", "left")
+            filled = F.expr("collect_set(IF(range.first <= range.last, range, NULL)) AS offers")
+            gathered = offers.groupBy(*labels, "asset_key").agg(filled).join(loops, "asset_key", "left")
             return gathered.select(*labels, "asset_key", F.coalesce(changed, "offers").alias("ranges"))
 
         return merge
@@ -151,29 +176,6 @@ def _ruled_links(edges: DataFrame) -> DataFrame:
     return with_static_pairs(ruled).selectExpr("*", *windows, _STATIC_BLOCKS).select(_LINK)
 
 
-def _reading_ranges(farthest: int) -> Column:
-    """The ranges of a link's child that read the parent's ``range``. Some may be empty."""
-    distance = F.least(F.col("range.distance") + 1, F.lit(farthest))
-
-    def block(first: Column, last: Column) -> Column:
-        bounds = F.greatest(first, "first_window").alias("first"), F.least(last, "last_window").alias("last")
-        return F.struct(distance, F.lit(True), "first_static", "last_static", *bounds)
-
-    def window_holding(moment: str) -> Column:
-        return count_at_most(F.col("ticks"), F.expr(moment)) - 1 - F.col("first_tick")
-
-    first = window_holding("parent_ticks[parent_first_tick + range.first]") - F.col("end_shift")
-    last_moment = "parent_ticks[parent_first_tick + range.last + 1] - INTERVAL 1 MICROSECOND"
-    keys = F.expr("slice(parent_time_keys, range.first + 1, range.last - range.first + 1)")
-    namesakes = F.transform(F.array_compact(positions_in("time_keys", keys)), lambda window: block(window, window))
-    return (
-        F.when(F.col("timing") == "overlap", F.array(block(first, window_holding(last_moment) - F.col("start_shift"))))
-        .when(F.col("timing") == "key", namesakes)
-        .otherwise(F.array(block(F.col("first_window"), F.col("last_window"))))
-        .cast(RANGES)
-    )
-
-
 def partition_impact(changes: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
     """The partitions that some events changed, at ``distance`` 0, and all those downstream of them."""
     lineage = RangeLineage(assets, deps, as_of)

@@ -14,11 +14,14 @@ from tablewise.operators.joins import (
     fits_broadcast,
     measured_checkpoint,
     never_broadcast,
+    total_bytes,
     union_all,
+    with_known_size,
 )
 from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, with_ticks
 from tablewise.operators.partitions.spine import join_key, split_key
+from tablewise.session import observed_checkpoint
 
 # A window takes at most this many times more bytes as a row beside its calendar than as an entry in its arrays.
 _GROWTH_AS_ROWS = 6
@@ -28,6 +31,7 @@ class PartitionGrid:
     """The ``calendars`` of some assets, each with its ``ticks``, ``first_tick``, ``n_windows`` and ``time_keys``.
 
     ``margins`` tells for a ``calendar`` by what ``margin`` its ticks must reach beyond the existing windows.
+    The arrays are long, so whatever is joined to them should use no lambda: Spark would copy them into every row.
     """
 
     def __init__(self, assets: DataFrame, as_of: datetime, margins: DataFrame) -> None:
@@ -36,7 +40,9 @@ class PartitionGrid:
         widest = union_all([shapes, margins]).groupBy("calendar").agg(F.zeroifnull(F.max("margin")).alias("margin"))
         ticked = with_ticks(spread_out(widest, ["calendar"]), "calendar", as_of, F.col("margin"))
         keys = window_keys("calendar").alias("time_keys")
-        calendars = measured_checkpoint(ticked.select("calendar", "ticks", "first_tick", "n_windows", keys))
+        keyed = ticked.select("calendar", "ticks", "first_tick", "n_windows", keys)
+        stored, found = observed_checkpoint(keyed, size=total_bytes(keyed), most_ticks=F.max(F.array_size("ticks")))
+        calendars, self.most_ticks = with_known_size(stored, found["size"]), found["most_ticks"] or 0
         windows = calendars.selectExpr("calendar AS _calendar", "posexplode(time_keys) AS (_window_no, _time_key)")
         self._windows = F.broadcast(windows) if fits_broadcast(calendars, _GROWTH_AS_ROWS) else never_broadcast(windows)
         self._shapes, self.calendars = broadcast_if_small(shapes), broadcast_if_small(calendars)

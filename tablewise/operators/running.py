@@ -80,7 +80,7 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
         return df.withColumns({name: figure.over(whole_groups) for name, figure in figures.items()})
 
     beside_cuts = join_groups(df.withColumn("_position", position), F.broadcast(cuts) if by else cuts, by, "left")
-    placed = with_cuts_passed(beside_cuts, "_cuts", "_position", "_piece", _max_cuts(df)).drop("_position", "_cuts")
+    placed = with_cuts_passed(beside_cuts, _max_cuts(df), _piece=("_cuts", "_position")).drop("_position", "_cuts")
     in_piece = Window.partitionBy(*by, "_piece").orderBy(*order)
     return (
         placed.withColumns({f"_own_{name}": figure.over(in_piece) for name, figure in figures.items()})
@@ -102,16 +102,19 @@ def number_rows(
     return with_running(df, by, order, **{name: running_count()}).withColumn(name, F.col(name) + (start - 1))
 
 
-def with_cuts_passed(rows: DataFrame, cuts: str, position: str, name: str, max_cuts: int) -> DataFrame:
-    """Count, by binary search, the entries of the sorted array ``cuts`` that are at most each row's ``position``.
+def with_cuts_passed(rows: DataFrame, max_cuts: int, **searches: tuple[str, str]) -> DataFrame:
+    """Count by binary search, for each named pair of a sorted array and a value, the entries that are at most that.
 
     Each stride is a projection of its own. These compile into the join before them, so that the cuts are read in
     place; a function with a lambda would not, and every row would get its own copy of them.
     """
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_cuts.bit_length())):
-        advanced = F.expr(f"{name} + IF(try_element_at({cuts}, {name} + {1 << bit}) <= {position}, {1 << bit}, 0)")
-        rows = rows.withColumn(name, advanced)
+    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
+    for stride in (1 << bit for bit in reversed(range(max_cuts.bit_length()))):
+        advanced = {
+            name: F.expr(f"{name} + IF(try_element_at({cuts}, {name} + {stride}) <= {value}, {stride}, 0)")
+            for name, (cuts, value) in searches.items()
+        }
+        rows = rows.withColumns(advanced)
     return rows
 
 

@@ -154,7 +154,7 @@ def test_late_readings_rebuild_only_the_weeks_that_read_them(spark, schema):
 def test_side_reports_are_written_beside_what_the_folder_holds(spark, awkward_dir, tmp_path, name, columns):
     (tmp_path / "notes.txt").write_text("not the job's")
     JOBS[name](spark, awkward_dir, output=str(tmp_path))
-    [folder] = [path for path in tmp_path.iterdir() if path.is_dir()]
+    [folder] = [path for path in tmp_path.glob("[!_]*") if path.is_dir()]
     report = read_files(spark, str(folder), "parquet")
     assert (tmp_path / "notes.txt").exists()
     assert report.columns == columns

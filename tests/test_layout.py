@@ -5,7 +5,6 @@ from random import Random
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from tablewise.operators.layout import lay_out_by_size, row_bytes
 from tablewise.plans.history.storage import sized_layout_export
