@@ -87,9 +87,12 @@ class Parameters:
         return cls(moves[0], moves[1:], np.array(totals or [0.0] * states), n_tokens + EXTRA_COUNT * (n_distinct + 1))
 
     def emissions(self, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """A column for each state. A hundredth always follows the plain counts, so that no token is ruled out."""
-        common = self.frequencies(counts)[:, None]
-        return (1 - SHARED_EMISSIONS) * (expected + common) / (self.state_totals + 1) + SHARED_EMISSIONS * common
+        """For each state a column: the ``frequencies`` of its expected counts, scaled up to the size of the corpus.
+
+        A hundredth always follows the plain counts, so that no state rules out a common token.
+        """
+        scaled = expected * (self.state_totals.sum() / np.maximum(self.state_totals, np.finfo(_WEIGHT).tiny))
+        return self.frequencies((1 - SHARED_EMISSIONS) * scaled + SHARED_EMISSIONS * counts[:, None])
 
     def frequencies(self, counts: np.ndarray) -> np.ndarray:
         """The probabilities of tokens by their counts alone, with half a count more for each and for the unknown."""
@@ -134,7 +137,7 @@ def scores(corpus: EncodedCorpus, counts: DataFrame, model: Parameters) -> DataF
                 "n_tokens": row["sizes"],
                 "n_known": sums(is_known[symbols], bounds),
                 "base_score": sums(log_frequencies[symbols], bounds, np.float64),
-                "score": log_totals / np.log(10),
+                "score": np.minimum(log_totals, 0) / np.log(10),
             }
 
     blocks = _with_emissions(corpus.sequences, corpus.routes, corpus, counts, model)

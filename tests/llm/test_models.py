@@ -65,12 +65,12 @@ def plain_baum_welch(corpus, training, shape):
     seen = Counter(token for doc_id in training for token in tokens[doc_id])
     numbers, counts = {token: number for number, token in enumerate(seen)}, np.array([*seen.values(), 0])[:, None]
     symbols = {doc_id: [numbers.get(token, -1) for token in own] for doc_id, own in tokens.items()}
-    common = (counts + 0.5) / (counts + 0.5).sum()
     emitted = counts * first_shares(string_hashes(pa.array([*seen, ""])), shape.states, shape.seed)
     moves = first_moves(shape.states)
     for _ in range(shape.passes + 1):
         chances = (moves + 0.01) / (moves + 0.01).sum(axis=1, keepdims=True)
-        emissions = 0.99 * (emitted + common) / (emitted + common).sum(axis=0) + 0.01 * common
+        emissions = 0.99 * counts.sum() * emitted / emitted.sum(axis=0) + 0.01 * counts + 0.5
+        emissions /= emissions.sum(axis=0)
         found = {n: brute_force.forward_backward(chances[0], chances[1:], emissions[own]) for n, own in symbols.items()}
         emitted, moves = np.zeros_like(emitted), sum(np.vstack([found[n][1][0], found[n][2]]) for n in training)
         for doc_id in training:
