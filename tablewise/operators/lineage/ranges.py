@@ -1,7 +1,7 @@
 """Carrying ranges of partitions down the lineage as ranges: what a change affects, and what a backfill must rebuild.
 
 The state of a search is one row per reached asset, with its merged ranges. A step maps the new ones through the
-asset's links, which takes two binary searches in the child's ticks however long a range is. Years of hours thus cost as
+asset's links, which takes two lookups in the child's calendar however long a range is. Years of hours thus cost as
 much as one, and a partition that is not reached is never a row. Links of an asset to itself take no steps at all.
 
 A link says that the parent's windows ``from_window`` to ``to_window``, of one or any ``parent_static`` key, are read
@@ -12,16 +12,16 @@ the same ``key``, or ``all``.
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.times import epoch_micros, to_utc
 from tablewise.operators.joins import SaltedFacts, fits_broadcast, measured_checkpoint
 from tablewise.operators.layout import spread_out
 from tablewise.operators.lineage.intervals import ANY_STATIC_KEY, RANGE, RUNS, consecutive_runs, settle
-from tablewise.operators.partitions.grid import PartitionGrid, key_at
+from tablewise.operators.partitions.grid import PartitionGrid, key_at, window_holding
 from tablewise.operators.partitions.mappings import BLOCK, describe_edges, with_static_pairs
 from tablewise.operators.partitions.spine import PARTITION
-from tablewise.operators.running import with_cuts_passed
 from tablewise.session import checkpoint, observed_checkpoint
 
 _RANGES = f"array<{RANGE}>"
@@ -52,23 +52,15 @@ _ASKING_KEYS = f"explode(IF(range.is_new, array(NULL, range.first_static, {ANY_S
 # A range is mapped whole, unless it must be matched key by key.
 _OPENING_WINDOWS = "explode(sequence(range.first, IF(timing = 'key', range.last, range.first))) AS opening"
 _MOMENTS = [
-    "parent_time_keys[opening] AS opening_key",
+    "parent_time_keys[opening] AS key",
     "parent_ticks[parent_first_tick + opening] AS first_moment",
-    "parent_ticks[parent_first_tick + range.last + 1] - INTERVAL 1 MICROSECOND AS last_moment",
+    "parent_ticks[parent_first_tick + range.last + 1] - 1 AS last_moment",
 ]
-_SEARCHES = {
-    "begun": ("ticks", "first_moment"),
-    "ended": ("ticks", "last_moment"),
-    "named": ("time_keys", "opening_key"),
-}
 _READERS = """
-    greatest(first_window, CASE timing
-        WHEN 'overlap' THEN begun - 1 - first_tick - end_shift
-        WHEN 'key' THEN named - 1
-    END),
+    greatest(first_window, CASE timing WHEN 'overlap' THEN earliest - end_shift WHEN 'key' THEN latest END),
     least(last_window, CASE timing
-        WHEN 'overlap' THEN ended - 1 - first_tick - start_shift
-        WHEN 'key' THEN IF(get(time_keys, named - 1) = opening_key, named - 1, -1)
+        WHEN 'overlap' THEN latest - start_shift
+        WHEN 'key' THEN IF(get(time_keys, latest) = key, latest, -1)
     END)"""
 
 
@@ -131,6 +123,8 @@ class RangeLineage:
         known = "struct(range.distance, false, range.first_static, range.last_static, range.first, range.last)"
         readers = f"struct(least(range.distance + 1, {farthest}), true, first_static, last_static, {_READERS})"
         offer = f"IF(child IS NULL, CAST({known} AS {RANGE}), CAST({readers} AS {RANGE}))"
+        last_moment = F.when(F.col("timing") == "key", _within_namesake()).otherwise(F.col("last_moment"))
+        windows = f"{window_holding('first_moment')} AS earliest", f"{window_holding('last_moment')} AS latest"
 
         def step(reached: DataFrame) -> DataFrame:
             ranges = reached.selectExpr(*labels, "asset_key AS parent", "explode_outer(ranges) AS range")
@@ -141,8 +135,9 @@ class RangeLineage:
                 .selectExpr("*", _OPENING_WINDOWS)
                 .join(self._parent_calendars, "parent_calendar", "left")
                 .selectExpr(*linked.columns, *_MOMENTS)
+                .withColumn("last_moment", last_moment)
                 .join(self.grid.calendars, "calendar", "left")
-                .transform(with_cuts_passed, self.grid.most_ticks, **_SEARCHES)
+                .selectExpr("*", *windows)
                 .selectExpr(*labels, "coalesce(child, parent) AS asset_key", f"{offer} AS range")
             )
 
@@ -176,6 +171,13 @@ def _ruled_links(edges: DataFrame) -> DataFrame:
     return with_static_pairs(ruled).selectExpr("*", *windows, _STATIC_BLOCKS).select(_LINK)
 
 
+def _within_namesake() -> Column:
+    """A time within the child's window of the name ``key``, if it has one: that local minute, or that day's end."""
+    zone, minute = F.col("calendar.zone"), F.expr("CAST(overlay(key PLACING ' ' FROM 11) AS TIMESTAMP_NTZ)")
+    day_end = epoch_micros(to_utc(F.expr("CAST(key AS TIMESTAMP_NTZ) + INTERVAL 1 DAY"), zone)) - 1
+    return F.when(F.col("parent_calendar.grain") == "hourly", epoch_micros(to_utc(minute, zone))).otherwise(day_end)
+
+
 def partition_impact(changes: DataFrame, assets: DataFrame, deps: DataFrame, as_of: datetime) -> DataFrame:
     """The partitions that some events changed, at ``distance`` 0, and all those downstream of them."""
     lineage = RangeLineage(assets, deps, as_of)

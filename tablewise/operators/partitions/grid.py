@@ -9,26 +9,30 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.times import epoch_micros
 from tablewise.operators.joins import (
     broadcast_if_small,
     fits_broadcast,
     measured_checkpoint,
     never_broadcast,
-    total_bytes,
     union_all,
-    with_known_size,
 )
 from tablewise.operators.layout import spread_out
 from tablewise.operators.partitions.asset_calendars import CALENDAR, window_keys, with_ticks
 from tablewise.operators.partitions.spine import join_key, split_key
-from tablewise.session import observed_checkpoint
 
 # A window takes at most this many times more bytes as a row beside its calendar than as an entry in its arrays.
 _GROWTH_AS_ROWS = 6
+# Time is cut into slots too short to hold two ticks. The guide tells how many ticks have passed when each slot begins.
+_SLOT_LENGTH = "array_min(transform(ticks, (tick, at) -> get(ticks, at + 1) - tick)) AS slot_length"
+_SLOTS_BEFORE = "(({} - ticks[0] + slot_length - 1) div slot_length)".format
+_GUIDE = f"""flatten(transform(ticks, (tick, at) ->
+    array_repeat(at + 1, coalesce(int({_SLOTS_BEFORE("get(ticks, at + 1)")} - {_SLOTS_BEFORE("tick")}), 1))
+)) AS guide"""
 
 
 class PartitionGrid:
-    """The ``calendars`` of some assets, each with its ``ticks``, ``first_tick``, ``n_windows`` and ``time_keys``.
+    """The ``calendars`` of some assets, with ``ticks`` in microseconds, ``first_tick``, ``n_windows``, ``time_keys``.
 
     ``margins`` tells for a ``calendar`` by what ``margin`` its ticks must reach beyond the existing windows.
     The arrays are long, so whatever is joined to them should use no lambda: Spark would copy them into every row.
@@ -40,9 +44,9 @@ class PartitionGrid:
         widest = union_all([shapes, margins]).groupBy("calendar").agg(F.zeroifnull(F.max("margin")).alias("margin"))
         ticked = with_ticks(spread_out(widest, ["calendar"]), "calendar", as_of, F.col("margin"))
         keys = window_keys("calendar").alias("time_keys")
-        keyed = ticked.select("calendar", "ticks", "first_tick", "n_windows", keys)
-        stored, found = observed_checkpoint(keyed, size=total_bytes(keyed), most_ticks=F.max(F.array_size("ticks")))
-        calendars, self.most_ticks = with_known_size(stored, found["size"]), found["most_ticks"] or 0
+        ticks = F.transform("ticks", lambda tick: epoch_micros(tick)).alias("ticks")
+        keyed = ticked.select("calendar", ticks, "first_tick", "n_windows", keys)
+        calendars = measured_checkpoint(keyed.selectExpr("*", _SLOT_LENGTH).selectExpr("*", _GUIDE))
         windows = calendars.selectExpr("calendar AS _calendar", "posexplode(time_keys) AS (_window_no, _time_key)")
         self._windows = F.broadcast(windows) if fits_broadcast(calendars, _GROWTH_AS_ROWS) else never_broadcast(windows)
         self._shapes, self.calendars = broadcast_if_small(shapes), broadcast_if_small(calendars)
@@ -72,6 +76,12 @@ class PartitionGrid:
         return keyed.select(*rows.columns, "time_keys", "static_keys")
 
 
+def window_holding(micros: str) -> str:
+    """Beside a row of ``calendars``: the number of the window around a time, continued beyond the existing ones."""
+    passed = f"guide[int(least(({micros} - ticks[0]) div slot_length, size(guide) - 1))]"
+    return f"IF({micros} < ticks[0], 0, {passed} + IF(get(ticks, {passed}) <= {micros}, 1, 0)) - 1 - first_tick"
+
+
 def key_at(window_no: Column, static_no: Column) -> Column:
     """After ``with_dimensions``: the key of the partition at a position."""
     return join_key(F.get("time_keys", window_no.cast("int")), F.get("static_keys", static_no.cast("int")))
