@@ -5,6 +5,7 @@ Each step is scaled to sum to 1, so that no sequence is too long, and the logari
 
 A step costs about as much for one sequence as for hundreds, so a long sequence is cut into stretches that are stepped
 through side by side. The product of each stretch's matrices carries beliefs across it, which keeps the results exact.
+Steps are taken in the precision of the evidence, and sums over them in double precision.
 """
 
 import math
@@ -14,7 +15,7 @@ import numpy as np
 
 from tablewise.llm.arrays import bounds_of, ranges, sums
 
-_SEQUENCES_PER_STEP = 128
+_SEQUENCES_PER_STEP = 100
 _SHORTEST_STRETCH = 32
 
 
@@ -27,7 +28,7 @@ class Posterior(NamedTuple):
 
 
 class _Abreast:
-    """Sequences laid out step by step: each position's row in ``slots``, and in ``steps`` the rows of each step.
+    """Sequences laid out step by step: each position's row in ``slots``, the reverse in ``positions``, and ``steps``.
 
     With the longest first, the sequences that go on are always the first ones of the step before.
     """
@@ -37,7 +38,8 @@ class _Abreast:
         step_bounds = bounds_of(np.bincount(step))
         self.lanes = np.argsort(np.argsort(-sizes, kind="stable"))
         self.slots = step_bounds[step] + np.repeat(self.lanes, sizes)
-        rows = step_bounds.tolist()
+        self.positions, rows = np.empty_like(self.slots), step_bounds.tolist()
+        self.positions[self.slots] = np.arange(len(step))
         self.steps = list(zip([None, *rows], rows, rows[1:]))
 
 
@@ -53,11 +55,13 @@ class Chains:
 
     def log_totals(self, initial: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         """The logarithm of the sum over all paths of each sequence. ``evidence`` has a row for each position."""
+        transitions = transitions.astype(evidence.dtype)
         priors = self._priors(initial, transitions, self._transfers(transitions, evidence))
         return self._forward(priors, transitions, evidence)[1]
 
     def posterior(self, initial: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> Posterior:
         """What is to be expected of the hidden states. ``transitions`` must all be positive."""
+        transitions = transitions.astype(evidence.dtype)
         transfers, slots = self._transfers(transitions, evidence), self._abreast.slots
         priors = self._priors(initial, transitions, transfers)
         beliefs, log_totals = self._forward(priors, transitions, evidence)
@@ -67,7 +71,7 @@ class Chains:
             outlooks[sequel - 1] = _scaled(transitions @ transfers[sequel] @ outlooks[sequel])
         beliefs[before_cuts] = _scaled(unsmoothed * outlooks[self._sequels - 1])
 
-        flows, reverse = np.zeros_like(transitions), np.ascontiguousarray(transitions.T)
+        flows, reverse = np.zeros(transitions.shape), np.ascontiguousarray(transitions.T)
         for before, start, end in reversed(self._abreast.steps[1:]):
             earlier = beliefs[before : before + end - start]
             surprise = beliefs[start:end] / (earlier @ transitions)
@@ -77,8 +81,8 @@ class Chains:
         return Posterior(beliefs.take(slots, axis=0), flows * transitions, log_totals)
 
     def _forward(self, priors: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) -> tuple:
-        beliefs, scales, ones = np.empty_like(evidence), np.empty((len(evidence), 1)), np.ones((len(transitions), 1))
-        beliefs[self._abreast.slots] = evidence
+        beliefs, ones = evidence.take(self._abreast.positions, axis=0), np.ones_like(transitions[:, :1])
+        scales = np.empty((len(evidence), 1), evidence.dtype)
         beliefs[self._abreast.lanes] *= priors
         for before, start, end in self._abreast.steps:
             current = beliefs[start:end]
@@ -98,9 +102,9 @@ class Chains:
         """For the stretches of cut sequences, the scaled weight of all paths from each first state to each last."""
         cut, states = np.union1d(self._sequels - 1, self._sequels), len(transitions)
         sizes = np.diff(self._cuts)[cut]
-        abreast, seen = _Abreast(sizes), np.empty((sizes.sum(), 1, states))
-        seen[abreast.slots, 0] = evidence.take(ranges(self._cuts[cut], sizes), axis=0)
-        products, ones = np.eye(states) * seen[: len(cut)], np.ones(states * states)
+        abreast = _Abreast(sizes)
+        seen = evidence.take(ranges(self._cuts[cut], sizes)[abreast.positions], axis=0)[:, None]
+        products, ones = np.eye(states, dtype=seen.dtype) * seen[: len(cut)], np.ones(states * states, seen.dtype)
         for _, start, end in abreast.steps[1:]:
             going = products[: end - start]
             totals = going.reshape(len(going), -1) @ ones

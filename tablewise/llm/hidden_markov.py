@@ -27,6 +27,7 @@ SHARED_EMISSIONS = 0.01
 # Sums are taken in double precision, but travel and rest in single.
 _WEIGHT = np.dtype("<f4")
 _SLOT = np.dtype("<i4")
+_CACHED_SYMBOLS = 4096
 # The shard whose slots count the starts, and then the transitions out of each state.
 _CHAIN_SHARD = -1
 _COUNTS = "shard long, expected binary, totals array<double>"
@@ -105,13 +106,14 @@ def expected_counts(corpus: EncodedCorpus, counts: DataFrame, model: Parameters)
 
     def count(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         deliveries, emissions, rows = _opened_block(batches, states)
-        emitted, moves = np.zeros((states, len(emissions))), np.zeros((states + 1, states))
+        emitted, moves = np.zeros(emissions.size), np.zeros((states + 1, states))
         for symbols, bounds in map(unpack_sequences, rows):
-            seen = Chains(bounds).posterior(model.initial, model.transitions, _evidence(emissions, symbols))
-            moves += np.vstack([seen.marginals[bounds[:-1]].sum(axis=0), seen.transitions])
-            for totals, shares in zip(emitted, seen.marginals.T):
-                np.add.at(totals, symbols, shares)
-        expected = binary_array(np.ascontiguousarray(emitted.T, _WEIGHT), flat_bytes(deliveries["weights"])[1])
+            seen = Chains(bounds).posterior(model.initial, model.transitions, emissions.take(symbols, axis=0))
+            moves += np.vstack([seen.marginals[bounds[:-1]].sum(axis=0, dtype=np.float64), seen.transitions])
+            for part in (slice(first, first + _CACHED_SYMBOLS) for first in range(0, len(symbols), _CACHED_SYMBOLS)):
+                cells = (symbols[part] * states)[:, None] + np.arange(states)
+                np.add.at(emitted, cells.ravel(), seen.marginals[part].ravel().astype(np.float64))
+        expected = binary_array(emitted.astype(_WEIGHT), flat_bytes(deliveries["weights"])[1])
         yield {"shard": deliveries["shard"], "slots": deliveries["slots"], "weights": expected}
         every_slot = np.arange(states + 1, dtype=_SLOT).tobytes()
         yield {"shard": [_CHAIN_SHARD], "slots": [every_slot], "weights": [moves.astype(_WEIGHT).tobytes()]}
@@ -130,7 +132,7 @@ def scores(corpus: EncodedCorpus, counts: DataFrame, model: Parameters) -> DataF
         log_frequencies, is_known = np.log10(model.frequencies(token_counts)), token_counts > 0
         for row in rows:
             symbols, bounds = unpack_sequences(row)
-            log_totals = Chains(bounds).log_totals(model.initial, model.transitions, _evidence(emissions, symbols))
+            log_totals = Chains(bounds).log_totals(model.initial, model.transitions, emissions.take(symbols, axis=0))
             yield {
                 "doc_id": row["doc_ids"],
                 "trains": np.full(len(log_totals), row["trains"]),
@@ -179,10 +181,6 @@ def _opened_block(batches: Iterator[pa.RecordBatch], states: int) -> tuple[pa.Re
     return deliveries, flat_bytes(deliveries["weights"])[0].view(_WEIGHT).reshape(-1, states), _rows([sequences])
 
 
-def _evidence(emissions: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return emissions.take(symbols, axis=0).astype(np.float64)
-
-
 def _add_up(states: int, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     expected = np.zeros((states, 0))
     for batch in batches:

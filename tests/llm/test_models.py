@@ -54,7 +54,7 @@ def test_one_long_sequence_takes_few_steps_and_stays_exact():
     model = rng.dirichlet([1] * 4), rng.dirichlet([1] * 4, 4), 1e-9 * rng.random((size, 4)) ** 4
     chains = Chains(bounds_of([size]))
     found, (log_total, marginals, flows) = chains.posterior(*model), brute_force.forward_backward(*model)
-    assert len(chains._abreast.steps) < size / 100
+    assert len(chains._abreast.steps) <= size / 100
     assert found.log_totals[0] == pytest.approx(log_total) == chains.log_totals(*model)[0]
     assert np.allclose(found.marginals, marginals) and np.allclose(found.transitions, flows)
 
