@@ -6,7 +6,8 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from tablewise.operators.lineage.partition_graph import partition_impact, partition_links
+from tablewise.operators.lineage.partition_graph import partition_links
+from tablewise.operators.lineage.ranges import partition_impact
 from tablewise.operators.partitions import coverage, mappings, spine
 from tablewise.operators.partitions.calendars import Calendar, TickRule, assign_partitions
 from tests.support import assert_rows, table
