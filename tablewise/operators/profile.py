@@ -1,6 +1,7 @@
 """A table's shape and metrics, from one scan of it or from the very scan that writes it."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from tablewise.functions.times import MICROSECOND_FORMATS
+from tablewise.operators.quality.checks import ValueCheck, outcome
+from tablewise.session import unique_name
 
 # Options under which JSON keeps nulls and the microseconds of times.
 EXACT_JSON = {"ignoreNullFields": "false", **MICROSECOND_FORMATS}
@@ -48,17 +51,36 @@ class WriteProfile:
 
     ``metrics`` are named aggregates that tasks can merge, so none may be over distinct values. They are taken in the
     stage that writes, whose tasks count once however often they are run. Add no shuffle after ``rows``.
+    The rows that fail each of the ``checks`` are counted alike; it passes if their share is at most ``tolerance``.
     """
 
-    def __init__(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        checks: Sequence[ValueCheck] = (),
+        tolerance: float = 0.0,
+    ) -> None:
         named = F.struct(*[metric.alias(name) for name, metric in (metrics or {}).items()])
         self._observation, counted = Observation(), F.count("*").alias("row_count")
         self._shape = {
             "column_types": [f"{name}:{kind}" for name, kind in rows.dtypes],
             "metric_types": rows.agg(named, counted).schema[0].dataType.json(),
         }
-        self.rows = rows.observe(self._observation, counted, F.to_json(named, EXACT_JSON).alias("metrics"))
+        # Checks are evaluated before the observation, which is interpreted and cannot call a Python predicate.
+        flags, allowed = {unique_name("fails"): check for check in checks}, F.count("*") * tolerance
+        flagged = rows.select("*", *[check.fails(rows).alias(flag) for flag, check in flags.items()])
+        lines = [
+            outcome(check.name, check.column, F.count_if(flag), F.count_if(flag) <= allowed)
+            for flag, check in flags.items()
+        ]
+        as_json = F.to_json(named, EXACT_JSON).alias("metrics"), F.to_json(F.array(*lines)).alias("audit")
+        self.rows = flagged.observe(self._observation, counted, *as_json).drop(*flags)
 
     def figures(self) -> dict[str, Any]:
-        """After the write: ``row_count``, ``column_types``, and the ``metrics`` and ``metric_types`` as JSON."""
-        return {**self._shape, **self._observation.get}
+        """After the write: ``row_count``, ``column_types``, and the ``metrics`` and ``metric_types`` as JSON.
+
+        The ``audit`` has the ``check_name``, ``column_name``, ``n_failed`` and ``passed`` of each check.
+        """
+        observed = self._observation.get
+        return {**self._shape, **observed, "audit": json.loads(observed["audit"])}

@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewise.operators.profile import EXACT_JSON, WriteProfile
+from tablewise.operators.quality.checks import ValidationError, ValueCheck
 from tablewise.session import scratch_path
 from tablewise.sources.files import read_parts, write_files
 from tablewise.sources.releases import Releases, Write, new_part
 
 _RECORD = """
     release_no BIGINT,
-    outputs MAP<STRING, STRUCT<release_no: BIGINT, row_count: BIGINT, column_types: ARRAY<STRING>, metrics: STRING>>"""
+    outputs MAP<STRING, STRUCT<
+        release_no: BIGINT, row_count: BIGINT, column_types: ARRAY<STRING>, metrics: STRING,
+        audit: ARRAY<STRUCT<check_name: STRING, column_name: STRING, n_failed: BIGINT>>>>"""
 
 
 class Release:
     """Writes that no reader sees until all are published, together with any ``notes``. Threads may share it."""
 
-    def __init__(self, folder: str) -> None:
-        self._folder = folder
+    def __init__(self, releases: Releases) -> None:
+        self._releases, self._folder = releases, str(releases.folder)
         self.writes: dict[str, Write] = {}
         self.notes: dict[str, Any] = {}
 
@@ -34,19 +37,41 @@ class Release:
         partition_by: Sequence[str] = (),
         *,
         metrics: Mapping[str, Column] | None = None,
+        checks: Sequence[ValueCheck] = (),
+        tolerance: float = 0.0,
         append: bool = False,
     ) -> DataFrame:
         """Write rows that are to replace an output, or to ``append`` to it, and return them as read back.
 
-        Their number and the ``metrics``, which are named aggregates, are taken as the rows pass into the files.
+        Their number and the ``metrics``, which are named aggregates, are taken as the rows pass into the files. So are
+        the ``checks``: if more than the share ``tolerance`` of the rows fail one, a ``ValidationError`` is raised and
+        the write is not published. An append must have the kind, columns and partitioning of the output.
         """
         if name in self.writes:
             raise ValueError(f"This release has already written {name}.")
-        part, profile = new_part(name), WriteProfile(rows, metrics)
+        layout = {"kind": kind, "columns": rows.schema.simpleString(), "partition_by": list(partition_by)}
+        if append:
+            self._require_layout(name, layout)
+        part, profile = new_part(name), WriteProfile(rows, metrics, checks, tolerance)
         write_files(profile.rows, f"{self._folder}/{part}", kind, partition_by=partition_by)
-        self.writes[name] = Write(part, append, {"kind": kind, "schema": rows.schema.jsonValue(), **profile.figures()})
+        figures = profile.figures()
+        _require_clean(name, figures)
+        self.writes[name] = Write(part, append, {**layout, "schema": rows.schema.jsonValue(), **figures})
         return read_parts(rows.sparkSession, [f"{self._folder}/{part}"], kind, rows.schema)
 
+    def _require_layout(self, name: str, layout: Mapping[str, Any]) -> None:
+        """All parts of an output are read as the latest one was written."""
+        published = self._releases.record()["outputs"].get(name, {})
+        for aspect, given in layout.items():
+            if published.get(aspect, given) != given:
+                raise ValueError(f"An append to {name} needs the {aspect} {published[aspect]}, not {given}.")
+
+
+def _require_clean(name: str, figures: Mapping[str, Any]) -> None:
+    if failed := [line for line in figures["audit"] if not line["passed"]]:
+        counts = ", ".join("{n_failed} fail {check_name} of {column_name}".format(**line) for line in failed)
+        raise ValidationError(f"{name} is not published. Of its {figures['row_count']} rows, {counts}.")
+
 
 class OutputFolder:
     """A folder of ``releases``. Whatever else it holds stays. Without a path, one is made in the shared folder."""
@@ -58,7 +83,7 @@ class OutputFolder:
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Publish all that the block writes when it ends, or nothing if it fails."""
-        release = Release(str(self.releases.folder))
+        release = Release(self.releases)
         yield release
         self.releases.publish(release.writes, release.notes)
 
@@ -74,10 +99,18 @@ class OutputFolder:
         The metrics are a struct of those that the latest write took; each is null for the writes that did not.
         """
         metrics = F.from_json("metrics", self._output(name)["metric_types"], EXACT_JSON).alias("metrics")
+        return self._writes(name).select("release_no", "row_count", "column_types", metrics)
+
+    def audits(self, name: str) -> DataFrame:
+        """``release_no``, ``row_count``, ``check_name``, ``column_name`` and ``n_failed`` of each published write."""
+        self._output(name)
+        return self._writes(name).select("release_no", "row_count", F.inline("audit"))
+
+    def _writes(self, name: str) -> DataFrame:
         records = self._spark.read.schema(_RECORD).json(f"{self.releases.records}/*.json")
         written = F.col("outputs")[name]
         own = records.where(written["release_no"] == F.col("release_no")).select(written.alias("write"))
-        return own.select("write.*").select("release_no", "row_count", "column_types", metrics)
+        return own.select("write.*")
 
     def _output(self, name: str, release_no: int | None = None) -> dict[str, Any]:
         outputs = self.releases.record(release_no)["outputs"]

@@ -63,6 +63,18 @@ class Releases:
                 record["outputs"][name] = {**write.about, "release_no": record["release_no"], "parts": parts}
             (self.records / _file_name(record["release_no"])).create_text(json.dumps(record))
 
+    def restore(self, release_no: int) -> None:
+        """Publish the outputs and notes of an earlier release again, as the next one. Its parts must still be there."""
+        with _PUBLISHING:
+            latest = self.record()["release_no"]
+            if not 0 < release_no <= latest:
+                raise FileNotFoundError(f"{self.folder} has no release {release_no}.")
+            record = self.record(release_no) | {"release_no": latest + 1}
+            parts = [part for output in record["outputs"].values() for part in output["parts"]]
+            if lost := [part for part in parts if not (self.folder / part).exists()]:
+                raise FileNotFoundError(f"Release {release_no} of {self.folder} has lost the parts {lost}.")
+            (self.records / _file_name(latest + 1)).create_text(json.dumps(record))
+
     def unused_parts(self) -> list[str]:
         """The parts that were replaced or never published. They may be deleted while no job uses the folder."""
         outputs = self.record()["outputs"]

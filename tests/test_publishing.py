@@ -6,11 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tablewise.operators.quality import checks
+from tablewise.plans.census.publishing import audited_census_publish
 from tablewise.plans.weather.reports import run_peak_report
 from tablewise.sources import tables
 from tablewise.sources.files import read_files, write_files
 from tablewise.sources.outputs import OutputFolder, store
 from tablewise.sources.paths import StoragePath
+from tablewise.sources.releases import Write
 from tests.support import assert_rows, table
 
 
@@ -53,6 +56,56 @@ def test_metrics_keep_their_types_and_come_from_the_one_reading_that_is_written(
     assert calls.value == 100
 
 
+def test_a_write_is_audited_in_its_one_reading_and_published_only_within_the_tolerance(spark, tmp_path):
+    folder, calls = OutputFolder(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    suite = [checks.compares("id", "lt", 6), checks.satisfies("id", lambda n: calls.add(1) or n != 0)]
+    with folder.release() as release:
+        release.write(spark.range(8), "rows", checks=suite, tolerance=0.25)
+    assert calls.value == 8
+    with pytest.raises(checks.ValidationError, match=r"9 rows, 3 fail lt of id\."), folder.release() as release:
+        release.write(spark.range(1), "other")
+        release.write(spark.range(9), "rows", checks=suite, tolerance=0.25)
+    assert list(folder.releases.record()["outputs"]) == ["rows"]
+    assert_rows(spark.read.parquet(*folder.read("rows").inputFiles()), zip(range(8)))
+    assert_rows(folder.audits("rows"), [(1, 8, "lt", "id", 2), (1, 8, "custom", "id", 1)])
+
+
+def test_the_census_is_split_only_while_it_fails_its_audit(spark, small_data_dir, tmp_path):
+    folder, schools = OutputFolder(spark, str(tmp_path)), spark.read.parquet(f"{small_data_dir}/schools.parquet")
+    for release_no, tolerance in enumerate((0.0, 1.0), start=1):
+        assert audited_census_publish(spark, small_data_dir, str(tmp_path), tolerance).count() == 6
+        assert folder.releases.record()["release_no"] == release_no
+        assert folder.read("quarantine").isEmpty() == bool(tolerance)
+        assert_rows(folder.read("schools").union(folder.read("quarantine")), schools.collect())
+
+
+def test_an_append_that_would_spoil_the_earlier_parts_is_refused(spark, tmp_path):
+    folder, rows = OutputFolder(spark, str(tmp_path)), spark.range(1).selectExpr("id", "7 AS n")
+    for same in (rows, rows.selectExpr("id", "IF(id = 0, NULL, n) AS n")):
+        with folder.release() as release:
+            release.write(same, "rows", append=True)
+    retyped = rows.selectExpr("id", "string(n) AS n")
+    for other, kind, partition_by in ((rows, "csv", []), (rows, "parquet", ["n"]), (retyped, "parquet", [])):
+        with pytest.raises(ValueError, match="An append to rows"), folder.release() as release:
+            release.write(other, "rows", kind, partition_by, append=True)
+    assert_rows(folder.read("rows"), [(0, 7), (0, None)])
+    assert not folder.releases.unused_parts()
+
+
+def test_an_earlier_release_is_restored_from_its_own_files(spark, tmp_path):
+    folder, first = OutputFolder(spark, str(tmp_path)), store(spark.range(1), str(tmp_path), "a")
+    store(spark.range(5), str(tmp_path), "a")
+    folder.releases.publish({"b": Write("b/write_that_is_gone")}, {"position": 3})
+    folder.releases.restore(1)
+    record = folder.releases.record()
+    assert (record["release_no"], list(record["outputs"]), record["notes"]) == (4, ["a"], {})
+    assert sorted(folder.read("a").inputFiles()) == sorted(first.inputFiles())
+    assert_rows(folder.history("a").select("release_no", "row_count"), [(1, 1), (2, 5)])
+    for unusable in (0, 3, 5):
+        with pytest.raises(FileNotFoundError):
+            folder.releases.restore(unusable)
+
+
 @pytest.mark.parametrize("first_mode", ["overwrite", "error"])
 def test_a_failed_overwrite_leaves_the_files_whether_they_are_published_or_plain(spark, tmp_path, first_mode):
     path, rows = str(tmp_path / "out"), spark.range(2).selectExpr("id", "id AS part")
