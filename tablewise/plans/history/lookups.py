@@ -1,4 +1,4 @@
-"""Fetching the events behind a few failures and backfills from a store of the whole log."""
+"""A store of the whole log: fetching the events behind a few failures and backfills, and deleting those of runs."""
 
 from collections.abc import Collection
 from datetime import datetime
@@ -32,9 +32,7 @@ def event_store_lookup(
     named ones and those of the newest backfill, and their unwiped writes come newest first.
     """
     log, runs, targets, assets = load_all(spark, data_dir, "event_logs", "runs", "backfill_targets", "asset_nodes")
-    store, border = EventStore(spark, schema or scratch_schema(spark, "events")), literal(second_load_from)
-    store.add(log.where(F.col("ts") < border), load_no=1)
-    store.add(log.where(F.col("ts") >= border), load_no=2)
+    store = _stored_in_two_loads(log, schema, second_load_from)
 
     def of_runs() -> DataFrame:
         ends = map(partial(top_k, runs.where("status = 'FAILURE'"), k=n_runs), (["id"], [F.desc("id")]))
@@ -49,6 +47,32 @@ def event_store_lookup(
     return union_all(run_together(spark, of_runs, of_assets))
 
 
+def event_store_purge(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str | None = None,
+    second_load_from: datetime = datetime(2024, 4, 14),
+    statuses: Collection[str] = ("CANCELED",),
+) -> DataFrame:
+    """Store the log in two loads, delete the events of canceled runs, and count what each run and asset has left."""
+    log, runs, assets = load_all(spark, data_dir, "event_logs", "runs", "asset_nodes")
+    store = _stored_in_two_loads(log, schema, second_load_from)
+    store.delete_runs(runs.where(F.col("status").isin(list(statuses))))
+
+    def totals(events: DataFrame, kind: str, key: str) -> DataFrame:
+        groups = events.groupBy(F.lit(kind).alias("lookup_kind"), F.col(key).alias("lookup_key"))
+        return groups.agg(F.count("*").alias("n_events"), F.max("id").alias("last_id"))
+
+    return totals(store.events(), "run", "run_id").union(totals(store.of_assets(assets), "asset", "asset_key"))
+
+
+def _stored_in_two_loads(log: DataFrame, schema: str | None, border: datetime) -> EventStore:
+    store = EventStore(log.sparkSession, schema or scratch_schema(log.sparkSession, "events"))
+    store.add(log.where(F.col("ts") < literal(border)), load_no=1)
+    store.add(log.where(F.col("ts") >= literal(border)), load_no=2)
+    return store
+
+
 def _listing(events: DataFrame, kind: str, key: str, order: Column) -> DataFrame:
     placed = number_rows(checkpoint(events), [order], "place", by=[key], start=1)
     lookup = F.lit(kind).alias("lookup_kind"), F.col(key).alias("lookup_key")

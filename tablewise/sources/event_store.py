@@ -1,7 +1,7 @@
 """A growing store of the event log, from which the events of some runs or assets are fetched without reading the rest.
 
 The log is kept in two clustered tables: all events by run, and those that name an asset by asset as well. Each load is
-a partition of both, so it leaves the files of earlier loads alone.
+a partition of both, so it leaves the files of earlier loads alone, and deleting a run rewrites only its own loads.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.history.events import filter_events
+from tablewise.operators.joins import measured_checkpoint
 from tablewise.session import run_together
 from tablewise.sources.clustering import Clustering, equals_any, look_up
-from tablewise.sources.tables import create_table, overwrite_partitions, read_table
+from tablewise.sources.tables import (
+    create_table,
+    delete_by_cluster_key,
+    delete_matching,
+    overwrite_partitions,
+    read_table,
+)
 
 # For each key, how the events of one of its values are sorted. An asset's events are mostly wanted by their type.
 _ORDERS = {"run_id": ["id"], "asset_key": ["event_type", "id"]}
@@ -41,6 +48,20 @@ class EventStore:
         about_assets = load.where("asset_key IS NOT NULL")
         run_together(self.spark, partial(store, "run_id", load), partial(store, "asset_key", about_assets))
 
+    def delete_runs(self, runs: DataFrame) -> None:
+        """Delete the events of every ``run_id`` in a table. A lookup tells which loads hold any, and no other changes.
+
+        The copy by run goes last. A deletion that fails thus leaves nothing behind that a second one would not find.
+        """
+        doomed = measured_checkpoint(runs.select("run_id").dropna().distinct())
+        found = look_up(doomed, read_table(self.spark, self._table("run_id")), "run_id")
+        # One row per table partition, as the catalog itself holds.
+        loads = dict(found.groupBy("load_no").agg(F.count("asset_key")).collect())
+        if about_assets := [load_no for load_no, n_asset_events in loads.items() if n_asset_events]:
+            delete_matching(doomed, self._table("asset_key"), within=F.col("load_no").isin(about_assets))
+        if loads:
+            delete_by_cluster_key(doomed, self._table("run_id"), within=F.col("load_no").isin(list(loads)))
+
     def events(self) -> DataFrame:
         """The whole log."""
         return self._read("run_id")

@@ -252,13 +252,16 @@ def delete_where(spark: SparkSession, table: str, condition: Column | str) -> No
     _rewrite(spark, table, touched=lambda rows: rows.where(doomed), change=lambda rows: rows.where(~is_true(doomed)))
 
 
-def delete_matching(keys: DataFrame, table: str) -> None:
-    """Delete the rows that agree with a row of ``keys`` in all of its columns. Null is a value like any other."""
+def delete_matching(keys: DataFrame, table: str, within: Column | str = "true") -> None:
+    """Delete the rows that agree with a row of ``keys`` in all of its columns. Null is a value like any other.
+
+    A condition ``within``, on partition columns, keeps all other partitions from being opened.
+    """
     doomed = broadcast_if_small(checkpoint(keys.distinct()))
     _rewrite(
         keys.sparkSession,
         table,
-        touched=lambda rows: join_groups(rows, doomed, keys.columns, "left_semi"),
+        touched=lambda rows: join_groups(rows.where(within), doomed, keys.columns, "left_semi"),
         change=lambda rows: join_groups(rows, doomed, keys.columns, "left_anti"),
     )
 

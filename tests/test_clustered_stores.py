@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewise.datasets import load_all
 from tablewise.session import overridden
-from tablewise.sources import clustering, run_history, tables
+from tablewise.sources import clustering, event_store, run_history, tables
 from tablewise.sources.event_store import EventStore
 from tablewise.sources.tables import read_table, scratch_schema
 from tests.support import assert_rows, connect, physical_plan, rows_scanned, table
@@ -66,6 +66,28 @@ def test_keys_from_a_table_match_exactly_and_once_however_many_they_are(spark, s
     assert_rows(store.of_assets(keys), log.where("asset_key IN ('hot/2', 'hot/996')").collect())
 
 
+def test_deleted_runs_leave_both_copies_even_after_a_failure_and_other_loads_alone(
+    spark, schema, monkeypatch, at_any_size
+):
+    loads = [[("kept", "a"), (None, "a")], [("kept", "a"), ("gone", "a")], [("gone", None)]]
+    store, doomed = EventStore(spark, schema, buckets=2), table(spark, "run_id STRING", zip(["gone", "gone", None]))
+    for load_no, events in enumerate(loads):
+        rows = [{"id": load_no, "run_id": run_id, "asset_key": key} for run_id, key in events]
+        store.add(table(spark, "event_logs", rows), load_no)
+
+    def files():
+        return {*store.events().inputFiles(), *store.of_assets(["a"]).inputFiles()}
+
+    before = files()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(event_store, "delete_by_cluster_key", lambda *_, **__: 1 / 0)
+        store.delete_runs(doomed)
+    store.delete_runs(doomed)
+    for copy in (store.events(), store.of_assets(["a"])):
+        assert_rows(copy.select("id", "run_id"), [(0, "kept"), (0, None), (1, "kept")])
+    assert before & files() == {path for path in before if "load_no=0" in path}
+
+
 def test_a_purge_shuffles_no_stored_row_and_leaves_other_weeks_alone(
     spark, small_data_dir, schema, monkeypatch, at_any_size
 ):
